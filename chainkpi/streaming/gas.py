@@ -1,0 +1,41 @@
+"""Following gas price polls as a stream, and publishing a quote when the block number changes."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chainkpi.operators import feeds
+from chainkpi.sources import topics
+from chainkpi.sources.broker import publish
+from chainkpi.sources.warehouse import Update, Warehouse
+from chainkpi.streaming.jobs import StreamJob
+
+_PROGRESS = "gas polls"
+
+
+def gas_follower(responses: DataFrame, outbox: str, state: Warehouse, checkpoint: str) -> StreamJob:
+    """The job that publishes the gas quotes and failures of the stream `responses` to `outbox`.
+
+    Batches must follow the order of polling; within a batch any order will do. A poll that is not
+    after the last one of an earlier batch is taken for a repeat.
+
+    A stateful operator would send the whole feed through one key. Instead each batch is compared in
+    parallel, and only its last poll and block number are kept, as progress in `state`.
+    """
+
+    def load(update: Update, batch: DataFrame) -> None:
+        seen = update.progress(_PROGRESS) or {"poll": None, "block_number": None}
+        polls = feeds.gas_quotes(batch).withColumn("poll", F.array(F.unix_micros("fetched_at"), "seq"))
+        if seen["poll"]:
+            polls = polls.where(F.col("poll") > F.lit(seen["poll"]).cast("array<bigint>"))
+        polls = update.persist(polls)
+        last_poll, last_block = polls.selectExpr(
+            "max(poll)", "max_by(block_number, poll) FILTER (WHERE failure IS NULL)"
+        ).first()
+        if last_poll is None:
+            return
+        changes = feeds.changes_only(polls.drop("poll"), "block_number", seen["block_number"])
+        publish(feeds.outcome_messages(changes, topics.GAS), outbox, f"gas-until-{last_poll[1]}")
+        block_number = seen["block_number"] if last_block is None else last_block
+        update.record_progress(_PROGRESS, {"poll": last_poll, "block_number": block_number})
+
+    return StreamJob(responses.where("feed = 'gas'"), load, state, checkpoint)
