@@ -18,17 +18,20 @@ class Kind:
 
     parsed_as: str  # The Spark type that the JSON parser reads, and checks, by itself.
     valid: str = "true"  # What else must hold for a field that is present and not null.
-    value: str = "{0}"  # The column value of a valid field.
+    value: str = "{0}"  # Its column value. Null here also makes the field invalid.
     encoded: str = "{0}"  # The way back, from the column to what JSON holds.
 
+    def read(self, parsed: str) -> str:
+        return f"IF({self.valid}, {self.value}, NULL)".format(parsed)
+
 
 def _text_matching(pattern: str, spark_type: str) -> Kind:
-    value = f"try_cast(CAST({{0}} AS string) AS {spark_type})"
-    matches = rf"CAST({{0}} AS string) RLIKE r'\A(?!0000){pattern}\z'"
-    return Kind("variant", f"{matches} AND {value} IS NOT NULL", value)
+    matched = rf"regexp_extract(CAST({{0}} AS string), r'\A(?!0000){pattern}\z', 0)"
+    return Kind("variant", value=f"try_cast({matched} AS {spark_type})")
 
 
 _YEAR_10000 = 253_402_300_800
+# Decimal types carry their precision in their name, so only the start of the name is compared.
 _IS_NUMBER = "left(schema_of_variant({0}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')"
 
 NUMBER = Kind("double")
@@ -40,11 +43,12 @@ ISO_TIME = _text_matching(r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ", "timestamp")
 EPOCH_SECONDS = Kind(
     "double",
     valid=f"{{0}} >= 0 AND {{0}} < {_YEAR_10000}",
-    value="timestamp_micros(floor({0}) * 1000000 + least(floor({0} % 1 * 1e6 + 0.5D), 999999))",
+    # To the nearest microsecond, but never into the next second.
+    value="timestamp_micros(floor({0}) * 1000000 + least(floor(({0} - floor({0})) * 1e6 + 0.5D), 999999))",
     encoded="unix_micros({0}) * 0.000001BD",
 )
 ANYTHING = Kind("variant")
-OBJECT = Kind("variant", "try_cast({0} AS map<string,variant>) IS NOT NULL")
+OBJECT = Kind("variant", "try_cast({0} AS struct<>) IS NOT NULL")
 # Containers of entries: one malformed entry leaves the text around it well-formed.
 ENTRY_LIST = Kind("array<variant>")
 ENTRY_MAP = Kind("map<string,variant>")
@@ -85,12 +89,9 @@ def parse_object(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFra
     their kind. Other fields are ignored. The columns of a malformed text mean nothing.
     """
     members = ", ".join(f"`{field.name}`: {field.kind.parsed_as}" for field in fields)
-    parsed = {field: f"_document.`{field.name}`" for field in fields}
     documents = _with_document(rows, text, f"struct<{members}>")
-    checks = [f"({_is_null(raw, f.kind)} OR {f.kind.valid.format(raw)})" for f, raw in parsed.items()]
-    columns = {field.column: _value(raw, field.kind) for field, raw in parsed.items()}
-    columns["well_formed"] = " AND ".join(["_document IS NOT NULL", *checks])
-    return _add_once(documents, columns).drop("_document")
+    located = {field: (f"_document.`{field.name}`", field.kind.parsed_as) for field in fields}
+    return _read_fields(documents, located, is_object="_document IS NOT NULL").drop("_document")
 
 
 def parse_list(rows: DataFrame, text: str, column: str) -> DataFrame:
@@ -105,19 +106,11 @@ def parse_entry(rows: DataFrame, entry: str, fields: Sequence[Field]) -> DataFra
 
     Also adds ``complete``, which says that no declared field is absent, though some may be null.
     """
-    located = rows.selectExpr(
-        "*", *(f"try_variant_get({entry}, '$.{field.name}') AS _{field.column}" for field in fields)
-    )
-    columns, checks = {}, [OBJECT.valid.format(entry)]
-    for field in fields:
-        raw = f"_{field.column}"
-        parsed = _FROM_VARIANT[field.kind.parsed_as].format(raw)
-        valid = f"{parsed} IS NOT NULL AND {field.kind.valid.format(parsed)}"
-        columns[field.column] = _value(parsed, field.kind)
-        checks.append(f"({_is_null(raw, ANYTHING)} OR {valid})")
-    columns["well_formed"] = " AND ".join(checks)
-    columns["complete"] = " AND ".join(f"_{field.column} IS NOT NULL" for field in fields)
-    return _add_once(located, columns).drop(*(f"_{field.column}" for field in fields))
+    raw = {field: f"_raw_{field.column}" for field in fields}
+    members = rows.selectExpr("*", *(f"try_variant_get({entry}, '$.{field.name}') AS {raw[field]}" for field in fields))
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in raw.values())
+    located = {field: (name, "variant") for field, name in raw.items()}
+    return _read_fields(members, located, OBJECT.valid.format(entry), complete=complete).drop(*raw.values())
 
 
 def entry_number(entry: str) -> Column:
@@ -140,12 +133,18 @@ def _with_document(rows: DataFrame, text: str, spark_type: str) -> DataFrame:
     )
 
 
-def _is_null(raw: str, kind: Kind) -> str:
-    return f"{raw} IS NULL OR is_variant_null({raw})" if kind.parsed_as == "variant" else f"{raw} IS NULL"
-
-
-def _value(raw: str, kind: Kind) -> str:
-    return f"IF({kind.valid.format(raw)}, {kind.value.format(raw)}, NULL)"
+def _read_fields(rows: DataFrame, located: dict[Field, tuple[str, str]], is_object: str, **extra: str) -> DataFrame:
+    """Add the fields, each from an expression of the given type, with ``well_formed`` and the `extra` columns."""
+    values, checks = {}, [is_object]
+    for field, (raw, raw_type) in located.items():
+        parsed, is_null = raw, f"{raw} IS NULL"
+        if raw_type == "variant":
+            parsed, is_null = _FROM_VARIANT[field.kind.parsed_as].format(raw), f"{is_null} OR is_variant_null({raw})"
+        values[f"_{field.column}"] = field.kind.read(parsed)
+        checks.append(f"(_{field.column} IS NOT NULL OR {is_null})")
+    typed = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items()))
+    columns = {field.column: f"_{field.column}" for field in located}
+    return _add_once(typed, {**columns, "well_formed": " AND ".join(checks), **extra}).drop(*values)
 
 
 def _add_once(rows: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from chainkpi.operators.ordered import sliced_by_day, with_lookback
+from chainkpi.operators.ordered import sliced_by_week, with_lookback
 from chainkpi.sources import topics
 from chainkpi.sources.topics import Topic
 
@@ -16,20 +16,26 @@ def price_outliers(exchange_prices: DataFrame, config: DataFrame, baseline: int
     A price is judged only if it has a full baseline that is not constant.
     """
 
-    def z_score(series: WindowSpec) -> dict[str, Column]:
+    def describe_baseline(series: WindowSpec) -> dict[str, Column]:
         before = series.rowsBetween(-baseline, -1)
-        mean, deviation = F.avg("price").over(before), F.stddev_samp("price").over(before)
-        judged = F.lag("price", baseline).over(series).isNotNull() & (deviation > 0)
-        return {"baseline_mean": mean, "z_score": F.when(judged, (F.col("price") - mean) / deviation)}
-
-    prices = sliced_by_day(exchange_prices.where("price IS NOT NULL"))
-    scored = with_lookback(prices, ["coin", "stock_market"], ["ts"], baseline, z_score)
+        return {
+            "baseline_mean": F.avg("price").over(before),
+            "deviation": F.stddev_samp("price").over(before),
+            "oldest": F.lag("price", baseline).over(series),
+        }
+
+    prices = sliced_by_week(exchange_prices.where("price IS NOT NULL"))
+    scored = with_lookback(prices, ["coin", "stock_market"], ["ts"], baseline, describe_baseline).selectExpr(
+        *exchange_prices.columns,
+        "baseline_mean",
+        "IF(oldest IS NOT NULL AND deviation > 0, (price - baseline_mean) / deviation, NULL) AS z_score",
+    )
     return scored.where(_crosses_threshold("z_score", config, topics.EXCHANGE_PRICES))
 
 
 def node_changes(nodes: DataFrame, config: DataFrame) -> DataFrame:
     """The node counts whose change since the country's previous count crosses a threshold."""
-    counts = sliced_by_day(nodes.where("nodes IS NOT NULL").select("ts", "coin", "country", "nodes"))
+    counts = sliced_by_week(nodes.where("nodes IS NOT NULL").select("ts", "coin", "country", "nodes"))
     compared = with_lookback(
         counts, ["coin", "country"], ["ts"], 1, lambda series: {"previous_nodes": F.lag("nodes").over(series)}
     )

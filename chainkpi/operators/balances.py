@@ -138,7 +138,8 @@ def stable_sample(spans: DataFrame, target: int) -> DataFrame:
     """
     # One row per calendar day, which bounds the broadcast.
     counts = F.broadcast(spread_over_days(spans).groupBy("day").agg(F.count("*").alias("holders")))
-    slot = F.expr(f"CAST(conv(left(md5(account), 15), 16, 10) AS bigint) % {_SAMPLE_SLOTS}")
+    # Declared non-null, or the optimizer would push a null test, and so a second scan, below the shuffle.
+    slot = F.expr(f"coalesce(CAST(conv(left(md5(account), 15), 16, 10) AS bigint) % {_SAMPLE_SLOTS}, 0)")
     days = spread_over_days(spans.withColumn("slot", slot), "slot")
     return days.join(counts, "day").where(in_sample(F.lit(target)))
 

@@ -7,34 +7,44 @@ stays, and it replaces the block's imported rows. A null block number equals no
 The rows here have the table's columns and their arrival, which is null for an imported row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainkpi.operators.keyed import first_per_key, last_per_key
-from chainkpi.sources.tables import ARRIVAL
+from chainkpi.operators.keyed import first_per_key
+from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS
 
-
-def judge_blocks(rows: DataFrame) -> DataFrame:
-    """Add ``accepted``: the row is the first for its second, or of the block that owns the second."""
-    owners = first_per_key(rows.select("ts", ARRIVAL, "identifier"), ["ts"], [ARRIVAL])
-    claims = owners.selectExpr("ts", f"{ARRIVAL} AS claimed_by", "identifier AS owner")
-    accepted = F.expr(f"{ARRIVAL} <=> claimed_by OR coalesce(identifier = owner, false)")
-    return rows.join(claims, "ts").withColumn("accepted", accepted).drop("claimed_by", "owner")
+_COLUMNS = list(ETH_BLOCKS.stored_types)
 
 
 def settle_blocks(rows: DataFrame) -> DataFrame:
     """The rows that stay in the table: at most one per second, in any order of delivery."""
-    return surviving_blocks(judge_blocks(rows))
+    return _survivors(second_owners(rows))
+
+
+def second_owners(rows: DataFrame, *scope: str) -> DataFrame:
+    """For each second, its owner's last row for it, and as ``claimed_by`` the arrival of its first."""
+    row = f"struct({', '.join([ARRIVAL, *ETH_BLOCKS.values])})"
+    claims = rows.groupBy(*scope, "ts", "identifier").agg(F.expr(f"min({row}) AS first"), F.expr(f"max({row}) AS last"))
+    latest = claims.selectExpr(*scope, "ts", f"first.{ARRIVAL} AS claimed_by", "nvl2(identifier, last, first) AS row")
+    return first_per_key(latest, [*scope, "ts"], ["claimed_by"]).select(*scope, "ts", "claimed_by", "row.*")
+
+
+def owners_before_and_after(known: DataFrame, new: DataFrame) -> DataFrame:
+    """`second_owners` of the `known` rows with ``sign`` -1, and of those and the `new` ones with 1."""
+    before_and_after = known.selectExpr(*_COLUMNS, "explode(array(-1, 1)) AS sign")
+    return second_owners(before_and_after.unionByName(new.selectExpr(*_COLUMNS, "1 AS sign")), "sign")
 
 
-def surviving_blocks(judged: DataFrame) -> DataFrame:
-    """`settle_blocks` for rows that `judge_blocks` has seen already."""
-    accepted = judged.where("accepted").drop("accepted")
-    # A row without a block number competes only with its own copies.
-    sent = accepted.where(f"{ARRIVAL} IS NOT NULL").selectExpr("*", "IF(identifier IS NULL, ts, NULL) AS alone")
-    last_sent = last_per_key(sent, ["identifier", "alone"], [ARRIVAL]).drop("alone")
-    imported = accepted.where(f"{ARRIVAL} IS NULL").join(last_sent, "identifier", "left_anti")
-    return last_sent.unionByName(imported)
+def changed_blocks(owners: DataFrame) -> DataFrame:
+    """From `owners_before_and_after`, the rows that leave the table (``sign`` -1) and enter it (1)."""
+    return _survivors(owners, "sign").groupBy(*_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+
+
+def refused_blocks(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """The messages among `rows` that name a second which `owners` gives to another block."""
+    claims = owners.selectExpr("ts", "claimed_by", "identifier AS owner")
+    accepted = f"{ARRIVAL} <=> claimed_by OR coalesce(identifier = owner, false)"
+    return rows.join(claims, "ts").where(f"NOT ({accepted})").select(*rows.columns)
 
 
 def related_blocks(known: DataFrame, new: DataFrame) -> DataFrame:
@@ -43,6 +53,14 @@ def related_blocks(known: DataFrame, new: DataFrame) -> DataFrame:
     New rows affect their own blocks and the blocks that name the same seconds. To settle those
     blocks takes every row of every second that they name.
     """
-    blocks = known.join(new, "ts", "left_semi").unionByName(new).select("identifier").distinct()
-    seconds = known.join(blocks, "identifier", "left_semi").unionByName(new).select("ts").distinct()
+    named, newly_named = known.select("ts", "identifier"), new.select("ts", "identifier").distinct()
+    blocks = named.join(newly_named, "ts", "left_semi").unionByName(newly_named).select("identifier").distinct()
+    seconds = named.join(blocks, "identifier", "left_semi").unionByName(newly_named).select("ts").distinct()
     return known.join(seconds, "ts", "left_semi")
+
+
+def _survivors(owners: DataFrame, *scope: str) -> DataFrame:
+    """Each block's last message, or all its imported rows. Spark drops the others before the shuffle."""
+    unnumbered_second = F.expr("IF(identifier IS NULL, ts, NULL)")
+    newest_first = Window.partitionBy(*scope, "identifier", unnumbered_second).orderBy(F.desc(ARRIVAL))
+    return owners.withColumn("rank", F.rank().over(newest_first)).where("rank = 1").select(*scope, *_COLUMNS)

@@ -33,7 +33,7 @@ from chainkpi.functions.json_fields import (
 )
 from chainkpi.functions.text import decimal_text, to_double
 from chainkpi.operators.messages import encode, payload
-from chainkpi.operators.ordered import sliced_by_range, with_lookback
+from chainkpi.operators.ordered import with_lookback
 from chainkpi.sources.topics import FETCH_ERRORS, Topic
 
 # The quote provider's coin ids.
@@ -272,17 +272,17 @@ def btc_richest_accounts(responses: DataFrame) -> DataFrame:
     )
 
 
-def changes_only(outcomes: DataFrame, column: str, previous: int | None = None) -> DataFrame:
+def changes_only(sliced: DataFrame, column: str, previous: int | None = None) -> DataFrame:
     """Drop each result whose `column` equals that of the result polled just before it.
 
     So 1, 1, 2, 1 becomes 1, 2, 1. Failures stay and are not compared. `previous` is the value
-    before the first result, if an earlier batch had one.
+    before the first result, if an earlier batch had one. The outcomes must be `sliced` by `POLL_ORDER`.
     """
-    polls = sliced_by_range(outcomes, POLL_ORDER).withColumn("failed", F.col("failure").isNotNull())
+    polls = sliced.withColumn("failed", F.col("failure").isNotNull())
     compared = with_lookback(
         polls, ["failed"], POLL_ORDER, 1, lambda window: {"before": F.lag(column, 1, previous).over(window)}
     )
-    return compared.where(f"failed OR NOT (before <=> {column})").select(*outcomes.columns)
+    return compared.where(f"failed OR NOT (before <=> {column})").drop("failed", "before")
 
 
 def results(outcomes: DataFrame) -> DataFrame:

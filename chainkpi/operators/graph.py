@@ -32,7 +32,7 @@ def address_owners(transactions: DataFrame) -> DataFrame:
 def address_clusters(transactions: DataFrame) -> DataFrame:
     """Every address with the least address of its owner as ``cluster_id``, and the ``cluster_size``."""
     addresses = btc_ledger(transactions).select(F.explode("addresses").alias("address")).dropna().distinct()
-    owners = materialize(address_owners(transactions), "owners")
+    owners = materialize(address_owners(transactions))
     clusters = owners.groupBy("owner").agg(F.min("address").alias("least"), F.count("*").alias("members"))
     return addresses.join(owners.join(clusters, "owner"), "address", "left").selectExpr(
         "address", "coalesce(least, address) AS cluster_id", "coalesce(members, 1) AS cluster_size"
@@ -46,12 +46,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     even a long chain takes a logarithmic number of steps.
     """
     merges = []
-    edges = materialize(edges, "edges")
+    edges = materialize(edges)
     while not merges or not edges.isEmpty():
-        leaders = materialize(_nearby_leaders(edges), "leaders")
+        leaders = materialize(_nearby_leaders(edges))
         merges.append(leaders)
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
+        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     return reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
 
 
@@ -64,7 +64,7 @@ def _nearby_leaders(edges: DataFrame) -> DataFrame:
         "explode(array(a, b)) AS node",
         "least(struct(xxhash64(a) AS hash, a AS name), struct(xxhash64(b) AS hash, b AS name)) AS choice",
     )
-    leaders = ends.groupBy("node").agg(F.min("choice")["name"].alias("leader"))
+    leaders = ends.where("node IS NOT NULL").groupBy("node").agg(F.min("choice")["name"].alias("leader"))
     for _ in range(2):
         leaders = _follow(leaders, "leader", leaders)
     return leaders
@@ -86,7 +86,7 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     folder = scratch_dir(spark, "hops")
     reader = spark.read.schema("address string, hops int, via_address string")
-    edges = materialize(edges.where("source <> target").distinct(), "edges")
+    edges = materialize(edges.where("source <> target").distinct())
     level = origins.toDF("address").selectExpr("address", "0 AS hops", "CAST(NULL AS string) AS via_address")
     paths = []
     for hops in count(1):
@@ -98,7 +98,7 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
         known = reached.selectExpr("address AS target")
         if hops >= 8 and hops.bit_count() == 1:
             # On a deep search, now and then drop the edges that can no longer lead anywhere new.
-            edges = materialize(edges.join(known, "target", "left_anti"), "edges")
+            edges = materialize(edges.join(known, "target", "left_anti"))
         steps = edges.join(frontier.selectExpr("address AS source"), "source", "left_semi")
         found = steps.groupBy("target").agg(F.min("source").alias("via_address")).join(known, "target", "left_anti")
         level = found.selectExpr("target AS address", f"{hops} AS hops", "via_address")

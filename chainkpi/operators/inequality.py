@@ -69,7 +69,7 @@ def concentration(balances: DataFrame) -> DataFrame:
 
 def _band() -> Column:
     magnitude = f"ceil(log1p(abs(CAST(balance AS double))) * {_BAND_RESOLUTION})"
-    return F.expr(f"IF(balance < 0, -1, 1) * {magnitude} AS band")
+    return F.expr(f"coalesce(IF(balance < 0, -1, 1) * {magnitude}, 0) AS band")
 
 
 def _steps(balances: DataFrame) -> DataFrame:

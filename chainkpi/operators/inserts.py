@@ -1,9 +1,9 @@
 """The write rules: which rows a message offers to which table, and which of them are refused."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.functions.text import leading_integer
@@ -63,11 +63,10 @@ class Route:
     topic: Topic
     table: Table
     reshape: Callable[[DataFrame], DataFrame] = _as_sent
-    logs_invalid: bool = True
-    logs_duplicates: bool = True
 
-    def candidates(self, decoded: DataFrame) -> DataFrame:
-        """The rows that the `decoded` messages offer, with the ``reason`` why one is invalid, if it is."""
+    def candidates(self, messages: DataFrame) -> DataFrame:
+        """The rows that `messages` offer to the table, with the ``reason`` why one is invalid, if it is."""
+        decoded = decode(messages, self.topic)
         if self.table is REMOVED_CREDITS:
             return decoded.withColumn("reason", F.lit("no_table"))
         reason = F.when(~F.col("well_formed"), "malformed").otherwise(key_violation(self.table))
@@ -89,13 +88,13 @@ ROUTES = (
     Route(topics.RECOMMENDATIONS, tables.RECOMMENDATIONS),
     Route(topics.CREDITS, REMOVED_CREDITS),
     Route(topics.TOKENS, tables.TOKENS, _token_facts),
-    Route(topics.TOKENS, tables.TOKEN_SYMBOLS, _token_symbols, logs_invalid=False, logs_duplicates=False),
+    Route(topics.TOKENS, tables.TOKEN_SYMBOLS, _token_symbols),
     Route(topics.NODE_SNAPSHOTS, tables.NODES, _snapshot_countries),
     Route(topics.NODE_SNAPSHOTS, tables.NODE_TOTALS, _snapshot_total),
     Route(topics.NEWS, tables.NEWS),
-    Route(topics.GAS, tables.GAS, logs_duplicates=False),
-    Route(topics.HEARTBEATS, tables.HEALTH_LOG, _heartbeat, logs_invalid=False, logs_duplicates=False),
-    Route(topics.FETCH_ERRORS, tables.ERROR_LOG, _fetch_error, logs_invalid=False, logs_duplicates=False),
+    Route(topics.GAS, tables.GAS),
+    Route(topics.HEARTBEATS, tables.HEALTH_LOG, _heartbeat),
+    Route(topics.FETCH_ERRORS, tables.ERROR_LOG, _fetch_error),
 )
 
 
@@ -109,7 +108,7 @@ def routes_of_layers(layers: Iterable[str]) -> list[Route]:
 
 def valid_rows(messages: DataFrame, table: Table) -> DataFrame:
     """The valid rows that `messages` offer to `table`, with their arrival. Keys may repeat."""
-    offered = union_all([route.candidates(decode(messages, route.topic)) for route in routes_to(table)])
+    offered = union_all([route.candidates(messages) for route in routes_to(table)])
     return offered.where("reason IS NULL").select(*table.columns, ARRIVAL)
 
 
@@ -128,15 +127,10 @@ def last_heartbeats(pings: DataFrame) -> DataFrame:
     return pings.groupBy("api").agg(F.max("last_ping").alias("last_ping"))
 
 
-def rejections(refused: DataFrame, table: Table) -> DataFrame:
-    """Refused rows of `table` in the shape that all tables share: ``api, subject, reason, payload, arrival``."""
+def rejection_log_rows(refused: DataFrame, table: Table) -> DataFrame:
+    """Refused rows of `table`, with ``reason, payload, arrival``, as rows of the error log."""
     subject = f"'{table.name} ' || country" if table is tables.NODES else f"'{table.name}'"
-    return refused.selectExpr(f"'{table.name}' AS api", f"{subject} AS subject", "reason", "payload", ARRIVAL)
-
-
-def rejection_log_rows(rejected: Sequence[DataFrame]) -> DataFrame:
-    """Frames of `rejections` as rows of the error log, timed by the arrival of their message."""
-    rows = union_all(rejected).select("*", f"{ARRIVAL}.*")
+    rows = refused.selectExpr(f"'{table.name}' AS api", f"{subject} AS subject", "reason", "payload", f"{ARRIVAL}.*")
     prefix = F.when(layer_of("topic") == "batch", "Batch insert error: ").otherwise("Insert error: ")
     logged = rows.withColumns({"ts": whole_second("ingest_ts"), "message": F.concat(prefix, "reason")})
-    return logged.select(*tables.ERROR_LOG.columns)
+    return logged.selectExpr(*tables.ERROR_LOG.columns)

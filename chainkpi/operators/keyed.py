@@ -43,36 +43,37 @@ def key_violation(table: Table) -> Column:
     return F.expr(f"CASE WHEN {null_key} THEN 'null_key' WHEN {too_long or 'false'} THEN 'too_long' END")
 
 
-def contest_keys(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Set the first of `candidates` for each key against the `stored` row with that key.
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Add a ``row_id`` that tells even copies apart. It is stable only once the rows are written down."""
+    return rows.withColumn("row_id", F.monotonically_increasing_id())
 
-    The earlier arrival holds the key, in whichever order the two were delivered. The result has one
-    row per candidate key, with the first candidate's columns and
 
-    - ``wins``: it is to be stored;
-    - ``displaces``: it wins against a stored row, which is to go;
-    - ``holder``: the arrival of the row that holds the key afterwards;
-    - ``has_losers``: some candidate is neither the holder nor a redelivery of it.
+def contested_keys(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+    """The keys that a candidate shares with another candidate or with a `stored` row.
+
+    ``holder`` has the arrival and the ``row_id`` of the earliest of them, whichever was delivered
+    first. A stored row has no id, so it holds against its own redelivery. ``displaces`` says that a
+    stored row loses. Most keys are not contested, so the result is usually small.
     """
-    firsts = candidates.groupBy(*table.key).agg(
-        F.expr(f"min(struct({', '.join([ARRIVAL, *table.values])})) AS first"),
-        F.expr(f"max({ARRIVAL}) AS last_arrival"),
+    claims = candidates.select(*table.key, ARRIVAL, "row_id").unionByName(
+        stored.select(*table.key, ARRIVAL), allowMissingColumns=True
     )
-    held = stored.selectExpr(*table.key, "true AS is_held", f"{ARRIVAL} AS held_since")
-    return firsts.join(held, list(table.key), "left").selectExpr(
-        *table.key,
-        "first.*",
-        f"coalesce(first.{ARRIVAL} < held_since, false) AS displaces",
-        "is_held IS NULL OR displaces AS wins",
-        f"IF(wins, first.{ARRIVAL}, held_since) AS holder",
-        "NOT (holder <=> last_arrival) AS has_losers",
+    contests = claims.groupBy(*table.key).agg(
+        F.expr(f"min(struct({ARRIVAL}, row_id)) AS holder"),
+        F.expr("count(*) AS claims"),
+        F.expr("count(row_id) AS offers"),
     )
+    displaces = "claims > offers AND holder.row_id IS NOT NULL AS displaces"
+    return contests.where("claims > 1 AND offers > 0").selectExpr(*table.key, "holder", displaces)
 
 
-def losing_candidates(candidates: DataFrame, contests: DataFrame, table: Table) -> DataFrame:
-    """The `candidates` whose key went to another row in `contests`."""
-    holders = contests.where("has_losers").select(*table.key, "holder")
-    return candidates.join(holders, list(table.key)).where(f"NOT (holder <=> {ARRIVAL})").drop("holder")
+def judge_candidates(candidates: DataFrame, contests: DataFrame, table: Table) -> DataFrame:
+    """Add whether each candidate ``wins`` or ``loses`` its key. A copy of the holder does neither."""
+    return candidates.join(contests, list(table.key), "left").selectExpr(
+        *candidates.columns,
+        "holder IS NULL OR holder.row_id <=> row_id AS wins",
+        f"holder IS NOT NULL AND NOT (holder.{ARRIVAL} <=> {ARRIVAL}) AS loses",
+    )
 
 
 def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:

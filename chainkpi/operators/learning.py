@@ -56,7 +56,7 @@ def segment(rows: DataFrame, features: Sequence[str], segments: int, seed: int =
     Equal points are trained as one weighted point. They are put in a fixed order and the centres are
     cut to nine decimals, so that the order in which tasks finish cannot change the result.
     """
-    rows = materialize(rows, "features")
+    rows = materialize(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = rows.groupBy(F.array(*features).alias("point")).count()
     centres = [row.point for row in points.take(segments + 1)]

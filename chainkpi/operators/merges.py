@@ -6,12 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainkpi.operators.blocks import judge_blocks, related_blocks, settle_blocks, surviving_blocks
-from chainkpi.operators.keyed import contest_keys, losing_candidates, upsert
+from chainkpi.operators import blocks
+from chainkpi.operators.keyed import contested_keys, judge_candidates, upsert
 from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS, Table
 from chainkpi.sources.warehouse import Update
 
-MAX_BROADCAST_KEY_BYTES = 32 << 20
+MAX_BROADCAST_KEY_BYTES = 4 << 20
 _BYTES_PER_KEY_ROW = 32
 
 # Every block message, and every imported row that one replaced. It remembers who owns each second.
@@ -22,39 +22,37 @@ class Insertion(NamedTuple):
     """The effect of `insert_first`."""
 
     added: DataFrame
-    displaced: DataFrame  # Stored rows that gave way to a row which had arrived before them.
     refused: DataFrame  # Candidates whose key is held by another row.
+    displaced: DataFrame  # Stored rows that gave way to a candidate which had arrived before them.
 
 
 def insert_first(update: Update, table: Table, candidates: DataFrame) -> Insertion:
     """Store the earliest arrival for each key. A redelivered message is neither added nor refused.
 
-    This is a plain append unless a candidate arrived before a row that an earlier batch stored.
+    `candidates` must be staged with row ids. This is a plain append unless one of them arrived before
+    a row that an earlier batch stored.
     """
-    contests = update.persist(contest_keys(candidates, _stored_near(update, table, candidates), table))
-    added = contests.where("wins").select(*table.stored_types)
+    contests = update.stage(contested_keys(candidates, _stored_near(update, table, candidates), table))
+    judged = judge_candidates(candidates, contests, table)
+    added = judged.where("wins").select(*table.stored_types)
     displacing = contests.where("displaces")
     rewritten = _stored_partitions(update, table, displacing)
     stored = update.stored_rows(table, rewritten)
-    update.replace(table, upsert(stored, added, table.key), rewritten)
-    displaced = stored.join(displacing, list(table.key), "left_semi")
-    return Insertion(added, displaced, losing_candidates(candidates, contests, table))
+    update.replace(table, stored.join(displacing, list(table.key), "left_anti").unionByName(added), rewritten)
+    return Insertion(added, judged.where("loses"), stored.join(displacing, list(table.key), "left_semi"))
 
 
 def append_unseen(update: Update, table: Table, rows: DataFrame) -> DataFrame:
     """Append the `rows` whose key is new, and return them. Rows with the same key must be copies."""
-    distinct = update.persist(rows.select(*table.columns).dropDuplicates(table.key))
-    unseen = distinct.join(_stored_near(update, table, distinct), list(table.key), "left_anti")
-    update.append(table, unseen)
-    return unseen
+    distinct = _staged_for_lookup(update, table, rows.select(*table.columns).distinct())
+    return update.append(table, distinct.join(_stored_near(update, table, distinct), list(table.key), "left_anti"))
 
 
 def merge_into(
     update: Update, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Replace the partitions that `rows` fall into by ``merge(their stored rows, rows)``."""
-    if update.folders(table):
-        rows = update.persist(rows)
+    rows = _staged_for_lookup(update, table, rows)
     touched = _stored_partitions(update, table, rows)
     update.replace(table, merge(update.stored_rows(table, touched), rows), touched)
 
@@ -74,23 +72,25 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
     The related rows are settled with and without `candidates`, and only the difference is applied.
     That keeps rows which compaction has merged away from coming back out of the history.
     """
+    candidates = candidates.select(*BLOCK_HISTORY.stored_types)
     imported = update.stored_rows(ETH_BLOCKS).where(f"{ARRIVAL} IS NULL")
-    related = before = update.stored_rows(BLOCK_HISTORY).unionByName(imported, allowMissingColumns=True)
-    if update.folders(BLOCK_HISTORY):
-        related = update.persist(related_blocks(related, candidates))
-        before = settle_blocks(related)
-    judged = update.persist(judge_blocks(related.unionByName(candidates)))
-    signed = surviving_blocks(judged).withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
-    changed = update.persist(signed.groupBy(*related.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0"))
-    removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign", "payload")
-
-    identity = F.struct("ts", "identifier", ARRIVAL)
+    known = update.stored_rows(BLOCK_HISTORY).unionByName(imported, allowMissingColumns=True)
+    related = update.stage(blocks.related_blocks(known, candidates))
+    owners = update.stage(blocks.owners_before_and_after(related, candidates))
+    changed = update.stage(blocks.changed_blocks(owners))
+    removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")
+
     touched = _stored_partitions(update, ETH_BLOCKS, changed)
-    stored = update.stored_rows(ETH_BLOCKS, touched).withColumn("identity", identity)
-    kept = stored.join(removed.select(identity.alias("identity")), "identity", "left_anti").drop("identity")
+    kept = update.stored_rows(ETH_BLOCKS, touched).subtract(removed)
     update.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
-    update.append(BLOCK_HISTORY, candidates.unionByName(removed.where(f"{ARRIVAL} IS NULL")))
-    return judged.where("NOT accepted")
+    replaced_imports = removed.where(f"{ARRIVAL} IS NULL")
+    update.append(BLOCK_HISTORY, candidates.unionByName(replaced_imports, allowMissingColumns=True))
+    return blocks.refused_blocks(related.unionByName(candidates), owners.where("sign > 0"))
+
+
+def _staged_for_lookup(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    """`rows`, staged if `table` has rows to look them up in, since they are then read more than once."""
+    return update.stage(rows) if update.folders(table) else rows
 
 
 def _stored_partitions(update: Update, table: Table, rows: DataFrame) -> list[str]:

@@ -43,7 +43,7 @@ def daily_quantiles(rows: DataFrame, column: str, percents: Sequence[int]) -> Da
         F.percentile_approx(F.col(column).cast("double"), fractions, _QUANTILE_ACCURACY).alias("estimate"),
     )
     listed = sketched.withColumn("pct", F.lit(list(percents)))
-    estimates = materialize(listed.selectExpr("day", "row_count", "inline(arrays_zip(pct, estimate))"), "quantiles")
+    estimates = materialize(listed.selectExpr("day", "row_count", "inline(arrays_zip(pct, estimate))"))
     is_exact = F.abs("estimate") < _EXACT_DOUBLES
     value = F.col("estimate").cast(values.schema[column].dataType).alias(column)
     exact, blurred = estimates.where(is_exact).select("day", "pct", "row_count", value), estimates.where(~is_exact)

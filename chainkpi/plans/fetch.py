@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chainkpi.operators import feeds, sentiment
 from chainkpi.operators.keyed import union_all
 from chainkpi.operators.messages import decode
+from chainkpi.operators.ordered import sliced_by_range
 from chainkpi.operators.sentiment import POST_KEY, LexiconRules
 from chainkpi.plans.shared import checkpoint_in, open_outbox, read_lookup
 from chainkpi.session import materialize, scratch_dir
@@ -54,8 +55,9 @@ def fetch_btc_network_stats(spark: SparkSession, data_dir: str, outbox: str | No
 
 def fetch_eth_head_blocks(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish a summary of the newest Ethereum block whenever its number changes."""
-    changes = feeds.changes_only(feeds.eth_head_blocks(_responses(spark, data_dir)), "identifier")
-    return _publish(changes, topics.ETH_BLOCKS, outbox).select("seq", *topics.ETH_BLOCKS.columns)
+    polls = sliced_by_range(feeds.eth_head_blocks(_responses(spark, data_dir)), feeds.POLL_ORDER)
+    blocks = _publish(feeds.changes_only(polls, "identifier"), topics.ETH_BLOCKS, outbox)
+    return blocks.select("seq", *topics.ETH_BLOCKS.columns)
 
 
 def fetch_gas_quotes_stream(
@@ -92,7 +94,7 @@ def fetch_social_sentiment(
     spark: SparkSession, data_dir: str, outbox: str | None = None, rules: LexiconRules = LexiconRules()
 ) -> DataFrame:
     """Publish the mood of each social post once per coin. The text itself is not published."""
-    copies = materialize(feeds.social_posts(_responses(spark, data_dir)), "posts")
+    copies = materialize(feeds.social_posts(_responses(spark, data_dir)))
     outcomes = sentiment.scored_outcomes(copies, read_lookup(spark, data_dir, LEXICON), rules)
     posts = _publish(outcomes, topics.NEWS, outbox)
     return posts.select(*POST_KEY, "ts", "sentiment", "sentiment_score", "weighted_score")
@@ -108,7 +110,7 @@ def fetch_error_events(spark: SparkSession, data_dir: str, outbox: str | None =
     """Publish only the failures of all feeds, and return their number per response."""
     responses = _responses(spark, data_dir)
     per_feed = [feeds.failures(normalise(responses), topic) for normalise, topic in NORMALISERS]
-    failures = materialize(union_all(per_feed).distinct(), "failures")
+    failures = materialize(union_all(per_feed).distinct())
     publish(feeds.failure_messages(failures), open_outbox(spark, outbox))
     return failures.groupBy("seq", F.col("api").alias("topic"), "ts").agg(F.count("*").alias("failures"))
 
@@ -136,7 +138,7 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _publish(outcomes: DataFrame, topic: Topic, outbox: str | None) -> DataFrame:
     """Publish `outcomes` and return their results. They are written down, so bodies are parsed once."""
-    outcomes = materialize(outcomes, "outcomes")
+    outcomes = materialize(outcomes)
     publish(feeds.outcome_messages(outcomes, topic), open_outbox(outcomes.sparkSession, outbox))
     return feeds.results(outcomes)
 

@@ -91,7 +91,7 @@ def post_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     label = F.expr("CASE label WHEN 'Bullish' THEN 1 WHEN 'Bearish' THEN -1 END")
     posts = read_posts(spark, data_dir).withColumn("label", label)
     subset = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN msg_id % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
-    posts = materialize(posts.selectExpr(*POST_KEY, f"{subset} AS subset", "label", "clean_text"), "posts")
+    posts = materialize(posts.selectExpr(*POST_KEY, f"{subset} AS subset", "label", "clean_text"))
     classified = learning.classify_posts(posts, posts.where("subset = 'train'"))
     return classified.selectExpr("*", "IF(p_bullish >= 0.5, 1, -1) AS predicted")
 
@@ -141,7 +141,7 @@ def token_recommendation_scores(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox: str | None = None
 ) -> DataFrame:
     """Score all tokens for each day, and publish each day's best as that day's recommendation."""
-    scores = materialize(signals.token_scores(read_loaded(spark, data_dir, tables.TOKENS), as_of), "scores")
+    scores = materialize(signals.token_scores(read_loaded(spark, data_dir, tables.TOKENS), as_of))
     best = first_per_key(scores.withColumn("shortfall", 1 - F.col("score")), ["day"], ["shortfall", "token"])
     _publish_daily(best.withColumn("ts", midnight(F.date_add("day", 1))), topics.RECOMMENDATIONS, outbox)
     # One row per calendar day, which bounds the broadcast.
@@ -152,7 +152,7 @@ def token_recommendation_scores(
 def btc_special_event_detection(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish the halvings and forks that issuance and hash rate show, and return each day's evidence."""
     transactions, network = (read_input(spark, data_dir, name) for name in ("btc_transactions", "kpi_btc_blocks"))
-    days = materialize(signals.special_events(transactions, network), "events")
+    days = materialize(signals.special_events(transactions, network))
     events = days.where("event_name IS NOT NULL").withColumn("ts", midnight("day"))
     _publish_daily(events, topics.SPECIAL_EVENTS, outbox)
     return days

@@ -100,7 +100,7 @@ def eth_gini_daily(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox: str | None = None
 ) -> DataFrame:
     """Publish each day's inequality among the addresses that hold at least 0.01% of the supply."""
-    series = materialize(_eth_gini(read_eth_ledger(spark, data_dir), Period.week_before(as_of)), "gini")
+    series = materialize(_eth_gini(read_eth_ledger(spark, data_dir), Period.week_before(as_of)))
     publish(_gini_messages(series, as_of), open_outbox(spark, outbox), _delivery("eth-gini", as_of))
     return series
 
@@ -113,7 +113,7 @@ def btc_gini_daily(
     target: int = BTC_SAMPLE_TARGET,
 ) -> DataFrame:
     """Publish each day's inequality in a stable sample of about `target` accounts above one coin."""
-    series = materialize(_btc_gini(read_btc_ledger(spark, data_dir), as_of, target), "gini")
+    series = materialize(_btc_gini(read_btc_ledger(spark, data_dir), as_of, target))
     publish(_gini_messages(series, as_of), open_outbox(spark, outbox), _delivery("btc-gini", as_of))
     return series
 
@@ -122,7 +122,7 @@ def eth_richest_account(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, outbox: str | None = None
 ) -> DataFrame:
     """Publish the Ethereum address with the largest balance at `as_of`, in wei."""
-    account = materialize(_eth_richest(read_eth_ledger(spark, data_dir), as_of), "richest")
+    account = materialize(_eth_richest(read_eth_ledger(spark, data_dir), as_of))
     publish(_account_messages(account, as_of), open_outbox(spark, outbox), _delivery("eth-richest", as_of))
     return account
 
@@ -138,7 +138,7 @@ def weekly_wealth_run(
     if not is_published(spark, outbox, delivery):
         week = Period.week_before(as_of)
         # Both Ethereum results come from one pass over the chain.
-        eth = materialize(balances.condensed_ledger(read_eth_ledger(spark, data_dir), week, as_of), "flows")
+        eth = materialize(balances.condensed_ledger(read_eth_ledger(spark, data_dir), week, as_of))
         btc_gini = _btc_gini(read_btc_ledger(spark, data_dir), as_of, BTC_SAMPLE_TARGET).drop("sampled")
         series = _eth_gini(eth, week).unionByName(btc_gini)
         accounts = _eth_richest(eth, as_of).unionByName(_listed_btc_richest(spark, data_dir, as_of))
@@ -198,7 +198,7 @@ def eth_balances_daily_merge(
     pending = Period(last_merged + timedelta(days=1), week.end)
     if pending.days:
         recent = entries.where(F.col("block_timestamp") >= instant(pending.first))
-        flows = materialize(balances.daily_flows(recent, pending).sortWithinPartitions("day"), "flows")
+        flows = materialize(balances.daily_flows(recent, pending).sortWithinPartitions("day"))
         for day in pending.days:
             merge(flows.where(F.col("day") == day), day)
     return warehouse.read(ETH_BALANCES)

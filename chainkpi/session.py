@@ -1,9 +1,9 @@
 """The Spark session, its shared scratch space, and running independent writes side by side."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +38,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _checkpoint_root(spark)).make_temporary(f"{label}-{uuid.uuid4().hex}")
+    return Folder(spark, _checkpoint_root(spark)).new_subfolder(label)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -52,15 +52,18 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None, until: ExitStack | None = None) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors. It also tells the optimizer
-    the real size of the rows, so it broadcasts them only when they are small.
+    This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer the
+    real size of the rows. With `split_by`, a filter on that column reads only its own files. The files
+    last `until` that stack is closed, or else until the application ends.
     """
-    path = f"{scratch_dir(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    scratch = Folder(spark, _checkpoint_root(spark))
+    folder = until.enter_context(scratch.temporary_subfolder("rows")) if until else scratch.new_subfolder("rows")
+    rows.write.parquet(f"{folder}/data", partitionBy=split_by)
+    return spark.read.schema(rows.schema).parquet(f"{folder}/data")
 
 
 def run_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -1,6 +1,8 @@
 """The few file operations that the DataFrame API lacks, on whatever file system Spark reads."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +31,22 @@ class Folder:
         """Bytes in the file `name`, or in all files below the folder `name`."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
-    def make_temporary(self, name: str) -> str:
-        """Create the new folder `name`, to be dropped when this JVM exits, and return its path."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._fs.mkdirs(self._at(name))
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
+    def new_subfolder(self, label: str) -> str:
+        """Create a uniquely named folder in this one, to be dropped when the JVM exits. Returns its path."""
+        path = f"{self.path}/{label}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._hadoop_path(path))
+        self._fs.deleteOnExit(self._hadoop_path(path))
+        return path
+
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """A `new_subfolder` that is dropped as soon as the block ends."""
+        path = self.new_subfolder(label)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
+            self._fs.cancelDeleteOnExit(self._hadoop_path(path))
 
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must still be free."""

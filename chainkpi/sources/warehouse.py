@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.functions.times import utc_day
+from chainkpi.session import materialize
 from chainkpi.sources.files import Folder
 from chainkpi.sources.inputs import empty_frame
 from chainkpi.sources.tables import ARRIVAL, Table
@@ -104,24 +105,24 @@ class Update(Snapshot):
         """Declare `table` with its schema. Its rows, if it has any, stay."""
         self.changes[f"schema/{table.name}"] = table.schema
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, partitions=())
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        return self.replace(table, rows, partitions=())
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Empty `partitions`, by default all of them, and add `rows` to `table`."""
+    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> DataFrame:
+        """Empty `partitions`, by default all of them, and add `rows` to `table`. Returns the written rows."""
         current = self.folders(table)
         emptied = current if partitions is None else partitions
-        self._write(table, rows, {**current, **{partition: [] for partition in emptied}})
+        written = self._write(table, rows, {**current, **{partition: [] for partition in emptied}})
         self._merge_small_folders(table)
+        return self._scan(table, written)
 
     def record_progress(self, job: str, value: Any) -> None:
         """Store a JSON value together with the rows, so that a restart knows what they include."""
         self.changes[f"progress/{job}"] = value
 
-    def persist(self, rows: DataFrame) -> DataFrame:
-        """Cache `rows` until this update ends. Their lineage stays, so lost blocks are recomputed."""
-        self._cleanup.callback(rows.unpersist)
-        return rows.persist()
+    def stage(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Materialize `rows` until this update ends, for steps that read them more than once."""
+        return materialize(rows, split_by, until=self._cleanup)
 
     def _merge_small_folders(self, table: Table) -> None:
         """Where many appends have fragmented a partition, rewrite its smaller folders as one."""
@@ -134,7 +135,8 @@ class Update(Snapshot):
             kept = {part: [n for n in names if n not in small.get(part, ())] for part, names in current.items()}
             self._write(table, self._scan(table, small), kept)
 
-    def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+    def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> dict[str, list[str]]:
+        """Make `table` the `kept` folders plus a new one with `rows`, and return the new one's partitions."""
         if ARRIVAL not in rows.columns:
             rows = rows.withColumn(ARRIVAL, F.lit(None))
         folder = uuid.uuid4().hex[:16]
@@ -147,12 +149,12 @@ class Update(Snapshot):
             .write.partitionBy("part")
             .parquet(f"{self._root.path}/{table.name}/{folder}")
         )
-        for name in self._root.names(f"{table.name}/{folder}"):
-            if name.startswith("part="):
-                partition = name.removeprefix("part=")
-                kept[partition] = [*kept.get(partition, ()), folder]
+        parts = [name for name in self._root.names(f"{table.name}/{folder}") if name.startswith("part=")]
+        written = {name.removeprefix("part="): [folder] for name in parts}
+        for partition in {**kept, **written}:
+            self.changes[f"folders/{table.name}/{partition}"] = kept.get(partition, []) + written.get(partition, [])
         self.create(table)
-        self.changes.update({f"folders/{table.name}/{partition}": names for partition, names in kept.items()})
+        return written
 
 
 class Warehouse:

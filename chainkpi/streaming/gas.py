@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.operators import feeds
+from chainkpi.operators.ordered import sliced_by_range
 from chainkpi.sources import topics
 from chainkpi.sources.broker import publish
 from chainkpi.sources.warehouse import Update, Warehouse
@@ -27,7 +28,7 @@ def gas_follower(responses: DataFrame, outbox: str, state: Warehouse, checkpoint
         polls = feeds.gas_quotes(batch).withColumn("poll", F.array(F.unix_micros("fetched_at"), "seq"))
         if seen["poll"]:
             polls = polls.where(F.col("poll") > F.lit(seen["poll"]).cast("array<bigint>"))
-        polls = update.persist(polls)
+        polls = sliced_by_range(polls, feeds.POLL_ORDER, update.stage)
         last_poll, last_block = polls.selectExpr(
             "max(poll)", "max_by(block_number, poll) FILTER (WHERE failure IS NULL)"
         ).first()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainkpi.functions.times import utc_hour
 from chainkpi.operators.inserts import valid_rows
-from chainkpi.operators.keyed import upsert
+from chainkpi.operators.keyed import upsert, with_row_ids
 from chainkpi.operators.ledger import btc_ledger
 from chainkpi.operators.merges import accumulate, append_unseen, insert_first, merge_into
 from chainkpi.operators.messages import subscribed
@@ -79,7 +79,7 @@ def hourly_sentiment(messages: DataFrame, warehouse: Warehouse, checkpoint: str)
     counted_posts = Table("counted_posts", NEWS.schema, NEWS.key)
 
     def load(update: Update, batch: DataFrame) -> None:
-        added, displaced, _ = insert_first(update, counted_posts, update.persist(valid_rows(batch, NEWS)))
+        added, _, displaced = insert_first(update, counted_posts, update.stage(with_row_ids(valid_rows(batch, NEWS))))
         signed = added.withColumn("posts", F.lit(1)).unionByName(displaced.withColumn("posts", F.lit(-1)))
         changes = signed.withColumn("hour_start", utc_hour("ts")).selectExpr(
             "*",

@@ -11,14 +11,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainkpi.operators.inserts import REMOVED_CREDITS, ROUTES, Route, rejection_log_rows, rejections
-from chainkpi.operators.keyed import union_all
+from chainkpi.operators.inserts import REMOVED_CREDITS, ROUTES, Route, rejection_log_rows
+from chainkpi.operators.keyed import union_all, with_row_ids
 from chainkpi.operators.merges import accumulate, append_unseen, insert_first, replace_blocks
-from chainkpi.operators.messages import decode
 from chainkpi.session import run_concurrently
 from chainkpi.sources.broker import publish, read_messages, stream_messages
-from chainkpi.sources.tables import ERROR_LOG, ETH_BLOCKS, HEALTH_LOG, Table
-from chainkpi.sources.topics import Topic
+from chainkpi.sources.tables import ERROR_LOG, ETH_BLOCKS, GAS, HEALTH_LOG, TOKEN_SYMBOLS, Table
 from chainkpi.sources.warehouse import Update, Warehouse
 from chainkpi.streaming.jobs import StreamJob
 
@@ -54,17 +52,18 @@ def replay_log(
 
 
 def load_messages(update: Update, messages: DataFrame, routes: Sequence[Route] = ROUTES) -> None:
-    """Load one batch of `messages`. Each is parsed once, and the tables are written side by side."""
+    """Load one batch of `messages`. The tables are written side by side, and the error log last."""
     messages = _routed(messages, routes)
-    if len({route.topic for route in routes}) > 1:
-        # Sorted, each topic fills its own cached blocks, and a reader skips those of other topics.
-        messages = update.persist(messages.sortWithinPartitions("topic"))
-    (present,) = messages.agg(F.collect_set("topic")).first()
-    routes = [route for route in routes if route.topic.name in present]
-    decoded = {topic: update.persist(decode(messages, topic)) for topic in {route.topic for route in routes}}
+    if len(routes) > 1:
+        # The source is read once, and each table then reads only the files of its own topics.
+        messages = update.stage(messages, split_by="topic")
+        files = messages.inputFiles()
+        routes = [route for route in routes if any(f"/topic={route.topic.name}/" in path for path in files)]
+    elif messages.isEmpty():
+        return
 
     def load(table: Table) -> list[DataFrame]:
-        return _load_table(update, table, [route for route in routes if route.table is table], decoded)
+        return _load_table(update, messages, table, [route for route in routes if route.table is table])
 
     targets = list(dict.fromkeys(route.table for route in routes))
     log_rows = [rows for logged in run_concurrently(update.spark, load, targets) for rows in logged]
@@ -76,32 +75,30 @@ def _routed(messages: DataFrame, routes: Sequence[Route]) -> DataFrame:
     return messages.where(F.col("topic").isin(*sorted({route.topic.name for route in routes})))
 
 
-def _load_table(
-    update: Update, table: Table, routes: Sequence[Route], decoded: dict[Topic, DataFrame]
-) -> list[DataFrame]:
-    """Write what `routes` offer to `table`, and return the rows that the error log gets from it."""
-    offered = union_all([route.candidates(decoded[route.topic]) for route in routes])
-    valid = offered.where("reason IS NULL")
-    if table is ERROR_LOG:
-        return [valid.select(*ERROR_LOG.columns)]
-    duplicates = _write(update, table, valid.drop("reason"))
-    refused = []
-    if all(route.logs_invalid for route in routes):
-        refused.append(offered.where("reason IS NOT NULL"))
-    if all(route.logs_duplicates for route in routes):
-        refused.extend(rows.withColumn("reason", F.lit("duplicate_key")) for rows in duplicates)
-    return [rejection_log_rows([rejections(rows, table) for rows in refused])] if refused else []
-
-
-def _write(update: Update, table: Table, rows: DataFrame) -> list[DataFrame]:
-    """Apply the write rule of `table` to valid `rows`, and return those that lost their key."""
+def _load_table(update: Update, messages: DataFrame, table: Table, routes: Sequence[Route]) -> list[DataFrame]:
+    """Apply the write rule of `table` to what `routes` offer it, and return its rows for the error log."""
+    offered = union_all([route.candidates(messages) for route in routes])
     if table is REMOVED_CREDITS:
-        return []
+        return [rejection_log_rows(offered, table)]
+    if table is ERROR_LOG:
+        return [offered.where("reason IS NULL").select(*table.columns)]
     if table is HEALTH_LOG:
-        accumulate(update, table, rows, [F.max("last_ping").alias("last_ping")])
+        accumulate(update, table, offered.where("reason IS NULL"), [F.max("last_ping").alias("last_ping")])
         return []
+
+    offered = update.stage(with_row_ids(offered))
+    valid, invalid = offered.where("reason IS NULL"), offered.where("reason IS NOT NULL")
     if table is ETH_BLOCKS:
-        return [replace_blocks(update, rows)]
-    insertion = insert_first(update, table, rows)
-    # Tables do not keep payloads, so a displaced row is logged as it was stored.
-    return [insertion.refused, insertion.displaced.withColumn("payload", F.to_json(F.struct(*table.columns)))]
+        duplicates = replace_blocks(update, valid)
+    else:
+        _, refused, displaced = insert_first(update, table, valid)
+        # Tables do not keep payloads, so a displaced row is logged as it was stored.
+        as_stored = displaced.selectExpr("*", f"to_json(struct({', '.join(table.columns)})) AS payload")
+        duplicates = refused.unionByName(as_stored, allowMissingColumns=True)
+    # Symbols and gas quotes repeat as a matter of course, and the token facts log invalid tokens.
+    if table is TOKEN_SYMBOLS:
+        return []
+    if table is GAS:
+        return [rejection_log_rows(invalid, table)]
+    refused = invalid.unionByName(duplicates.withColumn("reason", F.lit("duplicate_key")), allowMissingColumns=True)
+    return [rejection_log_rows(refused, table)]
