@@ -28,7 +28,7 @@ _NOISE = (
     rf"{_SYMBOL}+",
 )
 # Stretches in which no noise can start. Passing over them in one step is seven times faster.
-_PLAIN_WORDS = f"[{ascii_letters} ]* "
+_PLAIN_WORDS = f"(?<![{ascii_letters}])[{ascii_letters} ]* "
 _PLAIN_LETTERS = f"[{ascii_letters.replace('h', '')}]+"
 
 

@@ -200,7 +200,8 @@ def eth_node_census(responses: DataFrame) -> DataFrame:
     """One snapshot per response. A repeated country keeps its last count, but all add to the total."""
     bodies = parse_list(_of_feeds(responses, ["eth_nodes"]), "body", "listed")
     fields = [Field("code", "country", TEXT), Field("value", "nodes", INTEGER)]
-    entries = _entries(bodies.withColumnRenamed("well_formed", "readable"), "listed", keep_empty=True)
+    # A blank entry at the end stands for the snapshot itself, which is published even without countries.
+    entries = _entries(bodies.withColumnRenamed("well_formed", "readable"), "array_append(listed, NULL)")
     judged = _outcomes(
         parse_entry(entries, "entry", fields),
         usable="entry IS NULL OR well_formed AND country IS NOT NULL AND nodes IS NOT NULL",
@@ -332,12 +333,12 @@ def _bodies(
     return parse_object(_of_feeds(responses, feeds), "body", fields).withColumn("readable", F.expr(readable))
 
 
-def _entries(bodies: DataFrame, listed: str, keep_empty: bool = False) -> DataFrame:
+def _entries(bodies: DataFrame, listed: str) -> DataFrame:
     """One row per ``entry`` of the array `listed`, and a single row for an unreadable body."""
     entries = bodies.selectExpr(
         "seq", "feed", "fetched_at", "readable", f"posexplode_outer(IF(readable, {listed}, NULL)) AS (entry_no, entry)"
     )
-    return (entries if keep_empty else entries.where("entry_no IS NOT NULL OR NOT readable")).fillna(0, "entry_no")
+    return entries.where("entry_no IS NOT NULL OR NOT readable").fillna(0, "entry_no")
 
 
 def _wanted_entries(bodies: DataFrame, structs: str) -> DataFrame:

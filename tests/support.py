@@ -18,6 +18,8 @@ from chainkpi.sources.inputs import SCHEMAS
 
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 START = datetime(2024, 1, 20, 10, tzinfo=UTC)
+# Keeps Spark from merging the few rows of a test into one range slice.
+FINE_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def at(seconds: float = 0, days: int = 0) -> datetime:
@@ -87,10 +89,12 @@ def query_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Returns the number of rows that were compared."""
     expected = query_sql(data_dir, sql)
     assert result.columns == expected.column_names
     assert_rows(result, rows_of(expected))
+    return expected.num_rows
 
 
 @contextmanager
