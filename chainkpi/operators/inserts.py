@@ -1,15 +1,15 @@
-"""The write rules: which rows a message offers to which table, and which of them are refused."""
+"""Routing: which rows a message offers to which table, and which of those rows are invalid."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.functions.text import leading_integer
 from chainkpi.functions.times import whole_second
 from chainkpi.operators.blocks import settle_blocks
-from chainkpi.operators.keyed import first_per_key, key_violation, union_all
+from chainkpi.operators.keyed import TARGET, first_per_key, key_violation, union_all
 from chainkpi.operators.messages import MESSAGE_ID, decode, layer_of
 from chainkpi.sources import tables, topics
 from chainkpi.sources.tables import ARRIVAL, Table
@@ -74,7 +74,7 @@ class Route:
         return self.reshape(decoded).withColumn("reason", reason).selectExpr(*columns)
 
 
-REMOVED_CREDITS = Table("kpi_credits", "ts timestamp", key=("ts",))
+REMOVED_CREDITS = Table("kpi_credits", "payload string", key=())
 
 ROUTES = (
     Route(topics.PRICES, tables.PRICES),
@@ -102,14 +102,22 @@ def routes_to(*wanted: Table) -> list[Route]:
     return [route for route in ROUTES if route.table in wanted]
 
 
-def routes_of_layers(layers: Iterable[str]) -> list[Route]:
+def routes_of_layers(layers: Collection[str]) -> list[Route]:
     return [route for route in ROUTES if route.topic.layer in layers]
 
 
+def targets_of(routes: Sequence[Route]) -> list[Table]:
+    return list(dict.fromkeys(route.table for route in routes))
+
+
+def offered_rows(messages: DataFrame, table: Table, routes: Sequence[Route] = ROUTES) -> DataFrame:
+    """The `Route.candidates` of all `routes` that lead to `table`."""
+    return union_all([route.candidates(messages) for route in routes if route.table is table])
+
+
 def valid_rows(messages: DataFrame, table: Table) -> DataFrame:
     """The valid rows that `messages` offer to `table`, with their arrival. Keys may repeat."""
-    offered = union_all([route.candidates(messages) for route in routes_to(table)])
-    return offered.where("reason IS NULL").select(*table.columns, ARRIVAL)
+    return offered_rows(messages, table).where("reason IS NULL").select(*table.columns, ARRIVAL)
 
 
 def loaded_table(messages: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
@@ -118,19 +126,19 @@ def loaded_table(messages: DataFrame, table: Table, stored: DataFrame | None = N
     if stored is not None:
         rows = rows.unionByName(stored, allowMissingColumns=True)
     if table is tables.HEALTH_LOG:
-        return last_heartbeats(rows)
+        return rows.groupBy("api").agg(last_ping())
     kept = settle_blocks(rows) if table is tables.ETH_BLOCKS else first_per_key(rows, table.key, [ARRIVAL])
     return kept.select(*table.columns)
 
 
-def last_heartbeats(pings: DataFrame) -> DataFrame:
-    return pings.groupBy("api").agg(F.max("last_ping").alias("last_ping"))
+def last_ping() -> Column:
+    return F.max("last_ping").alias("last_ping")
 
 
-def rejection_log_rows(refused: DataFrame, table: Table) -> DataFrame:
-    """Refused rows of `table`, with ``reason, payload, arrival``, as rows of the error log."""
-    subject = f"'{table.name} ' || country" if table is tables.NODES else f"'{table.name}'"
-    rows = refused.selectExpr(f"'{table.name}' AS api", f"{subject} AS subject", "reason", "payload", f"{ARRIVAL}.*")
+def rejection_log_rows(refused: DataFrame) -> DataFrame:
+    """Refused rows, with ``target, reason, payload, arrival``, as rows of the error log."""
+    subject = f"concat_ws(' ', {TARGET}, country)" if "country" in refused.columns else TARGET
+    rows = refused.selectExpr(f"{TARGET} AS api", f"{subject} AS subject", "reason", "payload", f"{ARRIVAL}.*")
     prefix = F.when(layer_of("topic") == "batch", "Batch insert error: ").otherwise("Insert error: ")
     logged = rows.withColumns({"ts": whole_second("ingest_ts"), "message": F.concat(prefix, "reason")})
     return logged.selectExpr(*tables.ERROR_LOG.columns)

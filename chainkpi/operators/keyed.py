@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 
 from chainkpi.sources.tables import ARRIVAL, Table
 
+# Rows for several tables can travel in one frame. This column then names each row's table.
+TARGET = "target"
+# The key of a row in a form that all tables share: its time or number, and its texts.
+COMMON_KEY = ("key_number", "key_text", TARGET)
+
 MAX_PUSHED_DOWN_TIMES = 1_000
 
 
@@ -43,34 +48,45 @@ def key_violation(table: Table) -> Column:
     return F.expr(f"CASE WHEN {null_key} THEN 'null_key' WHEN {too_long or 'false'} THEN 'too_long' END")
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Add a ``row_id`` that tells even copies apart. It is stable only once the rows are written down."""
-    return rows.withColumn("row_id", F.monotonically_increasing_id())
+def with_common_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Add `COMMON_KEY` to `rows` of `table`.
+
+    The number is the leading key column, or its hash if that is a text. The texts each follow their
+    length, so different keys never read the same.
+    """
+    lead_type = table.types[table.key[0]]
+    as_number = {"timestamp": "unix_micros", "date": "unix_date", "bigint": "", "string": "xxhash64"}[lead_type]
+    rest = table.key if lead_type == "string" else table.key[1:]
+    texts = [f"length({column}) || ':' || {column}" for column in rest]
+    return rows.selectExpr(
+        "*",
+        f"CAST({as_number}({table.key[0]}) AS bigint) AS key_number",
+        f"concat({', '.join(texts)}) AS key_text",
+        f"'{table.name}' AS {TARGET}",
+    )
 
 
-def contested_keys(candidates: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The keys that a candidate shares with another candidate or with a `stored` row.
+def contested_keys(candidates: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """The common keys that a candidate shares with another candidate or with a `stored` row.
 
     ``holder`` has the arrival and the ``row_id`` of the earliest of them, whichever was delivered
     first. A stored row has no id, so it holds against its own redelivery. ``displaces`` says that a
     stored row loses. Most keys are not contested, so the result is usually small.
     """
-    claims = candidates.select(*table.key, ARRIVAL, "row_id").unionByName(
-        stored.select(*table.key, ARRIVAL), allowMissingColumns=True
-    )
-    contests = claims.groupBy(*table.key).agg(
-        F.expr(f"min(struct({ARRIVAL}, row_id)) AS holder"),
-        F.expr("count(*) AS claims"),
-        F.expr("count(row_id) AS offers"),
-    )
+    claims = [candidates.select(*COMMON_KEY, ARRIVAL, "row_id"), *(rows.select(*COMMON_KEY, ARRIVAL) for rows in stored)]
+    tally = [f"min(struct({ARRIVAL}, row_id)) AS holder", "count(*) AS claims", "count(row_id) AS offers"]
+    contests = union_all(claims, allow_missing=True).groupBy(*COMMON_KEY).agg(*map(F.expr, tally))
     displaces = "claims > offers AND holder.row_id IS NOT NULL AS displaces"
-    return contests.where("claims > 1 AND offers > 0").selectExpr(*table.key, "holder", displaces)
+    return contests.where("claims > 1 AND offers > 0").selectExpr(*COMMON_KEY, "holder", displaces)
 
 
-def judge_candidates(candidates: DataFrame, contests: DataFrame, table: Table) -> DataFrame:
-    """Add whether each candidate ``wins`` or ``loses`` its key. A copy of the holder does neither."""
-    return candidates.join(contests, list(table.key), "left").selectExpr(
-        *candidates.columns,
+def judge_candidates(candidates: DataFrame, contests: DataFrame) -> DataFrame:
+    """Add whether each candidate ``wins`` or ``loses`` its key, and ``displaces`` a stored row.
+
+    A copy of the holder neither wins nor loses.
+    """
+    return candidates.join(contests, list(COMMON_KEY), "left").selectExpr(
+        "* EXCEPT (holder)",
         "holder IS NULL OR holder.row_id <=> row_id AS wins",
         f"holder IS NOT NULL AND NOT (holder.{ARRIVAL} <=> {ARRIVAL}) AS loses",
     )

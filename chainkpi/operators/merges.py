@@ -1,18 +1,20 @@
 """Merging rows into warehouse tables. Each merge reads and rewrites only the partitions it must."""
 
 from collections.abc import Callable, Sequence
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainkpi.operators import blocks
-from chainkpi.operators.keyed import contested_keys, judge_candidates, upsert
+from chainkpi.operators import blocks, keyed
+from chainkpi.operators.keyed import COMMON_KEY, TARGET, union_all, upsert
+from chainkpi.session import run_concurrently
 from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS, Table
 from chainkpi.sources.warehouse import Update
 
 MAX_BROADCAST_KEY_BYTES = 4 << 20
-_BYTES_PER_KEY_ROW = 32
+_BYTES_PER_KEY_ROW = 64
 
 # Every block message, and every imported row that one replaced. It remembers who owns each second.
 BLOCK_HISTORY = Table("eth_block_history", f"{ETH_BLOCKS.schema}, payload string", key=("ts", ARRIVAL))
@@ -23,29 +25,52 @@ class Insertion(NamedTuple):
 
     added: DataFrame
     refused: DataFrame  # Candidates whose key is held by another row.
-    displaced: DataFrame  # Stored rows that gave way to a candidate which had arrived before them.
+    displaced: dict[Table, DataFrame]  # Stored rows that gave way to a candidate which had arrived before them.
 
 
-def insert_first(update: Update, table: Table, candidates: DataFrame) -> Insertion:
+def as_candidates(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    """Add the common key, the partition, and a ``row_id`` that tells copies apart once the rows are staged."""
+    return _located(update, table, rows).withColumn("row_id", F.monotonically_increasing_id())
+
+
+def insert_first(update: Update, tables: Sequence[Table], candidates: DataFrame) -> Insertion:
     """Store the earliest arrival for each key. A redelivered message is neither added nor refused.
 
-    `candidates` must be staged with row ids. This is a plain append unless one of them arrived before
-    a row that an earlier batch stored.
+    `candidates` are staged rows of `as_candidates`. The keys of all `tables` are checked together,
+    so the number of shuffles does not grow with the number of tables. Each table then gets a plain
+    append, unless a candidate arrived before a row that an earlier batch stored.
     """
-    contests = update.stage(contested_keys(candidates, _stored_near(update, table, candidates), table))
-    judged = judge_candidates(candidates, contests, table)
-    added = judged.where("wins").select(*table.stored_types)
-    displacing = contests.where("displaces")
-    rewritten = _stored_partitions(update, table, displacing)
-    stored = update.stored_rows(table, rewritten)
-    update.replace(table, stored.join(displacing, list(table.key), "left_anti").unionByName(added), rewritten)
-    return Insertion(added, judged.where("loses"), stored.join(displacing, list(table.key), "left_semi"))
+    stored_keys = _stored_keys(update, tables, candidates)
+    contests = update.stage(keyed.contested_keys(candidates, stored_keys))
+    judged = keyed.judge_candidates(candidates, contests)
+    displacing, rewritten = contests.where("displaces"), {}
+    if stored_keys and not displacing.isEmpty():
+        rewritten = _extents(update, tables, judged.where("displaces"))
+
+    def write(table: Table) -> DataFrame | None:
+        added = judged.where(f"wins AND {TARGET} = '{table.name}'")
+        if table not in rewritten:
+            update.append(table, added)
+            return None
+        stored = keyed.with_common_key(update.stored_rows(table, rewritten[table].partitions), table)
+        kept = stored.join(displacing, list(COMMON_KEY), "left_anti")
+        update.replace(table, kept.unionByName(added, allowMissingColumns=True), rewritten[table].partitions)
+        return stored.join(displacing, list(COMMON_KEY), "left_semi")
+
+    displaced = dict(zip(tables, run_concurrently(update.spark, write, tables)))
+    return Insertion(judged.where("wins"), judged.where("loses"), {table: displaced[table] for table in rewritten})
 
 
-def append_unseen(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    """Append the `rows` whose key is new, and return them. Rows with the same key must be copies."""
-    distinct = _staged_for_lookup(update, table, rows.select(*table.columns).distinct())
-    return update.append(table, distinct.join(_stored_near(update, table, distinct), list(table.key), "left_anti"))
+def append_unseen(update: Update, table: Table, rows: DataFrame) -> None:
+    update.append(table, unseen_rows(update, table, rows))
+
+
+def unseen_rows(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    """One of `rows` for each key that `table` lacks. Rows with the same key must be copies."""
+    distinct = _located(update, table, _staged_for_lookup(update, table, rows.select(*table.columns).distinct()))
+    for stored in _stored_keys(update, [table], distinct):
+        distinct = distinct.join(stored, list(COMMON_KEY), "left_anti")
+    return distinct.select(*table.columns)
 
 
 def merge_into(
@@ -74,18 +99,27 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
     """
     candidates = candidates.select(*BLOCK_HISTORY.stored_types)
     imported = update.stored_rows(ETH_BLOCKS).where(f"{ARRIVAL} IS NULL")
-    known = update.stored_rows(BLOCK_HISTORY).unionByName(imported, allowMissingColumns=True)
-    related = update.stage(blocks.related_blocks(known, candidates))
+    history = update.stored_rows(BLOCK_HISTORY)
+    known = history.unionByName(imported, allowMissingColumns=True)
+    related = blocks.related_blocks(known, candidates) if update.folders(BLOCK_HISTORY) else known
     owners = update.stage(blocks.owners_before_and_after(related, candidates))
     changed = update.stage(blocks.changed_blocks(owners))
     removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")
 
-    touched = _stored_partitions(update, ETH_BLOCKS, changed)
-    kept = update.stored_rows(ETH_BLOCKS, touched).subtract(removed)
-    update.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
-    replaced_imports = removed.where(f"{ARRIVAL} IS NULL")
-    update.append(BLOCK_HISTORY, candidates.unionByName(replaced_imports, allowMissingColumns=True))
-    return blocks.refused_blocks(related.unionByName(candidates), owners.where("sign > 0"))
+    def write_table() -> None:
+        touched = _stored_partitions(update, ETH_BLOCKS, changed)
+        kept = update.stored_rows(ETH_BLOCKS, touched).subtract(removed)
+        update.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
+
+    def write_history() -> None:
+        update.append(BLOCK_HISTORY, union_all([candidates, removed.where(f"{ARRIVAL} IS NULL")], allow_missing=True))
+
+    run_concurrently(update.spark, call, [write_table, write_history])
+    return blocks.refused_blocks(history.unionByName(candidates), owners.where("sign > 0"))
+
+
+def _located(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    return keyed.with_common_key(rows, table).withColumn("part", update.partition_of(table))
 
 
 def _staged_for_lookup(update: Update, table: Table, rows: DataFrame) -> DataFrame:
@@ -102,31 +136,43 @@ def _stored_partitions(update: Update, table: Table, rows: DataFrame) -> list[st
     return sorted(stored.keys() & set(partitions))
 
 
-def _stored_near(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    """The stored rows that may share a key with `rows`, narrowed as far as is cheap.
+class _Extent(NamedTuple):
+    """Where in a table some rows fall, and how large their keys are in total."""
+
+    partitions: list[str]
+    least_number: int
+    greatest_number: int
+    key_bytes: int
+
 
-    Partitions and the range of the leading key prune the scan. The keys of a small batch are also
+def _extents(update: Update, tables: Sequence[Table], rows: DataFrame) -> dict[Table, _Extent]:
+    extents = rows.groupBy(TARGET).agg(
+        F.collect_set("part"),
+        F.min("key_number"),
+        F.max("key_number"),
+        F.expr(f"sum(octet_length(key_text) + {_BYTES_PER_KEY_ROW})"),
+    )
+    by_name = {table.name: table for table in tables}
+    return {by_name[name]: _Extent(*extent) for name, *extent in extents.collect()}
+
+
+def _stored_keys(update: Update, tables: Sequence[Table], rows: DataFrame) -> list[DataFrame]:
+    """The common keys and arrivals of the stored rows that may share a key with `rows`.
+
+    Partitions and the range of the leading key prune the scans. The keys of a small batch are also
     broadcast, so that only their matches are shuffled.
     """
-    if not update.folders(table):
-        return update.stored_rows(table)
-    lead, lead_type = table.key[0], table.types[table.key[0]]
-    ranged = lead_type in ("timestamp", "bigint")
-    number = f"CAST({lead} AS bigint)" if ranged else "0"
-    key_bytes = [str(_BYTES_PER_KEY_ROW), *(f"octet_length({c})" for c in table.key if table.types[c] == "string")]
-    partitions, low, high, size = rows.agg(
-        F.collect_set(update.partition_of(table)),
-        F.expr(f"min({number})"),
-        F.expr(f"max({number})"),
-        F.expr(f"sum({' + '.join(key_bytes)})"),
-    ).first()
-    stored = update.stored_rows(table, partitions)
-    if not partitions:
-        return stored
-    if ranged:
-        # A timestamp was cut to its second, so its range ends one second later.
-        end = high + 1 if lead_type == "timestamp" else high
-        stored = stored.where(f"{lead} BETWEEN CAST({low}L AS {lead_type}) AND CAST({end}L AS {lead_type})")
-    if size <= MAX_BROADCAST_KEY_BYTES:
-        stored = stored.join(F.broadcast(rows.select(*table.key)), list(table.key), "left_semi")
-    return stored
+    if not any(map(update.folders, tables)):
+        return []
+    extents, nearby = _extents(update, tables, rows), []
+    for table, (partitions, least, greatest, _) in extents.items():
+        if update.folders(table).keys().isdisjoint(partitions):
+            continue
+        stored, lead = update.stored_rows(table, partitions), table.key[0]
+        if literal := {"timestamp": "timestamp_micros({}L)", "bigint": "{}L"}.get(table.types[lead]):
+            stored = stored.where(f"{lead} >= {literal.format(least)} AND {lead} <= {literal.format(greatest)}")
+        columns = [*COMMON_KEY, ARRIVAL] if table.tracks_arrival else COMMON_KEY
+        nearby.append(keyed.with_common_key(stored, table).selectExpr(*columns))
+    if nearby and sum(extent.key_bytes for extent in extents.values()) <= MAX_BROADCAST_KEY_BYTES:
+        return [union_all(nearby).join(F.broadcast(rows.select(*COMMON_KEY)), list(COMMON_KEY), "left_semi")]
+    return nearby

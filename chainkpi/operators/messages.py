@@ -1,5 +1,7 @@
 """Turning rows into JSON messages and back, and routing messages by their topic."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,10 @@ def decode(messages: DataFrame, topic: Topic) -> DataFrame:
     return decoded.withColumn("ts", whole_second(event_time))
 
 
+def of_topics(messages: DataFrame, topics: Iterable[Topic]) -> DataFrame:
+    return messages.where(F.col("topic").isin(sorted({topic.name for topic in topics})))
+
+
 def subscribed(messages: DataFrame) -> DataFrame:
     """The messages that the processor's subscription delivers, whether or not it loads them."""
     return messages.where(F.col("topic").rlike(SUBSCRIPTION))

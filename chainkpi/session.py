@@ -1,12 +1,13 @@
 """The Spark session, its shared scratch space, and running independent writes side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chainkpi.sources.files import Folder
 
@@ -36,9 +37,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _checkpoint_root(spark)).new_subfolder(label)
+def scratch_dir(spark: SparkSession, label: str, until: ExitStack | None = None) -> str:
+    """A new folder under ``spark.checkpoint.dir``. It lasts `until` that stack closes, or the application ends."""
+    root = Folder(spark, _checkpoint_root(spark))
+    return until.enter_context(root.temporary_subfolder(label)) if until else root.new_subfolder(label)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -56,14 +58,24 @@ def materialize(rows: DataFrame, split_by: str | None = None, until: ExitStack |
     """Write `rows` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it tells the optimizer the
-    real size of the rows. With `split_by`, a filter on that column reads only its own files. The files
-    last `until` that stack is closed, or else until the application ends.
+    real size of the rows. With `split_by`, a filter on that column reads only its own files.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, _checkpoint_root(spark))
-    folder = until.enter_context(scratch.temporary_subfolder("rows")) if until else scratch.new_subfolder("rows")
-    rows.write.parquet(f"{folder}/data", partitionBy=split_by)
-    return spark.read.schema(rows.schema).parquet(f"{folder}/data")
+    path = f"{scratch_dir(rows.sparkSession, 'rows', until)}/data"
+    rows.write.parquet(path, partitionBy=split_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_union(parts: Mapping[str, DataFrame], label: str, until: ExitStack | None = None) -> DataFrame:
+    """`materialize` frames with different columns as one, whose column `label` names each row's part.
+
+    The parts are written side by side, each with only its own columns. That is several times cheaper
+    than writing the wide rows of their union.
+    """
+    spark = next(iter(parts.values())).sparkSession
+    path = scratch_dir(spark, "parts", until)
+    run_concurrently(spark, lambda name: parts[name].write.parquet(f"{path}/{label}={name}"), parts)
+    fields = {field.name: field for rows in parts.values() for field in rows.schema}
+    return spark.read.schema(StructType(list(fields.values())).add(label, "string")).parquet(path)
 
 
 def run_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -9,7 +9,7 @@ the folders that may be expired.
 import json
 import uuid
 from collections import ChainMap
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.functions.times import utc_day
-from chainkpi.session import materialize
+from chainkpi.session import materialize, materialize_union
 from chainkpi.sources.files import Folder
 from chainkpi.sources.inputs import empty_frame
 from chainkpi.sources.tables import ARRIVAL, Table
@@ -105,16 +105,15 @@ class Update(Snapshot):
         """Declare `table` with its schema. Its rows, if it has any, stay."""
         self.changes[f"schema/{table.name}"] = table.schema
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self.replace(table, rows, partitions=())
+    def append(self, table: Table, rows: DataFrame) -> None:
+        self.replace(table, rows, partitions=())
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> DataFrame:
-        """Empty `partitions`, by default all of them, and add `rows` to `table`. Returns the written rows."""
+    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
+        """Empty `partitions`, by default all of them, and add `rows` to `table`."""
         current = self.folders(table)
         emptied = current if partitions is None else partitions
-        written = self._write(table, rows, {**current, **{partition: [] for partition in emptied}})
+        self._write(table, rows, {**current, **{partition: [] for partition in emptied}})
         self._merge_small_folders(table)
-        return self._scan(table, written)
 
     def record_progress(self, job: str, value: Any) -> None:
         """Store a JSON value together with the rows, so that a restart knows what they include."""
@@ -124,6 +123,9 @@ class Update(Snapshot):
         """Materialize `rows` until this update ends, for steps that read them more than once."""
         return materialize(rows, split_by, until=self._cleanup)
 
+    def stage_union(self, parts: Mapping[str, DataFrame], label: str) -> DataFrame:
+        return materialize_union(parts, label, until=self._cleanup)
+
     def _merge_small_folders(self, table: Table) -> None:
         """Where many appends have fragmented a partition, rewrite its smaller folders as one."""
         current, small = self.folders(table), {}
@@ -135,8 +137,8 @@ class Update(Snapshot):
             kept = {part: [n for n in names if n not in small.get(part, ())] for part, names in current.items()}
             self._write(table, self._scan(table, small), kept)
 
-    def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> dict[str, list[str]]:
-        """Make `table` the `kept` folders plus a new one with `rows`, and return the new one's partitions."""
+    def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+        """Make `table` the `kept` folders plus a new one with `rows`."""
         if ARRIVAL not in rows.columns:
             rows = rows.withColumn(ARRIVAL, F.lit(None))
         folder = uuid.uuid4().hex[:16]
@@ -154,7 +156,6 @@ class Update(Snapshot):
         for partition in {**kept, **written}:
             self.changes[f"folders/{table.name}/{partition}"] = kept.get(partition, []) + written.get(partition, [])
         self.create(table)
-        return written
 
 
 class Warehouse:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from chainkpi.functions.times import utc_hour
 from chainkpi.operators.inserts import valid_rows
-from chainkpi.operators.keyed import upsert, with_row_ids
+from chainkpi.operators.keyed import union_all, upsert
 from chainkpi.operators.ledger import btc_ledger
-from chainkpi.operators.merges import accumulate, append_unseen, insert_first, merge_into
+from chainkpi.operators.merges import accumulate, as_candidates, insert_first, merge_into, unseen_rows
 from chainkpi.operators.messages import subscribed
 from chainkpi.operators.monitoring import unite_spells
 from chainkpi.operators.views import price_range
@@ -54,6 +54,7 @@ TOPIC_TRAFFIC = Table(
 _MESSAGE = "ingest_ts timestamp, topic string, shard int, log_offset bigint"
 _MESSAGE_KEY = ("ingest_ts", "topic", "shard", "log_offset")
 _COUNTED_MESSAGES = Table("counted_messages", _MESSAGE, _MESSAGE_KEY, tracks_arrival=False)
+_COUNTED_POSTS = Table("counted_posts", NEWS.schema, NEWS.key)
 _COUNTED_PINGS = Table(
     "counted_pings", f"{_MESSAGE}, api string, last_ping timestamp", _MESSAGE_KEY, tracks_arrival=False
 )
@@ -76,11 +77,12 @@ def hourly_sentiment(messages: DataFrame, warehouse: Warehouse, checkpoint: str)
 
     When a post's first copy is delivered after a later one, the later one is taken out again.
     """
-    counted_posts = Table("counted_posts", NEWS.schema, NEWS.key)
 
     def load(update: Update, batch: DataFrame) -> None:
-        added, _, displaced = insert_first(update, counted_posts, update.stage(with_row_ids(valid_rows(batch, NEWS))))
-        signed = added.withColumn("posts", F.lit(1)).unionByName(displaced.withColumn("posts", F.lit(-1)))
+        posts = update.stage(as_candidates(update, _COUNTED_POSTS, valid_rows(batch, NEWS)))
+        added, _, displaced = insert_first(update, [_COUNTED_POSTS], posts)
+        taken_out = [rows.withColumn("posts", F.lit(-1)) for rows in displaced.values()]
+        signed = union_all([added.withColumn("posts", F.lit(1)), *taken_out], allow_missing=True)
         changes = signed.withColumn("hour_start", utc_hour("ts")).selectExpr(
             "*",
             "IF(sentiment = 1, posts, 0) AS bullish",
@@ -114,7 +116,7 @@ def fetcher_uptime(messages: DataFrame, warehouse: Warehouse, checkpoint: str, m
     """Keep `UPTIME_SPELLS`: runs of pings at most `max_gap` seconds apart. A late ping can unite two."""
 
     def load(update: Update, batch: DataFrame) -> None:
-        pings = append_unseen(update, _COUNTED_PINGS, valid_rows(batch, HEALTH_LOG).select("*", f"{ARRIVAL}.*"))
+        pings = _count_once(update, _COUNTED_PINGS, valid_rows(batch, HEALTH_LOG).select("*", f"{ARRIVAL}.*"))
         spells = pings.selectExpr("api", "last_ping AS first_ping", "last_ping", "1L AS pings")
         merge_into(update, UPTIME_SPELLS, spells, lambda stored, new: unite_spells(stored.unionByName(new), max_gap))
 
@@ -130,8 +132,15 @@ def topic_traffic(messages: DataFrame, warehouse: Warehouse, checkpoint: str) ->
     ]
 
     def load(update: Update, batch: DataFrame) -> None:
-        unseen = append_unseen(update, _COUNTED_MESSAGES, batch)
+        unseen = _count_once(update, _COUNTED_MESSAGES, batch)
         rows = unseen.selectExpr("topic", "1L AS messages", "ingest_ts AS first_ingest_ts", "ingest_ts AS last_ingest_ts")
         accumulate(update, TOPIC_TRAFFIC, rows, totals)
 
     return StreamJob(subscribed(messages).drop("payload"), load, warehouse, checkpoint)
+
+
+def _count_once(update: Update, counted: Table, rows: DataFrame) -> DataFrame:
+    """The `rows` that are not in `counted` yet. From now on they are."""
+    unseen = update.stage(unseen_rows(update, counted, rows))
+    update.append(counted, unseen)
+    return unseen
