@@ -12,7 +12,7 @@ from chainkpi.functions.times import as_utc
 from chainkpi.operators.inserts import routes_of_layers
 from chainkpi.plans import admin, compaction, fetch, ingest, live, research, serving, wealth
 from chainkpi.session import build_session
-from chainkpi.sources.broker import stream_kafka, stream_messages
+from chainkpi.sources.broker import publish_kafka, read_messages, stream_kafka, stream_messages
 from chainkpi.sources.inputs import read_csv_lines
 from chainkpi.sources.tables import SETTINGS, TOPIC_CONFIG
 from chainkpi.sources.warehouse import Warehouse
@@ -85,6 +85,11 @@ def _process(arguments: argparse.Namespace) -> None:
         job.stop(query)
 
 
+def _send(arguments: argparse.Namespace) -> None:
+    """Send the messages of an outbox, or of one delivery in it, to Kafka."""
+    publish_kafka(read_messages(build_session(), arguments.outbox), arguments.servers)
+
+
 def _compact(arguments: argparse.Namespace) -> None:
     """Thin the old rows of a warehouse as its configuration says."""
     warehouse = Warehouse(build_session(), arguments.warehouse_dir)
@@ -146,6 +151,9 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     process.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds between batches")
     process.add_argument("--once", action="store_true", help="load what has arrived, then stop")
+    send = add(_send)
+    send.add_argument("outbox")
+    send.add_argument("servers")
     add(_compact, stored, timed)
     add(_sql, stored, timed, shown).add_argument("query")
     add(_superseded, stored)

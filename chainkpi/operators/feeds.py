@@ -34,6 +34,7 @@ from chainkpi.functions.json_fields import (
 from chainkpi.functions.text import decimal_text, to_double
 from chainkpi.operators.messages import encode, payload
 from chainkpi.operators.ordered import with_lookback
+from chainkpi.sources import topics
 from chainkpi.sources.topics import FETCH_ERRORS, Topic
 
 # The quote provider's coin ids.
@@ -51,6 +52,20 @@ SOCIAL_FEEDS = {"social:BTC.X": "BTC", "social:ETH.X": "ETH"}
 COUNTRY_POSITION = 7
 RICH_LIST_TABLE_ID = "tblOne"
 
+# The topic that each feed is published to.
+FEED_TOPICS = {
+    "quotes": topics.PRICES,
+    "markets": topics.EXCHANGE_PRICES,
+    "btc_stats": topics.BTC_BLOCKS,
+    "eth_head": topics.ETH_BLOCKS,
+    "gas": topics.GAS,
+    "tokens": topics.TOKENS,
+    "btc_nodes": topics.NODE_SNAPSHOTS,
+    "eth_nodes": topics.NODE_SNAPSHOTS,
+    **dict.fromkeys(SOCIAL_FEEDS, topics.NEWS),
+    "rich_list": topics.RICH_ACCOUNTS,
+}
+
 OUTCOME_COLUMNS = ("seq", "fetched_at", "entry_no", "failure")
 POLL_ORDER = ("fetched_at", "seq")
 
@@ -202,14 +217,14 @@ def eth_node_census(responses: DataFrame) -> DataFrame:
     fields = [Field("code", "country", TEXT), Field("value", "nodes", INTEGER)]
     # A blank entry at the end stands for the snapshot itself, which is published even without countries.
     entries = _entries(bodies.withColumnRenamed("well_formed", "readable"), "array_append(listed, NULL)")
-    judged = _outcomes(
+    checked = _outcomes(
         parse_entry(entries, "entry", fields),
         usable="entry IS NULL OR well_formed AND country IS NOT NULL AND nodes IS NOT NULL",
         complaint="'country ' || entry_no || ' is malformed or incomplete'",
         columns=["IF(failure IS NULL AND nodes <> 0, country, NULL) AS country", "nodes"],
     )
     # All usable entries of a response fall into one outcome, and each failure into its own.
-    grouped = judged.withColumns({"place": F.col("entry_no"), "entry_no": F.expr("nvl2(failure, entry_no, 0)")})
+    grouped = checked.withColumns({"place": F.col("entry_no"), "entry_no": F.expr("nvl2(failure, entry_no, 0)")})
     return (
         grouped.groupBy(*OUTCOME_COLUMNS, "country")
         .agg(F.max_by("nodes", "place").alias("nodes"), F.expr("sum(CAST(nodes AS decimal(20,0))) AS listed"))
@@ -244,7 +259,7 @@ def social_posts(responses: DataFrame) -> DataFrame:
     bodies = _bodies(responses, list(SOCIAL_FEEDS), [Field("messages", "posts", ENTRY_LIST)], required=["posts"])
     coins = " ".join(f"WHEN '{feed}' THEN '{coin}'" for feed, coin in SOCIAL_FEEDS.items())
     sentiment = "IF(label = 'Bullish', 1L, nvl2(try_variant_get(declared, '$.basic'), -1L, 0L))"
-    return _judged(
+    return _checked(
         parse_entry(_entries(bodies, "posts"), "entry", fields),
         usable="well_formed AND msg_id IS NOT NULL AND text IS NOT NULL AND ts IS NOT NULL",
         complaint="'post ' || entry_no || ' is malformed or incomplete'",
@@ -346,7 +361,7 @@ def _wanted_entries(bodies: DataFrame, structs: str) -> DataFrame:
     return _entries(bodies, f"array({structs})").withColumnRenamed("entry", "wanted").select("*", "wanted.*")
 
 
-def _judged(rows: DataFrame, columns: Sequence[str], usable: str = "true", complaint: str = "''") -> DataFrame:
+def _checked(rows: DataFrame, columns: Sequence[str], usable: str = "true", complaint: str = "''") -> DataFrame:
     """Outcomes with `columns`. A row fails if its body is unreadable, or else if it is not `usable`."""
     failure = F.expr(f"""CASE
         WHEN NOT readable THEN struct({ErrorType.FETCH} AS type, 'the response is unreadable' AS text)
@@ -356,4 +371,4 @@ def _judged(rows: DataFrame, columns: Sequence[str], usable: str = "true", compl
 
 
 def _outcomes(rows: DataFrame, columns: Sequence[str], usable: str = "true", complaint: str = "''") -> DataFrame:
-    return _judged(rows, columns, usable, complaint).distinct()
+    return _checked(rows, columns, usable, complaint).distinct()

@@ -29,7 +29,8 @@ def approx_gini(balances: DataFrame) -> DataFrame:
     """
     singles = balances.select("day", _band(), "balance", F.lit(1).alias("holders"), F.col("balance").alias("wealth"))
     bands = singles.groupBy("day", "band").agg(*_band_totals())
-    return _gini_of_bands(bands.selectExpr("*", "CAST(wealth AS double) * holders / 2 AS moment"))
+    estimates = _gini_of_bands(bands.selectExpr("*", "CAST(wealth AS double) * holders / 2 AS moment"))
+    return estimates.withColumn("gini", F.greatest("gini", F.lit(0.0)))
 
 
 def concentration(balances: DataFrame) -> DataFrame:

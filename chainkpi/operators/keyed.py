@@ -73,14 +73,15 @@ def contested_keys(candidates: DataFrame, stored: Sequence[DataFrame]) -> DataFr
     first. A stored row has no id, so it holds against its own redelivery. ``displaces`` says that a
     stored row loses. Most keys are not contested, so the result is usually small.
     """
-    claims = [candidates.select(*COMMON_KEY, ARRIVAL, "row_id"), *(rows.select(*COMMON_KEY, ARRIVAL) for rows in stored)]
+    claims = [candidates.select(*COMMON_KEY, ARRIVAL, "row_id")]
+    claims += [rows.select(*COMMON_KEY, ARRIVAL) for rows in stored]
     tally = [f"min(struct({ARRIVAL}, row_id)) AS holder", "count(*) AS claims", "count(row_id) AS offers"]
     contests = union_all(claims, allow_missing=True).groupBy(*COMMON_KEY).agg(*map(F.expr, tally))
     displaces = "claims > offers AND holder.row_id IS NOT NULL AS displaces"
     return contests.where("claims > 1 AND offers > 0").selectExpr(*COMMON_KEY, "holder", displaces)
 
 
-def judge_candidates(candidates: DataFrame, contests: DataFrame) -> DataFrame:
+def decide_candidates(candidates: DataFrame, contests: DataFrame) -> DataFrame:
     """Add whether each candidate ``wins`` or ``loses`` its key, and ``displaces`` a stored row.
 
     A copy of the holder neither wins nor loses.

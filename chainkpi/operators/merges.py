@@ -42,13 +42,13 @@ def insert_first(update: Update, tables: Sequence[Table], candidates: DataFrame)
     """
     stored_keys = _stored_keys(update, tables, candidates)
     contests = update.stage(keyed.contested_keys(candidates, stored_keys))
-    judged = keyed.judge_candidates(candidates, contests)
+    decided = keyed.decide_candidates(candidates, contests)
     displacing, rewritten = contests.where("displaces"), {}
     if stored_keys and not displacing.isEmpty():
-        rewritten = _extents(update, tables, judged.where("displaces"))
+        rewritten = _extents(update, tables, decided.where("displaces"))
 
     def write(table: Table) -> DataFrame | None:
-        added = judged.where(f"wins AND {TARGET} = '{table.name}'")
+        added = decided.where(f"wins AND {TARGET} = '{table.name}'")
         if table not in rewritten:
             update.append(table, added)
             return None
@@ -58,7 +58,7 @@ def insert_first(update: Update, tables: Sequence[Table], candidates: DataFrame)
         return stored.join(displacing, list(COMMON_KEY), "left_semi")
 
     displaced = dict(zip(tables, run_concurrently(update.spark, write, tables)))
-    return Insertion(judged.where("wins"), judged.where("loses"), {table: displaced[table] for table in rewritten})
+    return Insertion(decided.where("wins"), decided.where("loses"), {table: displaced[table] for table in rewritten})
 
 
 def append_unseen(update: Update, table: Table, rows: DataFrame) -> None:

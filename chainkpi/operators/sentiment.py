@@ -4,6 +4,7 @@ The rules for capitals, degree words, negation and contrast are a subset of thos
 Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment Analysis of Social Media Text" (2014).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -30,13 +31,15 @@ class LexiconRules:
     damping: float = 15.0
 
 
-def first_copies(copies: DataFrame) -> DataFrame:
+def first_copies(copies: DataFrame, key: Sequence[str] = POST_KEY) -> DataFrame:
     """Each post once per coin, as it was first polled, with its ``clean_text``. Edits are ignored."""
-    posts = first_per_key(copies, POST_KEY, [*POLL_ORDER, "entry_no"])
+    posts = first_per_key(copies, key, [*POLL_ORDER, "entry_no"])
     return posts.withColumn("clean_text", clean_text("text")).drop("text")
 
 
-def lexicon_scores(posts: DataFrame, lexicon: DataFrame, rules: LexiconRules = LexiconRules()) -> DataFrame:
+def lexicon_scores(
+    posts: DataFrame, lexicon: DataFrame, rules: LexiconRules = LexiconRules(), key: Sequence[str] = POST_KEY
+) -> DataFrame:
     """Replace each post's ``clean_text`` by its ``sentiment_score`` and its count of lexicon ``hits``.
 
     `lexicon` has ``token, kind, weight``, where the kind is valence, degree or negation. Every step
@@ -53,7 +56,7 @@ def lexicon_scores(posts: DataFrame, lexicon: DataFrame, rules: LexiconRules = L
     # Other words only add distance, which `place` still tells. A post's first row keeps it in the result.
     telling = tokens.where(F.col("kind").isNotNull() | is_contrast | F.expr("coalesce(place, 0) = 0"))
 
-    in_post = Window.partitionBy(*POST_KEY).orderBy("place")
+    in_post = Window.partitionBy(*key).orderBy("place")
     whole_post = in_post.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     degree = F.expr("max(IF(kind = 'degree', weight, NULL))").over(in_post.rangeBetween(-1, -1))
     negated = F.expr("max(kind = 'negation')").over(in_post.rangeBetween(-rules.negation_reach, -1))
@@ -84,7 +87,8 @@ def scored_outcomes(copies: DataFrame, lexicon: DataFrame, rules: LexiconRules =
 
     ``weighted_score`` is the mean of the author's own sentiment and the lexicon score.
     """
-    posts = first_copies(copies.where("failure IS NULL").drop("failure", "label"))
-    scored = lexicon_scores(posts, lexicon, rules).selectExpr("*", "(sentiment + sentiment_score) / 2 AS weighted_score")
-    failures = copies.where("failure IS NOT NULL").select(*POLL_ORDER, "entry_no", "failure").distinct()
-    return scored.unionByName(failures, allowMissingColumns=True)
+    # Each failure passes through as a post of its own, so that the feeds are parsed only once.
+    key = [*POST_KEY, "failed_entry"]
+    keyed = copies.drop("label").selectExpr("*", "nvl2(failure, struct(seq, entry_no), NULL) AS failed_entry")
+    scored = lexicon_scores(first_copies(keyed, key), lexicon, rules, key).drop("failed_entry")
+    return scored.selectExpr("*", "(sentiment + sentiment_score) / 2 AS weighted_score")

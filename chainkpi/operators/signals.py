@@ -19,7 +19,7 @@ HALVING = "Reward cut"
 FORK = "Chain split"
 # Fees come on top of the subsidy, so a halving leaves somewhat more than half of the reward.
 _HALVED_REWARD = (0.4, 0.62)
-_FORKED_HASH_RATE = 0.75
+_CLEAR_DROP = 0.75
 
 
 def token_scores(tokens: DataFrame, as_of: datetime, lookback_days: int = 28) -> DataFrame:
@@ -49,9 +49,8 @@ def token_scores(tokens: DataFrame, as_of: datetime, lookback_days: int = 28) ->
         }
     ).where(F.col("days") >= _MIN_DAYS)
     # One row per calendar day, which bounds the broadcast.
-    norms = factors.groupBy("day").agg(
-        *(F.expr(f"struct(avg({name}) AS mean, stddev_pop({name}) AS spread) AS norm_{name}") for name in FACTOR_WEIGHTS)
-    )
+    norm = "struct(avg({0}) AS mean, stddev_pop({0}) AS spread) AS norm_{0}"
+    norms = factors.groupBy("day").agg(*(F.expr(norm.format(name)) for name in FACTOR_WEIGHTS))
     merit = sum(weight * _standardised(name) for name, weight in FACTOR_WEIGHTS.items())
     scored = factors.join(F.broadcast(norms), "day").withColumn("score", F.round(1 / (1 + F.exp(-merit)), 6))
     return scored.select("day", "token", "price", *FACTOR_WEIGHTS, "score")
@@ -65,9 +64,9 @@ def _standardised(name: str) -> Column:
 def special_events(transactions: DataFrame, network: DataFrame) -> DataFrame:
     """Per day, the evidence for a halving and for a fork, and the ``event_name`` if one is found.
 
-    A halving is the day on which the week's typical block reward drops most against the week before,
-    if it drops to about half. A fork takes miners away, so it shows as the first day on which the
-    hash rate, that is difficulty over block time, is a quarter below that of the week before.
+    A halving is a day from which on the typical block reward is about half that of the week before,
+    with a clear gap between the days of the two weeks. A fork takes miners away, so it shows as the
+    first day on which the hash rate, difficulty over block time, is a quarter below the week before.
     """
     new_coins = transactions.where("coalesce(size(inputs), 0) <= 0").selectExpr(
         "block_timestamp", "aggregate(outputs.value_sat, 0D, (total, value) -> total + coalesce(value, 0)) AS reward"
@@ -85,10 +84,10 @@ def special_events(transactions: DataFrame, network: DataFrame) -> DataFrame:
             "hash_rate_ratio": F.col("hash_rate") / _level("hash_rate", before),
         }
     )
-    reward_ratio, weakened = F.col("reward_ratio"), F.col("hash_rate_ratio") <= _FORKED_HASH_RATE
-    steepest = F.min_by("day", "reward_ratio").over(calendar.rangeBetween(-7, 7)) == F.col("day")
-    first_weak_day = weakened & (F.count_if(weakened).over(before) == 0)
-    event = F.when(reward_ratio.between(*_HALVED_REWARD) & steepest, HALVING).when(first_weak_day, FORK)
+    is_step = F.max("reward_sat").over(onwards) <= _CLEAR_DROP * F.min("reward_sat").over(before)
+    halved = F.col("reward_ratio").between(*_HALVED_REWARD) & is_step & F.col("reward_sat").isNotNull()
+    weakened = F.col("hash_rate_ratio") <= _CLEAR_DROP
+    event = F.when(halved, HALVING).when(weakened & (F.count_if(weakened).over(before) == 0), FORK)
     return ratios.select("day", "reward_sat", "reward_ratio", "hash_rate", "hash_rate_ratio", event.alias("event_name"))
 
 

@@ -43,6 +43,24 @@ def price_range() -> list[Column]:
     return [F.min("price").alias("minimum"), F.max("price").alias("maximum"), F.avg("price").alias("average")]
 
 
+def exchange_premiums(exchange_prices: DataFrame) -> DataFrame:
+    """Per day, coin and exchange, the fraction by which its price lay above the other exchanges' mean.
+
+    Only positive prices count, in the ``polls`` that have one from another exchange too.
+    """
+    quoted = exchange_prices.where("price > 0")
+    polls = quoted.groupBy("ts", "coin").agg(F.sum("price").alias("total"), F.count("*").alias("quotes"))
+    compared = quoted.join(polls.where("quotes > 1"), ["ts", "coin"]).selectExpr(
+        "*", "try_divide(price * (quotes - 1), total - price) - 1 AS premium"
+    )
+    return compared.groupBy(utc_day("ts").alias("day"), "coin", "stock_market").agg(
+        F.count("*").alias("polls"),
+        F.avg("premium").alias("mean_premium"),
+        F.min("premium").alias("lowest_premium"),
+        F.max("premium").alias("highest_premium"),
+    )
+
+
 def daily_price(prices: DataFrame, coins: Sequence[str] = MAIN_COINS) -> DataFrame:
     """The unweighted mean ``price`` of `coins` per day, and the number of ``stored_rows`` behind it."""
     days = prices.where(F.col("coin").isin(*coins)).groupBy("coin", utc_day("ts").alias("day"))

@@ -8,15 +8,17 @@ from chainkpi.plans.shared_sql import AS_OF, TOPIC_CONFIG, first_per_key, messag
 def _cells(file_name: str, rows: str, key: str, texts: str, numbers: str = "") -> str:
     values = {name: f"{name}, NULL::DOUBLE" for name in texts.split()}
     values |= {name: f"NULL::VARCHAR, {name}::DOUBLE" for name in numbers.split()}
-    return " UNION ALL ".join(f"SELECT '{file_name}', {key}, '{name}', {value} FROM ({rows})" for name, value in values.items())
+    cells = [f"SELECT '{file_name}', {key}, '{name}', {value} FROM ({rows})" for name, value in values.items()]
+    return " UNION ALL ".join(cells)
 
 
+_TOPIC_NUMBERS = "aggregation_interval fetch_interval alert_lower alert_upper"
 _CELLS = (
     _cells("coins.csv", shared_sql.COINS, "short_name", "long_name description"),
     _cells("exchanges.csv", shared_sql.EXCHANGES, "short_name", "long_name url"),
     _cells("events.csv", shared_sql.EVENTS, "event_name", "description"),
     _cells("countries.csv", shared_sql.COUNTRIES, "iso_code", "country_name", "latitude longitude"),
-    _cells("topics.csv", TOPIC_CONFIG, "topic", "alert_type", "aggregation_interval fetch_interval alert_lower alert_upper"),
+    _cells("topics.csv", TOPIC_CONFIG, "topic", "alert_type", _TOPIC_NUMBERS),
     _cells("settings.csv", shared_sql.SETTINGS, "setting", "setting_value"),
     _cells("lexicon.csv", shared_sql.LEXICON, "token", "kind", "weight"),
 )
@@ -56,5 +58,21 @@ FETCHER_HEALTH_STATUS = f"""
     SELECT *, if(epoch({AS_OF}) - epoch(last_ping) > {setting("health_ping_interval")}, 'down', 'up') AS status
     FROM ({INGEST_HEARTBEATS})"""
 
+FEED_POLL_GAPS = f"""
+    SELECT feed, fetched_at::DATE AS day, count(*) AS polls, max(gap) / 1e6 AS longest_gap,
+        sum(greatest(gap // (fetch_interval * 1000000), 1) - 1) FILTER (WHERE fetch_interval > 0)::BIGINT
+            AS missed_polls
+    FROM (
+        SELECT *, epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER (PARTITION BY feed ORDER BY fetched_at) AS gap
+        FROM (SELECT DISTINCT seq, feed, fetched_at FROM api_responses))
+    JOIN (VALUES
+        ('quotes', 'RAW_G_PRICES'), ('markets', 'RAW_G_PRICE_VOLA'), ('btc_stats', 'RAW_B_BLOCK'),
+        ('eth_head', 'RAW_E_BLOCK'), ('gas', 'RAW_E_GASSTATION'), ('tokens', 'RAW_E_TOKEN'),
+        ('btc_nodes', 'RAW_G_NODE_DISTRIBUTION'), ('eth_nodes', 'RAW_G_NODE_DISTRIBUTION'),
+        ('social:BTC.X', 'RAW_G_STOCKTWITS_FETCHER'), ('social:ETH.X', 'RAW_G_STOCKTWITS_FETCHER'),
+        ('rich_list', 'RAW_G_RICH_ACC')) feeds(feed, topic) USING (feed)
+    LEFT JOIN ({TOPIC_CONFIG}) USING (topic)
+    GROUP BY ALL"""
+
 TOPICS_NEEDING_AGGREGATION = f"""
     SELECT topic, aggregation_interval FROM ({TOPIC_CONFIG}) WHERE aggregation_interval <> fetch_interval"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainkpi.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
 from chainkpi.operators import monitoring, retention, views
 from chainkpi.operators.inserts import routes_to
+from chainkpi.operators.loading import load_messages
 from chainkpi.operators.lookups import integer_setting
 from chainkpi.operators.retention import Policy, Rule
 from chainkpi.plans import DEFAULT_AS_OF
@@ -18,7 +19,6 @@ from chainkpi.sources import tables
 from chainkpi.sources.broker import read_messages
 from chainkpi.sources.inputs import read_input
 from chainkpi.sources.warehouse import Update, Warehouse
-from chainkpi.streaming.processor import load_messages
 
 FIVE_MINUTES = Policy(DEFAULT_AS_OF, delay=SECONDS_PER_DAY, interval=300)
 TEN_MINUTES = Policy(DEFAULT_AS_OF, delay=SECONDS_PER_DAY, interval=600)

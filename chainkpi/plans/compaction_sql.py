@@ -10,7 +10,8 @@ def _compacted(rows: str, series: str, measures: str, interval: int, as_of: str
     return f"""
         SELECT * FROM {rows} WHERE {age} <= 86400
         UNION ALL
-        SELECT min(ts), {series} {measures} FROM {rows} WHERE {age} > 86400 GROUP BY {series} ceil({age} / {interval})"""
+        SELECT min(ts), {series} {measures} FROM {rows} WHERE {age} > 86400
+        GROUP BY {series} ceil({age} / {interval})"""
 
 
 def _compacted_prices(rows: str, as_of: str = AS_OF) -> str:

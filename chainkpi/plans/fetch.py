@@ -12,7 +12,7 @@ from chainkpi.operators.messages import decode
 from chainkpi.operators.ordered import sliced_by_range
 from chainkpi.operators.sentiment import POST_KEY, LexiconRules
 from chainkpi.plans.shared import checkpoint_in, open_outbox, read_lookup
-from chainkpi.session import materialize, scratch_dir
+from chainkpi.session import materialize, run_concurrently, scratch_dir
 from chainkpi.sources import topics
 from chainkpi.sources.broker import publish, read_messages
 from chainkpi.sources.inputs import read_input, stream_input
@@ -94,7 +94,7 @@ def fetch_social_sentiment(
     spark: SparkSession, data_dir: str, outbox: str | None = None, rules: LexiconRules = LexiconRules()
 ) -> DataFrame:
     """Publish the mood of each social post once per coin. The text itself is not published."""
-    copies = materialize(feeds.social_posts(_responses(spark, data_dir)))
+    copies = feeds.social_posts(_responses(spark, data_dir))
     outcomes = sentiment.scored_outcomes(copies, read_lookup(spark, data_dir, LEXICON), rules)
     posts = _publish(outcomes, topics.NEWS, outbox)
     return posts.select(*POST_KEY, "ts", "sentiment", "sentiment_score", "weighted_score")
@@ -108,13 +108,35 @@ def fetch_btc_richest_account(spark: SparkSession, data_dir: str, outbox: str |
 
 def fetch_error_events(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish only the failures of all feeds, and return their number per response."""
-    responses = _responses(spark, data_dir)
+    # Split by feed first, the responses are read once instead of once per normaliser.
+    known = _responses(spark, data_dir).where(F.col("feed").isin(*feeds.FEED_TOPICS))
+    responses = materialize(known, split_by="feed")
     per_feed = [feeds.failures(normalise(responses), topic) for normalise, topic in NORMALISERS]
     failures = materialize(union_all(per_feed).distinct())
     publish(feeds.failure_messages(failures), open_outbox(spark, outbox))
     return failures.groupBy("seq", F.col("api").alias("topic"), "ts").agg(F.count("*").alias("failures"))
 
 
+def fetch_all_feeds(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
+    """Run all ten fetch jobs into one outbox, and count its distinct messages per topic."""
+    outbox = open_outbox(spark, outbox)
+    fetchers = (
+        fetch_coin_quotes,
+        fetch_exchange_prices,
+        fetch_btc_network_stats,
+        fetch_eth_head_blocks,
+        fetch_gas_quotes_stream,
+        fetch_token_metrics,
+        fetch_btc_node_census,
+        fetch_eth_node_census,
+        fetch_social_sentiment,
+        fetch_btc_richest_account,
+    )
+    run_concurrently(spark, lambda fetch: fetch(spark, data_dir, outbox), fetchers)
+    published = read_messages(spark, outbox).groupBy("topic")
+    return published.agg(F.count_distinct("shard", "log_offset").alias("messages"))
+
+
 def post_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post without links, mentions, digits and symbols, as it is scored."""
     return read_posts(spark, data_dir).select(*POST_KEY, "clean_text")

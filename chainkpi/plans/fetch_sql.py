@@ -7,8 +7,9 @@ def _responses(*feeds: str) -> str:
     return f"SELECT DISTINCT * FROM api_responses WHERE feed IN ({', '.join(map(repr, feeds))})"
 
 
-def _bodies(feed: str, fields: str, required: str = "true") -> str:
-    return f"SELECT * EXCLUDE (ok), ok AND {required} AS readable FROM ({typed_json(_responses(*feed.split()), 'body', fields)})"
+def _bodies(feeds: str, fields: str, required: str = "true") -> str:
+    typed = typed_json(_responses(*feeds.split()), "body", fields)
+    return f"SELECT * EXCLUDE (ok), ok AND {required} AS readable FROM ({typed})"
 
 
 def _listed(bodies: str, column: str) -> str:
@@ -146,7 +147,8 @@ _POSTS = first_per_key(f"SELECT * FROM ({_POST_COPIES}) WHERE usable", "coin, ms
 _NON_SPACE = r"[^\t-\r\x{85}\pZ]"
 _NOISE = rf"#|\n|@{_NON_SPACE}+|https?://{_NON_SPACE}*|{_NON_SPACE}+@{_NON_SPACE}+|[^a-zA-Z ]+"
 POST_CLEAN_TEXT = f"""
-    SELECT coin, msg_id, regexp_replace(regexp_replace(body, '[0-9]+', 'number', 'g'), '{_NOISE}', '', 'g') AS clean_text
+    SELECT coin, msg_id,
+        regexp_replace(regexp_replace(body, '[0-9]+', 'number', 'g'), '{_NOISE}', '', 'g') AS clean_text
     FROM ({_POSTS})"""
 
 POST_LEXICON_SCORE = f"""
@@ -172,7 +174,8 @@ POST_LEXICON_SCORE = f"""
 
 FETCH_SOCIAL_SENTIMENT = f"""
     SELECT coin, msg_id, ts,
-        CASE WHEN label = 'Bullish' THEN 1 WHEN json_exists(declared, '$.basic') THEN -1 ELSE 0 END::BIGINT AS sentiment,
+        CASE WHEN label = 'Bullish' THEN 1
+             WHEN json_exists(declared, '$.basic') THEN -1 ELSE 0 END::BIGINT AS sentiment,
         sentiment_score, (sentiment + sentiment_score) / 2 AS weighted_score
     FROM ({_POSTS}) JOIN ({POST_LEXICON_SCORE}) USING (coin, msg_id)"""
 
@@ -215,3 +218,20 @@ _FAILURES = (
 )
 FETCH_ERROR_EVENTS = f"""
     SELECT seq, topic, fetched_at AS ts, count(*) AS failures FROM ({" UNION ALL ".join(_FAILURES)}) GROUP BY ALL"""
+
+_PUBLISHED = {
+    "RAW_G_PRICES": FETCH_COIN_QUOTES,
+    "RAW_G_PRICE_VOLA": FETCH_EXCHANGE_PRICES,
+    "RAW_B_BLOCK": FETCH_BTC_NETWORK_STATS,
+    "RAW_E_BLOCK": FETCH_ETH_HEAD_BLOCKS,
+    "RAW_E_GASSTATION": FETCH_GAS_QUOTES_STREAM,
+    "RAW_E_TOKEN": FETCH_TOKEN_METRICS,
+    "RAW_G_NODE_DISTRIBUTION": f"FROM ({_PEER_BODIES} UNION ALL BY NAME {_COUNTRY_BODIES}) WHERE readable",
+    "RAW_G_STOCKTWITS_FETCHER": _POSTS,
+    "RAW_G_RICH_ACC": FETCH_BTC_RICHEST_ACCOUNT,
+    "RAW_FETCH_ERRORS": " UNION ALL ".join(_FAILURES),
+}
+FETCH_ALL_FEEDS = " UNION ALL ".join(
+    f"SELECT '{topic}' AS topic, count(*) AS messages FROM ({rows}) HAVING count(*) > 0"
+    for topic, rows in _PUBLISHED.items()
+)

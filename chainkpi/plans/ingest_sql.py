@@ -34,7 +34,11 @@ _SPEED_TABLES = {
         "ts, coin",
         "timestamp seconds, coin text, accountAddress text account_address, balance number",
     ),
-    "kpi_node_totals": ("RAW_G_N_PER_TIME", "ts, coin", "timestamp seconds, coin text, numOfNodes integer num_of_nodes"),
+    "kpi_node_totals": (
+        "RAW_G_N_PER_TIME",
+        "ts, coin",
+        "timestamp seconds, coin text, numOfNodes integer num_of_nodes",
+    ),
     "kpi_gini": ("RAW_G_GINI", "date, coin", "date date, coin text, gini number"),
     "kpi_special_events": ("RAW_B_SPECIAL_EVT", "ts", "timestamp seconds, event_name text"),
     "kpi_recommendations": ("RAW_G_RECOMM", "ts", "timestamp seconds, token text, score number, price number"),
@@ -65,7 +69,8 @@ def speed_table(table: str, stored: str | None = None) -> str:
     """A speed-layer table after loading, on top of its input table or of the subquery `stored`."""
     _, key, fields = _SPEED_TABLES[table]
     names = [(parts[2:] or parts)[0] for parts in map(str.split, fields.split(", "))]
-    accepted = f"SELECT {', '.join([key.split(', ')[0], *names[1:]])} FROM ({_judged(table, stored)}) WHERE reason IS NULL"
+    columns = ", ".join([key.split(", ")[0], *names[1:]])
+    accepted = f"SELECT {columns} FROM ({_judged(table, stored)}) WHERE reason IS NULL"
     if table != "kpi_eth_blocks":
         return accepted
     return f"""{accepted} QUALIFY identifier IS NULL
@@ -94,8 +99,9 @@ INGEST_TOKEN_FACTS = first_per_key(
 )
 INGEST_TOKEN_DIMENSION = first_per_key(_TOKENS, "token", "token AS symbol, address, token_name")
 
+_SNAPSHOT_FIELDS = "timestamp seconds, coin text, nodeCount either, countries object"
 _SNAPSHOTS = f"""
-    SELECT * FROM ({messages("RAW_G_NODE_DISTRIBUTION", "timestamp seconds, coin text, nodeCount either, countries object")})
+    SELECT * FROM ({messages("RAW_G_NODE_DISTRIBUTION", _SNAPSHOT_FIELDS)})
     WHERE ok AND length(coin) <= 3
         AND list_has_all(['NULL', 'VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE'], json_type(countries, '$.*'))"""
 INGEST_NODE_COUNTRIES = first_per_key(
@@ -114,7 +120,8 @@ INGEST_NODE_TOTALS = first_per_key(
 )
 
 _GAS_MESSAGES = messages(
-    "RAW_E_GASSTATION", "blockNumber integer block_number, safeGasPrice number safe_gas_price, blockTime number block_time"
+    "RAW_E_GASSTATION",
+    "blockNumber integer block_number, safeGasPrice number safe_gas_price, blockTime number block_time",
 )
 INGEST_GAS_QUOTES = first_per_key(
     f"SELECT * FROM ({_GAS_MESSAGES}) WHERE ok AND block_number IS NOT NULL",
@@ -183,6 +190,7 @@ def _summaries(tables: dict[str, str]) -> str:
 STREAM_PROCESSOR_RUN = _summaries(LOADED_TABLES)
 BATCH_LAYER_INGEST = _summaries(_BATCH_LAYER)
 SPEED_LAYER_INGEST = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, ts::DATE AS day, count(*) AS row_count, max(ts) AS last_ts FROM ({times}) GROUP BY day"
+    f"SELECT '{name}' AS table_name, ts::DATE AS day, count(*) AS row_count, max(ts) AS last_ts "
+    f"FROM ({times}) GROUP BY day"
     for name, times in _times(_SPEED_LAYER)
 )

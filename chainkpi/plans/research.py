@@ -34,7 +34,9 @@ def approx_active_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     eth = read_input(spark, data_dir, "eth_traces").selectExpr(
         "'ETH' AS coin", "block_timestamp", "explode(array(from_address, to_address)) AS address"
     )
-    btc = read_btc_ledger(spark, data_dir).selectExpr("'BTC' AS coin", "block_timestamp", "explode(addresses) AS address")
+    btc = read_btc_ledger(spark, data_dir).selectExpr(
+        "'BTC' AS coin", "block_timestamp", "explode(addresses) AS address"
+    )
     return sketches.active_addresses(eth.unionByName(btc).select("coin", ledger.entry_day(), "address"))
 
 
@@ -90,7 +92,7 @@ def post_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn bullish or bearish from the posts that their authors labelled, and classify every post."""
     label = F.expr("CASE label WHEN 'Bullish' THEN 1 WHEN 'Bearish' THEN -1 END")
     posts = read_posts(spark, data_dir).withColumn("label", label)
-    subset = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN msg_id % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    subset = f"IF(label IS NULL, 'unlabelled', IF(msg_id % {HOLD_OUT_EVERY} = 0, 'test', 'train'))"
     posts = materialize(posts.selectExpr(*POST_KEY, f"{subset} AS subset", "label", "clean_text"))
     classified = learning.classify_posts(posts, posts.where("subset = 'train'"))
     return classified.selectExpr("*", "IF(p_bullish >= 0.5, 1, -1) AS predicted")

@@ -13,7 +13,7 @@ from chainkpi.plans import DEFAULT_AS_OF
 from chainkpi.plans.admin import bootstrap
 from chainkpi.plans.shared import checkpoint_in, open_warehouse, read_loaded, read_lookup
 from chainkpi.sources import tables
-from chainkpi.sources.inputs import read_input, stream_input
+from chainkpi.sources.inputs import SCHEMAS, read_input, stream_input
 from chainkpi.sources.tables import Table
 from chainkpi.sources.warehouse import Snapshot
 from chainkpi.streaming.processor import processor
@@ -97,6 +97,11 @@ def price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.price_spread(read_input(spark, data_dir, "kpi_exchange_prices"))
 
 
+def daily_exchange_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which exchanges were dearer or cheaper than the others on each day, and by how much."""
+    return views.exchange_premiums(read_input(spark, data_dir, "kpi_exchange_prices"))
+
+
 def daily_coin_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mean price of Bitcoin and of Ether."""
     return views.daily_price(read_input(spark, data_dir, "kpi_prices")).drop("stored_rows")
@@ -160,8 +165,8 @@ def serving_price_page(
     skip: int = 100,
     size: int = 50,
 ) -> DataFrame:
-    """One page of a registered view or an input table. A minus before a column in `order` means descending."""
-    rows = spark.table(view) if spark.catalog.tableExists(view) else read_input(spark, data_dir, view)
+    """One page of an input table or a registered view. A minus before a column in `order` means descending."""
+    rows = read_input(spark, data_dir, view) if view in SCHEMAS else spark.table(view)
     keys = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order]
     return views.page(rows, where, keys, skip, size)
 

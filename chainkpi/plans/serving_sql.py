@@ -7,7 +7,9 @@ from chainkpi.plans.shared_sql import COINS, COUNTRIES, EXCHANGES, TOPIC_CONFIG
 
 
 def _spread(prices: str) -> str:
-    return f"SELECT ts, coin, min(price) AS minimum, max(price) AS maximum, avg(price) AS average FROM ({prices}) GROUP BY ALL"
+    return f"""
+        SELECT ts, coin, min(price) AS minimum, max(price) AS maximum, avg(price) AS average
+        FROM ({prices}) GROUP BY ALL"""
 
 
 def _daily_price(prices: str, coins: str) -> str:
@@ -42,6 +44,15 @@ LATEST_PRICE_SPREAD = _latest(PRICE_SPREAD)
 LATEST_RICHEST_ACCOUNTS = _latest(LOADED_TABLES["kpi_rich_accounts"])
 LATEST_NODE_TOTALS = _latest(LOADED_TABLES["kpi_node_totals"])
 
+DAILY_EXCHANGE_PREMIUMS = """
+    SELECT ts::DATE AS day, coin, stock_market, count(*) AS polls, avg(premium) AS mean_premium,
+        min(premium) AS lowest_premium, max(premium) AS highest_premium
+    FROM (
+        SELECT *, price / avg(price) OVER (PARTITION BY ts, coin
+            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW) - 1 AS premium
+        FROM kpi_exchange_prices WHERE price > 0)
+    WHERE premium IS NOT NULL GROUP BY ALL"""
+
 GAS_PRICE_IN_USD = f"""
     SELECT blocks.ts, identifier, safe_gas_price / 10 AS gas_gwei, rates.ts AS price_ts, price AS eth_usd,
         gas_gwei * eth_usd / 1e9 AS usd_per_gas

@@ -22,10 +22,10 @@ def current_lookup(snapshot: Snapshot, data_dir: str, table: Table) -> DataFrame
     return snapshot.read(table) if snapshot.has(table) else read_lookup(snapshot.spark, data_dir, table)
 
 
-def read_loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """`table` as loading the whole message log would leave it, without writing a warehouse."""
+def read_loaded(spark: SparkSession, data_dir: str, table: Table, log: DataFrame | None = None) -> DataFrame:
+    """`table` as loading the whole message `log` would leave it, without writing a warehouse."""
     history = read_input(spark, data_dir, table.name) if table in HISTORY_TABLES else None
-    return loaded_table(read_input(spark, data_dir, "topic_messages"), table, history)
+    return loaded_table(read_input(spark, data_dir, "topic_messages") if log is None else log, table, history)
 
 
 def open_warehouse(
@@ -51,4 +51,5 @@ def checkpoint_in(warehouse: Warehouse, job: str) -> str:
 
 
 def open_outbox(spark: SparkSession, outbox: str | None) -> str:
-    return outbox or scratch_dir(spark, "outbox")
+    """The path of `outbox`, which exists from now on, even if nothing gets published to it."""
+    return Folder(spark, outbox).create() if outbox else scratch_dir(spark, "outbox")

@@ -60,7 +60,8 @@ def first_per_key(rows: str, key: str, columns: str, order: str = ARRIVAL_ORDER)
 
 
 def decimal_number(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST({text} AS DOUBLE) END"
+    pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS DOUBLE) END"
 
 
 def whole_number(text: str) -> str:

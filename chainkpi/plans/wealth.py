@@ -51,7 +51,8 @@ def read_btc_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eth_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ethereum's signed double-entry ledger of transfers and fees."""
-    return read_eth_ledger(spark, data_dir).selectExpr("account AS address", "leg", "value AS value_wei", "block_timestamp")
+    entries = read_eth_ledger(spark, data_dir)
+    return entries.selectExpr("account AS address", "leg", "value AS value_wei", "block_timestamp")
 
 
 def btc_ledger_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,9 @@ def eth_balance_history(spark: SparkSession, data_dir: str, as_of: datetime = DE
     """Each address's net flow and balance on its active days, and until when that balance holds."""
     period = Period.history_before(as_of)
     spans = balances.balance_spans(balances.daily_flows(read_eth_ledger(spark, data_dir), period), period)
-    return spans.selectExpr("account AS address", "day", "net_flow AS net_flow_wei", "balance AS balance_wei", "next_day")
+    return spans.selectExpr(
+        "account AS address", "day", "net_flow AS net_flow_wei", "balance AS balance_wei", "next_day"
+    )
 
 
 def btc_daily_balances(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -84,7 +87,9 @@ def eth_significant_holders(spark: SparkSession, data_dir: str, as_of: datetime
     order = [F.desc("balance"), F.asc("account")]
     holders = _eth_holders(read_eth_ledger(spark, data_dir), Period.week_before(as_of))
     ranked = with_position(sliced_by_range(holders, order), ["day"], order, "holder_rank")
-    return ranked.selectExpr("day", "account AS address", "balance AS balance_wei", "supply AS supply_wei", "holder_rank")
+    return ranked.selectExpr(
+        "day", "account AS address", "balance AS balance_wei", "supply AS supply_wei", "holder_rank"
+    )
 
 
 def btc_holder_sample(

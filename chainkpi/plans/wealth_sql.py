@@ -36,11 +36,10 @@ BTC_LEDGER = f"SELECT account, value_sat AS amount, block_timestamp FROM ({BTC_L
 
 def daily_balances(ledger: str, first_day: str = "DATE '2024-01-24'", last_day: str = "DATE '2024-01-30'") -> str:
     """Counts every entry once for each day on or after its own."""
+    days = f"generate_series(greatest(block_timestamp::DATE, {first_day}), {last_day}, INTERVAL 1 DAY)"
     return f"""
         SELECT day::DATE AS day, account, sum(amount) AS balance
-        FROM (SELECT *, unnest(generate_series(greatest(block_timestamp::DATE, {first_day}), {last_day}, INTERVAL 1 DAY)) AS day
-              FROM ({ledger}))
-        GROUP BY ALL"""
+        FROM (SELECT *, unnest({days}) AS day FROM ({ledger})) GROUP BY ALL"""
 
 
 def gini(balances: str) -> str:

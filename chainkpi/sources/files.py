@@ -31,6 +31,11 @@ class Folder:
         """Bytes in the file `name`, or in all files below the folder `name`."""
         return self._fs.getContentSummary(self._at(name)).getLength()
 
+    def create(self) -> str:
+        """Make this folder unless it exists. Returns its path."""
+        self._fs.mkdirs(self._at(""))
+        return self.path
+
     def new_subfolder(self, label: str) -> str:
         """Create a uniquely named folder in this one, to be dropped when the JVM exits. Returns its path."""
         path = f"{self.path}/{label}-{uuid.uuid4().hex}"

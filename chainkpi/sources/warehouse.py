@@ -75,10 +75,12 @@ class Snapshot:
         """The partition of a row of `table`: the epoch day that starts its period, or its hash bucket."""
         if not table.partitioned:
             return F.lit("0")
-        lead = table.key[0]
-        if table.types[lead] not in ("timestamp", "date"):
-            return F.pmod(F.xxhash64(lead), F.lit(self.layout.hash_buckets)).cast("string")
-        day = F.unix_date(utc_day(lead) if table.types[lead] == "timestamp" else lead)
+        lead, lead_type = table.key[0], table.types[table.key[0]]
+        if lead_type in ("string", "bigint"):
+            # Ids mostly count up. Neighbours share a bucket, so that a batch touches only a few.
+            hashed = F.xxhash64(F.shiftright(lead, 20) if lead_type == "bigint" else lead)
+            return F.pmod(hashed, F.lit(self.layout.hash_buckets)).cast("string")
+        day = F.unix_date(utc_day(lead) if lead_type == "timestamp" else lead)
         return (day - F.pmod(day, F.lit(self.layout.days_per_partition))).cast("string")
 
     def progress(self, job: str) -> Any:

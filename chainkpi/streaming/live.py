@@ -104,7 +104,11 @@ def btc_balances(transactions: DataFrame, warehouse: Warehouse, checkpoint: str)
         "IF(side = 'input', 0 - value, 0) AS sent_sat",
         "block_timestamp AS last_ts",
     )
-    totals = [F.expr(total) for total in ("sum(received_sat) received_sat", "sum(sent_sat) sent_sat", "max(last_ts) last_ts")]
+    totals = [
+        F.sum("received_sat").alias("received_sat"),
+        F.sum("sent_sat").alias("sent_sat"),
+        F.max("last_ts").alias("last_ts"),
+    ]
 
     def load(update: Update, batch: DataFrame) -> None:
         accumulate(update, BTC_BALANCES, batch, totals)
@@ -132,8 +136,9 @@ def topic_traffic(messages: DataFrame, warehouse: Warehouse, checkpoint: str) ->
     ]
 
     def load(update: Update, batch: DataFrame) -> None:
-        unseen = _count_once(update, _COUNTED_MESSAGES, batch)
-        rows = unseen.selectExpr("topic", "1L AS messages", "ingest_ts AS first_ingest_ts", "ingest_ts AS last_ingest_ts")
+        rows = _count_once(update, _COUNTED_MESSAGES, batch).selectExpr(
+            "topic", "1L AS messages", "ingest_ts AS first_ingest_ts", "ingest_ts AS last_ingest_ts"
+        )
         accumulate(update, TOPIC_TRAFFIC, rows, totals)
 
     return StreamJob(subscribed(messages).drop("payload"), load, warehouse, checkpoint)

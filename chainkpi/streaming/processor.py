@@ -4,29 +4,20 @@ There is no watermark, because no message is too late. The tables themselves are
 write rules go by arrival order, so the result does not depend on how messages fall into batches.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainkpi.operators import inserts
-from chainkpi.operators.inserts import REMOVED_CREDITS, ROUTES, Route
-from chainkpi.operators.keyed import TARGET, union_all
-from chainkpi.operators.merges import accumulate, append_unseen, as_candidates, insert_first, replace_blocks
+from chainkpi.operators.inserts import ROUTES, Route
+from chainkpi.operators.loading import load_messages
 from chainkpi.operators.messages import of_topics
-from chainkpi.session import run_concurrently
 from chainkpi.sources.broker import publish, read_messages, stream_messages
-from chainkpi.sources.tables import ERROR_LOG, ETH_BLOCKS, GAS, HEALTH_LOG, TOKEN_SYMBOLS, Table
-from chainkpi.sources.warehouse import Update, Warehouse
+from chainkpi.sources.warehouse import Warehouse
 from chainkpi.streaming.jobs import StreamJob
 
-# Symbols and gas quotes repeat as a matter of course, so their repeats are no errors.
-_REPEATS_IGNORED = (TOKEN_SYMBOLS, GAS)
-# An invalid token is logged for the token facts already, and the logs do not report on themselves.
-_INVALID_IGNORED = (TOKEN_SYMBOLS, HEALTH_LOG, ERROR_LOG)
-
 
 def processor(
     messages: DataFrame, warehouse: Warehouse, checkpoint: str, routes: Sequence[Route] = ROUTES
@@ -56,71 +47,3 @@ def replay_log(
         job = processor(stream_messages(spark, inbox), warehouse, f"{checkpoint}/offsets", routes)
         job.drain()
     job.apply(read_messages(spark, f"{inbox}/{delivery}"), job.last_batch_id)
-
-
-def load_messages(update: Update, messages: DataFrame, routes: Sequence[Route] = ROUTES) -> None:
-    """Load one batch of `messages`: parse it once, apply the write rules side by side, and log last."""
-    messages, routes = _split_by_topic(update, messages, routes)
-    if not routes:
-        return
-    targets, offers, by_rule = inserts.targets_of(routes), {}, {}
-    for table in targets:
-        rows, rule = inserts.offered_rows(messages, table, routes), _OTHER_RULES.get(table, _keep_first)
-        offers[table.name] = as_candidates(update, table, rows).drop(TARGET) if rule is _keep_first else rows
-        by_rule.setdefault(rule, []).append(table)
-    offered = update.stage_union(offers, TARGET)
-
-    def apply(rule: _Rule) -> list[DataFrame]:
-        own = F.col(TARGET).isin([table.name for table in by_rule[rule]])
-        return rule(update, by_rule[rule], offered.where(own & F.col("reason").isNull()))
-
-    duplicates = [rows for refused in run_concurrently(update.spark, apply, by_rule) for rows in refused]
-    log_rows = [inserts.rejection_log_rows(rows.withColumn("reason", F.lit("duplicate_key"))) for rows in duplicates]
-    if reporting := [table.name for table in targets if table not in _INVALID_IGNORED]:
-        log_rows.append(inserts.rejection_log_rows(offered.where(F.col(TARGET).isin(reporting)).dropna(subset="reason")))
-    if ERROR_LOG in targets:
-        log_rows.append(offered.where(f"{TARGET} = '{ERROR_LOG.name}' AND reason IS NULL").select(*ERROR_LOG.columns))
-    if log_rows:
-        append_unseen(update, ERROR_LOG, union_all(log_rows))
-
-
-def _split_by_topic(update: Update, messages: DataFrame, routes: Sequence[Route]) -> tuple[DataFrame, list[Route]]:
-    """The messages, in a form in which reading one topic skips the others, and the routes that have any."""
-    messages = of_topics(messages, (route.topic for route in routes))
-    if len(routes) == 1:
-        return messages, [] if messages.isEmpty() else list(routes)
-    messages = update.stage(messages, split_by="topic")
-    files = messages.inputFiles()
-    return messages, [route for route in routes if any(f"/topic={route.topic.name}/" in path for path in files)]
-
-
-def _keep_first(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    _, refused, displaced = insert_first(update, tables, valid)
-    # Tables do not keep payloads, so a displaced row is logged as it was stored.
-    as_stored = [rows.withColumn("payload", F.to_json(F.struct(*table.columns))) for table, rows in displaced.items()]
-    reporting = F.col(TARGET).isin([table.name for table in tables if table not in _REPEATS_IGNORED])
-    return [rows.where(reporting) for rows in (refused, *as_stored)]
-
-
-def _replace_by_number(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    return [replace_blocks(update, valid).withColumn(TARGET, F.lit(ETH_BLOCKS.name))]
-
-
-def _keep_last_ping(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    accumulate(update, HEALTH_LOG, valid, [inserts.last_ping()])
-    return []
-
-
-def _only_log(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    return []
-
-
-# A write rule stores the valid rows of its tables, and returns those that lost their key.
-type _Rule = Callable[[Update, Sequence[Table], DataFrame], list[DataFrame]]
-
-_OTHER_RULES: dict[Table, _Rule] = {
-    ETH_BLOCKS: _replace_by_number,
-    HEALTH_LOG: _keep_last_ping,
-    ERROR_LOG: _only_log,
-    REMOVED_CREDITS: _only_log,
-}

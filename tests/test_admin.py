@@ -46,7 +46,8 @@ def test_the_last_valid_change_of_each_key_counts(spark, tmp_path):
         return {"entity": entity, "action": action, "id": key, "row": row}
 
     changes = [change("delete", "BTC"), change("update", "ETH", {"long_name": "Ether"}), change("insert", "NEW")]
-    changes += [change("insert", "OLD"), change("delete", "OLD"), change("update", "T", {"fetch_interval": 5}, "topics")]
+    changes += [change("insert", "OLD"), change("delete", "OLD")]
+    changes += [change("update", "T", {"fetch_interval": 5}, "topics")]
     changes += [change("insert", "LONG"), change("insert", None), change("update", "REN", {"long_name": 5})]
     changes += [change("DELETE", "REN")]
     land(tmp_path, "topic_messages", message_rows("ADMIN_CHANGES", changes) * 2)
@@ -65,7 +66,8 @@ def test_a_table_is_late_only_beyond_its_interval(spark):
     intervals = [("RAW_G_PRICES", 300), ("RAW_E_BLOCK", 300), ("RAW_B_BLOCK", 300), ("RAW_G_NODE_DISTRIBUTION", None)]
 
     def read(table):
-        return frame(spark, "ts timestamp, date date", [(AS_OF - timedelta(seconds=age), None) for age in ages.get(table, [])])
+        rows = [(AS_OF - timedelta(seconds=age), None) for age in ages.get(table, [])]
+        return frame(spark, "ts timestamp, date date", rows)
 
     result = monitoring.freshness(read, frame(spark, "topic string, fetch_interval bigint", intervals), AS_OF)
     expected = {topic: "late" if topic == "RAW_E_BLOCK" else "on-time" for topic, _ in intervals}

@@ -26,7 +26,8 @@ def node_counts(warehouse):
 
 
 def test_buckets_count_back_from_the_time_of_the_run(spark):
-    blocks = [(-5, 105, 1, 1), (DAY, 104, 10, 1), (DAY + 1, 103, 11, 2), (DAY + 300, 102, 20, 5), (DAY + 301, 101, 30, 7)]
+    blocks = [(-5, 105, 1, 1), (DAY, 104, 10, 1)]
+    blocks += [(DAY + 1, 103, 11, 2), (DAY + 300, 102, 20, 5), (DAY + 301, 101, 30, 7)]
     rows = [(ago(age), number, size, None, None, None, count) for age, number, size, count in blocks]
     result = retention.compacted(frame(spark, tables.ETH_BLOCKS.schema, rows), retention.ETH_BLOCKS, FIVE_MINUTES)
     assert rows_of(result) == [rows[4], (ago(DAY + 300), 102, 15, None, None, None, 4), rows[1], rows[0]]
@@ -34,7 +35,8 @@ def test_buckets_count_back_from_the_time_of_the_run(spark):
 
 def test_integer_means_are_exact(warehouse):
     buckets = [(2**63 - 1, 2**63 - 4), (-3, -4), (None, None), (None, 5)]
-    store_nodes(warehouse, {day * DAY - n: count for day, counts in enumerate(buckets, 2) for n, count in enumerate(counts)})
+    by_age = {day * DAY - n: count for day, counts in enumerate(buckets, 2) for n, count in enumerate(counts)}
+    store_nodes(warehouse, by_age)
     compact(warehouse, {retention.NODES: ONE_DAY})
     assert node_counts(warehouse) == {2 * DAY: 2**63 - 2, 3 * DAY: -3, 4 * DAY: None, 5 * DAY: 5}
 

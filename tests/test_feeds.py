@@ -41,9 +41,9 @@ def test_a_bad_coin_costs_only_itself(run):
     second = {"1": quote(price="n/a"), "1027": {"quote": {"USD": {"percent_change_24h": 1}}}}
     result, published = run(fetch.fetch_coin_quotes, "quotes", [{"data": first}, {"data": second}, {}, "{", None])
     assert_rows(result, [(0, "BTC", at(0), 10.0, None, 30.0, 0.025), (0, "REN", at(0), 10.0, 20.0, 30.0, 0.025)])
-    assert published["RAW_G_PRICES"][0] == {
-        "timestamp": epoch(0), "coin": "BTC", "price": 10, "marketCap": None, "volume24h": 30, "change24h": 0.025
-    }
+    assert published["RAW_G_PRICES"][0] == dict(
+        timestamp=epoch(0), coin="BTC", price=10, marketCap=None, volume24h=30, change24h=0.025
+    )
     errors = published["RAW_FETCH_ERRORS"]
     assert sorted(error["timestamp"] - epoch(0) for error in errors) == [0, 1, 1, 1, 2, 3, 4]
     assert {error["topic"] for error in errors} == {"RAW_G_PRICES"}
@@ -61,7 +61,8 @@ def test_network_statistics_may_come_in_quotes(run):
     stats = {"timestamp": epoch(0.25) * 1000, "minutes_between_blocks": "9.5", "nextretarget": 1, "difficulty": 2e13}
     stats |= {"estimated_btc_sent": 3, "miners_revenue_btc": 4, "blocks_size": "9007199254740993.9"}
     broken = [{**stats, "difficulty": "n/a"}, {**stats, "timestamp": 1e30}, {**stats, "blocks_size": 1e30}]
-    result, published = run(fetch.fetch_btc_network_stats, "btc_stats", [stats, without(stats, "nextretarget"), *broken])
+    broken.append(without(stats, "nextretarget"))
+    result, published = run(fetch.fetch_btc_network_stats, "btc_stats", [stats, *broken])
     assert_rows(result, [(0, at(0.25), 9.5, 1.0, 2e13, 3.0, 4.0, 9007199254740993)])
     assert len(published["RAW_FETCH_ERRORS"]) == 4
 
@@ -157,7 +158,8 @@ def test_only_the_first_row_of_the_right_table_names_the_richest_account(run):
 
 def test_messages_decode_to_exactly_the_published_values(spark):
     prices = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -1 / 3, None]
-    responses = frame(spark, "api_responses", response_rows("quotes", [{"data": {"1": quote(price=p)}} for p in prices]))
+    bodies = [{"data": {"1": quote(price=price)}} for price in prices]
+    responses = frame(spark, "api_responses", response_rows("quotes", bodies))
     outcomes = feeds.coin_quotes(responses)
     decoded = decode(feeds.outcome_messages(outcomes, topics.PRICES), topics.PRICES)
     assert rows_of(decoded, "ts", "price") == [(at(second), price) for second, price in enumerate(prices)]

@@ -50,4 +50,5 @@ def test_scoring_words_needs_no_shuffle_of_its_own(spark, small_data_dir):
 def test_time_filters_reach_the_scan(spark, small_data_dir):
     old = retention.downsample(read_input(spark, small_data_dir, "kpi_prices"), retention.PRICES, FIVE_MINUTES)
     assert "LessThan(ts," in executed_plan(old)
-    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(ts", executed_plan(jobs()["latest_price_spread"](spark, small_data_dir)))
+    latest = jobs()["latest_price_spread"](spark, small_data_dir)
+    assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(ts", executed_plan(latest))

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from chainkpi.operators import retention
 from chainkpi.operators.inserts import loaded_table, routes_to
+from chainkpi.operators.loading import load_messages
 from chainkpi.operators.retention import Policy
 from chainkpi.plans import ingest, ingest_sql
 from chainkpi.plans.compaction import compact
@@ -16,7 +17,7 @@ from chainkpi.plans.shared import open_warehouse
 from chainkpi.sources import tables
 from chainkpi.sources.inputs import read_input, stream_input
 from chainkpi.streaming.jobs import StreamJob
-from chainkpi.streaming.processor import load_messages, processor
+from chainkpi.streaming.processor import processor
 from tests.support import AS_OF, assert_matches_sql, assert_rows, at, epoch, frame, land, message_rows, rows_of
 
 
@@ -55,7 +56,8 @@ def test_each_refused_message_is_logged_once_with_its_first_reason(warehouse):
     accepted = [(4, "BTC"), (5, "BTC"), (50, "BTC"), (50, "btc"), (50, "€€€")]
     expected = [(at(second), coin, "BIN", 1.0) for second, coin in accepted] + [(at(60), "BTC", "BIN", None)]
     assert_rows(warehouse.read(tables.EXCHANGE_PRICES), expected)
-    reasons = {1: "duplicate_key", 2: "duplicate_key", 7: "null_key", 8: "too_long"} | dict.fromkeys([9, 10, 11], "malformed")
+    reasons = {1: "duplicate_key", 2: "duplicate_key", 7: "null_key", 8: "too_long"}
+    reasons |= dict.fromkeys([9, 10, 11], "malformed")
     assert rows_of(warehouse.read(tables.ERROR_LOG), "ts", "api", "message", "payload") == [
         (at(offset), "kpi_exchange_prices", f"Insert error: {reason}", messages[offset][-1])
         for offset, reason in reasons.items()
@@ -68,7 +70,8 @@ def test_a_message_delivered_late_takes_its_key_from_a_later_arrival(warehouse):
     for message in (second, first, second):
         load(warehouse, [message], tables.NEWS)
     assert rows_of(warehouse.read(tables.NEWS), "ts") == [(at(0),)]
-    assert rows_of(warehouse.read(tables.ERROR_LOG), "log_offset", "message") == [(1, "Batch insert error: duplicate_key")]
+    logged = rows_of(warehouse.read(tables.ERROR_LOG), "log_offset", "message")
+    assert logged == [(1, "Batch insert error: duplicate_key")]
 
 
 def test_a_snapshot_fills_two_tables_and_a_bad_country_costs_only_itself(warehouse):
@@ -160,7 +163,8 @@ def test_the_whole_log_loads_the_same_in_shuffled_batches(spark, small_data_dir,
     for table in set(tables.LOADED_TABLES) - {tables.ERROR_LOG}:
         assert_matches_sql(warehouse.read(table), small_data_dir, ingest_sql.LOADED_TABLES[table.name])
     errors = warehouse.read(tables.ERROR_LOG).where("reason IS NULL")
-    assert_matches_sql(errors.select("shard", "log_offset", "api", "ts", "message"), small_data_dir, ingest_sql.INGEST_ERROR_LOG)
+    reported = errors.select("shard", "log_offset", "api", "ts", "message")
+    assert_matches_sql(reported, small_data_dir, ingest_sql.INGEST_ERROR_LOG)
 
 
 def test_a_job_that_is_run_again_loads_only_new_files(spark, tmp_path):

@@ -150,10 +150,10 @@ def test_only_inputs_link_addresses(spark):
     def entries(*lists):
         return [{"addresses": addresses, "value_sat": None} for addresses in lists]
 
-    spent = [entries(["c", None], None, ["😀"]) + [None], entries(["😀", "￿"], [""]), entries(["x", "x"]), None]
+    spent = [entries(["c", None], None, ["😀"]) + [None], entries(["😀", "\uffff"], [""]), entries(["x", "x"]), None]
     rows = [(str(number), at(0), inputs, entries(["y", "z", "c"])) for number, inputs in enumerate(spent)]
     clusters = graph.address_clusters(frame(spark, "btc_transactions", rows))
-    assert_rows(clusters, [(a, "", 4) for a in ("", "c", "￿", "😀")] + [(a, a, 1) for a in "xyz"])
+    assert_rows(clusters, [(a, "", 4) for a in ("", "c", "\uffff", "😀")] + [(a, a, 1) for a in "xyz"])
 
 
 def test_hops_follow_direction_to_any_depth(spark):
@@ -170,7 +170,8 @@ def test_the_growing_token_is_recommended_and_later_days_do_not_count(spark, tmp
         level = math.exp(growth * day)
         return {"timestamp": epoch(days=day), "token": token, "holdersCount": int(1000 * level), "rate": level}
 
-    history = [metrics(token, day, growth) for token, growth in (("UP", 0.1), ("FLAT", 0), ("DOWN", -0.1)) for day in range(4)]
+    growths = {"UP": 0.1, "FLAT": 0, "DOWN": -0.1}
+    history = [metrics(token, day, growth) for token, growth in growths.items() for day in range(4)]
     land(tmp_path, "topic_messages", message_rows("RAW_E_TOKEN", [*history, metrics("NEW", 3, 1), {"token": "NIL"}]))
     scores = research.token_recommendation_scores(spark, str(tmp_path), outbox=f"{tmp_path}/outbox")
     last_day = dict(rows_of(scores.where("day = '2024-01-23'"), "token", "score"))
@@ -198,3 +199,7 @@ def test_a_planted_halving_and_fork_are_each_found_once(spark, tmp_path):
     assert research.btc_special_event_detection(spark, str(tmp_path), f"{tmp_path}/outbox").count() == 30
     events = rows_of(loaded_table(read_messages(spark, f"{tmp_path}/outbox"), tables.SPECIAL_EVENTS))
     assert events == [(at(-36_000, days=12), signals.HALVING), (at(-36_000, days=22), signals.FORK)]
+
+
+def test_noisy_but_steady_rewards_are_no_halving(spark, data_dir):
+    assert research.btc_special_event_detection(spark, data_dir).where("event_name IS NOT NULL").isEmpty()

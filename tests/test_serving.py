@@ -46,9 +46,11 @@ def test_looking_back_across_slices_equals_one_window(spark):
     series = {name: bursty_seconds(seed, 120) for seed, name in enumerate("ab")}
     rows = [(name, at(second), second) for name, seconds in series.items() for second in seconds]
     sliced = sliced_by_week(frame(spark, "name string, ts timestamp, second bigint", rows))
-    result = with_lookback(
-        sliced, ["name"], ["ts"], 5, lambda window: {"before": F.collect_list("second").over(window.rowsBetween(-5, -1))}
-    )
+
+    def last_five(window):
+        return {"before": F.collect_list("second").over(window.rowsBetween(-5, -1))}
+
+    result = with_lookback(sliced, ["name"], ["ts"], 5, last_five)
     assert rows_of(result, "name", "second", "before") == [
         (name, second, seconds[max(0, place - 5) : place])
         for name, seconds in series.items()
@@ -70,8 +72,9 @@ def test_alerts_match_sql_on_flat_and_gappy_series(spark, tmp_path, thresholds):
     chance = random.Random(8)
     seconds = bursty_seconds(3, 150)
     levels = [0.1] * 25 + [chance.choice([None, 0.1, 2, 3, 50]) for _ in seconds[25:]]
-    land(tmp_path, "kpi_exchange_prices", [(at(second), "BTC", "BIN", level) for second, level in zip(seconds, levels)])
-    land(tmp_path, "kpi_nodes", [(at(second), "DE", "BTC", level and int(level)) for second, level in zip(seconds, levels)])
+    series = dict(zip(map(at, seconds), levels))
+    land(tmp_path, "kpi_exchange_prices", [(ts, "BTC", "BIN", level) for ts, level in series.items()])
+    land(tmp_path, "kpi_nodes", [(ts, "DE", "BTC", level and int(level)) for ts, level in series.items()])
     config = ["header", f"RAW_G_PRICE_VOLA,,,,{thresholds}", f"RAW_G_NODE_DISTRIBUTION,,,,{thresholds}"]
     land(tmp_path, "lookup_lines", [("topics.csv", *line) for line in enumerate(config, 1)])
     for name in ("price_outlier_alerts", "node_change_alerts"):

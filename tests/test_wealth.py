@@ -29,7 +29,8 @@ def chains(tmp_path):
         (2, 0, "A", receiver, value, status, kind, at(days=8))
         for receiver, value, status, kind in (("B", 30, 1, "call"), ("C", 50, 0, "call"), ("C", 50, 1, "delegatecall"))
     ]
-    traces += [(3, None, None, "A", 1, 1, None, AS_OF), (4, None, None, "B", 999, 1, None, AS_OF + timedelta(seconds=1))]
+    traces += [(3, None, None, "A", 1, 1, None, AS_OF)]
+    traces += [(4, None, None, "B", 999, 1, None, AS_OF + timedelta(seconds=1))]
     land(tmp_path, "eth_traces", traces)
     land(tmp_path, "eth_transactions", [(2, 0, "A", 1, 2, at(days=8))])
     land(tmp_path, "eth_blocks", [(2, "M", at(days=8))])
@@ -94,7 +95,8 @@ def test_concentration_equals_a_walk_down_the_sorted_balances(spark, fortunes):
     for day, amounts in fortunes.items():
         held = list(accumulate(sorted(amounts, reverse=True)))
         majority = next(count for count, wealth in enumerate(held, 1) if 2 * wealth > held[-1])
-        expected.append((day, len(held), gini_by_differences(amounts), held[(len(held) - 1) // 100] / held[-1], majority))
+        top_share = held[(len(held) - 1) // 100] / held[-1]
+        expected.append((day, len(held), gini_by_differences(amounts), top_share, majority))
     assert_rows(inequality.concentration(daily(spark, fortunes)), expected)
 
 
@@ -158,10 +160,12 @@ def test_odd_bitcoin_entries_all_reach_the_ledger(spark, tmp_path):
 
 
 def test_the_sampled_gini_is_that_of_the_sample(spark, data_dir):
-    by_day = {}
-    for day, holders, balance in rows_of(wealth.btc_holder_sample(spark, data_dir, targets=[100]), "day", "holders", "balance_sat"):
+    sample, by_day = wealth.btc_holder_sample(spark, data_dir, targets=[100]), {}
+    for day, holders, balance in rows_of(sample, "day", "holders", "balance_sat"):
         by_day.setdefault((day, holders), []).append(int(balance))
-    expected = [(day, "BTC", holders, len(drawn), gini_by_differences(drawn)) for (day, holders), drawn in by_day.items()]
+    expected = [
+        (day, "BTC", holders, len(drawn), gini_by_differences(drawn)) for (day, holders), drawn in by_day.items()
+    ]
     assert all(sampled < holders for _, _, holders, sampled, _ in expected)
     assert_rows(wealth.btc_gini_daily(spark, data_dir, target=100), expected)
 
