@@ -105,7 +105,7 @@ def _sql(arguments: argparse.Namespace) -> None:
 
 
 def _superseded(arguments: argparse.Namespace) -> None:
-    """List the folders of a warehouse that are no longer used."""
+    """List the folders and files of a warehouse that are no longer used."""
     for path in Warehouse(build_session(), arguments.warehouse_dir).superseded():
         print(path)
 

@@ -7,6 +7,8 @@ stays, and it replaces the block's imported rows. A null block number equals no
 The rows here have the table's columns and their arrival, which is null for an imported row.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,15 +49,20 @@ def refused_blocks(rows: DataFrame, owners: DataFrame) -> DataFrame:
     return rows.join(claims, "ts").where(f"NOT ({accepted})").select(*rows.columns)
 
 
-def related_blocks(known: DataFrame, new: DataFrame) -> DataFrame:
+def related_blocks(known: DataFrame, new: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The `known` rows whose fate `new` rows can change, and those that their fate depends on.
 
     New rows affect their own blocks and the blocks that name the same seconds. To settle those
-    blocks takes every row of every second that they name.
+    blocks takes every row of every second that they name. `stage` writes down each set of keys, so
+    that Spark broadcasts a small one and leaves `known` unshuffled.
     """
-    named, newly_named = known.select("ts", "identifier"), new.select("ts", "identifier").distinct()
-    blocks = named.join(newly_named, "ts", "left_semi").unionByName(newly_named).select("identifier").distinct()
-    seconds = named.join(blocks, "identifier", "left_semi").unionByName(newly_named).select("ts").distinct()
+
+    def values_of(column: str, sharing: DataFrame) -> DataFrame:
+        matching = known.join(sharing, sharing.columns, "left_semi")
+        return stage(matching.select(column).union(new.select(column)).distinct())
+
+    blocks = values_of("identifier", sharing=new.select("ts").distinct())
+    seconds = values_of("ts", sharing=blocks)
     return known.join(seconds, "ts", "left_semi")
 
 

@@ -1,7 +1,8 @@
 """Graphs of addresses: who probably belongs together, and where money can get to.
 
 Both algorithms repeat a few joins until nothing changes. Each step is written to shared storage,
-which keeps plans short and lets a lost executor cost one step at most.
+which keeps plans short, lets a lost executor cost one step at most, and lets Spark split the joins
+on a hub over many tasks.
 """
 
 from functools import reduce
@@ -34,7 +35,7 @@ def address_clusters(transactions: DataFrame) -> DataFrame:
     addresses = btc_ledger(transactions).select(F.explode("addresses").alias("address")).dropna().distinct()
     owners = materialize(address_owners(transactions))
     clusters = owners.groupBy("owner").agg(F.min("address").alias("least"), F.count("*").alias("members"))
-    return addresses.join(owners.join(clusters, "owner"), "address", "left").selectExpr(
+    return addresses.join(owners.join(materialize(clusters), "owner"), "address", "left").selectExpr(
         "address", "coalesce(least, address) AS cluster_id", "coalesce(members, 1) AS cluster_size"
     )
 
@@ -64,7 +65,7 @@ def _nearby_leaders(edges: DataFrame) -> DataFrame:
         "explode(array(a, b)) AS node",
         "least(struct(xxhash64(a) AS hash, a AS name), struct(xxhash64(b) AS hash, b AS name)) AS choice",
     )
-    leaders = ends.where("node IS NOT NULL").groupBy("node").agg(F.min("choice")["name"].alias("leader"))
+    leaders = materialize(ends.groupBy("node").agg(F.min("choice")["name"].alias("leader")))
     for _ in range(2):
         leaders = _follow(leaders, "leader", leaders)
     return leaders

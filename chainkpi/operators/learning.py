@@ -17,6 +17,8 @@ _WORD_SLOTS = 2**20
 # Log odds are kept as integer billionths, so that their sum does not depend on its order.
 _FIXED_POINT = 10**9
 _CENTRE_DECIMALS = 9
+_POINTS_PER_TASK = 50_000
+_MIN_TRAINING_TASKS, _MAX_TRAINING_TASKS = 4, 8_000
 
 
 def classify_posts(posts: DataFrame, training: DataFrame, smoothing: float = 2.0) -> DataFrame:
@@ -57,10 +59,10 @@ def segment(rows: DataFrame, features: Sequence[str], segments: int, seed: int =
     cut to nine decimals, so that the order in which tasks finish cannot change the result.
     """
     rows = materialize(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     points = rows.groupBy(F.array(*features).alias("point")).count()
     centres = [row.point for row in points.take(segments + 1)]
     if len(centres) > segments:
+        partitions = min(rows.count() // _POINTS_PER_TASK + _MIN_TRAINING_TASKS, _MAX_TRAINING_TASKS)
         ordered = points.repartition(partitions, "point").sortWithinPartitions("point")
         trainer = KMeans(k=segments, seed=seed, weightCol="count", initSteps=segments, tol=1e-3)
         model = trainer.fit(ordered.withColumn("features", array_to_vector("point")))

@@ -1,8 +1,7 @@
 """Dimensions and settings: CSV lines validated into typed tables.
 
 The lines come as rows of ``file_name, line_no, csv_line``. Table ``x`` is loaded from ``x.csv``,
-whose first line is a header. Joins with these tables carry no broadcast hint: Spark knows their
-size from the files and broadcasts them as long as they are below its threshold.
+whose first line is a header.
 """
 
 from pyspark.sql import Column, DataFrame

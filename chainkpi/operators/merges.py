@@ -101,7 +101,7 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
     imported = update.stored_rows(ETH_BLOCKS).where(f"{ARRIVAL} IS NULL")
     history = update.stored_rows(BLOCK_HISTORY)
     known = history.unionByName(imported, allowMissingColumns=True)
-    related = blocks.related_blocks(known, candidates) if update.folders(BLOCK_HISTORY) else known
+    related = blocks.related_blocks(known, candidates, update.stage) if update.folders(BLOCK_HISTORY) else known
     owners = update.stage(blocks.owners_before_and_after(related, candidates))
     changed = update.stage(blocks.changed_blocks(owners))
     removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chainkpi.functions.text import clean_text, words
 from chainkpi.operators.feeds import POLL_ORDER
 from chainkpi.operators.keyed import first_per_key
+from chainkpi.session import broadcast_if_small
 
 POST_KEY = ("coin", "msg_id")
 
@@ -50,7 +51,7 @@ def lexicon_scores(
         posts.withColumn("mixed_case", F.col("clean_text").rlike("[a-z]"))
         .select(*carried, "mixed_case", F.posexplode_outer(words("clean_text")).alias("place", "word"))
         .withColumn("token", F.lower("word"))
-        .join(lexicon.fillna(0.0, "weight"), "token", "left")
+        .join(broadcast_if_small(lexicon.fillna(0.0, "weight")), "token", "left")
     )
     is_contrast = F.col("token") == rules.contrast_word
     # Other words only add distance, which `place` still tells. A post's first row keeps it in the result.

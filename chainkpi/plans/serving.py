@@ -63,7 +63,8 @@ def dashboard_views(read: Callable[[Table], DataFrame], as_of: datetime) -> dict
 def register_views(snapshot: Snapshot, as_of: datetime) -> list[str]:
     """Make `snapshot` queryable in SQL, and return the names of the dashboard views.
 
-    Besides those there are the cubes, the error log, and every table as ``dw_<table>``.
+    Besides those there are the cubes, the error log, and every table as ``dw_<table>``. The
+    times of the four "latest" views are looked up now, so that each later read of them is short.
     """
     stored = {table: snapshot.read(table) for table in (*tables.LOADED_TABLES, *tables.LOOKUP_TABLES)}
     dashboards = dashboard_views(stored.get, as_of)

@@ -261,7 +261,7 @@ def _delivery(job: str, as_of: datetime) -> str:
 def _gini_messages(series: DataFrame, as_of: datetime) -> DataFrame:
     """At most a week of days per coin, oldest first. The run and the day make up a message's offset."""
     offset = F.lit(epoch_micros(as_of) // MICROS_PER_SECOND * MICROS_PER_SECOND) + F.unix_date("date")
-    dated = series.withColumnRenamed("day", "date").repartition(1).sortWithinPartitions("date", "coin")
+    dated = series.withColumnRenamed("day", "date").orderBy("date", "coin")
     return encode(dated, topics.GINI, shard=F.expr(_COIN_SHARD), log_offset=offset, sent_at=instant(as_of))
 
 

@@ -3,7 +3,7 @@
 Overwriting Parquet in place can lose rows when a job stops midway. So a job only ever writes new
 folders, and finishes by adding one small version file. Until then readers see the old tables, and
 afterwards they see all of the job's changes at once. Nothing is deleted here; `superseded` lists
-the folders that may be expired.
+what may be expired.
 """
 
 import json
@@ -168,6 +168,7 @@ class Warehouse:
         self._root = Folder(spark, root)
         self._versions = Folder(spark, f"{self._root.path}/_versions")
         self._layout = layout
+        self._version = 0
 
     @property
     def root(self) -> str:
@@ -201,7 +202,7 @@ class Warehouse:
         self._versions.create_text(_version_name(version + 1), json.dumps(entries, sort_keys=True))
 
     def superseded(self) -> list[str]:
-        """The folders that the current version does not use. Expire them while no job is running."""
+        """The folders and version files that are no longer in use. Expire them while no job is running."""
         current = {
             path
             for key, names in self._entries(self._latest_version()).items()
@@ -216,18 +217,22 @@ class Warehouse:
             for name in self._root.names(f"{table}/{folder}")
             if name.startswith("part=")
         )
-        return [f"{self.root}/{path}" for path in written if path not in current]
+        old_versions = [f"{self._versions.path}/{name}" for name in self._version_files()[:-1]]
+        return [f"{self.root}/{path}" for path in written if path not in current] + old_versions
 
     def _latest_version(self) -> int:
-        """Versions count up without gaps, so a few probes find the last without listing them all."""
-        version, step = 0, 1
-        while step:
-            if self._versions.exists(_version_name(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
+        """Versions count up without gaps, so they are listed only while no existing one is known."""
+        version = self._version
+        if not self._versions.exists(_version_name(version)):
+            version = max((int(name.removesuffix(".json")) for name in self._version_files()), default=0)
+        while self._versions.exists(_version_name(version + 1)):
+            version += 1
+        self._version = version
         return version
 
+    def _version_files(self) -> list[str]:
+        return [name for name in self._versions.names() if name.endswith(".json")]
+
     def _entries(self, version: int) -> dict[str, Any]:
         if version == 0:
             return {"layout": asdict(self._layout)}

@@ -1,5 +1,6 @@
 from contextlib import ExitStack
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 
@@ -42,8 +43,23 @@ def test_a_snapshot_outlives_a_replacement(spark, warehouse):
         update.replace(SPECIAL_EVENTS, events(spark), [min(update.folders(SPECIAL_EVENTS))])
     assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 1))
     assert rows_of(before) == rows_of(events(spark, 0, 1))
-    (superseded,) = warehouse.superseded()
-    assert rows_of(spark.read.parquet(superseded), "event_name") == [("day 0",)]
+    folder, version = warehouse.superseded()
+    assert rows_of(spark.read.parquet(folder), "event_name") == [("day 0",)]
+    assert version.endswith("/000000000001.json")
+
+
+def test_a_warehouse_needs_nothing_that_is_superseded(spark, warehouse, tmp_path):
+    append(warehouse, 0)
+    with warehouse.update() as update:
+        update.replace(SPECIAL_EVENTS, events(spark, 1))
+    expired = set(warehouse.superseded())
+
+    def skip(folder, names):
+        return [name for name in names if f"{folder}/{name}" in expired]
+
+    copy = Warehouse(spark, str(copytree(warehouse.root, tmp_path / "copy", ignore=skip)))
+    append(copy, 2)
+    assert rows_of(copy.read(SPECIAL_EVENTS)) == rows_of(events(spark, 1, 2))
 
 
 def test_jobs_may_change_different_partitions_at_once(spark, warehouse):
