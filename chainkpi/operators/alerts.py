@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from chainkpi.operators.ordered import sliced_by_week, with_lookback
+from chainkpi.operators.ordered import sliced_by_time, with_lookback
 from chainkpi.sources import topics
 from chainkpi.sources.topics import Topic
 
@@ -24,7 +24,8 @@ def price_outliers(exchange_prices: DataFrame, config: DataFrame, baseline: int
             "oldest": F.lag("price", baseline).over(series),
         }
 
-    prices = sliced_by_week(exchange_prices.where("price IS NOT NULL"))
+    # Longer slices leave fewer rows at their edges, which are measured twice.
+    prices = sliced_by_time(exchange_prices.where("price IS NOT NULL"), days=4)
     scored = with_lookback(prices, ["coin", "stock_market"], ["ts"], baseline, describe_baseline).selectExpr(
         *exchange_prices.columns,
         "baseline_mean",
@@ -35,7 +36,7 @@ def price_outliers(exchange_prices: DataFrame, config: DataFrame, baseline: int
 
 def node_changes(nodes: DataFrame, config: DataFrame) -> DataFrame:
     """The node counts whose change since the country's previous count crosses a threshold."""
-    counts = sliced_by_week(nodes.where("nodes IS NOT NULL").select("ts", "coin", "country", "nodes"))
+    counts = sliced_by_time(nodes.where("nodes IS NOT NULL").select("ts", "coin", "country", "nodes"))
     compared = with_lookback(
         counts, ["coin", "country"], ["ts"], 1, lambda series: {"previous_nodes": F.lag("nodes").over(series)}
     )

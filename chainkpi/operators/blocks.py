@@ -7,12 +7,12 @@ stays, and it replaces the block's imported rows. A null block number equals no
 The rows here have the table's columns and their arrival, which is null for an imported row.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainkpi.operators.joins import lookup_join
 from chainkpi.operators.keyed import first_per_key
+from chainkpi.session import Stage
 from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS
 
 _COLUMNS = list(ETH_BLOCKS.stored_types)
@@ -42,28 +42,29 @@ def changed_blocks(owners: DataFrame) -> DataFrame:
     return _survivors(owners, "sign").groupBy(*_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
 
-def refused_blocks(rows: DataFrame, owners: DataFrame) -> DataFrame:
+def refused_blocks(rows: DataFrame, owners: DataFrame, stage: Stage) -> DataFrame:
     """The messages among `rows` that name a second which `owners` gives to another block."""
     claims = owners.selectExpr("ts", "claimed_by", "identifier AS owner")
     accepted = f"{ARRIVAL} <=> claimed_by OR coalesce(identifier = owner, false)"
-    return rows.join(claims, "ts").where(f"NOT ({accepted})").select(*rows.columns)
+    return lookup_join(rows, claims, ["ts"], stage=stage).where(f"NOT ({accepted})").select(*rows.columns)
 
 
-def related_blocks(known: DataFrame, new: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def related_blocks(known: DataFrame, new: DataFrame, stage: Stage) -> DataFrame:
     """The `known` rows whose fate `new` rows can change, and those that their fate depends on.
 
     New rows affect their own blocks and the blocks that name the same seconds. To settle those
     blocks takes every row of every second that they name. `stage` writes down each set of keys, so
-    that Spark broadcasts a small one and leaves `known` unshuffled.
+    that a small one can be broadcast and `known` stays unshuffled.
     """
 
-    def values_of(column: str, sharing: DataFrame) -> DataFrame:
-        matching = known.join(sharing, sharing.columns, "left_semi")
-        return stage(matching.select(column).union(new.select(column)).distinct())
+    def known_with(keys: DataFrame) -> DataFrame:
+        return lookup_join(known, keys, keys.columns, "left_semi", stage=stage)
+
+    def values_of(column: str, rows: DataFrame) -> DataFrame:
+        return stage(rows.select(column).union(new.select(column)).distinct())
 
-    blocks = values_of("identifier", sharing=new.select("ts").distinct())
-    seconds = values_of("ts", sharing=blocks)
-    return known.join(seconds, "ts", "left_semi")
+    blocks = values_of("identifier", known_with(new.select("ts").distinct()))
+    return known_with(values_of("ts", known_with(blocks)))
 
 
 def _survivors(owners: DataFrame, *scope: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Graphs of addresses: who probably belongs together, and where money can get to.
 
 Both algorithms repeat a few joins until nothing changes. Each step is written to shared storage,
-which keeps plans short, lets a lost executor cost one step at most, and lets Spark split the joins
-on a hub over many tasks.
+which keeps plans short and lets a lost executor cost one step at most.
 """
 
 from functools import reduce
@@ -11,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainkpi.operators.joins import lookup_join
 from chainkpi.operators.ledger import btc_ledger
 from chainkpi.session import materialize, scratch_dir
 
@@ -35,7 +35,7 @@ def address_clusters(transactions: DataFrame) -> DataFrame:
     addresses = btc_ledger(transactions).select(F.explode("addresses").alias("address")).dropna().distinct()
     owners = materialize(address_owners(transactions))
     clusters = owners.groupBy("owner").agg(F.min("address").alias("least"), F.count("*").alias("members"))
-    return addresses.join(owners.join(materialize(clusters), "owner"), "address", "left").selectExpr(
+    return addresses.join(lookup_join(owners, materialize(clusters), ["owner"]), "address", "left").selectExpr(
         "address", "coalesce(least, address) AS cluster_id", "coalesce(members, 1) AS cluster_size"
     )
 
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges)
     while not merges or not edges.isEmpty():
-        leaders = materialize(_nearby_leaders(edges))
+        leaders = _nearby_leaders(edges)
         merges.append(leaders)
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a <> b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
@@ -57,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _nearby_leaders(edges: DataFrame) -> DataFrame:
-    """Point each node at its neighbour with the least hash, or at itself, and follow four pointers.
+    """Point each node at its neighbour with the least hash, or at itself, and follow two pointers.
 
     Going by hash rather than by name keeps names that rise along a chain from slowing this down.
     """
@@ -66,14 +66,12 @@ def _nearby_leaders(edges: DataFrame) -> DataFrame:
         "least(struct(xxhash64(a) AS hash, a AS name), struct(xxhash64(b) AS hash, b AS name)) AS choice",
     )
     leaders = materialize(ends.groupBy("node").agg(F.min("choice")["name"].alias("leader")))
-    for _ in range(2):
-        leaders = _follow(leaders, "leader", leaders)
-    return leaders
+    return materialize(_follow(leaders, "leader", leaders))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in `column` by its leader, if `leaders` lists it."""
-    followed = rows.join(leaders.toDF(column, "followed"), column, "left")
+    followed = lookup_join(rows, leaders.toDF(column, "followed"), [column], "left")
     return followed.withColumn(column, F.coalesce("followed", column)).select(*rows.columns)
 
 
@@ -81,8 +79,7 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search along ``source, target`` edges, from the one-column frame `origins`.
 
     Returns each reachable ``address`` with its least number of ``hops``, and as ``via_address`` the
-    least address of the level before that leads to it. Levels are read back from files, so Spark
-    knows their size, and broadcasts a small one instead of shuffling the edges.
+    least address of the level before that leads to it. The edges are shuffled only for a large level.
     """
     spark = edges.sparkSession
     folder = scratch_dir(spark, "hops")
@@ -99,7 +96,7 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
         known = reached.selectExpr("address AS target")
         if hops >= 8 and hops.bit_count() == 1:
             # On a deep search, now and then drop the edges that can no longer lead anywhere new.
-            edges = materialize(edges.join(known, "target", "left_anti"))
-        steps = edges.join(frontier.selectExpr("address AS source"), "source", "left_semi")
+            edges = materialize(lookup_join(edges, known, ["target"], "left_anti"))
+        steps = lookup_join(edges, frontier.selectExpr("address AS source"), ["source"], "left_semi")
         found = steps.groupBy("target").agg(F.min("source").alias("via_address")).join(known, "target", "left_anti")
         level = found.selectExpr("target AS address", f"{hops} AS hops", "via_address")

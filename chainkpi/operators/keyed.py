@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chainkpi.operators.joins import lookup_join
+from chainkpi.session import Stage
 from chainkpi.sources.tables import ARRIVAL, Table
 
 # Rows for several tables can travel in one frame. This column then names each row's table.
@@ -81,12 +83,12 @@ def contested_keys(candidates: DataFrame, stored: Sequence[DataFrame]) -> DataFr
     return contests.where("claims > 1 AND offers > 0").selectExpr(*COMMON_KEY, "holder", displaces)
 
 
-def decide_candidates(candidates: DataFrame, contests: DataFrame) -> DataFrame:
+def decide_candidates(candidates: DataFrame, contests: DataFrame, stage: Stage) -> DataFrame:
     """Add whether each candidate ``wins`` or ``loses`` its key, and ``displaces`` a stored row.
 
     A copy of the holder neither wins nor loses.
     """
-    return candidates.join(contests, list(COMMON_KEY), "left").selectExpr(
+    return lookup_join(candidates, contests, COMMON_KEY, "left", ["row_id"], stage).selectExpr(
         "* EXCEPT (holder)",
         "holder IS NULL OR holder.row_id <=> row_id AS wins",
         f"holder IS NOT NULL AND NOT (holder.{ARRIVAL} <=> {ARRIVAL}) AS loses",

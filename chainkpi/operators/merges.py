@@ -42,7 +42,7 @@ def insert_first(update: Update, tables: Sequence[Table], candidates: DataFrame)
     """
     stored_keys = _stored_keys(update, tables, candidates)
     contests = update.stage(keyed.contested_keys(candidates, stored_keys))
-    decided = keyed.decide_candidates(candidates, contests)
+    decided = keyed.decide_candidates(candidates, contests, update.stage)
     displacing, rewritten = contests.where("displaces"), {}
     if stored_keys and not displacing.isEmpty():
         rewritten = _extents(update, tables, decided.where("displaces"))
@@ -97,7 +97,7 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
     The related rows are settled with and without `candidates`, and only the difference is applied.
     That keeps rows which compaction has merged away from coming back out of the history.
     """
-    candidates = candidates.select(*BLOCK_HISTORY.stored_types)
+    candidates = update.stage(candidates.select(*BLOCK_HISTORY.stored_types).distinct())
     imported = update.stored_rows(ETH_BLOCKS).where(f"{ARRIVAL} IS NULL")
     history = update.stored_rows(BLOCK_HISTORY)
     known = history.unionByName(imported, allowMissingColumns=True)
@@ -115,7 +115,7 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
         update.append(BLOCK_HISTORY, union_all([candidates, removed.where(f"{ARRIVAL} IS NULL")], allow_missing=True))
 
     run_concurrently(update.spark, call, [write_table, write_history])
-    return blocks.refused_blocks(history.unionByName(candidates), owners.where("sign > 0"))
+    return blocks.refused_blocks(history.unionByName(candidates), owners.where("sign > 0"), update.stage)
 
 
 def _located(update: Update, table: Table, rows: DataFrame) -> DataFrame:

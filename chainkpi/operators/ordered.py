@@ -10,20 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chainkpi.functions.times import utc_week
-from chainkpi.session import materialize
+from chainkpi.functions.times import SECONDS_PER_DAY
+from chainkpi.session import Stage, materialize
 
 SLICE = "slice"
 
 
-def sliced_by_week(rows: DataFrame) -> DataFrame:
-    """Slices for series that are keyed by ``ts`` in seconds, so that each has at most 604,800 rows."""
-    return rows.withColumn(SLICE, utc_week("ts"))
+def sliced_by_time(rows: DataFrame, days: int = 1) -> DataFrame:
+    """Slices of `days` for series that are keyed by ``ts`` in seconds, and so have at most 86,400 rows a day."""
+    return rows.withColumn(SLICE, F.floor(F.unix_seconds("ts") / (days * SECONDS_PER_DAY)))
 
 
-def sliced_by_range(
-    rows: DataFrame, order: Sequence[Column | str], stage: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
+def sliced_by_range(rows: DataFrame, order: Sequence[Column | str], stage: Stage = materialize) -> DataFrame:
     """Slices of about equal size for any total order, however the values are distributed.
 
     Their bounds come from a sample, so `stage` writes the rows down to give every reader the same ones.
@@ -69,22 +67,22 @@ def with_position(sliced: DataFrame, groups: Sequence[str], order: Sequence[Colu
 def as_of_join(rows: DataFrame, quotes: DataFrame, name: str) -> DataFrame:
     """Add to `rows` the latest of `quotes` at or before their ``ts``, as the struct column `name`.
 
-    Both are series keyed by ``ts``. They are merged week by week, and each week starts from the last
-    quote of the weeks before it.
+    Both are series keyed by ``ts``. They are merged day by day, and each day starts from the last
+    quote of the days before it.
     """
     quote = F.struct("ts", *(column for column in quotes.columns if column != "ts"))
-    merged = sliced_by_week(
+    merged = sliced_by_time(
         rows.withColumn("_is_row", F.lit(True)).unionByName(
             quotes.select("ts", F.lit(False).alias("_is_row"), quote.alias(name)), allowMissingColumns=True
         )
     )
-    # One row per calendar week, which bounds both this window and the broadcast.
-    earlier_weeks = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per calendar day, which bounds both this window and the broadcast.
+    earlier_days = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     closings = merged.groupBy(SLICE).agg(F.max(name).alias("closing"))
-    openings = closings.select(SLICE, F.max("closing").over(earlier_weeks).alias("_opening"))
-    same_week = F.last(name, ignorenulls=True).over(Window.partitionBy(SLICE).orderBy("ts", "_is_row"))
+    openings = closings.select(SLICE, F.max("closing").over(earlier_days).alias("_opening"))
+    same_day = F.last(name, ignorenulls=True).over(Window.partitionBy(SLICE).orderBy("ts", "_is_row"))
     return (
-        merged.withColumn(name, same_week)
+        merged.withColumn(name, same_day)
         .where("_is_row")
         .join(F.broadcast(openings), SLICE)
         .select(*rows.columns, F.coalesce(name, "_opening").alias(name))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from chainkpi.functions.text import clean_text, words
 from chainkpi.operators.feeds import POLL_ORDER
+from chainkpi.operators.joins import lookup_join
 from chainkpi.operators.keyed import first_per_key
-from chainkpi.session import broadcast_if_small
 
 POST_KEY = ("coin", "msg_id")
 
@@ -51,11 +51,11 @@ def lexicon_scores(
         posts.withColumn("mixed_case", F.col("clean_text").rlike("[a-z]"))
         .select(*carried, "mixed_case", F.posexplode_outer(words("clean_text")).alias("place", "word"))
         .withColumn("token", F.lower("word"))
-        .join(broadcast_if_small(lexicon.fillna(0.0, "weight")), "token", "left")
     )
+    rated = lookup_join(tokens, lexicon.fillna(0.0, "weight"), ["token"], "left")
     is_contrast = F.col("token") == rules.contrast_word
     # Other words only add distance, which `place` still tells. A post's first row keeps it in the result.
-    telling = tokens.where(F.col("kind").isNotNull() | is_contrast | F.expr("coalesce(place, 0) = 0"))
+    telling = rated.where(F.col("kind").isNotNull() | is_contrast | F.expr("coalesce(place, 0) = 0"))
 
     in_post = Window.partitionBy(*key).orderBy("place")
     whole_post = in_post.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainkpi.functions.times import utc_day
+from chainkpi.operators.joins import lookup_join
 from chainkpi.operators.ordered import as_of_join, sliced_by_range, with_position
-from chainkpi.session import broadcast_if_small, materialize
+from chainkpi.session import materialize
 from chainkpi.sources import tables
 from chainkpi.sources.tables import Table
 
@@ -51,7 +52,7 @@ def exchange_premiums(exchange_prices: DataFrame) -> DataFrame:
     """
     quoted = exchange_prices.where("price > 0")
     polls = quoted.groupBy("ts", "coin").agg(F.sum("price").alias("total"), F.count("*").alias("quotes"))
-    compared = quoted.join(materialize(polls.where("quotes > 1")), ["ts", "coin"]).selectExpr(
+    compared = lookup_join(quoted, materialize(polls.where("quotes > 1")), ["ts", "coin"]).selectExpr(
         "*", "try_divide(price * (quotes - 1), total - price) - 1 AS premium"
     )
     return compared.groupBy(utc_day("ts").alias("day"), "coin", "stock_market").agg(
@@ -89,7 +90,7 @@ def gas_in_dollars(blocks: DataFrame, gas: DataFrame, prices: DataFrame) -> Data
 
 def node_map(nodes: DataFrame, countries: DataFrame) -> DataFrame:
     """Node counts at their country's coordinates. Countries that are not listed disappear."""
-    located = nodes.join(broadcast_if_small(countries.withColumnRenamed("iso_code", "country")), "country")
+    located = lookup_join(nodes, countries.withColumnRenamed("iso_code", "country"), ["country"])
     return located.select("ts", "coin", "latitude", "longitude", "nodes")
 
 
@@ -100,7 +101,7 @@ def expand_dimensions(facts: DataFrame, read: Callable[[Table], DataFrame]) -> D
         if link.column in facts.columns:
             key, values = link.dimension.key[0], link.dimension.values
             details = read(link.dimension).select(F.col(key).alias(link.column), F.struct(*values).alias(link.name))
-            expanded = expanded.join(broadcast_if_small(details), link.column, "left")
+            expanded = lookup_join(expanded, details, [link.column], "left")
             added.append(link.name)
     return expanded.select(*facts.columns, *added)
 

@@ -4,11 +4,9 @@ import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chainkpi.sources.files import Folder
@@ -30,7 +28,9 @@ TUNING = {
 }
 
 MAX_CONCURRENT_WRITES = 16
-MAX_BROADCAST_FILE_BYTES = 4 << 20
+
+# Writes rows down and reads them back: `materialize`, or the `stage` method of a warehouse update.
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -62,9 +62,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, split_by: str | None = None, until: ExitStack | None = None) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
-    This cuts the lineage in a way that survives the loss of executors. It also helps a join with the
-    rows: Spark sees their real size, and it can split a hot key of the other side, which it cannot do
-    against an aggregate on the same key. With `split_by`, a filter on that column reads only its own files.
+    This cuts the lineage in a way that survives the loss of executors. It also makes the real size of
+    the rows known to a join. With `split_by`, a filter on that column reads only its own files.
     """
     path = f"{scratch_dir(rows.sparkSession, 'rows', until)}/data"
     rows.write.parquet(path, partitionBy=split_by)
@@ -84,16 +83,6 @@ def materialize_union(parts: Mapping[str, DataFrame], label: str, until: ExitSta
     return spark.read.schema(StructType(list(fields.values())).add(label, "string")).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """`rows` marked for broadcast if the files that they come from are small; else left to a shuffle join."""
-    total = 0
-    for path in rows.inputFiles():
-        total += Folder(rows.sparkSession, unquote(path)).size()
-        if total > MAX_BROADCAST_FILE_BYTES:
-            return rows
-    return F.broadcast(rows) if total else rows
-
-
 def run_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the Spark jobs of all `items` at once, so that small ones do not idle the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:

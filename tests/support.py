@@ -97,6 +97,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     return expected.num_rows
 
 
+def executed_plan(result: DataFrame) -> str:
+    """The final adaptive plan, with its subqueries, once `result` has run."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: dict[str, str]):
     before = {key: spark.conf.get(key) for key in settings}

@@ -4,20 +4,11 @@ import re
 
 import pytest
 
-from chainkpi import session
 from chainkpi.cli import jobs
-from chainkpi.operators import graph, retention
+from chainkpi.operators import retention
 from chainkpi.plans.compaction import FIVE_MINUTES
 from chainkpi.sources.inputs import read_input
-from tests.support import at, frame, spark_settings
-
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def executed_plan(result) -> str:
-    """The final adaptive plan, with its subqueries, once `result` has run."""
-    result.toArrow()
-    return result._jdf.queryExecution().executedPlan().executedPlan().toString()
+from tests.support import executed_plan
 
 
 def scans(plan: str, column: str) -> int:
@@ -56,23 +47,3 @@ def test_time_filters_reach_the_scan(spark, small_data_dir):
     assert "LessThan(ts," in executed_plan(old)
     latest = jobs()["latest_price_spread"](spark, small_data_dir)
     assert re.search(r"PushedFilters: \[[^\]]*(In|EqualTo)\(ts", executed_plan(latest))
-
-
-@pytest.mark.parametrize(("limit", "join"), [(1 << 20, "BroadcastHashJoin"), (10, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, small_data_dir, monkeypatch, limit, join):
-    monkeypatch.setattr(session, "MAX_BROADCAST_FILE_BYTES", limit)
-    with spark_settings(spark, NO_AUTOMATIC_BROADCAST):
-        assert join in executed_plan(jobs()["node_geo_map"](spark, small_data_dir))
-
-
-def test_the_join_on_a_giant_cluster_is_split(spark):
-    spenders = [["hub" if number % 2 else f"partner{number}", f"address{number}"] for number in range(6_000)]
-    rows = [(str(spent), at(0), [{"addresses": spent, "value_sat": 1}], None) for spent in spenders]
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with spark_settings(spark, NO_AUTOMATIC_BROADCAST | small_tasks):
-        assert "skew=true" in executed_plan(graph.address_clusters(frame(spark, "btc_transactions", rows)))

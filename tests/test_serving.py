@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainkpi.operators import cubes, keyed, views
-from chainkpi.operators.ordered import as_of_join, sliced_by_week, with_lookback
+from chainkpi.operators.ordered import as_of_join, sliced_by_time, with_lookback
 from chainkpi.plans import serving, serving_sql
 from chainkpi.sources import tables
 from tests.support import AS_OF, FINE_SLICES, assert_matches_sql, assert_rows, at, frame, land, rows_of, spark_settings
@@ -45,7 +45,7 @@ def test_consecutive_pages_fit_together(spark, monkeypatch, top_rows):
 def test_looking_back_across_slices_equals_one_window(spark):
     series = {name: bursty_seconds(seed, 120) for seed, name in enumerate("ab")}
     rows = [(name, at(second), second) for name, seconds in series.items() for second in seconds]
-    sliced = sliced_by_week(frame(spark, "name string, ts timestamp, second bigint", rows))
+    sliced = sliced_by_time(frame(spark, "name string, ts timestamp, second bigint", rows))
 
     def last_five(window):
         return {"before": F.collect_list("second").over(window.rowsBetween(-5, -1))}
