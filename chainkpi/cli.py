@@ -77,12 +77,8 @@ def _process(arguments: argparse.Namespace) -> None:
     job = processor(messages, warehouse, arguments.checkpoint_dir, routes_of_layers(arguments.layers))
     if arguments.once:
         job.drain()
-        return
-    query = job.start(arguments.interval)
-    try:
-        query.awaitTermination()
-    except KeyboardInterrupt:
-        job.stop(query)
+    else:
+        job.follow(arguments.interval)
 
 
 def _send(arguments: argparse.Namespace) -> None:

@@ -1,12 +1,13 @@
 """Normalisers that turn landed API responses into typed rows.
 
-Each takes responses of ``seq, feed, fetched_at, body`` and returns *outcomes*: one row per result or
+Each takes its own feed's ``seq, feed, fetched_at, body`` and returns *outcomes*: one row per result or
 failure, named by ``seq`` and ``entry_no``. A result has a null ``failure``. One bad entry costs only
 itself, and a response that was landed twice counts once. Copies are dropped after parsing, so the
 bodies are never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame
@@ -52,20 +53,6 @@ SOCIAL_FEEDS = {"social:BTC.X": "BTC", "social:ETH.X": "ETH"}
 COUNTRY_POSITION = 7
 RICH_LIST_TABLE_ID = "tblOne"
 
-# The topic that each feed is published to.
-FEED_TOPICS = {
-    "quotes": topics.PRICES,
-    "markets": topics.EXCHANGE_PRICES,
-    "btc_stats": topics.BTC_BLOCKS,
-    "eth_head": topics.ETH_BLOCKS,
-    "gas": topics.GAS,
-    "tokens": topics.TOKENS,
-    "btc_nodes": topics.NODE_SNAPSHOTS,
-    "eth_nodes": topics.NODE_SNAPSHOTS,
-    **dict.fromkeys(SOCIAL_FEEDS, topics.NEWS),
-    "rich_list": topics.RICH_ACCOUNTS,
-}
-
 OUTCOME_COLUMNS = ("seq", "fetched_at", "entry_no", "failure")
 POLL_ORDER = ("fetched_at", "seq")
 
@@ -85,7 +72,7 @@ class ErrorType(IntEnum):
 def coin_quotes(responses: DataFrame) -> DataFrame:
     """The dollar quote of each followed coin, with the day's change as a fraction."""
     wanted = ", ".join(f"struct('{coin}' AS coin, data['{id_}'] AS entry)" for coin, id_ in COIN_IDS.items())
-    bodies = _bodies(responses, ["quotes"], [Field("data", "data", ENTRY_MAP)], required=["data"])
+    bodies = _bodies(responses, [Field("data", "data", ENTRY_MAP)], required=["data"])
     fields = [Field(f"quote.USD.{name}", name, NUMBER) for name in ("price", "market_cap", "volume_24h")]
     percentage = Field("quote.USD.percent_change_24h", "percentage", NUMBER)
     entries = parse_entry(_wanted_entries(bodies, wanted), "entry", [*fields, percentage])
@@ -104,7 +91,7 @@ def exchange_prices(responses: DataFrame) -> DataFrame:
         for code, (name, unit) in EXCHANGES.items()
         for coin in EXCHANGE_COINS
     )
-    bodies = _bodies(responses, ["markets"], [Field("result", "result", ENTRY_MAP)])
+    bodies = _bodies(responses, [Field("result", "result", ENTRY_MAP)])
     return _outcomes(
         _wanted_entries(bodies, wanted).withColumn("price", entry_number("entry")),
         usable="price IS NOT NULL OR is_variant_null(entry)",
@@ -123,7 +110,7 @@ def btc_network_stats(responses: DataFrame) -> DataFrame:
         "miners_revenue_btc": "miners_revenue",
     }
     names = {"timestamp": "ts", **measures, "blocks_size": "block_size"}
-    bodies = _bodies(responses, ["btc_stats"], [Field(*name, NUMBER_OR_TEXT) for name in names.items()])
+    bodies = _bodies(responses, [Field(*name, NUMBER_OR_TEXT) for name in names.items()])
     millis = decimal_text("ts").try_cast("decimal(18,3)")
     typed = bodies.withColumns(
         {
@@ -150,7 +137,7 @@ def eth_head_blocks(responses: DataFrame) -> DataFrame:
         Field("gasUsed", "gas_used", NUMBER),
     ]
     hashes = Field("transactions", "hashes", TEXT_LIST)
-    bodies = _bodies(responses, ["eth_head"], [*fields, hashes], required=["identifier", "hashes"])
+    bodies = _bodies(responses, [*fields, hashes], required=["identifier", "hashes"])
     copied = [field.column for field in fields]
     return _outcomes(bodies, columns=["fetched_at AS ts", *copied, "CAST(size(hashes) AS bigint) AS tx_count"])
 
@@ -162,7 +149,7 @@ def gas_quotes(responses: DataFrame) -> DataFrame:
         Field("safeLow", "safe_gas_price", NUMBER),
         Field("block_time", "block_time", NUMBER),
     ]
-    bodies = _bodies(responses, ["gas"], fields, required=["block_number"])
+    bodies = _bodies(responses, fields, required=["block_number"])
     return _outcomes(bodies, columns=[field.column for field in fields])
 
 
@@ -181,7 +168,7 @@ def token_metrics(responses: DataFrame) -> DataFrame:
         Field("price.rate", "rate", NUMBER),
         Field("price.volume24h", "volume_24h", NUMBER),
     ]
-    bodies = _bodies(responses, ["tokens"], [Field("tokens", "tokens", ENTRY_LIST)], required=["tokens"])
+    bodies = _bodies(responses, [Field("tokens", "tokens", ENTRY_LIST)], required=["tokens"])
     entries = parse_entry(_entries(bodies, "tokens"), "entry", [*fields, Field("price", "price", ANYTHING)])
     return _outcomes(
         entries.where("complete OR NOT (to_json(price) <=> 'false')"),
@@ -198,7 +185,7 @@ def btc_node_census(responses: DataFrame) -> DataFrame:
         Field("total_nodes", "node_count", INTEGER),
         Field("nodes", "peers", ENTRY_MAP),
     ]
-    bodies = _bodies(responses, ["btc_nodes"], fields, required=["ts", "node_count", "peers"])
+    bodies = _bodies(responses, fields, required=["ts", "node_count", "peers"])
     located = f"transform(map_values(peers), peer -> try_variant_get(peer, '$[{COUNTRY_POSITION}]', 'string'))"
     snapshots = _outcomes(bodies, columns=["ts", "node_count", f"{located} AS located"])
     snapshot = [*OUTCOME_COLUMNS, "ts", "node_count"]
@@ -213,7 +200,7 @@ def btc_node_census(responses: DataFrame) -> DataFrame:
 
 def eth_node_census(responses: DataFrame) -> DataFrame:
     """One snapshot per response. A repeated country keeps its last count, but all add to the total."""
-    bodies = parse_list(_of_feeds(responses, ["eth_nodes"]), "body", "listed")
+    bodies = parse_list(responses, "body", "listed")
     fields = [Field("code", "country", TEXT), Field("value", "nodes", INTEGER)]
     # A blank entry at the end stands for the snapshot itself, which is published even without countries.
     entries = _entries(bodies.withColumnRenamed("well_formed", "readable"), "array_append(listed, NULL)")
@@ -256,7 +243,7 @@ def social_posts(responses: DataFrame) -> DataFrame:
         Field("entities.sentiment", "declared", OBJECT),
         Field("entities.sentiment.basic", "label", TEXT),
     ]
-    bodies = _bodies(responses, list(SOCIAL_FEEDS), [Field("messages", "posts", ENTRY_LIST)], required=["posts"])
+    bodies = _bodies(responses, [Field("messages", "posts", ENTRY_LIST)], required=["posts"])
     coins = " ".join(f"WHEN '{feed}' THEN '{coin}'" for feed, coin in SOCIAL_FEEDS.items())
     sentiment = "IF(label = 'Bullish', 1L, nvl2(try_variant_get(declared, '$.basic'), -1L, 0L))"
     return _checked(
@@ -271,7 +258,7 @@ def btc_richest_accounts(responses: DataFrame) -> DataFrame:
     """The account in the first row of each rich-list page. No other row or table stands in for it."""
     table = html.first_element(html.without_comments("body"), "table", RICH_LIST_TABLE_ID)
     first_row = html.first_element(html.first_element(table, "tbody"), "tr")
-    pages = _of_feeds(responses, ["rich_list"]).withColumn("first_row", first_row)
+    pages = responses.withColumn("first_row", first_row)
     row = F.col("first_row")
     extracted = pages.withColumns(
         {
@@ -288,6 +275,40 @@ def btc_richest_accounts(responses: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Fetcher:
+    """Responses of `feeds` become messages of `topic`; with `changes_in`, only when that column changes."""
+
+    feeds: tuple[str, ...]
+    normalise: Callable[[DataFrame], DataFrame]
+    topic: Topic
+    changes_in: str | None = None
+
+    @property
+    def name(self) -> str:
+        return self.normalise.__name__
+
+    def outcomes(self, responses: DataFrame) -> DataFrame:
+        return self.normalise(of_fetchers(responses, [self]))
+
+
+COIN_QUOTES = Fetcher(("quotes",), coin_quotes, topics.PRICES)
+EXCHANGE_PRICES = Fetcher(("markets",), exchange_prices, topics.EXCHANGE_PRICES)
+BTC_STATS = Fetcher(("btc_stats",), btc_network_stats, topics.BTC_BLOCKS)
+ETH_HEAD = Fetcher(("eth_head",), eth_head_blocks, topics.ETH_BLOCKS, changes_in="identifier")
+GAS = Fetcher(("gas",), gas_quotes, topics.GAS, changes_in="block_number")
+TOKENS = Fetcher(("tokens",), token_metrics, topics.TOKENS)
+BTC_NODES = Fetcher(("btc_nodes",), btc_node_census, topics.NODE_SNAPSHOTS)
+ETH_NODES = Fetcher(("eth_nodes",), eth_node_census, topics.NODE_SNAPSHOTS)
+POSTS = Fetcher(tuple(SOCIAL_FEEDS), social_posts, topics.NEWS)
+RICH_LIST = Fetcher(("rich_list",), btc_richest_accounts, topics.RICH_ACCOUNTS)
+FETCHERS = (COIN_QUOTES, EXCHANGE_PRICES, BTC_STATS, ETH_HEAD, GAS, TOKENS, BTC_NODES, ETH_NODES, POSTS, RICH_LIST)
+
+
+def of_fetchers(responses: DataFrame, fetchers: Sequence[Fetcher] = FETCHERS) -> DataFrame:
+    return responses.where(F.col("feed").isin([feed for fetcher in fetchers for feed in fetcher.feeds]))
+
+
 def changes_only(sliced: DataFrame, column: str, previous: int | None = None) -> DataFrame:
     """Drop each result whose `column` equals that of the result polled just before it.
 
@@ -336,16 +357,10 @@ def _error_sources(topic: Topic) -> dict[str, str]:
     return {"ts": "fetched_at", "api": f"'{topic.name}'", "message": "failure.text", "error_type": "failure.type"}
 
 
-def _of_feeds(responses: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    return responses.where(F.col("feed").isin(*feeds)).withColumn("entry_no", F.lit(0))
-
-
-def _bodies(
-    responses: DataFrame, feeds: Sequence[str], fields: Sequence[Field], required: Sequence[str] = ()
-) -> DataFrame:
-    """The parsed bodies of `feeds`. One is ``readable`` if well-formed with all `required` columns."""
+def _bodies(responses: DataFrame, fields: Sequence[Field], required: Sequence[str] = ()) -> DataFrame:
+    """The parsed bodies. One is ``readable`` if it is well-formed and has all `required` columns."""
     readable = " AND ".join(["well_formed", *(f"{column} IS NOT NULL" for column in required)])
-    return parse_object(_of_feeds(responses, feeds), "body", fields).withColumn("readable", F.expr(readable))
+    return parse_object(responses, "body", fields).withColumn("readable", F.expr(readable))
 
 
 def _entries(bodies: DataFrame, listed: str) -> DataFrame:
@@ -367,7 +382,8 @@ def _checked(rows: DataFrame, columns: Sequence[str], usable: str = "true", comp
         WHEN NOT readable THEN struct({ErrorType.FETCH} AS type, 'the response is unreadable' AS text)
         WHEN NOT coalesce({usable}, false) THEN struct({ErrorType.PROCESS} AS type, {complaint} AS text)
     END""")
-    return rows.withColumn("failure", failure).selectExpr(*OUTCOME_COLUMNS, *columns)
+    numbered = rows if "entry_no" in rows.columns else rows.withColumn("entry_no", F.lit(0))
+    return numbered.withColumn("failure", failure).selectExpr(*OUTCOME_COLUMNS, *columns)
 
 
 def _outcomes(rows: DataFrame, columns: Sequence[str], usable: str = "true", complaint: str = "''") -> DataFrame:

@@ -62,15 +62,15 @@ def insert_first(update: Update, tables: Sequence[Table], candidates: DataFrame)
 
 
 def append_unseen(update: Update, table: Table, rows: DataFrame) -> None:
-    update.append(table, unseen_rows(update, table, rows))
+    """Append one of `rows` for each key that `table` lacks. Rows with the same key must be copies."""
+    update.append(table, _unseen_rows(update, table, rows))
 
 
-def unseen_rows(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    """One of `rows` for each key that `table` lacks. Rows with the same key must be copies."""
-    distinct = _located(update, table, _staged_for_lookup(update, table, rows.select(*table.columns).distinct()))
-    for stored in _stored_keys(update, [table], distinct):
-        distinct = distinct.join(stored, list(COMMON_KEY), "left_anti")
-    return distinct.select(*table.columns)
+def mark_as_seen(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    """`append_unseen`, and return the appended rows."""
+    unseen = update.stage(_unseen_rows(update, table, rows))
+    update.append(table, unseen)
+    return unseen
 
 
 def merge_into(
@@ -118,6 +118,13 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
     return blocks.refused_blocks(history.unionByName(candidates), owners.where("sign > 0"), update.stage)
 
 
+def _unseen_rows(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+    distinct = _located(update, table, _staged_for_lookup(update, table, rows.select(*table.columns).distinct()))
+    for stored in _stored_keys(update, [table], distinct):
+        distinct = distinct.join(stored, list(COMMON_KEY), "left_anti")
+    return distinct.select(*table.columns)
+
+
 def _located(update: Update, table: Table, rows: DataFrame) -> DataFrame:
     return keyed.with_common_key(rows, table).withColumn("part", update.partition_of(table))
 

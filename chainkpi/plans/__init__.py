@@ -7,5 +7,5 @@ the same results in plain DuckDB SQL, and the tests compare the two.
 
 from datetime import UTC, datetime
 
-# No job reads the clock. This instant stands in when the caller names no `as_of`.
+# No result depends on the clock. This instant stands in when the caller names no `as_of`.
 DEFAULT_AS_OF = datetime(2024, 1, 31, tzinfo=UTC)

@@ -3,61 +3,48 @@
 Each job publishes its results and its failures to the folder `outbox`, and returns the results.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.operators import feeds, sentiment
+from chainkpi.operators.feeds import Fetcher
 from chainkpi.operators.keyed import union_all
 from chainkpi.operators.messages import decode
 from chainkpi.operators.ordered import sliced_by_range
 from chainkpi.operators.sentiment import POST_KEY, LexiconRules
-from chainkpi.plans.shared import checkpoint_in, open_outbox, read_lookup
-from chainkpi.session import materialize, run_concurrently, scratch_dir
+from chainkpi.plans.shared import checkpoint_in, open_outbox, open_warehouse, read_lookup
+from chainkpi.session import materialize
 from chainkpi.sources import topics
 from chainkpi.sources.broker import publish, read_messages
 from chainkpi.sources.inputs import read_input, stream_input
 from chainkpi.sources.tables import ARRIVAL, LEXICON
 from chainkpi.sources.topics import Topic
-from chainkpi.sources.warehouse import Warehouse
-from chainkpi.streaming.gas import gas_follower
-
-NORMALISERS = (
-    (feeds.coin_quotes, topics.PRICES),
-    (feeds.exchange_prices, topics.EXCHANGE_PRICES),
-    (feeds.btc_network_stats, topics.BTC_BLOCKS),
-    (feeds.eth_head_blocks, topics.ETH_BLOCKS),
-    (feeds.gas_quotes, topics.GAS),
-    (feeds.token_metrics, topics.TOKENS),
-    (feeds.btc_node_census, topics.NODE_SNAPSHOTS),
-    (feeds.eth_node_census, topics.NODE_SNAPSHOTS),
-    (feeds.social_posts, topics.NEWS),
-    (feeds.btc_richest_accounts, topics.RICH_ACCOUNTS),
-)
+from chainkpi.streaming.follower import feed_follower
 
 
 def fetch_coin_quotes(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish the dollar quotes of BTC, ETH and REN."""
-    quotes = _publish(feeds.coin_quotes(_responses(spark, data_dir)), topics.PRICES, outbox)
+    quotes = _fetch(spark, data_dir, feeds.COIN_QUOTES, outbox)
     return quotes.select("seq", "coin", "ts", "price", "market_cap", "volume_24h", "change_24h")
 
 
 def fetch_exchange_prices(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish the prices of BTC and ETH on five exchanges."""
-    prices = _publish(feeds.exchange_prices(_responses(spark, data_dir)), topics.EXCHANGE_PRICES, outbox)
+    prices = _fetch(spark, data_dir, feeds.EXCHANGE_PRICES, outbox)
     return prices.select("seq", "coin", "stock_market", "ts", "price")
 
 
 def fetch_btc_network_stats(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish Bitcoin's block time, difficulty, volume and miners' revenue."""
-    stats = _publish(feeds.btc_network_stats(_responses(spark, data_dir)), topics.BTC_BLOCKS, outbox)
+    stats = _fetch(spark, data_dir, feeds.BTC_STATS, outbox)
     return stats.select("seq", *topics.BTC_BLOCKS.columns)
 
 
 def fetch_eth_head_blocks(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish a summary of the newest Ethereum block whenever its number changes."""
-    polls = sliced_by_range(feeds.eth_head_blocks(_responses(spark, data_dir)), feeds.POLL_ORDER)
-    blocks = _publish(feeds.changes_only(polls, "identifier"), topics.ETH_BLOCKS, outbox)
-    return blocks.select("seq", *topics.ETH_BLOCKS.columns)
+    return _fetch(spark, data_dir, feeds.ETH_HEAD, outbox).select("seq", *topics.ETH_BLOCKS.columns)
 
 
 def fetch_gas_quotes_stream(
@@ -67,34 +54,31 @@ def fetch_gas_quotes_stream(
 
     With the same `state_dir`, a later run continues after the last poll that this one saw.
     """
-    outbox = open_outbox(spark, outbox)
-    state = Warehouse(spark, state_dir or scratch_dir(spark, "gas"))
-    gas_follower(stream_input(spark, data_dir, "api_responses"), outbox, state, checkpoint_in(state, "gas")).drain()
-    quotes = decode(read_messages(spark, outbox), topics.GAS)
+    quotes = decode(_follow(spark, data_dir, [feeds.GAS], outbox, state_dir), topics.GAS)
     return quotes.selectExpr(f"{ARRIVAL}.log_offset AS seq", *topics.GAS.columns)
 
 
 def fetch_token_metrics(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish the holders, supply, price and volume of each priced Ethereum token."""
-    tokens = _publish(feeds.token_metrics(_responses(spark, data_dir)), topics.TOKENS, outbox)
+    tokens = _fetch(spark, data_dir, feeds.TOKENS, outbox)
     return tokens.select("seq", "entry_no", *topics.TOKENS.columns)
 
 
 def fetch_btc_node_census(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish each snapshot of Bitcoin nodes by country, and return one row per country."""
-    return _publish_census(feeds.btc_node_census(_responses(spark, data_dir)), outbox)
+    return _per_country(_fetch(spark, data_dir, feeds.BTC_NODES, outbox))
 
 
 def fetch_eth_node_census(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish each snapshot of Ethereum nodes by country, and return one row per country."""
-    return _publish_census(feeds.eth_node_census(_responses(spark, data_dir)), outbox)
+    return _per_country(_fetch(spark, data_dir, feeds.ETH_NODES, outbox))
 
 
 def fetch_social_sentiment(
     spark: SparkSession, data_dir: str, outbox: str | None = None, rules: LexiconRules = LexiconRules()
 ) -> DataFrame:
     """Publish the mood of each social post once per coin. The text itself is not published."""
-    copies = feeds.social_posts(_responses(spark, data_dir))
+    copies = feeds.POSTS.outcomes(_responses(spark, data_dir))
     outcomes = sentiment.scored_outcomes(copies, read_lookup(spark, data_dir, LEXICON), rules)
     posts = _publish(outcomes, topics.NEWS, outbox)
     return posts.select(*POST_KEY, "ts", "sentiment", "sentiment_score", "weighted_score")
@@ -102,38 +86,28 @@ def fetch_social_sentiment(
 
 def fetch_btc_richest_account(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish the richest Bitcoin account of each landed rich-list page."""
-    accounts = _publish(feeds.btc_richest_accounts(_responses(spark, data_dir)), topics.RICH_ACCOUNTS, outbox)
+    accounts = _fetch(spark, data_dir, feeds.RICH_LIST, outbox)
     return accounts.select("seq", *topics.RICH_ACCOUNTS.columns)
 
 
 def fetch_error_events(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
     """Publish only the failures of all feeds, and return their number per response."""
     # Split by feed first, the responses are read once instead of once per normaliser.
-    known = _responses(spark, data_dir).where(F.col("feed").isin(*feeds.FEED_TOPICS))
-    responses = materialize(known, split_by="feed")
-    per_feed = [feeds.failures(normalise(responses), topic) for normalise, topic in NORMALISERS]
+    responses = materialize(feeds.of_fetchers(_responses(spark, data_dir)), split_by="feed")
+    per_feed = [feeds.failures(fetcher.outcomes(responses), fetcher.topic) for fetcher in feeds.FETCHERS]
     failures = materialize(union_all(per_feed).distinct())
     publish(feeds.failure_messages(failures), open_outbox(spark, outbox))
     return failures.groupBy("seq", F.col("api").alias("topic"), "ts").agg(F.count("*").alias("failures"))
 
 
-def fetch_all_feeds(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
-    """Run all ten fetch jobs into one outbox, and count its distinct messages per topic."""
-    outbox = open_outbox(spark, outbox)
-    fetchers = (
-        fetch_coin_quotes,
-        fetch_exchange_prices,
-        fetch_btc_network_stats,
-        fetch_eth_head_blocks,
-        fetch_gas_quotes_stream,
-        fetch_token_metrics,
-        fetch_btc_node_census,
-        fetch_eth_node_census,
-        fetch_social_sentiment,
-        fetch_btc_richest_account,
-    )
-    run_concurrently(spark, lambda fetch: fetch(spark, data_dir, outbox), fetchers)
-    published = read_messages(spark, outbox).groupBy("topic")
+def fetch_all_feeds(
+    spark: SparkSession, data_dir: str, outbox: str | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """Follow all ten feeds as one stream into one outbox, and count its distinct messages per topic.
+
+    With the same `state_dir`, a later run reads only the responses that have landed since.
+    """
+    published = _follow(spark, data_dir, feeds.FETCHERS, outbox, state_dir).groupBy("topic")
     return published.agg(F.count_distinct("shard", "log_offset").alias("messages"))
 
 
@@ -151,13 +125,32 @@ def post_lexicon_score(
 
 
 def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.first_copies(feeds.results(feeds.social_posts(_responses(spark, data_dir))))
+    return sentiment.first_copies(feeds.results(feeds.POSTS.outcomes(_responses(spark, data_dir))))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "api_responses")
 
 
+def _fetch(spark: SparkSession, data_dir: str, fetcher: Fetcher, outbox: str | None) -> DataFrame:
+    outcomes = fetcher.outcomes(_responses(spark, data_dir))
+    if fetcher.changes_in:
+        outcomes = feeds.changes_only(sliced_by_range(outcomes, feeds.POLL_ORDER), fetcher.changes_in)
+    return _publish(outcomes, fetcher.topic, outbox)
+
+
+def _follow(
+    spark: SparkSession, data_dir: str, fetchers: Sequence[Fetcher], outbox: str | None, state_dir: str | None
+) -> DataFrame:
+    """Catch up with the stream of responses, and return all messages in the outbox."""
+    outbox, state = open_outbox(spark, outbox), open_warehouse(spark, data_dir, state_dir)
+    responses, lexicon = stream_input(spark, data_dir, "api_responses"), None
+    if feeds.POSTS in fetchers:
+        lexicon = read_lookup(spark, data_dir, LEXICON)
+    feed_follower(responses, fetchers, outbox, state, checkpoint_in(state, "feeds"), lexicon).drain()
+    return read_messages(spark, outbox)
+
+
 def _publish(outcomes: DataFrame, topic: Topic, outbox: str | None) -> DataFrame:
     """Publish `outcomes` and return their results. They are written down, so bodies are parsed once."""
     outcomes = materialize(outcomes)
@@ -165,7 +158,6 @@ def _publish(outcomes: DataFrame, topic: Topic, outbox: str | None) -> DataFrame
     return feeds.results(outcomes)
 
 
-def _publish_census(outcomes: DataFrame, outbox: str | None) -> DataFrame:
-    snapshots = _publish(outcomes, topics.NODE_SNAPSHOTS, outbox)
+def _per_country(snapshots: DataFrame) -> DataFrame:
     countries = snapshots.select("*", F.explode("countries").alias("country", "nodes"))
     return countries.select("seq", "country", "ts", "nodes", "node_count")

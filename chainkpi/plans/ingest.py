@@ -4,6 +4,7 @@ Tables with stored history start as copies of it. Run again with the same `wareh
 resumes from its checkpoint and loads only the files that are new.
 """
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from chainkpi.sources import tables
 from chainkpi.sources.inputs import read_input, stream_input
 from chainkpi.sources.tables import Table
 from chainkpi.sources.warehouse import Snapshot
+from chainkpi.streaming.jobs import DEFAULT_INTERVAL_SECONDS, StreamJob
 from chainkpi.streaming.processor import processor, replay_log
 
 
@@ -38,10 +40,18 @@ def speed_layer_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return days.agg(F.count("*").alias("row_count"), F.max("ts").alias("last_ts"))
 
 
-def batch_layer_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the batch layer, and summarise its six tables."""
-    routes = routes_of_layers(["batch"])
-    return monitoring.table_summaries(_ingest(spark, data_dir, warehouse_dir, "batch", routes).read, _targets(routes))
+def batch_layer_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    run_seconds: float = 0,
+) -> DataFrame:
+    """Load the batch layer at an interval for `run_seconds` and once more on stopping; summarise its tables."""
+    routes, deadline = routes_of_layers(["batch"]), time.monotonic() + run_seconds
+    job = _processor(spark, data_dir, warehouse_dir, "batch", routes)
+    job.follow(interval_seconds, until=lambda: time.monotonic() >= deadline)
+    return monitoring.table_summaries(job.warehouse.snapshot().read, _targets(routes))
 
 
 def ingest_rejected_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -111,12 +121,18 @@ def _ingest_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None,
 
 
 def _ingest(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, job: str, routes: Sequence[Route]
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, routes: Sequence[Route]
 ) -> Snapshot:
+    job = _processor(spark, data_dir, warehouse_dir, name, routes)
+    job.drain()
+    return job.warehouse.snapshot()
+
+
+def _processor(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, routes: Sequence[Route]
+) -> StreamJob:
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, _targets(routes))
-    messages = stream_input(spark, data_dir, "topic_messages")
-    processor(messages, warehouse, checkpoint_in(warehouse, job), routes).drain()
-    return warehouse.snapshot()
+    return processor(stream_input(spark, data_dir, "topic_messages"), warehouse, checkpoint_in(warehouse, name), routes)
 
 
 def _targets(routes: Sequence[Route]) -> list[Table]:

@@ -249,7 +249,7 @@ def _eth_richest(entries: DataFrame, as_of: datetime) -> DataFrame:
 def _listed_btc_richest(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     """The richest account on the last usable rich-list page that was fetched by `as_of`."""
     responses = read_input(spark, data_dir, "api_responses").where(F.col("fetched_at") <= instant(as_of))
-    pages = feeds.results(feeds.btc_richest_accounts(responses))
+    pages = feeds.results(feeds.RICH_LIST.outcomes(responses))
     last = pages.orderBy(F.desc("fetched_at"), F.desc("seq")).limit(1)
     return last.withColumn("ts", instant(as_of)).select(*topics.RICH_ACCOUNTS.columns)
 

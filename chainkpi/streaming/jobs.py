@@ -1,14 +1,20 @@
 """Running a stream into the warehouse so that every micro-batch takes effect exactly once."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from chainkpi.sources.warehouse import Update, Warehouse
 
 DEFAULT_INTERVAL_SECONDS = 5
+_POLL_SECONDS = 0.1
+
+
+def _never() -> bool:
+    return False
 
 
 @dataclass(frozen=True)
@@ -25,13 +31,19 @@ class StreamJob:
     checkpoint: str
     output_mode: str = "append"
 
-    def start(self, interval_seconds: float = DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
-        """Keep loading at the given interval. With 0, load as soon as anything arrives."""
-        return self._writer().trigger(processingTime=f"{interval_seconds} seconds").start()
+    def follow(self, interval_seconds: float = DEFAULT_INTERVAL_SECONDS, until: Callable[[], bool] = _never) -> None:
+        """Load at once and then at the interval, `until` that holds or Ctrl-C; then write what is pending.
 
-    def stop(self, query: StreamingQuery) -> None:
-        """Stop a started `query`, then write what was still pending."""
-        query.stop()
+        With an interval of 0, load as soon as anything arrives.
+        """
+        query = self._writer().trigger(processingTime=f"{interval_seconds} seconds").start()
+        try:
+            with suppress(KeyboardInterrupt):
+                while not query.awaitTermination(_POLL_SECONDS):
+                    if query.lastProgress and until():
+                        break
+        finally:
+            query.stop()
         self.drain()
 
     def drain(self) -> None:

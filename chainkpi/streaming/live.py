@@ -9,7 +9,7 @@ from chainkpi.functions.times import utc_hour
 from chainkpi.operators.inserts import valid_rows
 from chainkpi.operators.keyed import union_all, upsert
 from chainkpi.operators.ledger import btc_ledger
-from chainkpi.operators.merges import accumulate, as_candidates, insert_first, merge_into, unseen_rows
+from chainkpi.operators.merges import accumulate, as_candidates, insert_first, mark_as_seen, merge_into
 from chainkpi.operators.messages import subscribed
 from chainkpi.operators.monitoring import unite_spells
 from chainkpi.operators.views import price_range
@@ -120,7 +120,7 @@ def fetcher_uptime(messages: DataFrame, warehouse: Warehouse, checkpoint: str, m
     """Keep `UPTIME_SPELLS`: runs of pings at most `max_gap` seconds apart. A late ping can unite two."""
 
     def load(update: Update, batch: DataFrame) -> None:
-        pings = _count_once(update, _COUNTED_PINGS, valid_rows(batch, HEALTH_LOG).select("*", f"{ARRIVAL}.*"))
+        pings = mark_as_seen(update, _COUNTED_PINGS, valid_rows(batch, HEALTH_LOG).select("*", f"{ARRIVAL}.*"))
         spells = pings.selectExpr("api", "last_ping AS first_ping", "last_ping", "1L AS pings")
         merge_into(update, UPTIME_SPELLS, spells, lambda stored, new: unite_spells(stored.unionByName(new), max_gap))
 
@@ -136,16 +136,9 @@ def topic_traffic(messages: DataFrame, warehouse: Warehouse, checkpoint: str) ->
     ]
 
     def load(update: Update, batch: DataFrame) -> None:
-        rows = _count_once(update, _COUNTED_MESSAGES, batch).selectExpr(
+        rows = mark_as_seen(update, _COUNTED_MESSAGES, batch).selectExpr(
             "topic", "1L AS messages", "ingest_ts AS first_ingest_ts", "ingest_ts AS last_ingest_ts"
         )
         accumulate(update, TOPIC_TRAFFIC, rows, totals)
 
     return StreamJob(subscribed(messages).drop("payload"), load, warehouse, checkpoint)
-
-
-def _count_once(update: Update, counted: Table, rows: DataFrame) -> DataFrame:
-    """The `rows` that are not in `counted` yet. From now on they are."""
-    unseen = update.stage(unseen_rows(update, counted, rows))
-    update.append(counted, unseen)
-    return unseen

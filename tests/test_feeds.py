@@ -2,6 +2,7 @@
 
 import json
 import random
+from operator import itemgetter
 
 import pytest
 
@@ -10,6 +11,7 @@ from chainkpi.operators.messages import decode
 from chainkpi.plans import fetch
 from chainkpi.sources import topics
 from chainkpi.sources.broker import from_kafka_records, read_messages, to_kafka_records
+from chainkpi.sources.inputs import read_input
 from tests.support import FINE_SLICES, assert_rows, at, epoch, frame, land, response_rows, rows_of, spark_settings
 
 
@@ -87,7 +89,20 @@ def test_gas_quotes_do_not_depend_on_batches_or_restarts(spark, tmp_path):
     assert read_messages(spark, f"{tmp_path}/outbox").count() == len(expected) + numbers.count(None)
 
 
-def test_tokens_are_judged_one_by_one(run):
+def test_following_all_feeds_in_two_runs_publishes_what_one_run_does(spark, small_data_dir, tmp_path):
+    land(tmp_path, "lookup_lines", rows_of(read_input(spark, small_data_dir, "lookup_lines")))
+    responses = sorted(set(rows_of(read_input(spark, small_data_dir, "api_responses"))), key=itemgetter(2, 0))
+    # Each social response is polled once more at the end, so that its posts recur in a later batch.
+    social = [row for row in responses if row[1] in feeds.SOCIAL_FEEDS]
+    again = [(-1 - seq, feed, at(days=99), body) for seq, feed, _, body in social]
+    for batch in (responses[:70], responses[70:] + again):
+        land(tmp_path, "api_responses", batch)
+        fetch.fetch_all_feeds(spark, str(tmp_path), f"{tmp_path}/stepwise", f"{tmp_path}/state")
+    fetch.fetch_all_feeds(spark, str(tmp_path), f"{tmp_path}/at_once")
+    assert_rows(read_messages(spark, f"{tmp_path}/stepwise"), rows_of(read_messages(spark, f"{tmp_path}/at_once")))
+
+
+def test_tokens_are_checked_one_by_one(run):
     price = {"ts": epoch(5), "marketCapUsd": None, "availableSupply": 2, "rate": 3, "volume24h": 4}
     token = {"symbol": "A", "address": "x", "name": None, "holdersCount": 5, "issuancesCount": 6, "txsCount": 7}
     token["price"] = price

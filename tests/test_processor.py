@@ -2,7 +2,6 @@
 
 import json
 import random
-import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -198,11 +197,12 @@ def test_stopping_writes_what_is_pending(spark, warehouse, tmp_path):
     land(tmp_path, "topic_messages", [first])
     messages = stream_input(spark, str(tmp_path), "topic_messages")
     job = processor(messages, warehouse, f"{tmp_path}/checkpoint", routes_to(tables.GAS))
-    query = job.start(interval_seconds=86_400)
-    while job.last_batch_id is None and query.isActive:
-        time.sleep(0.1)
-    land(tmp_path, "topic_messages", [second])
-    job.stop(query)
+
+    def land_more_and_stop():
+        land(tmp_path, "topic_messages", [second])
+        return True
+
+    job.follow(interval_seconds=86_400, until=land_more_and_stop)
     assert rows_of(warehouse.read(tables.GAS), "block_number") == [(1,), (2,)]
 
 
