@@ -2,9 +2,11 @@
 
 import argparse
 import inspect
+import signal
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from threading import Event
 
 from pyspark.sql import DataFrame
 
@@ -77,8 +79,11 @@ def _process(arguments: argparse.Namespace) -> None:
     job = processor(messages, warehouse, arguments.checkpoint_dir, routes_of_layers(arguments.layers))
     if arguments.once:
         job.drain()
-    else:
-        job.follow(arguments.interval)
+        return
+    stopping = Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stopping.set())
+    job.follow(stopping.is_set, arguments.interval)
 
 
 def _send(arguments: argparse.Namespace) -> None:

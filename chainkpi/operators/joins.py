@@ -31,7 +31,7 @@ def lookup_join(
     `rows`. Their rows are salted by the columns `salt_by`, by default all, and the lookup's are repeated
     for every salt. Spark's own skew handling goes by compressed size, so it overlooks rows that are much alike.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     key = F.xxhash64(*on).alias("_key")
     sampled = rows.select(key).sample(SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0).groupBy("_key").count()
@@ -48,7 +48,7 @@ def lookup_join(
     return salted.join(repeated.drop("_salts"), [*on, "_salt"], how).drop("_salt", "_salts")
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether `rows` come from files that are small in total. Without files their size is unknown."""
     total = 0
     for path in rows.inputFiles():

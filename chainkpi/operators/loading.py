@@ -1,6 +1,7 @@
 """Loading one batch of messages into the warehouse: each table's write rule, and the error log."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def load_messages(update: Update, messages: DataFrame, routes: Sequence[Route] =
     if not routes:
         return
     targets = inserts.targets_of(routes)
-    offered = update.stage_union({table.name: _offers(update, messages, table, routes) for table in targets}, TARGET)
+    offers = run_concurrently(update.spark, partial(_offers, update, messages, routes), targets)
+    offered = update.stage_union({table.name: rows for table, rows in zip(targets, offers)}, TARGET)
 
     def apply(rule: WriteRule) -> list[DataFrame]:
         own = [table for table in targets if _write_rule(table) is rule]
@@ -49,7 +51,7 @@ def _split_by_topic(update: Update, messages: DataFrame, routes: Sequence[Route]
     return messages, [route for route in routes if any(f"/topic={route.topic.name}/" in path for path in files)]
 
 
-def _offers(update: Update, messages: DataFrame, table: Table, routes: Sequence[Route]) -> DataFrame:
+def _offers(update: Update, messages: DataFrame, routes: Sequence[Route], table: Table) -> DataFrame:
     rows = inserts.offered_rows(messages, table, routes)
     return as_candidates(update, table, rows).drop(TARGET) if _write_rule(table) is _keep_first else rows
 

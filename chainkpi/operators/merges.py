@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.operators import blocks, keyed
+from chainkpi.operators.joins import is_small
 from chainkpi.operators.keyed import COMMON_KEY, TARGET, union_all, upsert
 from chainkpi.session import run_concurrently
 from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS, Table
@@ -77,8 +78,10 @@ def merge_into(
     update: Update, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Replace the partitions that `rows` fall into by ``merge(their stored rows, rows)``."""
-    rows = _staged_for_lookup(update, table, rows)
-    touched = _stored_partitions(update, table, rows)
+    touched = list(update.folders(table))
+    if len(touched) > 1:
+        rows = update.stage(rows)
+        touched = _stored_partitions(update, table, rows)
     update.replace(table, merge(update.stored_rows(table, touched), rows), touched)
 
 
@@ -97,11 +100,13 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
     The related rows are settled with and without `candidates`, and only the difference is applied.
     That keeps rows which compaction has merged away from coming back out of the history.
     """
-    candidates = update.stage(candidates.select(*BLOCK_HISTORY.stored_types).distinct())
+    candidates = candidates.select(*BLOCK_HISTORY.stored_types)
     imported = update.stored_rows(ETH_BLOCKS).where(f"{ARRIVAL} IS NULL")
     history = update.stored_rows(BLOCK_HISTORY)
     known = history.unionByName(imported, allowMissingColumns=True)
-    related = blocks.related_blocks(known, candidates, update.stage) if update.folders(BLOCK_HISTORY) else known
+    related = known
+    if update.folders(BLOCK_HISTORY) and not is_small(known):
+        related = blocks.related_blocks(known, candidates, update.stage)
     owners = update.stage(blocks.owners_before_and_after(related, candidates))
     changed = update.stage(blocks.changed_blocks(owners))
     removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")
@@ -112,14 +117,18 @@ def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
         update.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
 
     def write_history() -> None:
-        update.append(BLOCK_HISTORY, union_all([candidates, removed.where(f"{ARRIVAL} IS NULL")], allow_missing=True))
+        replaced_imports = removed.where(f"{ARRIVAL} IS NULL")
+        update.append(BLOCK_HISTORY, candidates.distinct().unionByName(replaced_imports, allowMissingColumns=True))
 
     run_concurrently(update.spark, call, [write_table, write_history])
-    return blocks.refused_blocks(history.unionByName(candidates), owners.where("sign > 0"), update.stage)
+    return blocks.refused_blocks(history.unionByName(candidates.distinct()), owners.where("sign > 0"), update.stage)
 
 
 def _unseen_rows(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    distinct = _located(update, table, _staged_for_lookup(update, table, rows.select(*table.columns).distinct()))
+    distinct = rows.select(*table.columns).distinct()
+    if not update.folders(table):
+        return distinct
+    distinct = _located(update, table, update.stage(distinct))
     for stored in _stored_keys(update, [table], distinct):
         distinct = distinct.join(stored, list(COMMON_KEY), "left_anti")
     return distinct.select(*table.columns)
@@ -129,11 +138,6 @@ def _located(update: Update, table: Table, rows: DataFrame) -> DataFrame:
     return keyed.with_common_key(rows, table).withColumn("part", update.partition_of(table))
 
 
-def _staged_for_lookup(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    """`rows`, staged if `table` has rows to look them up in, since they are then read more than once."""
-    return update.stage(rows) if update.folders(table) else rows
-
-
 def _stored_partitions(update: Update, table: Table, rows: DataFrame) -> list[str]:
     """The partitions of `table` that hold rows already and that some of `rows` fall into."""
     stored = update.folders(table)

@@ -50,7 +50,7 @@ def batch_layer_ingest(
     """Load the batch layer at an interval for `run_seconds` and once more on stopping; summarise its tables."""
     routes, deadline = routes_of_layers(["batch"]), time.monotonic() + run_seconds
     job = _processor(spark, data_dir, warehouse_dir, "batch", routes)
-    job.follow(interval_seconds, until=lambda: time.monotonic() >= deadline)
+    job.follow(lambda: time.monotonic() >= deadline, interval_seconds)
     return monitoring.table_summaries(job.warehouse.snapshot().read, _targets(routes))
 
 

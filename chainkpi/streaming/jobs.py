@@ -1,7 +1,6 @@
 """Running a stream into the warehouse so that every micro-batch takes effect exactly once."""
 
 from collections.abc import Callable
-from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,10 +12,6 @@ DEFAULT_INTERVAL_SECONDS = 5
 _POLL_SECONDS = 0.1
 
 
-def _never() -> bool:
-    return False
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Feeds each micro-batch of `source` to `load`, within one update of `warehouse`.
@@ -31,17 +26,16 @@ class StreamJob:
     checkpoint: str
     output_mode: str = "append"
 
-    def follow(self, interval_seconds: float = DEFAULT_INTERVAL_SECONDS, until: Callable[[], bool] = _never) -> None:
-        """Load at once and then at the interval, `until` that holds or Ctrl-C; then write what is pending.
+    def follow(self, until: Callable[[], bool], interval_seconds: float = DEFAULT_INTERVAL_SECONDS) -> None:
+        """Load at once and then at the interval, `until` that is true; then write what is still pending.
 
         With an interval of 0, load as soon as anything arrives.
         """
         query = self._writer().trigger(processingTime=f"{interval_seconds} seconds").start()
         try:
-            with suppress(KeyboardInterrupt):
-                while not query.awaitTermination(_POLL_SECONDS):
-                    if query.lastProgress and until():
-                        break
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.lastProgress and until():
+                    break
         finally:
             query.stop()
         self.drain()

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chainkpi.operators import retention
+from chainkpi.operators import merges, retention
 from chainkpi.operators.inserts import loaded_table, routes_to
 from chainkpi.operators.loading import load_messages
 from chainkpi.operators.retention import Policy
@@ -116,8 +116,9 @@ def replace_blocks_one_by_one(stored, payloads):
     return table.values(), refused
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_blocks_settle_as_if_loaded_one_by_one_in_any_order_of_delivery(spark, warehouse, seed):
+@pytest.mark.parametrize(("seed", "small_history"), [(1, False), (2, False), (2, True)])
+def test_blocks_settle_as_if_loaded_one_by_one_in_any_order(spark, warehouse, monkeypatch, seed, small_history):
+    monkeypatch.setattr(merges, "is_small", lambda rows: small_history)
     chance = random.Random(seed)
     seconds, identifiers = range(0, 200_000, 2_500), [None, None, *range(40)]
     stored = [block_row(second, chance.choice(identifiers), -1) for second in chance.sample(seconds, 25)]
