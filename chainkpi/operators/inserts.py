@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.functions.text import leading_integer
-from chainkpi.functions.times import whole_second
+from chainkpi.functions.times import instant, whole_second
 from chainkpi.operators.blocks import settle_blocks
 from chainkpi.operators.keyed import TARGET, first_per_key, key_violation, union_all
 from chainkpi.operators.messages import MESSAGE_ID, decode, layer_of
@@ -115,6 +116,19 @@ def offered_rows(messages: DataFrame, table: Table, routes: Sequence[Route] = RO
     return union_all([route.candidates(messages) for route in routes if route.table is table])
 
 
+def offered_directly(rows: DataFrame, table: Table, sent_at: datetime) -> DataFrame:
+    """`rows` of `table` as if each had come in a message at `sent_at`, which also stands in for a null ``ts``.
+
+    A row is named by its content, so sending the same rows again for the same time changes nothing.
+    """
+    payload = F.to_json(F.struct(*table.columns), {"timeZone": "UTC"})
+    offered = rows.select(*table.columns, payload.alias("payload"), instant(sent_at).alias("ingest_ts"))
+    if "ts" in table.columns:
+        offered = offered.withColumn("ts", whole_second(F.coalesce("ts", "ingest_ts")))
+    arrival = F.expr("struct(ingest_ts, 0 AS shard, xxhash64(payload) AS log_offset, '' AS topic)")
+    return offered.withColumns({ARRIVAL: arrival, "reason": key_violation(table)}).drop("ingest_ts")
+
+
 def valid_rows(messages: DataFrame, table: Table) -> DataFrame:
     """The valid rows that `messages` offer to `table`, with their arrival. Keys may repeat."""
     return offered_rows(messages, table).where("reason IS NULL").select(*table.columns, ARRIVAL)

@@ -1,7 +1,7 @@
-"""Loading one batch of messages into the warehouse: each table's write rule, and the error log."""
+"""Loading one batch of messages or rows into the warehouse: each table's write rule, and the error log."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +25,15 @@ _INVALID_IGNORED = (TOKEN_SYMBOLS, HEALTH_LOG, ERROR_LOG)
 
 
 def load_messages(update: Update, messages: DataFrame, routes: Sequence[Route] = ROUTES) -> None:
-    """Load `messages` along `routes`: parse them, apply the write rules side by side, and log last."""
+    """Load `messages` along `routes`. Without any message for them, nothing is written."""
     messages, routes = _split_by_topic(update, messages, routes)
-    if not routes:
-        return
-    targets = inserts.targets_of(routes)
-    offers = run_concurrently(update.spark, partial(_offers, update, messages, routes), targets)
-    offered = update.stage_union({table.name: rows for table, rows in zip(targets, offers)}, TARGET)
+    if routes:
+        _load(update, inserts.targets_of(routes), lambda table: inserts.offered_rows(messages, table, routes))
 
-    def apply(rule: WriteRule) -> list[DataFrame]:
-        own = [table for table in targets if _write_rule(table) is rule]
-        return rule(update, own, offered.where(_is_for(own)).where("reason IS NULL"))
 
-    refused = run_concurrently(update.spark, apply, dict.fromkeys(map(_write_rule, targets)))
-    _write_log(update, targets, offered, [rows for frames in refused for rows in frames])
+def load_rows(update: Update, table: Table, rows: DataFrame, sent_at: datetime) -> None:
+    """Load `rows` with the columns of a KPI `table` in bulk, under the same rules as its messages."""
+    _load(update, [table], lambda _: inserts.offered_directly(rows, table, sent_at))
 
 
 def _split_by_topic(update: Update, messages: DataFrame, routes: Sequence[Route]) -> tuple[DataFrame, list[Route]]:
@@ -47,13 +42,25 @@ def _split_by_topic(update: Update, messages: DataFrame, routes: Sequence[Route]
     if len(routes) == 1:
         return messages, [] if messages.isEmpty() else list(routes)
     messages = update.stage(messages, split_by="topic")
-    files = messages.inputFiles()
-    return messages, [route for route in routes if any(f"/topic={route.topic.name}/" in path for path in files)]
+    (present,) = messages.agg(F.collect_set("topic")).first()
+    return messages, [route for route in routes if route.topic.name in present]
+
+
+def _load(update: Update, targets: Sequence[Table], offer: Callable[[Table], DataFrame]) -> None:
+    """Stage the rows on `offer` for each of `targets`, apply the write rules side by side, and log last."""
 
+    def candidates(table: Table) -> tuple[str, DataFrame]:
+        rows = offer(table)
+        return table.name, as_candidates(update, table, rows) if _write_rule(table) is _keep_first else rows
 
-def _offers(update: Update, messages: DataFrame, routes: Sequence[Route], table: Table) -> DataFrame:
-    rows = inserts.offered_rows(messages, table, routes)
-    return as_candidates(update, table, rows).drop(TARGET) if _write_rule(table) is _keep_first else rows
+    offered = update.stage_union(dict(run_concurrently(update.spark, candidates, targets)), TARGET)
+
+    def apply(rule: WriteRule) -> list[DataFrame]:
+        own = [table for table in targets if _write_rule(table) is rule]
+        return rule(update, own, offered.where(_is_for(own)).where("reason IS NULL"))
+
+    refused = run_concurrently(update.spark, apply, dict.fromkeys(map(_write_rule, targets)))
+    _write_log(update, targets, offered, [rows for frames in refused for rows in frames])
 
 
 def _write_rule(table: Table) -> WriteRule:

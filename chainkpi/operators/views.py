@@ -72,7 +72,7 @@ def daily_price(prices: DataFrame, coins: Sequence[str] = MAIN_COINS) -> DataFra
 def blocks_with_gas(blocks: DataFrame, gas: DataFrame) -> DataFrame:
     """The Ethereum blocks that have a gas quote, with that quote."""
     quotes = gas.withColumnRenamed("block_number", "identifier")
-    return blocks.join(quotes, "identifier").select(*blocks.columns, *tables.GAS.values)
+    return lookup_join(blocks, quotes, ["identifier"]).select(*blocks.columns, *tables.GAS.values)
 
 
 def gas_in_dollars(blocks: DataFrame, gas: DataFrame, prices: DataFrame) -> DataFrame:

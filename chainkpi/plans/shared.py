@@ -35,10 +35,11 @@ def open_warehouse(
 
     Those tables of `history` that it does not have yet start as copies of the input tables.
     """
-    inputs = Folder(spark, data_dir)
-    files = {f"{name}.parquet" for name in SCHEMAS}.intersection(inputs.names())
-    layout = Layout.for_size(max(map(inputs.size, files), default=0))
-    warehouse = Warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"), layout)
+    warehouse = Warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
+    if not warehouse.exists():
+        inputs = Folder(spark, data_dir)
+        files = {f"{name}.parquet" for name in SCHEMAS}.intersection(inputs.names())
+        warehouse = Warehouse(spark, warehouse.root, Layout.for_size(max(map(inputs.size, files), default=0)))
     with warehouse.update() as update:
         missing = [table for table in HISTORY_TABLES if table in history and not update.folders(table)]
         run_concurrently(spark, lambda table: update.append(table, read_input(spark, data_dir, table.name)), missing)

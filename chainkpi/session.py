@@ -76,6 +76,7 @@ def materialize_union(parts: Mapping[str, DataFrame], label: str, until: ExitSta
     The parts are written side by side, each with only its own columns. That is several times cheaper
     than writing the wide rows of their union.
     """
+    parts = {name: rows.drop(label) for name, rows in parts.items()}
     spark = next(iter(parts.values())).sparkSession
     path = scratch_dir(spark, "parts", until)
     run_concurrently(spark, lambda name: parts[name].write.parquet(f"{path}/{label}={name}"), parts)

@@ -174,6 +174,9 @@ class Warehouse:
     def root(self) -> str:
         return self._root.path
 
+    def exists(self) -> bool:
+        return self._latest_version() > 0
+
     def snapshot(self) -> Snapshot:
         return Snapshot(self.spark, self._root, self._entries(self._latest_version()))
 
@@ -191,15 +194,8 @@ class Warehouse:
             update = Update(self.spark, self._root, base, cleanup)
             yield update
         changes = {key: value for key, value in update.changes.items() if value != base.get(key, [])}
-        if not changes:
-            return
-        version = self._latest_version()
-        latest = self._entries(version)
-        for key, value in {**changes, "layout": base["layout"]}.items():
-            if latest.get(key) not in (base.get(key), value):
-                raise ConcurrentUpdateError(f"{key} was changed by another job")
-        entries = {key: value for key, value in {**latest, **changes}.items() if value != []}
-        self._versions.create_text(_version_name(version + 1), json.dumps(entries, sort_keys=True))
+        if changes:
+            self._commit(base, changes)
 
     def superseded(self) -> list[str]:
         """The folders and version files that are no longer in use. Expire them while no job is running."""
@@ -220,6 +216,21 @@ class Warehouse:
         old_versions = [f"{self._versions.path}/{name}" for name in self._version_files()[:-1]]
         return [f"{self.root}/{path}" for path in written if path not in current] + old_versions
 
+    def _commit(self, base: dict[str, Any], changes: dict[str, Any]) -> None:
+        """Add the next version, unless another job has changed any of the same entries since `base`."""
+        version = self._latest_version()
+        latest = self._entries(version)
+        for key, value in {**changes, "layout": base["layout"]}.items():
+            if latest.get(key) not in (base.get(key), value):
+                raise ConcurrentUpdateError(f"{key} was changed by another job")
+        entries = {key: value for key, value in {**latest, **changes}.items() if value != []}
+        try:
+            self._versions.create_text(_version_name(version + 1), json.dumps(entries, sort_keys=True))
+        except FileExistsError:
+            if self._latest_version() == version:
+                raise
+            self._commit(base, changes)
+
     def _latest_version(self) -> int:
         """Versions count up without gaps, so they are listed only while no existing one is known."""
         version = self._version

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from chainkpi.operators import merges, retention
 from chainkpi.operators.inserts import loaded_table, routes_to
-from chainkpi.operators.loading import load_messages
+from chainkpi.operators.loading import load_messages, load_rows
 from chainkpi.operators.retention import Policy
 from chainkpi.plans import ingest, ingest_sql
 from chainkpi.plans.compaction import compact
@@ -95,6 +95,16 @@ def test_repeated_symbols_and_gas_quotes_are_dropped_silently(warehouse):
     assert refusals(warehouse) == [(2, "null_key")]
 
 
+def test_rows_loaded_in_bulk_follow_the_same_rules(spark, warehouse):
+    store(warehouse, tables.NODE_TOTALS, [(at(0), "BTC", 1)])
+    sent = [(at(0.5), "BTC", 2), (None, "ETH", 3), (None, "ETH", 3), (at(0), "LONG", 4), (at(0), None, 5)]
+    for rows in (sent, sent, []):
+        with warehouse.update() as update:
+            load_rows(update, tables.NODE_TOTALS, frame(spark, tables.NODE_TOTALS.schema, rows), sent_at=at(9))
+    assert rows_of(warehouse.read(tables.NODE_TOTALS)) == [(at(0), "BTC", 1), (at(9), "ETH", 3)]
+    assert rows_of(warehouse.read(tables.ERROR_LOG), "reason") == [("duplicate_key",), ("null_key",), ("too_long",)]
+
+
 def test_a_late_heartbeat_does_not_move_the_last_ping_back(warehouse):
     pings = message_rows("RAW_HEALTH_CHECKS", ['"gas"', '""', 'g"as', None])
     for batch in (pings[1:], pings[:1]):

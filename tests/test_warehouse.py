@@ -1,12 +1,14 @@
 from contextlib import ExitStack
 from pathlib import Path
 from shutil import copytree
+from types import SimpleNamespace
 
 import pytest
 
-from chainkpi.session import materialize
+from chainkpi.session import materialize, scratch_dir
 from chainkpi.sources import warehouse as warehouse_module
 from chainkpi.sources.broker import publish, read_messages
+from chainkpi.sources.files import Folder
 from chainkpi.sources.tables import GAS, SPECIAL_EVENTS
 from chainkpi.sources.warehouse import ConcurrentUpdateError, Layout, Warehouse
 from tests.support import at, frame, message_rows, rows_of
@@ -69,6 +71,17 @@ def test_jobs_may_change_different_partitions_at_once(spark, warehouse):
     assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 1))
 
 
+def test_a_job_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, monkeypatch):
+    def let_another_job_go_first(folder, name, text):
+        monkeypatch.undo()
+        append(warehouse, 1)
+        folder.create_text(name, text)
+
+    monkeypatch.setattr(Folder, "create_text", let_another_job_go_first)
+    append(warehouse, 0)
+    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 1))
+
+
 def test_the_later_of_two_jobs_on_one_partition_fails(spark, warehouse):
     with pytest.raises(ConcurrentUpdateError), warehouse.update() as update:
         update.append(SPECIAL_EVENTS, events(spark, 0, 1))
@@ -106,3 +119,9 @@ def test_materialized_rows_last_as_long_as_asked(spark):
         files = [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
         assert rows.count() == 3 and all(file.exists() for file in files)
     assert not any(file.exists() for file in files)
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_dir(SimpleNamespace(sparkContext=context, conf={}), "rows")
