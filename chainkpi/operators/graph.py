@@ -51,7 +51,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         leaders = _nearby_leaders(edges)
         merges.append(leaders)
-        contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a <> b")
+        # Many edges become equal once one end has moved. Their origin still lets a join spread them.
+        marked = edges.withColumn("origin", F.xxhash64("a", "b"))
+        contracted = _follow(_follow(marked, "a", leaders), "b", leaders).where("a <> b")
         edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     return reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
 
