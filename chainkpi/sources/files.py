@@ -18,6 +18,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same in every process."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
