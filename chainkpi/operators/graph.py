@@ -4,6 +4,7 @@ Both algorithms repeat a few joins until nothing changes. Each step is written t
 which keeps plans short and lets a lost executor cost one step at most.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chainkpi.operators.joins import lookup_join
 from chainkpi.operators.ledger import btc_ledger
-from chainkpi.session import materialize, scratch_dir
+from chainkpi.session import Stage, materialize, scratch_dir, staging
 
 
 def co_spending_links(transactions: DataFrame) -> DataFrame:
@@ -46,29 +47,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step merges nodes into nearby leaders and continues on the much smaller graph of leaders, so
     even a long chain takes a logarithmic number of steps.
     """
-    merges = []
-    edges = materialize(edges)
-    while not merges or not edges.isEmpty():
-        leaders = _nearby_leaders(edges)
-        merges.append(leaders)
-        # Many edges become equal once one end has moved. Their origin still lets a join spread them.
-        marked = edges.withColumn("origin", F.xxhash64("a", "b"))
-        contracted = _follow(_follow(marked, "a", leaders), "b", leaders).where("a <> b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    return reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
+    with staging(edges.sparkSession) as stage:
+        merges, edges = [], stage(edges)
+        while not merges or not edges.isEmpty():
+            leaders, edges = contract(edges, stage)
+            merges.append(leaders)
+        return materialize(final_leaders(merges))
 
 
-def _nearby_leaders(edges: DataFrame) -> DataFrame:
-    """Point each node at its neighbour with the least hash, or at itself, and follow two pointers.
+def contract(edges: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """One step: ``node, leader`` for every node, and the edges that remain between different leaders.
 
-    Going by hash rather than by name keeps names that rise along a chain from slowing this down.
+    Each node points at its neighbour with the least hash, or at itself, and follows two pointers. Going
+    by hash rather than by name keeps names that rise along a chain from slowing this down.
     """
     ends = edges.selectExpr(
         "explode(array(a, b)) AS node",
         "least(struct(xxhash64(a) AS hash, a AS name), struct(xxhash64(b) AS hash, b AS name)) AS choice",
     )
-    leaders = materialize(ends.groupBy("node").agg(F.min("choice")["name"].alias("leader")))
-    return materialize(_follow(leaders, "leader", leaders))
+    pointers = stage(ends.groupBy("node").agg(F.min("choice")["name"].alias("leader")))
+    leaders = stage(_follow(pointers, "leader", pointers))
+    # Many edges become equal once one end has moved. Their origin still lets a join spread them.
+    marked = edges.withColumn("origin", F.xxhash64("a", "b"))
+    contracted = _follow(_follow(marked, "a", leaders), "b", leaders).where("a <> b")
+    return leaders, stage(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def final_leaders(merges: Sequence[DataFrame]) -> DataFrame:
+    """``node, leader`` after all the successive `merges`."""
+    return reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(merges))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from chainkpi.session import Stage, materialize
 from chainkpi.sources.files import Folder
 
-MAX_BROADCAST_FILE_BYTES = 10 << 20
+MAX_BROADCAST_BYTES = 32 << 20
+_FIELD_BYTES = 8
 ROWS_PER_SALT = 10_000
 SAMPLED_PER_SALT = 100
 # Any key beyond this many hot ones has less than a thousandth of the rows.
@@ -27,7 +28,7 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join with a `lookup` that has one row per key.
 
-    The lookup is broadcast if the files behind it are small. Otherwise a sample finds the hot keys of
+    The lookup is broadcast if it is measured to be small. Otherwise a sample finds the hot keys of
     `rows`. Their rows are salted by the columns `salt_by`, by default all, and the lookup's are repeated
     for every salt. Spark's own skew handling goes by compressed size, so it overlooks rows that are much alike.
     """
@@ -49,10 +50,17 @@ def lookup_join(
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` come from files that are small in total. Without files their size is unknown."""
-    total = 0
+    """Whether `rows` take little memory once decoded.
+
+    Large files, and rows that come from no files, are ruled out unread. Small files are measured, because
+    compression can hide any amount.
+    """
+    stored = 0
     for path in rows.inputFiles():
-        total += Folder(rows.sparkSession, unquote(path)).size()
-        if total > MAX_BROADCAST_FILE_BYTES:
+        stored += Folder(rows.sparkSession, unquote(path)).size()
+        if stored > MAX_BROADCAST_BYTES:
             return False
-    return total > 0
+    if not stored:
+        return False
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _FIELD_BYTES * len(rows.columns)
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES

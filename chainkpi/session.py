@@ -1,9 +1,10 @@
 """The Spark session, its shared scratch space, and running independent writes side by side."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ TUNING = {
 }
 
 MAX_CONCURRENT_WRITES = 16
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Writes rows down and reads them back: `materialize`, or the `stage` method of a warehouse update.
 Stage = Callable[[DataFrame], DataFrame]
@@ -70,6 +72,18 @@ def materialize(rows: DataFrame, split_by: str | None = None, until: ExitStack |
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """A `materialize` for the steps of a long job, whose files last only until the block ends.
+
+    Within the block, Spark drops a step's shuffle files once its rows are written, not at a later collection.
+    """
+    with ExitStack() as until:
+        until.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        yield partial(materialize, until=until)
+
+
 def materialize_union(parts: Mapping[str, DataFrame], label: str, until: ExitStack | None = None) -> DataFrame:
     """`materialize` frames with different columns as one, whose column `label` names each row's part.
 
