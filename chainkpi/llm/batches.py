@@ -13,22 +13,26 @@ SLICE_ROWS = 4_096
 
 
 def sliced_udf(
-    function: Callable[[pa.Array], pa.Array], returns: str, length: int = SLICE_LENGTH, rows: int = SLICE_ROWS
+    function: Callable[[pa.Array], pa.Array], returns: str, rows: int = SLICE_ROWS
 ) -> Callable[[Column], Column]:
-    """`function` as a column function that gets its texts or lists in `slices`."""
+    """`function` as a column function that gets its argument in `slices`."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch, length, rows))
+            yield from map(function, slices(batch, rows))
 
     # The mark keeps the optimizer from repeating the call for every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 
-def slices(values: pa.Array, length: int = SLICE_LENGTH, rows: int = SLICE_ROWS) -> Iterator[pa.Array]:
-    """Runs of at most `rows` texts or lists with at most `length` bytes or items; a longer one comes alone."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    offsets = offsets_of(measure(values).fill_null(0).to_numpy())
+def slices(values: pa.Array, rows: int = SLICE_ROWS, length: int = SLICE_LENGTH) -> Iterator[pa.Array]:
+    """Runs of at most `rows` texts or lists with at most `length` bytes or items; a longer one comes alone.
+
+    Structs are measured by their first field.
+    """
+    measured = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_list(measured.type) else pc.binary_length
+    offsets = offsets_of(measure(measured).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
         fitting = int(np.searchsorted(offsets, offsets[start] + length, "right")) - 1 - start
@@ -60,6 +64,11 @@ def unpack_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def unpack_lists(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
+    """The items of all `lists` end to end, and the offsets between them. A null is empty."""
+    return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def pack_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """The raw bytes of the `values` between each two `offsets`."""
     buffers = [(offsets * values.itemsize).astype(np.int32), np.ascontiguousarray(values)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from chainkpi.llm.batches import offsets_of, pack_bytes, pack_lists, sliced_udf, struct_of, unpack_bytes
+from chainkpi.llm.batches import offsets_of, pack_bytes, pack_lists, sliced_udf, struct_of, unpack_bytes, unpack_lists
 from chainkpi.llm.columns import with_fields
 
 _REMEMBERED_WORDS = 500_000
@@ -183,7 +183,7 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _unpack_ids(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if pa.types.is_list(sequences.type):
-        lengths = sequences.value_lengths().fill_null(0).to_numpy()
-        return sequences.flatten().fill_null(-1).to_numpy(), offsets_of(lengths)
+        ids, offsets = unpack_lists(sequences)
+        return ids.fill_null(-1).to_numpy(), offsets
     data, offsets = unpack_bytes(sequences)
     return data.view("<i4"), offsets // 4

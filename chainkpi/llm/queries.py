@@ -3,14 +3,22 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainkpi.llm import bpe, packing, warc
+from chainkpi.llm import bpe, embeddings, language, licenses, minhash, packing, passages, quality, warc
+from chainkpi.llm.license_rules import RULES, phrase_rule
 from chainkpi.llm.tables import read_table
 from chainkpi.session import scratch_dir
 
+# Phrases that the license report counts wherever they stand, even where another detection suppresses them.
+BASE_PHRASES = (
+    phrase_rule("mit", "under the mit license", "mit"),
+    phrase_rule("apache-2", "apache license version 2", "apache"),
+    phrase_rule("cc-by-nc", "cc by nc", "nc"),
+)
+
 
 def load_vocabulary(name: str, tokenizer_dir: str | None = None) -> Tokenizer:
     """The tokenizer file `name` in `tokenizer_dir`, by default the folder that ``TOKENIZER_DIR`` names."""
@@ -42,3 +50,65 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     tokenizer = load_vocabulary("byte_bpe_50k.json", tokenizer_dir)
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's id falls into one of several stable folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame) -> quality.RuleEnsemble:
+    """The quality model, which never sees the labels of the first of five folds."""
+    return quality.fit(documents, labels.where(~in_fold(0, 5)))
+
+
+def fit_languages(documents: DataFrame) -> language.LanguageModel:
+    """The language model, which never sees the documents of the second of three folds."""
+    return language.fit(documents.where(~in_fold(1, 3)))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, and say whether its label was held out from training."""
+    documents = read_table(spark, data_dir, "documents")
+    scored = quality.score(documents, fit_quality(documents, read_table(spark, data_dir, "labels")))
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, and say whether it was held out from training."""
+    documents = read_table(spark, data_dir, "documents")
+    identified = language.identify(documents, fit_languages(documents))
+    return identified.select("doc_id", in_fold(1, 3).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has, and where those lay."""
+    return passages.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share four fifths of their word pairs, directly or through others."""
+    return minhash.near_duplicates(read_table(spark, data_dir, "documents"), minhash.Similarity(shingle_words=2))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label whose cosine is at least 0.93, directly or through others."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and where the `BASE_PHRASES` stand in it."""
+    rules = (*RULES, *BASE_PHRASES)
+    scanned = licenses.scan(read_table(spark, data_dir, "documents"), rules)
+    base = F.filter("detections", lambda found: found["rule"] >= len(RULES))
+    reported = F.filter("detections", lambda found: (found["rule"] >= len(RULES)) | ~found["suppressed"])
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).cast("bigint").alias("first_word"),
+        F.array_max(base["first_word"]).cast("bigint").alias("last_word"),
+        F.array_join(licenses.labels_of(base), ",").alias("base_labels"),
+        F.array_join(licenses.labels_of(reported), ",").alias("labels"),
+        licenses.score_of(reported).alias("score"),
+    )
