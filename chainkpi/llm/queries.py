@@ -31,7 +31,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, with_offsets=False, packed=True)
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.expr("length(ids) DIV 4 AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
