@@ -2,9 +2,10 @@
 
 Plain ``from_json`` is too forgiving for validation. It reads the number 5 as the text "5", ignores
 whatever follows the document, and cannot tell an absent field from a null one. Reading such
-fields as variants keeps their JSON type, so it can be checked.
+fields as variants keeps their JSON type, so it can be checked. Of equally named members, the last counts.
 """
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -33,11 +34,19 @@ def _text_matching(pattern: str, spark_type: str) -> Kind:
 _YEAR_10000 = 253_402_300_800
 # Decimal types carry their precision in their name, so only the start of the name is compared.
 _IS_NUMBER = "left(schema_of_variant({0}), 6) IN ('BIGINT', 'DECIMA', 'DOUBLE')"
+# Numbers are written out, so that 2e7 reads 20000000 just as 2e3 reads 2000.
+_PLAIN_TEXT = (
+    "IF(schema_of_variant({0}) = 'DOUBLE', format_string('%.20f', CAST({0} AS double)), CAST({0} AS string))"
+)
+# The parser lets a map repeat its keys. Only a map that does pays for the search.
+_LAST_MEMBERS = """IF(size(array_distinct(map_keys({0}))) = size({0}), {0}, map_from_entries(filter(map_entries({0}),
+    (member, place) -> NOT array_contains(slice(map_keys({0}), place + 2, size({0})), member.key))))"""
 
 NUMBER = Kind("double")
 INTEGER = Kind("bigint")
 TEXT = Kind("variant", "schema_of_variant({0}) = 'STRING'", "CAST({0} AS string)")
 NUMBER_OR_TEXT = Kind("variant", f"({_IS_NUMBER} OR {TEXT.valid})", TEXT.value)
+PLAIN_NUMBER_OR_TEXT = Kind("variant", NUMBER_OR_TEXT.valid, _PLAIN_TEXT)
 DATE = _text_matching(r"\d\d\d\d-\d\d-\d\d", "date")
 ISO_TIME = _text_matching(r"\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ", "timestamp")
 EPOCH_SECONDS = Kind(
@@ -51,12 +60,12 @@ ANYTHING = Kind("variant")
 OBJECT = Kind("variant", "try_cast({0} AS struct<>) IS NOT NULL")
 # Containers of entries: one malformed entry leaves the text around it well-formed.
 ENTRY_LIST = Kind("array<variant>")
-ENTRY_MAP = Kind("map<string,variant>")
+ENTRY_MAP = Kind("map<string,variant>", value=_LAST_MEMBERS)
 TEXT_LIST = Kind("array<variant>", f"forall({{0}}, e -> is_variant_null(e) OR {TEXT.valid.format('e')})")
 NUMBER_OR_TEXT_MAP = Kind(
     "map<string,variant>",
     valid=f"forall(map_values({{0}}), e -> is_variant_null(e) OR {NUMBER_OR_TEXT.valid.format('e')})",
-    value="CAST({0} AS map<string,string>)",
+    value=f"transform_values({_LAST_MEMBERS}, (name, e) -> {_PLAIN_TEXT.format('e')})",
 )
 
 # How a variant becomes each type that the JSON parser would have read; null for another JSON type.
@@ -71,6 +80,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# No text can know this name, so none can close the wrapper around it early.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 
 @dataclass(frozen=True)
@@ -123,9 +134,11 @@ def _with_document(rows: DataFrame, text: str, spark_type: str) -> DataFrame:
 
     The parser stops at the end of the first value. Wrapping the text makes it read to the end.
     """
-    wrapped = F.expr(f"""concat('{{"values":[', {text}, '],"closed":true}}')""")
-    wrapper = F.from_json(wrapped, f"values array<{spark_type}>, closed boolean, corrupt string", _STRICT_JSON)
-    whole = "_wrapper.closed AND _wrapper.corrupt IS NULL AND size(_wrapper.values) = 1"
+    # Otherwise a repeated name in one entry, even an unwanted one, would make the whole text malformed.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = F.expr(f"""concat('{{"values":[', {text}, '],"{_END_MARK}":true}}')""")
+    wrapper = F.from_json(wrapped, f"values array<{spark_type}>, {_END_MARK} boolean, corrupt string", _STRICT_JSON)
+    whole = f"_wrapper.{_END_MARK} AND _wrapper.corrupt IS NULL AND size(_wrapper.values) = 1"
     return (
         rows.withColumn("_wrapper", wrapper)
         .withColumn("_document", F.expr(f"IF({whole}, get(_wrapper.values, 0), NULL)"))

@@ -7,9 +7,9 @@ from chainkpi.functions.json_fields import (
     EPOCH_SECONDS,
     INTEGER,
     NUMBER,
-    NUMBER_OR_TEXT,
     NUMBER_OR_TEXT_MAP,
     OBJECT,
+    PLAIN_NUMBER_OR_TEXT,
     TEXT,
     Field,
 )
@@ -116,7 +116,7 @@ NODE_SNAPSHOTS = Topic(
     (
         _TIME,
         _COIN,
-        Field("nodeCount", "node_count", NUMBER_OR_TEXT),
+        Field("nodeCount", "node_count", PLAIN_NUMBER_OR_TEXT),
         Field("countries", "countries", NUMBER_OR_TEXT_MAP),
     ),
 )
@@ -150,6 +150,25 @@ FETCH_ERRORS = Topic(
     (_TIME, Field("topic", "api", TEXT), Field("error", "message", TEXT), Field("type", "error_type", INTEGER)),
 )
 
+# These are published for other consumers. The warehouse has no table for them.
+_SPAN = Field("timestamp", "bucket_start", EPOCH_SECONDS)
+TRANSACTIONS = Topic("RAW_G_T_PER_TIME", "ignored", (_SPAN, _COIN, Field("txCount", "tx_count", INTEGER)))
+VOLUME = Topic("RAW_G_VOLUME", "ignored", (_SPAN, _COIN, Field("volume", "volume", NUMBER)))
+CONTRACT_RUNS = Topic("RAW_E_SMART_EXEC", "ignored", (_SPAN, _COIN, Field("contractTxs", "contract_txs", INTEGER)))
+FEE_SHARE = Topic(
+    "RAW_G_FEE_SHARE",
+    "ignored",
+    (
+        Field("date", "day", DATE),
+        _COIN,
+        Field("txCount", "tx_count", INTEGER),
+        Field("inputSat", "input_sat", NUMBER),
+        Field("totalFeeSat", "total_fee_sat", NUMBER),
+        Field("medianFeeSat", "median_fee_sat", NUMBER),
+        Field("feeShare", "fee_share", NUMBER),
+    ),
+)
+
 ADMIN_CHANGES = Topic(
     "ADMIN_CHANGES",
     "admin",

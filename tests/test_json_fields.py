@@ -50,6 +50,7 @@ def test_only_one_whole_object_is_well_formed(spark):
     # Broken texts, made up for the test.
     broken = [None, "", "null", "5", '"x"', "[]", '[{"a": 1}]', '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
     broken += ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', '{"a": 1}}', '{"a": 1}]}', '{"a": 1,}']
+    broken += ['{"a": 1}],"closed":true} junk']
     sound = ["{}", ' {"a": 1}\n']
     parsed = parse_object(texts(spark, broken + sound), "text", [Field("a", "a", kinds.NUMBER)])
     assert dict(rows_of(parsed, "text", "well_formed")) == {text: text in sound for text in broken + sound}
