@@ -31,10 +31,14 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_hour(ts: Column | str) -> Column:
-    """The first instant of the hour that holds `ts`."""
+def span_start(ts: Column | str, span_seconds: int) -> Column:
+    """The first instant of the span that holds `ts`, where spans are counted from 1970."""
     seconds = F.unix_seconds(ts)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(SECONDS_PER_HOUR)))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(span_seconds)))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    return span_start(ts, SECONDS_PER_HOUR)
 
 
 def utc_week(ts: Column | str) -> Column:
@@ -50,6 +54,7 @@ def whole_second(ts: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_seconds(ts))
 
 
-def age_seconds(ts: Column | str, as_of: datetime) -> Column:
-    """Seconds from `ts` to `as_of`; negative for a `ts` in the future."""
-    return (F.lit(epoch_micros(as_of)) - F.unix_micros(ts)) / MICROS_PER_SECOND
+def age_seconds(ts: Column | str, as_of: datetime | None) -> Column:
+    """Seconds from `ts` to `as_of`, or without one to the time of reading; negative for a `ts` in the future."""
+    now = F.unix_micros(F.current_timestamp()) if as_of is None else F.lit(epoch_micros(as_of))
+    return (now - F.unix_micros(ts)) / MICROS_PER_SECOND
