@@ -95,6 +95,30 @@ def test_correlations_list_every_pair_even_without_data(spark, tmp_path):
     assert assert_matches_sql(forecast, folder, research_sql.SENTIMENT_PRICE_FORECAST) == 2
 
 
+def test_correlations_worked_by_hand(spark):
+    schema = ", ".join(["coin string, day date", *(f"{metric} double" for metric in statistics.METRICS)])
+    readings = {0: (1.0, 1.0), 1: (2.0, 3.0), 2: (3.0, 2.0), 3: (None, 1.0), 7: (None, 5.0)}
+    panel = frame(spark, schema, [("BTC", at(days=d).date(), *pair, 4.0, *[None] * 4) for d, pair in readings.items()])
+    of_price = statistics.lagged_correlations(panel).where("coin = 'BTC' AND metric_a = 'price' AND pairs > 0")
+    expected = [("volume_24h", 0, 3, 0.5), ("volume_24h", 1, 3, -1.0), ("volume_24h", 7, 1, None)]
+    expected += [("spread", 0, 3, None), ("spread", 1, 3, None), ("spread", 7, 1, None)]
+    assert_rows(of_price.drop("coin", "metric_a"), expected)
+
+
+def test_the_backtest_predicts_from_earlier_days_only(spark):
+    moods = [0.0, 0.5, -0.5, 1.0, 0.25, -1.0, 0.75]
+    # Five returns lie on one line. The sixth does not, which only the seventh day's fit may know.
+    returns = [0.01 + 0.1 * mood for mood in moods[:5]] + [0.5]
+    prices = [(at(days=2 * day), "ETH", math.exp(sum(returns[:day]))) for day in range(7)]
+    news = [(at(days=2 * day), "ETH", mood) for day, mood in enumerate(moods)]
+    result = statistics.sentiment_backtest(
+        frame(spark, "ts timestamp, coin string, price double", prices),
+        frame(spark, "ts timestamp, coin string, weighted_score double", news),
+    )
+    refitted = float(np.polyval(np.polyfit(moods[:6], returns, 1), 0.75))
+    assert_rows(result.drop("coin", "day"), [(5, -1.0, -0.09, 0.5), (6, 0.75, refitted, None)])
+
+
 def test_the_classifier_is_accurate_on_held_out_posts(spark, data_root):
     result = research.post_sentiment_classifier(spark, str(data_root / "sf0.1"))
     posts = rows_of(result, "subset", "label", "predicted", "p_bullish")
