@@ -11,18 +11,19 @@ from threading import Event
 from pyspark.sql import DataFrame
 
 from chainkpi.functions.times import as_utc
-from chainkpi.operators.inserts import routes_of_layers
-from chainkpi.plans import admin, compaction, fetch, ingest, live, research, serving, wealth
+from chainkpi.operators.feeds import FETCHERS
+from chainkpi.plans import activity, admin, compaction, fetch, ingest, live, operations, research, serving, wealth
+from chainkpi.plans.shared import open_outbox, read_lookup
 from chainkpi.session import build_session
-from chainkpi.sources.broker import publish_kafka, read_messages, stream_kafka, stream_messages
-from chainkpi.sources.inputs import read_csv_lines
-from chainkpi.sources.tables import SETTINGS, TOPIC_CONFIG
+from chainkpi.sources.broker import publish_kafka, stream_kafka, stream_messages
+from chainkpi.sources.inputs import read_csv_lines, stream_input
+from chainkpi.sources.tables import LEXICON
 from chainkpi.sources.warehouse import Warehouse
-from chainkpi.streaming.jobs import DEFAULT_INTERVAL_SECONDS
-from chainkpi.streaming.processor import processor
+from chainkpi.streaming.follower import feed_follower
+from chainkpi.streaming.jobs import DEFAULT_INTERVAL_SECONDS, StreamJob, follow
+from chainkpi.streaming.processor import LAYERS, layer_processors
 
-LAYERS = ("speed", "batch", "health", "error")
-_JOB_MODULES = (fetch, wealth, ingest, live, admin, compaction, serving, research)
+_JOB_MODULES = (fetch, wealth, activity, ingest, live, admin, compaction, serving, operations, research)
 _JOB_FOLDERS = ("outbox", "warehouse_dir", "checkpoint_dir", "state_dir")
 
 
@@ -58,9 +59,9 @@ def _run(arguments: argparse.Namespace) -> None:
     if unknown := options.keys() - parameters.keys():
         raise SystemExit(f"{arguments.job} takes no {', '.join(sorted(unknown))}")
     if "as_of" in parameters:
-        options["as_of"] = arguments.as_of
+        options["as_of"] = arguments.as_of or (_last_midnight() if job.__module__ == compaction.__name__ else _now())
     if "policy" in parameters:
-        options["policy"] = replace(parameters["policy"].default, as_of=arguments.as_of)
+        options["policy"] = replace(parameters["policy"].default, as_of=arguments.as_of or _last_midnight())
     _deliver(job(build_session(), arguments.data_dir, **options), arguments.output)
 
 
@@ -71,44 +72,62 @@ def _bootstrap(arguments: argparse.Namespace) -> None:
     _deliver(warehouse.read(admin.REJECTED_LINES), None)
 
 
+def _fetch(arguments: argparse.Namespace) -> None:
+    """Publish the responses of all feeds as they land, until interrupted."""
+    spark = build_session()
+    responses = stream_input(spark, arguments.data_dir, "api_responses")
+    outbox, state = open_outbox(spark, arguments.outbox), Warehouse(spark, arguments.state_dir)
+    follower = feed_follower(responses, FETCHERS, outbox, state, read_lookup(spark, arguments.data_dir, LEXICON))
+    _keep_running([follower], arguments.once)
+
+
 def _process(arguments: argparse.Namespace) -> None:
-    """Load messages into a warehouse until interrupted."""
+    """Load messages into a warehouse until interrupted, each layer at its own cadence."""
     spark = build_session()
     messages = stream_kafka(spark, arguments.kafka) if arguments.kafka else stream_messages(spark, arguments.source)
     warehouse = Warehouse(spark, arguments.warehouse_dir)
-    job = processor(messages, warehouse, arguments.checkpoint_dir, routes_of_layers(arguments.layers))
-    if arguments.once:
-        job.drain()
-        return
-    stopping = Event()
-    for request in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(request, lambda *_: stopping.set())
-    job.follow(stopping.is_set, arguments.interval)
+    layers = layer_processors(messages, warehouse, arguments.checkpoint_dir, arguments.interval, arguments.layers)
+    _keep_running(layers, arguments.once)
 
 
 def _send(arguments: argparse.Namespace) -> None:
-    """Send the messages of an outbox, or of one delivery in it, to Kafka."""
-    publish_kafka(read_messages(build_session(), arguments.outbox), arguments.servers)
+    """Send the new messages of an outbox to Kafka, until interrupted."""
+    messages = stream_messages(build_session(), arguments.outbox)
+    sender = StreamJob(messages, lambda rows, _: publish_kafka(rows, arguments.servers), arguments.checkpoint_dir)
+    _keep_running([sender], arguments.once)
 
 
 def _compact(arguments: argparse.Namespace) -> None:
     """Thin the old rows of a warehouse as its configuration says."""
     warehouse = Warehouse(build_session(), arguments.warehouse_dir)
-    policies = compaction.configured_policies(warehouse.read(TOPIC_CONFIG), warehouse.read(SETTINGS), arguments.as_of)
-    compaction.compact(warehouse, policies)
+    compaction.compact_as_configured(warehouse, arguments.as_of or _last_midnight())
 
 
 def _sql(arguments: argparse.Namespace) -> None:
     """Query the views of a warehouse."""
     warehouse = Warehouse(build_session(), arguments.warehouse_dir)
-    serving.register_views(warehouse.snapshot(), arguments.as_of)
+    serving.register_views(warehouse, arguments.as_of)
     _deliver(warehouse.spark.sql(arguments.query), arguments.output)
 
 
-def _superseded(arguments: argparse.Namespace) -> None:
-    """List the folders and files of a warehouse that are no longer used."""
-    for path in Warehouse(build_session(), arguments.warehouse_dir).superseded():
-        print(path)
+def _keep_running(streams: Sequence[StreamJob], once: bool) -> None:
+    if once:
+        for stream in streams:
+            stream.drain()
+        return
+    stopping = Event()
+    for request in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(request, lambda *_: stopping.set())
+    follow(streams, stopping.is_set)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(microsecond=0)
+
+
+def _last_midnight() -> datetime:
+    """Counted from here, compaction's buckets are the same every day, so it can leave finished days alone."""
+    return as_utc(_now().date())
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -122,15 +141,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chainkpi", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    stored, timed, shown = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, timed, shown, streaming = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("warehouse_dir")
     timed.add_argument(
         "--as-of",
         type=lambda text: as_utc(datetime.fromisoformat(text)),
-        default=datetime.now(UTC).replace(microsecond=0),
-        help="an ISO date or time, in UTC unless it names a zone (default: now)",
+        help="an ISO date or time, in UTC unless it names a zone (default: now; for compaction, last midnight)",
     )
     shown.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    streaming.add_argument("--once", action="store_true", help="work off what has arrived, then stop")
 
     def add(command: Callable[[argparse.Namespace], None], *parents: argparse.ArgumentParser):
         subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, parents=parents)
@@ -144,18 +163,19 @@ def _parser() -> argparse.ArgumentParser:
     for name in _JOB_FOLDERS:
         run.add_argument(f"--{name.replace('_', '-')}", help="for the jobs that write there (default: scratch space)")
     add(_bootstrap, stored).add_argument("csv_dir")
-    process = add(_process, stored)
+    publish = add(_fetch, streaming)
+    for name in ("data_dir", "outbox", "state_dir"):
+        publish.add_argument(name)
+    process = add(_process, stored, streaming)
     process.add_argument("checkpoint_dir")
     source = process.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="an outbox or a stored message log")
     source.add_argument("--kafka", help="bootstrap servers")
     process.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    process.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds between batches")
-    process.add_argument("--once", action="store_true", help="load what has arrived, then stop")
-    send = add(_send)
-    send.add_argument("outbox")
-    send.add_argument("servers")
+    process.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds, for the batch layer")
+    send = add(_send, streaming)
+    for name in ("outbox", "checkpoint_dir", "servers"):
+        send.add_argument(name)
     add(_compact, stored, timed)
     add(_sql, stored, timed, shown).add_argument("query")
-    add(_superseded, stored)
     return parser

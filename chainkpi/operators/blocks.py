@@ -7,11 +7,11 @@ stays, and it replaces the block's imported rows. A null block number equals no
 The rows here have the table's columns and their arrival, which is null for an imported row.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.operators.joins import lookup_join
-from chainkpi.operators.keyed import first_per_key
+from chainkpi.operators.keyed import first_per_key, last_per_key, union_all
 from chainkpi.session import Stage
 from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS
 
@@ -42,33 +42,17 @@ def changed_blocks(owners: DataFrame) -> DataFrame:
     return _survivors(owners, "sign").groupBy(*_COLUMNS).agg(F.sum("sign").alias("sign")).where("sign <> 0")
 
 
-def refused_blocks(rows: DataFrame, owners: DataFrame, stage: Stage) -> DataFrame:
-    """The messages among `rows` that name a second which `owners` gives to another block."""
-    claims = owners.selectExpr("ts", "claimed_by", "identifier AS owner")
+def refusals(messages: DataFrame, owners: DataFrame, stage: Stage) -> DataFrame:
+    """The `messages` whose second is another block's by `owners_before_and_after`, and whether that ``stands``."""
+    claims = owners.selectExpr("ts", "sign", "claimed_by", "identifier AS owner")
     accepted = f"{ARRIVAL} <=> claimed_by OR coalesce(identifier = owner, false)"
-    return lookup_join(rows, claims, ["ts"], stage=stage).where(f"NOT ({accepted})").select(*rows.columns)
-
-
-def related_blocks(known: DataFrame, new: DataFrame, stage: Stage) -> DataFrame:
-    """The `known` rows whose fate `new` rows can change, and those that their fate depends on.
-
-    New rows affect their own blocks and the blocks that name the same seconds. To settle those
-    blocks takes every row of every second that they name. `stage` writes down each set of keys, so
-    that a small one can be broadcast and `known` stays unshuffled.
-    """
-
-    def known_with(keys: DataFrame) -> DataFrame:
-        return lookup_join(known, keys, keys.columns, "left_semi", stage=stage)
-
-    def values_of(column: str, rows: DataFrame) -> DataFrame:
-        return stage(rows.select(column).union(new.select(column)).distinct())
-
-    blocks = values_of("identifier", known_with(new.select("ts").distinct()))
-    return known_with(values_of("ts", known_with(blocks)))
+    refused = lookup_join(messages, claims, ["ts"], stage=stage).where(f"NOT ({accepted})")
+    return refused.groupBy(*messages.columns).agg(F.expr("max(sign) > 0 AS stands"))
 
 
 def _survivors(owners: DataFrame, *scope: str) -> DataFrame:
-    """Each block's last message, or all its imported rows. Spark drops the others before the shuffle."""
-    unnumbered_second = F.expr("IF(identifier IS NULL, ts, NULL)")
-    newest_first = Window.partitionBy(*scope, "identifier", unnumbered_second).orderBy(F.desc(ARRIVAL))
-    return owners.withColumn("rank", F.rank().over(newest_first)).where("rank = 1").select(*scope, *_COLUMNS)
+    """Each block's last message, or all its imported rows. Those are joined, not grouped, so Spark can split them."""
+    block, numbered = [*scope, "identifier"], owners.where("identifier IS NOT NULL")
+    messages, imported = numbered.where(f"{ARRIVAL} IS NOT NULL"), numbered.where(f"{ARRIVAL} IS NULL")
+    kept = [last_per_key(messages, block, [ARRIVAL]), imported.join(messages.select(*block), block, "left_anti")]
+    return union_all([owners.where("identifier IS NULL"), *kept]).select(*scope, *_COLUMNS)

@@ -309,16 +309,13 @@ def of_fetchers(responses: DataFrame, fetchers: Sequence[Fetcher] = FETCHERS) ->
     return responses.where(F.col("feed").isin([feed for fetcher in fetchers for feed in fetcher.feeds]))
 
 
-def changes_only(sliced: DataFrame, column: str, previous: int | None = None) -> DataFrame:
+def changes_only(sliced: DataFrame, column: str) -> DataFrame:
     """Drop each result whose `column` equals that of the result polled just before it.
 
-    So 1, 1, 2, 1 becomes 1, 2, 1. Failures stay and are not compared. `previous` is the value
-    before the first result, if an earlier batch had one. The outcomes must be `sliced` by `POLL_ORDER`.
+    So 1, 1, 2, 1 becomes 1, 2, 1. Failures stay and are not compared. The outcomes must be `sliced` by `POLL_ORDER`.
     """
     polls = sliced.withColumn("failed", F.col("failure").isNotNull())
-    compared = with_lookback(
-        polls, ["failed"], POLL_ORDER, 1, lambda window: {"before": F.lag(column, 1, previous).over(window)}
-    )
+    compared = with_lookback(polls, ["failed"], POLL_ORDER, 1, lambda window: {"before": F.lag(column).over(window)})
     return compared.where(f"failed OR NOT (before <=> {column})").drop("failed", "before")
 
 
@@ -332,9 +329,16 @@ def failures(outcomes: DataFrame, topic: Topic) -> DataFrame:
     return outcomes.where("failure IS NOT NULL").selectExpr("seq", "entry_no", *columns)
 
 
+def message_name() -> list[Column]:
+    """An outcome's ``shard`` and ``log_offset``: the bits of ``seq`` and then ``entry_no``, so that they sort alike."""
+    offset = "shiftleft(seq & 4294967295, 31) + entry_no"
+    return [F.expr("CAST(shiftright(seq, 32) AS int) AS shard"), F.expr(f"{offset} AS log_offset")]
+
+
 def failure_messages(failed: DataFrame) -> DataFrame:
     """Rows of `failures` as the same error messages that `outcome_messages` makes of them."""
-    return encode(failed, FETCH_ERRORS, shard=F.col("entry_no"), log_offset=F.col("seq"), sent_at=F.col("ts"))
+    shard, log_offset = message_name()
+    return encode(failed, FETCH_ERRORS, shard=shard, log_offset=log_offset, sent_at=F.col("ts"))
 
 
 def outcome_messages(outcomes: DataFrame, topic: Topic) -> DataFrame:
@@ -346,8 +350,7 @@ def outcome_messages(outcomes: DataFrame, topic: Topic) -> DataFrame:
     failed = F.col("failure").isNotNull()
     return outcomes.select(
         F.when(failed, FETCH_ERRORS.name).otherwise(topic.name).alias("topic"),
-        F.col("entry_no").alias("shard"),
-        F.col("seq").alias("log_offset"),
+        *message_name(),
         F.col("fetched_at").alias("ingest_ts"),
         F.when(failed, error).otherwise(payload(topic)).alias("payload"),
     )

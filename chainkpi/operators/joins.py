@@ -57,7 +57,7 @@ def is_small(rows: DataFrame) -> bool:
     """
     stored = 0
     for path in rows.inputFiles():
-        stored += Folder(rows.sparkSession, unquote(path)).size()
+        stored += Folder(rows.sparkSession, unquote(path)).usage()[1]
         if stored > MAX_BROADCAST_BYTES:
             return False
     if not stored:

@@ -50,21 +50,18 @@ def key_violation(table: Table) -> Column:
     return F.expr(f"CASE WHEN {null_key} THEN 'null_key' WHEN {too_long or 'false'} THEN 'too_long' END")
 
 
-def with_common_key(rows: DataFrame, table: Table) -> DataFrame:
-    """Add `COMMON_KEY` to `rows` of `table`.
+def key_number(table: Table) -> str:
+    """The leading key column of `table` as an SQL expression of type bigint; its hash if it is a text."""
+    as_number = {"timestamp": "unix_micros", "date": "unix_date", "bigint": "", "string": "xxhash64"}
+    return f"CAST({as_number[table.types[table.key[0]]]}({table.key[0]}) AS bigint)"
 
-    The number is the leading key column, or its hash if that is a text. The texts each follow their
-    length, so different keys never read the same.
-    """
-    lead_type = table.types[table.key[0]]
-    as_number = {"timestamp": "unix_micros", "date": "unix_date", "bigint": "", "string": "xxhash64"}[lead_type]
-    rest = table.key if lead_type == "string" else table.key[1:]
-    texts = [f"length({column}) || ':' || {column}" for column in rest]
+
+def with_common_key(rows: DataFrame, table: Table) -> DataFrame:
+    """Add `COMMON_KEY` to `rows` of `table`. The texts each follow their length, so no two keys read the same."""
+    rest = table.key if table.types[table.key[0]] == "string" else table.key[1:]
+    texts = ", ".join(f"length({column}) || ':' || {column}" for column in rest)
     return rows.selectExpr(
-        "*",
-        f"CAST({as_number}({table.key[0]}) AS bigint) AS key_number",
-        f"concat({', '.join(texts)}) AS key_text",
-        f"'{table.name}' AS {TARGET}",
+        "*", f"{key_number(table)} AS key_number", f"concat({texts}) AS key_text", f"'{table.name}' AS {TARGET}"
     )
 
 
@@ -114,3 +111,10 @@ def latest_rows(rows: DataFrame, series: str = "coin", own_time_only: bool = Fal
         return rows.join(latest, "ts", "left_semi").select(*rows.columns)
     # As literals, the times reach the scan, and the table is not shuffled.
     return rows.where(F.col("ts").isin([F.timestamp_micros(F.lit(micros)) for (micros,) in set(times)]))
+
+
+def latest_rows_on_read(rows: DataFrame, series: str = "coin") -> DataFrame:
+    """`latest_rows` for a view: the times are looked up whenever the result is read, and bound the scan then."""
+    latest = rows.groupBy(series).agg(F.max("ts").alias("ts"))
+    recent = rows.where(F.col("ts") >= latest.agg(F.min("ts")).scalar())
+    return recent.join(latest, "ts", "left_semi").select(*rows.columns)

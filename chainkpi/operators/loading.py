@@ -1,22 +1,27 @@
-"""Loading one batch of messages or rows into the warehouse: each table's write rule, and the error log."""
+"""Loading one batch of messages or rows into the warehouse: each table's write rule, and the error log.
 
-from collections.abc import Callable, Sequence
+Every step can be repeated without effect, so a batch that stopped midway is simply loaded again.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
+from functools import partial
+from operator import call
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.operators import inserts
+from chainkpi.operators.block_merges import BLOCK_TABLES, plan_block_merge
 from chainkpi.operators.inserts import REMOVED_CREDITS, ROUTES, Route
 from chainkpi.operators.keyed import TARGET, union_all
-from chainkpi.operators.merges import accumulate, append_unseen, as_candidates, insert_first, replace_blocks
+from chainkpi.operators.merges import append_unseen, as_candidates, merge_into, plan_insertion
 from chainkpi.operators.messages import of_topics
-from chainkpi.session import run_concurrently
+from chainkpi.session import Stage, materialize, materialize_union, run_concurrently
 from chainkpi.sources.tables import ERROR_LOG, ETH_BLOCKS, GAS, HEALTH_LOG, TOKEN_SYMBOLS, Table
-from chainkpi.sources.warehouse import Update
-
-# A write rule stores the valid rows of its tables, and returns those that lost their key.
-WriteRule = Callable[[Update, Sequence[Table], DataFrame], list[DataFrame]]
+from chainkpi.sources.warehouse import Warehouse
 
 # Symbols and gas quotes repeat as a matter of course, so their repeats are no errors.
 _REPEATS_IGNORED = (TOKEN_SYMBOLS, GAS)
@@ -24,79 +29,110 @@ _REPEATS_IGNORED = (TOKEN_SYMBOLS, GAS)
 _INVALID_IGNORED = (TOKEN_SYMBOLS, HEALTH_LOG, ERROR_LOG)
 
 
-def load_messages(update: Update, messages: DataFrame, routes: Sequence[Route] = ROUTES) -> None:
+class _Plan(NamedTuple):
+    """What a write rule wants logged, and its writes. Those that destroy the evidence must follow the log."""
+
+    duplicates: Sequence[DataFrame] = ()
+    pardoned: Sequence[DataFrame] = ()
+    beside_log: Sequence[Callable[[], None]] = ()
+    after_log: Sequence[Callable[[], None]] = ()
+
+
+# From the valid rows for some tables, to the plan for storing them.
+_WriteRule = Callable[[Warehouse, Sequence[Table], DataFrame, Stage], _Plan]
+
+
+def load_messages(warehouse: Warehouse, messages: DataFrame, routes: Sequence[Route] = ROUTES) -> None:
     """Load `messages` along `routes`. Without any message for them, nothing is written."""
-    messages, routes = _split_by_topic(update, messages, routes)
-    if routes:
-        _load(update, inserts.targets_of(routes), lambda table: inserts.offered_rows(messages, table, routes))
+    with _by_topic(messages, routes) as (messages, routes):
+        if routes:
+            _load(warehouse, inserts.targets_of(routes), lambda table: inserts.offered_rows(messages, table, routes))
 
 
-def load_rows(update: Update, table: Table, rows: DataFrame, sent_at: datetime) -> None:
+def load_rows(warehouse: Warehouse, table: Table, rows: DataFrame, sent_at: datetime) -> None:
     """Load `rows` with the columns of a KPI `table` in bulk, under the same rules as its messages."""
-    _load(update, [table], lambda _: inserts.offered_directly(rows, table, sent_at))
+    _load(warehouse, [table], lambda _: inserts.offered_directly(rows, table, sent_at))
 
 
-def _split_by_topic(update: Update, messages: DataFrame, routes: Sequence[Route]) -> tuple[DataFrame, list[Route]]:
+@contextmanager
+def _by_topic(messages: DataFrame, routes: Sequence[Route]) -> Iterator[tuple[DataFrame, list[Route]]]:
     """The messages, in a form in which reading one topic skips the others, and the routes that have any."""
     messages = of_topics(messages, (route.topic for route in routes))
     if len(routes) == 1:
-        return messages, [] if messages.isEmpty() else list(routes)
-    messages = update.stage(messages, split_by="topic")
-    (present,) = messages.agg(F.collect_set("topic")).first()
-    return messages, [route for route in routes if route.topic.name in present]
+        yield messages, [] if messages.isEmpty() else list(routes)
+        return
+    messages = messages.sortWithinPartitions("topic").persist()
+    try:
+        (present,) = messages.agg(F.collect_set("topic")).first()
+        yield messages, [route for route in routes if route.topic.name in present]
+    finally:
+        messages.unpersist()
 
 
-def _load(update: Update, targets: Sequence[Table], offer: Callable[[Table], DataFrame]) -> None:
-    """Stage the rows on `offer` for each of `targets`, apply the write rules side by side, and log last."""
+def _load(warehouse: Warehouse, targets: Sequence[Table], offer: Callable[[Table], DataFrame]) -> None:
+    """Stage the rows on `offer` for each of `targets`, and plan and write the tables side by side."""
+    in_parallel = partial(run_concurrently, warehouse.spark)
+    rules = {table: _write_rule(table) for table in targets if table not in (ERROR_LOG, REMOVED_CREDITS)}
 
     def candidates(table: Table) -> tuple[str, DataFrame]:
-        rows = offer(table)
-        return table.name, as_candidates(update, table, rows) if _write_rule(table) is _keep_first else rows
-
-    offered = update.stage_union(dict(run_concurrently(update.spark, candidates, targets)), TARGET)
+        return table.name, as_candidates(table, offer(table)) if rules.get(table) is _keep_first else offer(table)
 
-    def apply(rule: WriteRule) -> list[DataFrame]:
-        own = [table for table in targets if _write_rule(table) is rule]
-        return rule(update, own, offered.where(_is_for(own)).where("reason IS NULL"))
+    def plan(rule: _WriteRule) -> _Plan:
+        own = [table for table in rules if rules[table] is rule]
+        return rule(warehouse, own, offered.where(_is_for(own)).where("reason IS NULL"), stage)
 
-    refused = run_concurrently(update.spark, apply, dict.fromkeys(map(_write_rule, targets)))
-    _write_log(update, targets, offered, [rows for frames in refused for rows in frames])
+    with ExitStack() as until:
+        stage = partial(materialize, until=until)
+        offered = materialize_union(dict(in_parallel(candidates, targets)), TARGET, until)
+        until.enter_context(warehouse.writing(*rules, *BLOCK_TABLES * (ETH_BLOCKS in rules)))
+        plans = in_parallel(plan, dict.fromkeys(rules.values()))
+        whole = _Plan(*([item for items in field for item in items] for field in zip(*plans)))
+        in_parallel(call, [partial(_write_log, warehouse, targets, offered, whole, stage), *whole.beside_log])
+        in_parallel(call, whole.after_log)
 
 
-def _write_rule(table: Table) -> WriteRule:
-    if table in (ERROR_LOG, REMOVED_CREDITS):
-        return _leave_to_log
+def _write_rule(table: Table) -> _WriteRule:
     return {ETH_BLOCKS: _replace_by_number, HEALTH_LOG: _keep_last_ping}.get(table, _keep_first)
 
 
-def _keep_first(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    _, refused, displaced = insert_first(update, tables, valid)
-    # Tables do not keep payloads, so a displaced row is logged as it was stored.
-    as_stored = [rows.withColumn("payload", F.to_json(F.struct(*table.columns))) for table, rows in displaced.items()]
-    return [rows.where(_is_for(tables, _REPEATS_IGNORED)) for rows in (refused, *as_stored)]
+def _keep_first(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
+    _, refused, displaced, write = plan_insertion(warehouse, tables, valid, stage)
+    duplicates = [rows.where(_is_for(tables, _REPEATS_IGNORED)) for rows in (refused, *displaced)]
+    return _Plan(duplicates, after_log=[write]) if displaced else _Plan(duplicates, beside_log=[write])
+
+
+def _replace_by_number(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
+    def labelled(rows: DataFrame | None) -> list[DataFrame]:
+        return [] if rows is None else [rows.withColumn(TARGET, F.lit(ETH_BLOCKS.name))]
+
+    merge = plan_block_merge(warehouse, valid, stage)
+    return _Plan(labelled(merge.refused), labelled(merge.pardoned), [merge.write], [merge.remember])
 
 
-def _replace_by_number(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    return [replace_blocks(update, valid).withColumn(TARGET, F.lit(ETH_BLOCKS.name))]
+def _keep_last_ping(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
+    def latest(stored: DataFrame, pings: DataFrame) -> DataFrame:
+        return stored.unionByName(pings).groupBy("api").agg(inserts.last_ping())
 
+    return _Plan(beside_log=[partial(merge_into, warehouse, HEALTH_LOG, valid.select(*HEALTH_LOG.columns), latest)])
 
-def _keep_last_ping(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    accumulate(update, HEALTH_LOG, valid, [inserts.last_ping()])
-    return []
 
+def _write_log(warehouse: Warehouse, targets: Sequence[Table], offered: DataFrame, plan: _Plan, stage: Stage) -> None:
+    """Log the invalid rows, the duplicates and the fetchers' own errors, each once however often they come."""
 
-def _leave_to_log(update: Update, tables: Sequence[Table], valid: DataFrame) -> list[DataFrame]:
-    return []
+    def as_duplicates(rows: DataFrame) -> DataFrame:
+        return inserts.rejection_log_rows(rows.withColumn("reason", F.lit("duplicate_key")))
 
+    def without(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
+        return stored.join(withdrawn, list(ERROR_LOG.key), "left_anti")
 
-def _write_log(update: Update, targets: Sequence[Table], offered: DataFrame, duplicates: Sequence[DataFrame]) -> None:
-    """Log the invalid rows, the `duplicates` and the fetchers' own errors, each once however often they come."""
     invalid = offered.where(_is_for(targets, _INVALID_IGNORED)).where("reason IS NOT NULL")
-    refused = [invalid, *(rows.withColumn("reason", F.lit("duplicate_key")) for rows in duplicates)]
-    log_rows = [inserts.rejection_log_rows(rows) for rows in refused]
+    log_rows = [inserts.rejection_log_rows(invalid), *map(as_duplicates, plan.duplicates)]
     if ERROR_LOG in targets:
         log_rows.append(offered.where(_is_for([ERROR_LOG])).where("reason IS NULL").select(*ERROR_LOG.columns))
-    append_unseen(update, ERROR_LOG, union_all(log_rows))
+    with warehouse.writing(ERROR_LOG):
+        for rows in plan.pardoned:
+            merge_into(warehouse, ERROR_LOG, as_duplicates(rows), without)
+        append_unseen(warehouse, ERROR_LOG, union_all(log_rows), stage)
 
 
 def _is_for(tables: Sequence[Table], but_not: Sequence[Table] = ()) -> Column:

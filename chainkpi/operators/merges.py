@@ -1,189 +1,152 @@
-"""Merging rows into warehouse tables. Each merge reads and rewrites only the partitions it must."""
+"""Merging rows into warehouse tables. Each merge reads and rewrites only the partitions it must.
+
+A merge is planned first and written later. Whatever is derived from the plan, such as log rows or totals, is
+written before the table. Repeating a batch that stopped at any point then completes it, and doubles nothing.
+The caller must be the tables' only writer from the planning to the writing.
+"""
 
 from collections.abc import Callable, Sequence
 from operator import call
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainkpi.operators import blocks, keyed
-from chainkpi.operators.joins import is_small
-from chainkpi.operators.keyed import COMMON_KEY, TARGET, union_all, upsert
-from chainkpi.session import run_concurrently
-from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS, Table
-from chainkpi.sources.warehouse import Update
+from chainkpi.operators import keyed
+from chainkpi.operators.keyed import COMMON_KEY, TARGET, union_all
+from chainkpi.session import Stage, run_concurrently
+from chainkpi.sources.tables import ARRIVAL, PART, Table
+from chainkpi.sources.warehouse import Warehouse
 
 MAX_BROADCAST_KEY_BYTES = 4 << 20
 _BYTES_PER_KEY_ROW = 64
 
-# Every block message, and every imported row that one replaced. It remembers who owns each second.
-BLOCK_HISTORY = Table("eth_block_history", f"{ETH_BLOCKS.schema}, payload string", key=("ts", ARRIVAL))
-
 
 class Insertion(NamedTuple):
-    """The effect of `insert_first`."""
+    """What `plan_insertion` has found, and the step that makes it so."""
 
     added: DataFrame
     refused: DataFrame  # Candidates whose key is held by another row.
-    displaced: dict[Table, DataFrame]  # Stored rows that gave way to a candidate which had arrived before them.
+    displaced: list[DataFrame]  # Stored rows that give way to an earlier arrival; readable until `write`.
+    write: Callable[[], None]
+
+
+class Extent(NamedTuple):
+    """Where in a table some rows fall, and how large their keys are in total."""
+
+    partitions: list[str]
+    least_number: int | None
+    greatest_number: int | None
+    key_bytes: int = 0
 
 
-def as_candidates(update: Update, table: Table, rows: DataFrame) -> DataFrame:
+def as_candidates(table: Table, rows: DataFrame) -> DataFrame:
     """Add the common key, the partition, and a ``row_id`` that tells copies apart once the rows are staged."""
-    return _located(update, table, rows).withColumn("row_id", F.monotonically_increasing_id())
+    return _located(table, rows).selectExpr("*", "monotonically_increasing_id() AS row_id")
 
 
-def insert_first(update: Update, tables: Sequence[Table], candidates: DataFrame) -> Insertion:
-    """Store the earliest arrival for each key. A redelivered message is neither added nor refused.
+def plan_insertion(warehouse: Warehouse, tables: Sequence[Table], candidates: DataFrame, stage: Stage) -> Insertion:
+    """Plan to store the earliest arrival for each key. A redelivered message is neither added nor refused.
 
     `candidates` are staged rows of `as_candidates`. The keys of all `tables` are checked together,
     so the number of shuffles does not grow with the number of tables. Each table then gets a plain
-    append, unless a candidate arrived before a row that an earlier batch stored.
+    append, but for the partitions in which a candidate arrived before a row that an earlier batch stored.
     """
-    stored_keys = _stored_keys(update, tables, candidates)
-    contests = update.stage(keyed.contested_keys(candidates, stored_keys))
-    decided = keyed.decide_candidates(candidates, contests, update.stage)
-    displacing, rewritten = contests.where("displaces"), {}
-    if stored_keys and not displacing.isEmpty():
-        rewritten = _extents(update, tables, decided.where("displaces"))
-
-    def write(table: Table) -> DataFrame | None:
+    stored_keys = _stored_keys(warehouse, tables, candidates)
+    contests = stage(keyed.contested_keys(candidates, stored_keys))
+    displacing = contests.where("displaces")
+    steps = [lambda: keyed.decide_candidates(candidates, contests, stage), lambda: stored_keys and displacing.count()]
+    decided, displacements = run_concurrently(warehouse.spark, call, steps)
+    rewritten = _extents(tables, decided.where("displaces")) if displacements else {}
+
+    def stored(table: Table, how: str) -> DataFrame:
+        rows = keyed.with_common_key(warehouse.stored_rows(table, rewritten[table].partitions), table)
+        return rows.join(displacing, list(COMMON_KEY), how)
+
+    def write(table: Table) -> None:
         added = decided.where(f"wins AND {TARGET} = '{table.name}'")
-        if table not in rewritten:
-            update.append(table, added)
-            return None
-        stored = keyed.with_common_key(update.stored_rows(table, rewritten[table].partitions), table)
-        kept = stored.join(displacing, list(COMMON_KEY), "left_anti")
-        update.replace(table, kept.unionByName(added, allowMissingColumns=True), rewritten[table].partitions)
-        return stored.join(displacing, list(COMMON_KEY), "left_semi")
-
-    displaced = dict(zip(tables, run_concurrently(update.spark, write, tables)))
-    return Insertion(decided.where("wins"), decided.where("loses"), {table: displaced[table] for table in rewritten})
+        if table in rewritten:
+            content = stored(table, "left_anti").unionByName(added.where("displaces"), allowMissingColumns=True)
+            warehouse.replace(table, content, rewritten[table].partitions)
+        warehouse.append(table, added.where("displaces IS NOT TRUE"))
+
+    return Insertion(
+        added=decided.where("wins"),
+        refused=decided.where("loses"),
+        displaced=[stored(table, "left_semi") for table in rewritten],
+        write=lambda: run_concurrently(warehouse.spark, write, tables),
+    )
 
 
-def append_unseen(update: Update, table: Table, rows: DataFrame) -> None:
-    """Append one of `rows` for each key that `table` lacks. Rows with the same key must be copies."""
-    update.append(table, _unseen_rows(update, table, rows))
+def unseen_rows(warehouse: Warehouse, table: Table, rows: DataFrame, stage: Stage) -> DataFrame:
+    """One of `rows` for each key that `table` lacks. Rows with the same key must be copies."""
+    if not warehouse.has(table):
+        return rows.distinct()
+    distinct = _located(table, stage(rows.distinct()))
+    for stored in _stored_keys(warehouse, [table], distinct):
+        distinct = distinct.join(stored, list(COMMON_KEY), "left_anti")
+    return distinct.select(*rows.columns)
 
 
-def mark_as_seen(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    """`append_unseen`, and return the appended rows."""
-    unseen = update.stage(_unseen_rows(update, table, rows))
-    update.append(table, unseen)
-    return unseen
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, stage: Stage) -> None:
+    warehouse.append(table, unseen_rows(warehouse, table, rows.select(*table.columns), stage))
 
 
 def merge_into(
-    update: Update, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    warehouse: Warehouse, table: Table, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
     """Replace the partitions that `rows` fall into by ``merge(their stored rows, rows)``."""
-    touched = list(update.folders(table))
-    if len(touched) > 1:
-        rows = update.stage(rows)
-        touched = _stored_partitions(update, table, rows)
-    update.replace(table, merge(update.stored_rows(table, touched), rows), touched)
+    if touched := rows.agg(F.expr(f"collect_set({table.partition})")).first()[0]:
+        warehouse.replace(table, merge(warehouse.stored_rows(table, touched), rows), touched)
 
 
-def accumulate(update: Update, table: Table, rows: DataFrame, totals: Sequence[Column], keep: str = "true") -> None:
-    """Fold `rows` into `table` by key. `totals` must aggregate each value column into itself."""
+def extent_in(table: Table, rows: DataFrame) -> Extent:
+    """Where in `table` the values lie that `rows` have for its leading key column."""
+    number = keyed.key_number(table)
+    return Extent(*rows.selectExpr(f"collect_set({table.partition})", f"min({number})", f"max({number})").first())
 
-    def add_up(frame: DataFrame) -> DataFrame:
-        return frame.groupBy(*table.key).agg(*totals)
 
-    merge_into(update, table, add_up(rows), lambda stored, added: add_up(stored.unionByName(added)).where(keep))
+def rows_within(warehouse: Warehouse, table: Table, extent: Extent) -> DataFrame:
+    """The stored rows in the partitions and the range of keys of `extent`. Both prune the scan."""
+    partitions = warehouse.partitions(table, extent.partitions)
+    warehouse.merge_small_files(table, partitions)
+    stored, lead = warehouse.stored_rows(table, partitions), table.key[0]
+    literal = {"timestamp": "timestamp_micros({}L)", "bigint": "{}L"}.get(table.types[lead])
+    if not literal or extent.least_number is None:
+        return stored
+    least, greatest = literal.format(extent.least_number), literal.format(extent.greatest_number)
+    return stored.where(f"{lead} >= {least} AND {lead} <= {greatest}")
 
 
-def replace_blocks(update: Update, candidates: DataFrame) -> DataFrame:
-    """Merge block messages into the Ethereum block table, and return the refused ones.
-
-    The related rows are settled with and without `candidates`, and only the difference is applied.
-    That keeps rows which compaction has merged away from coming back out of the history.
-    """
-    candidates = candidates.select(*BLOCK_HISTORY.stored_types)
-    imported = update.stored_rows(ETH_BLOCKS).where(f"{ARRIVAL} IS NULL")
-    history = update.stored_rows(BLOCK_HISTORY)
-    known = history.unionByName(imported, allowMissingColumns=True)
-    related = known
-    if update.folders(BLOCK_HISTORY) and not is_small(known):
-        related = blocks.related_blocks(known, candidates, update.stage)
-    owners = update.stage(blocks.owners_before_and_after(related, candidates))
-    changed = update.stage(blocks.changed_blocks(owners))
-    removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")
-
-    def write_table() -> None:
-        touched = _stored_partitions(update, ETH_BLOCKS, changed)
-        kept = update.stored_rows(ETH_BLOCKS, touched).subtract(removed)
-        update.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
-
-    def write_history() -> None:
-        replaced_imports = removed.where(f"{ARRIVAL} IS NULL")
-        update.append(BLOCK_HISTORY, candidates.distinct().unionByName(replaced_imports, allowMissingColumns=True))
-
-    run_concurrently(update.spark, call, [write_table, write_history])
-    return blocks.refused_blocks(history.unionByName(candidates.distinct()), owners.where("sign > 0"), update.stage)
-
-
-def _unseen_rows(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    distinct = rows.select(*table.columns).distinct()
-    if not update.folders(table):
-        return distinct
-    distinct = _located(update, table, update.stage(distinct))
-    for stored in _stored_keys(update, [table], distinct):
-        distinct = distinct.join(stored, list(COMMON_KEY), "left_anti")
-    return distinct.select(*table.columns)
+def _located(table: Table, rows: DataFrame) -> DataFrame:
+    return keyed.with_common_key(rows, table).selectExpr("*", f"{table.partition} AS {PART}")
 
 
-def _located(update: Update, table: Table, rows: DataFrame) -> DataFrame:
-    return keyed.with_common_key(rows, table).withColumn("part", update.partition_of(table))
-
-
-def _stored_partitions(update: Update, table: Table, rows: DataFrame) -> list[str]:
-    """The partitions of `table` that hold rows already and that some of `rows` fall into."""
-    stored = update.folders(table)
-    if not stored:
-        return []
-    (partitions,) = rows.agg(F.collect_set(update.partition_of(table))).first()
-    return sorted(stored.keys() & set(partitions))
-
-
-class _Extent(NamedTuple):
-    """Where in a table some rows fall, and how large their keys are in total."""
-
-    partitions: list[str]
-    least_number: int
-    greatest_number: int
-    key_bytes: int
-
-
-def _extents(update: Update, tables: Sequence[Table], rows: DataFrame) -> dict[Table, _Extent]:
+def _extents(tables: Sequence[Table], rows: DataFrame) -> dict[Table, Extent]:
     extents = rows.groupBy(TARGET).agg(
-        F.collect_set("part"),
+        F.collect_set(PART),
         F.min("key_number"),
         F.max("key_number"),
         F.expr(f"sum(octet_length(key_text) + {_BYTES_PER_KEY_ROW})"),
     )
     by_name = {table.name: table for table in tables}
-    return {by_name[name]: _Extent(*extent) for name, *extent in extents.collect()}
+    return {by_name[name]: Extent(*extent) for name, *extent in extents.collect()}
 
 
-def _stored_keys(update: Update, tables: Sequence[Table], rows: DataFrame) -> list[DataFrame]:
+def _stored_keys(warehouse: Warehouse, tables: Sequence[Table], rows: DataFrame) -> list[DataFrame]:
     """The common keys and arrivals of the stored rows that may share a key with `rows`.
 
-    Partitions and the range of the leading key prune the scans. The keys of a small batch are also
-    broadcast, so that only their matches are shuffled.
+    The keys of a small batch are broadcast, so that only their matches are shuffled.
     """
-    if not any(map(update.folders, tables)):
+    if not any(map(warehouse.has, tables)):
         return []
-    extents, nearby = _extents(update, tables, rows), []
-    for table, (partitions, least, greatest, _) in extents.items():
-        if update.folders(table).keys().isdisjoint(partitions):
-            continue
-        stored, lead = update.stored_rows(table, partitions), table.key[0]
-        if literal := {"timestamp": "timestamp_micros({}L)", "bigint": "{}L"}.get(table.types[lead]):
-            stored = stored.where(f"{lead} >= {literal.format(least)} AND {lead} <= {literal.format(greatest)}")
-        columns = [*COMMON_KEY, ARRIVAL] if table.tracks_arrival else COMMON_KEY
-        nearby.append(keyed.with_common_key(stored, table).selectExpr(*columns))
+    extents = _extents(tables, rows)
+
+    def keys_of(table: Table) -> DataFrame:
+        stored = keyed.with_common_key(rows_within(warehouse, table, extents[table]), table)
+        return stored.select(*COMMON_KEY, *[ARRIVAL] * table.tracks_arrival)
+
+    nearby = run_concurrently(warehouse.spark, keys_of, filter(warehouse.has, extents))
     if nearby and sum(extent.key_bytes for extent in extents.values()) <= MAX_BROADCAST_KEY_BYTES:
         return [union_all(nearby).join(F.broadcast(rows.select(*COMMON_KEY)), list(COMMON_KEY), "left_semi")]
     return nearby

@@ -18,6 +18,9 @@ GWEI_PER_ETH = 10**9
 # A page that ends within this many rows is cut from the top rows; a deeper one needs a full sort.
 MAX_TOP_ROWS = 100_000
 
+# `lookup_join` plans by the sizes that it finds now. A view outlives those, so it leaves the plan to Spark.
+Join = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Link:
@@ -69,10 +72,10 @@ def daily_price(prices: DataFrame, coins: Sequence[str] = MAIN_COINS) -> DataFra
     return days.agg(F.count("*").alias("stored_rows"), F.avg("price").alias("price"))
 
 
-def blocks_with_gas(blocks: DataFrame, gas: DataFrame) -> DataFrame:
+def blocks_with_gas(blocks: DataFrame, gas: DataFrame, join: Join = lookup_join) -> DataFrame:
     """The Ethereum blocks that have a gas quote, with that quote."""
     quotes = gas.withColumnRenamed("block_number", "identifier")
-    return lookup_join(blocks, quotes, ["identifier"]).select(*blocks.columns, *tables.GAS.values)
+    return join(blocks, quotes, ["identifier"]).select(*blocks.columns, *tables.GAS.values)
 
 
 def gas_in_dollars(blocks: DataFrame, gas: DataFrame, prices: DataFrame) -> DataFrame:
@@ -88,9 +91,9 @@ def gas_in_dollars(blocks: DataFrame, gas: DataFrame, prices: DataFrame) -> Data
     )
 
 
-def node_map(nodes: DataFrame, countries: DataFrame) -> DataFrame:
+def node_map(nodes: DataFrame, countries: DataFrame, join: Join = lookup_join) -> DataFrame:
     """Node counts at their country's coordinates. Countries that are not listed disappear."""
-    located = lookup_join(nodes, countries.withColumnRenamed("iso_code", "country"), ["country"])
+    located = join(nodes, countries.withColumnRenamed("iso_code", "country"), ["country"])
     return located.select("ts", "coin", "latitude", "longitude", "nodes")
 
 

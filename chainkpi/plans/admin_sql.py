@@ -25,25 +25,26 @@ _CELLS = (
 WAREHOUSE_BOOTSTRAP = f"""
     SELECT * FROM ({" UNION ALL ".join(_CELLS)}) cells(file_name, row_key, column_name, text_value, number_value)"""
 
-_CHANGES = messages(
-    "ADMIN_CHANGES",
-    "entity text, action text, id text, row object new_row, row.aggregation_interval integer aggregation_interval, "
-    "row.fetch_interval integer fetch_interval, row.alert_type text alert_type, "
-    "row.alert_lower number alert_lower, row.alert_upper number alert_upper",
-)
-_LAST_VERSIONS = first_per_key(
-    f"""SELECT * REPLACE (id AS topic) FROM ({_CHANGES})
-        WHERE ok AND entity = 'topics' AND id IS NOT NULL AND action IN ('insert', 'update', 'delete')
-        UNION ALL BY NAME SELECT *, 'insert' AS action FROM ({TOPIC_CONFIG})""",
-    "topic",
-    "*",
-    "ingest_ts DESC NULLS LAST, shard DESC, log_offset DESC",
-)
-ADMIN_CHANGES_MERGE = f"""
-    SELECT topic, aggregation_interval, fetch_interval, alert_type, alert_lower, alert_upper
-    FROM ({_LAST_VERSIONS}) WHERE action <> 'delete'"""
 
-DATA_FRESHNESS = f"""
+def changed(entity: str, stored: str, key: str, fields: str, max_key_length: int | None = None) -> str:
+    """The lookup `stored` after the changes to `entity`. Its other columns are written ``name type``."""
+    typed = [field.split() for field in fields.split(", ")]
+    members = ", ".join(f"row.{name} {kind} {name}" for name, kind in typed)
+    changes = messages("ADMIN_CHANGES", f"entity text, action text, id text, row object new_row, {members}")
+    last_versions = first_per_key(
+        f"""SELECT * EXCLUDE (topic), id AS {key} FROM ({changes})
+            WHERE ok AND entity = '{entity}' AND action IN ('insert', 'update', 'delete')
+                AND {f"length(id) <= {max_key_length}" if max_key_length else "id IS NOT NULL"}
+            UNION ALL BY NAME SELECT *, 'insert' AS action FROM ({stored})""",
+        key,
+        "*",
+        "ingest_ts DESC NULLS LAST, shard DESC, log_offset DESC",
+    )
+    return f"SELECT {key}, {', '.join(name for name, _ in typed)} FROM ({last_versions}) WHERE action <> 'delete'"
+
+
+def freshness(config: str) -> str:
+    return f"""
     SELECT topic, last_ts, if(epoch({AS_OF}) - epoch(last_ts) > fetch_interval, 'late', 'on-time') AS status
     FROM ({STREAM_PROCESSOR_RUN})
     JOIN (VALUES
@@ -52,11 +53,22 @@ DATA_FRESHNESS = f"""
         ('kpi_nodes', 'RAW_G_NODE_DISTRIBUTION'), ('kpi_node_totals', 'RAW_G_N_PER_TIME'),
         ('kpi_rich_accounts', 'RAW_G_RICH_ACC'), ('kpi_tokens', 'RAW_E_TOKEN'),
         ('kpi_news', 'RAW_G_NEWS'), ('kpi_gini', 'RAW_G_GINI')) labels(table_name, topic) USING (table_name)
-    JOIN ({TOPIC_CONFIG}) USING (topic)"""
+    JOIN ({config}) USING (topic)"""
 
-FETCHER_HEALTH_STATUS = f"""
-    SELECT *, if(epoch({AS_OF}) - epoch(last_ping) > {setting("health_ping_interval")}, 'down', 'up') AS status
-    FROM ({INGEST_HEARTBEATS})"""
+
+def health(settings: str) -> str:
+    is_silent = f"epoch({AS_OF}) - epoch(last_ping) > {setting('health_ping_interval', settings)}"
+    return f"SELECT *, if({is_silent}, 'down', 'up') AS status FROM ({INGEST_HEARTBEATS})"
+
+
+ADMIN_CHANGES_MERGE = changed(
+    "topics",
+    TOPIC_CONFIG,
+    "topic",
+    "aggregation_interval integer, fetch_interval integer, alert_type text, alert_lower number, alert_upper number",
+)
+DATA_FRESHNESS = freshness(TOPIC_CONFIG)
+FETCHER_HEALTH_STATUS = health(shared_sql.SETTINGS)
 
 FEED_POLL_GAPS = f"""
     SELECT feed, fetched_at::DATE AS day, count(*) AS polls, max(gap) / 1e6 AS longest_gap,

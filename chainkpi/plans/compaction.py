@@ -1,12 +1,13 @@
 """The retention jobs: replacing old rows of the warehouse's time series by coarser ones."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
 from chainkpi.operators import monitoring, retention, views
+from chainkpi.operators.block_merges import BLOCK_TABLES, index_blocks
 from chainkpi.operators.inserts import routes_to
 from chainkpi.operators.loading import load_messages
 from chainkpi.operators.lookups import integer_setting
@@ -14,11 +15,11 @@ from chainkpi.operators.retention import Policy, Rule
 from chainkpi.plans import DEFAULT_AS_OF
 from chainkpi.plans.fetch import fetch_coin_quotes
 from chainkpi.plans.shared import current_lookup, open_outbox, open_warehouse
-from chainkpi.session import run_concurrently
+from chainkpi.session import materialize, run_concurrently
 from chainkpi.sources import tables
 from chainkpi.sources.broker import read_messages
 from chainkpi.sources.inputs import read_input
-from chainkpi.sources.warehouse import Update, Warehouse
+from chainkpi.sources.warehouse import Warehouse
 
 FIVE_MINUTES = Policy(DEFAULT_AS_OF, delay=SECONDS_PER_DAY, interval=300)
 TEN_MINUTES = Policy(DEFAULT_AS_OF, delay=SECONDS_PER_DAY, interval=600)
@@ -26,9 +27,13 @@ ONE_DAY = Policy(DEFAULT_AS_OF, delay=SECONDS_PER_DAY, interval=SECONDS_PER_DAY)
 
 
 def compact(warehouse: Warehouse, policies: dict[Rule, Policy]) -> None:
-    """Compact the tables of `policies`: all of them, or none if the run fails or is stopped."""
-    with warehouse.update() as update:
-        run_concurrently(warehouse.spark, lambda rule: _compact_table(update, rule, policies[rule]), policies)
+    """Compact the tables of `policies`. A run that fails or is stopped loses nothing, and can be repeated."""
+    run_concurrently(warehouse.spark, lambda rule: _compact_table(warehouse, rule, policies[rule]), policies)
+
+
+def compact_as_configured(warehouse: Warehouse, as_of: datetime) -> None:
+    """Compact `warehouse` by its own topic configuration and settings."""
+    compact(warehouse, configured_policies(warehouse.read(tables.TOPIC_CONFIG), warehouse.read(tables.SETTINGS), as_of))
 
 
 def configured_policies(config: DataFrame, settings: DataFrame, as_of: datetime) -> dict[Rule, Policy]:
@@ -50,13 +55,15 @@ def history_compaction(
 ) -> DataFrame:
     """The daily retention job. Returns each table's rows per day before and after the run."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, tables.HISTORY_TABLES)
-    before = warehouse.snapshot()
-    config, settings = (current_lookup(before, data_dir, table) for table in (tables.TOPIC_CONFIG, tables.SETTINGS))
+
+    def rows_per_day(name: str) -> DataFrame:
+        days = monitoring.row_times(warehouse.read, tables.HISTORY_TABLES).groupBy("table_name", "day")
+        return days.agg(F.count("*").alias(name))
+
+    before = materialize(rows_per_day("rows_before"))
+    config, settings = (current_lookup(warehouse, data_dir, table) for table in (tables.TOPIC_CONFIG, tables.SETTINGS))
     compact(warehouse, configured_policies(config, settings, as_of))
-    old = monitoring.row_times(before.read, tables.HISTORY_TABLES).withColumn("kept", F.lit(False))
-    new = monitoring.row_times(warehouse.snapshot().read, tables.HISTORY_TABLES).withColumn("kept", F.lit(True))
-    days = old.unionByName(new).groupBy("table_name", "day")
-    return days.agg(F.expr("count_if(NOT kept) AS rows_before"), F.expr("count_if(kept) AS rows_after"))
+    return before.join(rows_per_day("rows_after"), ["table_name", "day"], "left").fillna(0, "rows_after")
 
 
 def compact_exchange_prices(
@@ -108,8 +115,7 @@ def compaction_rerun_late_rows(
     """
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, [tables.PRICES])
     compact(warehouse, {retention.PRICES: Policy(policy.as_of - first_run_age, policy.delay, policy.interval)})
-    with warehouse.update() as update:
-        load_messages(update, read_input(spark, data_dir, "topic_messages"), routes_to(tables.PRICES))
+    load_messages(warehouse, read_input(spark, data_dir, "topic_messages"), routes_to(tables.PRICES))
     compact(warehouse, {retention.PRICES: policy})
     return warehouse.read(tables.PRICES)
 
@@ -121,8 +127,7 @@ def prices_end_to_end(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
     outbox = open_outbox(spark, None)
     fetch_coin_quotes(spark, data_dir, outbox)
-    with warehouse.update() as update:
-        load_messages(update, read_messages(spark, outbox), routes_to(tables.PRICES, tables.ERROR_LOG))
+    load_messages(warehouse, read_messages(spark, outbox), routes_to(tables.PRICES, tables.ERROR_LOG))
     compact(warehouse, {retention.PRICES: policy})
     return views.daily_price(warehouse.read(tables.PRICES))
 
@@ -135,28 +140,29 @@ def _compact_one(
     return warehouse.read(rule.table)
 
 
-def _compact_table(update: Update, rule: Rule, policy: Policy) -> None:
+def _compact_table(warehouse: Warehouse, rule: Rule, policy: Policy) -> None:
     """Rewrite the partitions that have old rows, except those that an earlier run has finished.
 
     When buckets divide the day evenly from midnight, they are the same in every run and none spans
     two partitions. A wholly old partition then stays as it is until something is added to it, so the
     daily run reads a day or two instead of the whole history.
     """
-    table, job = rule.table, f"compaction {rule.table.name}"
-    day_micros, width = SECONDS_PER_DAY * MICROS_PER_SECOND, policy.interval * MICROS_PER_SECOND
+    table, day_micros, width = rule.table, SECONDS_PER_DAY * MICROS_PER_SECOND, policy.interval * MICROS_PER_SECOND
     aligned = day_micros % width == 0 and epoch_micros(policy.as_of) % width == 0
-    finished = (update.progress(job) or {}) if aligned else {}
-    pending = [
-        partition
-        for partition, folders in update.folders(table).items()
-        if int(partition) * day_micros < policy.cutoff_micros and finished.get(partition) != [policy.interval, folders]
-    ]
-    if not pending:
-        return
-    update.replace(table, retention.compacted(update.stored_rows(table, pending), rule, policy), pending)
-    wholly_old = {
-        partition: [policy.interval, folders]
-        for partition, folders in update.folders(table).items()
-        if aligned and (int(partition) + update.layout.days_per_partition) * day_micros <= policy.cutoff_micros
-    }
-    update.record_progress(job, wholly_old)
+
+    def state(day: str) -> str:
+        return f"compacted-to-{policy.interval}s-in-{warehouse.size(table, day)}-bytes"
+
+    with warehouse.writing(*(BLOCK_TABLES if table is tables.ETH_BLOCKS else [table])):
+        starts = {day: epoch_micros(date.fromisoformat(day)) for day in warehouse.partitions(table)}
+        finished = {day for day, note in warehouse.notes(table) if aligned and note == state(day)}
+        pending = [day for day, start in starts.items() if start < policy.cutoff_micros and day not in finished]
+        if not pending:
+            return
+        compacted = retention.compacted(warehouse.stored_rows(table, pending), rule, policy)
+        if table is tables.ETH_BLOCKS:
+            index_blocks(warehouse, compacted)
+        warehouse.replace(table, compacted, pending)
+        for day in pending:
+            if aligned and starts[day] + day_micros <= policy.cutoff_micros:
+                warehouse.note(table, day, state(day))

@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 from chainkpi.operators import feeds, sentiment
 from chainkpi.operators.feeds import Fetcher
 from chainkpi.operators.keyed import union_all
-from chainkpi.operators.messages import decode
 from chainkpi.operators.ordered import sliced_by_range
 from chainkpi.operators.sentiment import POST_KEY, LexiconRules
-from chainkpi.plans.shared import checkpoint_in, open_outbox, open_warehouse, read_lookup
+from chainkpi.plans.shared import open_outbox, open_warehouse, read_lookup
 from chainkpi.session import materialize
 from chainkpi.sources import topics
 from chainkpi.sources.broker import publish, read_messages
 from chainkpi.sources.inputs import read_input, stream_input
-from chainkpi.sources.tables import ARRIVAL, LEXICON
+from chainkpi.sources.tables import LEXICON
 from chainkpi.sources.topics import Topic
-from chainkpi.streaming.follower import feed_follower
+from chainkpi.sources.warehouse import Warehouse
+from chainkpi.streaming.follower import current_changes, feed_follower
 
 
 def fetch_coin_quotes(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
@@ -52,10 +52,10 @@ def fetch_gas_quotes_stream(
 ) -> DataFrame:
     """Follow the gas polls as a stream, and publish a quote whenever the block number changes.
 
-    With the same `state_dir`, a later run continues after the last poll that this one saw.
+    With the same `state_dir`, a later run judges new polls among the earlier ones, however late they land.
     """
-    quotes = decode(_follow(spark, data_dir, [feeds.GAS], outbox, state_dir), topics.GAS)
-    return quotes.selectExpr(f"{ARRIVAL}.log_offset AS seq", *topics.GAS.columns)
+    state = _follow(spark, data_dir, [feeds.GAS], open_outbox(spark, outbox), state_dir)
+    return current_changes(state, feeds.GAS).select("seq", *topics.GAS.columns)
 
 
 def fetch_token_metrics(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
@@ -103,12 +103,13 @@ def fetch_error_events(spark: SparkSession, data_dir: str, outbox: str | None =
 def fetch_all_feeds(
     spark: SparkSession, data_dir: str, outbox: str | None = None, state_dir: str | None = None
 ) -> DataFrame:
-    """Follow all ten feeds as one stream into one outbox, and count its distinct messages per topic.
+    """Follow all ten feeds as one stream into one outbox, and count its messages per topic.
 
     With the same `state_dir`, a later run reads only the responses that have landed since.
     """
-    published = _follow(spark, data_dir, feeds.FETCHERS, outbox, state_dir).groupBy("topic")
-    return published.agg(F.count_distinct("shard", "log_offset").alias("messages"))
+    outbox = open_outbox(spark, outbox)
+    _follow(spark, data_dir, feeds.FETCHERS, outbox, state_dir)
+    return read_messages(spark, outbox).groupBy("topic").agg(F.count("*").alias("messages"))
 
 
 def post_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,15 +141,13 @@ def _fetch(spark: SparkSession, data_dir: str, fetcher: Fetcher, outbox: str | N
 
 
 def _follow(
-    spark: SparkSession, data_dir: str, fetchers: Sequence[Fetcher], outbox: str | None, state_dir: str | None
-) -> DataFrame:
-    """Catch up with the stream of responses, and return all messages in the outbox."""
-    outbox, state = open_outbox(spark, outbox), open_warehouse(spark, data_dir, state_dir)
-    responses, lexicon = stream_input(spark, data_dir, "api_responses"), None
-    if feeds.POSTS in fetchers:
-        lexicon = read_lookup(spark, data_dir, LEXICON)
-    feed_follower(responses, fetchers, outbox, state, checkpoint_in(state, "feeds"), lexicon).drain()
-    return read_messages(spark, outbox)
+    spark: SparkSession, data_dir: str, fetchers: Sequence[Fetcher], outbox: str, state_dir: str | None
+) -> Warehouse:
+    """Catch up with the stream of responses, and return the follower's state."""
+    state = open_warehouse(spark, data_dir, state_dir)
+    lexicon = read_lookup(spark, data_dir, LEXICON) if feeds.POSTS in fetchers else None
+    feed_follower(stream_input(spark, data_dir, "api_responses"), fetchers, outbox, state, lexicon).drain()
+    return state
 
 
 def _publish(outcomes: DataFrame, topic: Topic, outbox: str | None) -> DataFrame:

@@ -131,6 +131,12 @@ FETCH_ETH_NODE_CENSUS = f"""
         (sum(amount) OVER (PARTITION BY seq))::BIGINT AS node_count
     FROM ({_COUNTRIES}) WHERE usable AND amount <> 0
     QUALIFY entry_no = max(entry_no) OVER (PARTITION BY seq, code)"""
+NODE_SNAPSHOTS = f"""
+    SELECT seq, 'BTC' AS coin, to_timestamp(taken_at) AS ts, total_nodes AS node_count
+    FROM ({_PEER_BODIES}) WHERE readable
+    UNION ALL
+    SELECT seq, 'ETH', fetched_at, coalesce(node_count, 0) FROM ({_COUNTRY_BODIES})
+    LEFT JOIN (SELECT DISTINCT seq, node_count FROM ({FETCH_ETH_NODE_CENSUS})) USING (seq) WHERE readable"""
 
 _SOCIAL_BODIES = _bodies("social:BTC.X social:ETH.X", "messages list", "messages IS NOT NULL")
 _POST_ENTRIES = typed_json(

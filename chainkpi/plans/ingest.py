@@ -11,25 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.operators import monitoring
-from chainkpi.operators.inserts import ROUTES, Route, routes_of_layers, routes_to
+from chainkpi.operators.inserts import Route, routes_of_layers, routes_to
 from chainkpi.plans.shared import checkpoint_in, open_warehouse
 from chainkpi.sources import tables
-from chainkpi.sources.inputs import read_input, stream_input
+from chainkpi.sources.inputs import FILES_PER_BATCH, stream_input
 from chainkpi.sources.tables import Table
-from chainkpi.sources.warehouse import Snapshot
-from chainkpi.streaming.jobs import DEFAULT_INTERVAL_SECONDS, StreamJob
-from chainkpi.streaming.processor import processor, replay_log
+from chainkpi.sources.warehouse import Warehouse
+from chainkpi.streaming.jobs import DEFAULT_INTERVAL_SECONDS, StreamJob, follow
+from chainkpi.streaming.processor import processor
 
 
 def stream_processor_run(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, checkpoint_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    checkpoint_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Load all sixteen topics, stopping and resuming midway, and summarise the tables."""
+    """Load all sixteen topics, stopping after the first batch and resuming, and summarise the tables."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, tables.HISTORY_TABLES)
-    log = read_input(spark, data_dir, "topic_messages")
-    replay_log(log, warehouse, checkpoint_dir or checkpoint_in(warehouse, "replay"), ROUTES)
-    listed = [*tables.KPI_TABLES, tables.TOKEN_SYMBOLS, tables.HEALTH_LOG]
-    return monitoring.table_summaries(warehouse.snapshot().read, listed)
+    messages = stream_input(spark, data_dir, "topic_messages", files_per_batch)
+    follow([processor(messages, warehouse, checkpoint_dir or checkpoint_in(warehouse, "all"))], until=lambda: True)
+    return monitoring.table_summaries(warehouse.read, [*tables.KPI_TABLES, tables.TOKEN_SYMBOLS, tables.HEALTH_LOG])
 
 
 def speed_layer_ingest(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -49,9 +52,9 @@ def batch_layer_ingest(
 ) -> DataFrame:
     """Load the batch layer at an interval for `run_seconds` and once more on stopping; summarise its tables."""
     routes, deadline = routes_of_layers(["batch"]), time.monotonic() + run_seconds
-    job = _processor(spark, data_dir, warehouse_dir, "batch", routes)
-    job.follow(lambda: time.monotonic() >= deadline, interval_seconds)
-    return monitoring.table_summaries(job.warehouse.snapshot().read, _targets(routes))
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, _targets(routes))
+    follow([_processor(warehouse, data_dir, "batch", routes, interval_seconds)], lambda: time.monotonic() >= deadline)
+    return monitoring.table_summaries(warehouse.read, _targets(routes))
 
 
 def ingest_rejected_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -62,11 +65,10 @@ def ingest_rejected_messages(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def ingest_exchange_prices_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Append exchange prices exactly once, across a stop, a restart and a batch that comes twice."""
+    """Append exchange prices exactly once, stopping after the first batch and resuming from the checkpoint."""
     table = tables.EXCHANGE_PRICES
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, [table])
-    log = read_input(spark, data_dir, "topic_messages")
-    replay_log(log, warehouse, checkpoint_in(warehouse, f"replay-{table.name}"), routes_to(table))
+    follow([_processor(warehouse, data_dir, table.name, routes_to(table))], until=lambda: True)
     return warehouse.read(table)
 
 
@@ -122,17 +124,17 @@ def _ingest_table(spark: SparkSession, data_dir: str, warehouse_dir: str | None,
 
 def _ingest(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, routes: Sequence[Route]
-) -> Snapshot:
-    job = _processor(spark, data_dir, warehouse_dir, name, routes)
-    job.drain()
-    return job.warehouse.snapshot()
+) -> Warehouse:
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, _targets(routes))
+    _processor(warehouse, data_dir, name, routes).drain()
+    return warehouse
 
 
 def _processor(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None, name: str, routes: Sequence[Route]
+    warehouse: Warehouse, data_dir: str, name: str, routes: Sequence[Route], interval_seconds: float = 0
 ) -> StreamJob:
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir, _targets(routes))
-    return processor(stream_input(spark, data_dir, "topic_messages"), warehouse, checkpoint_in(warehouse, name), routes)
+    messages = stream_input(warehouse.spark, data_dir, "topic_messages")
+    return processor(messages, warehouse, checkpoint_in(warehouse, name), routes, interval_seconds)
 
 
 def _targets(routes: Sequence[Route]) -> list[Table]:

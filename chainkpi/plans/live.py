@@ -8,9 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from chainkpi.operators.messages import layer_of
+from chainkpi.operators.monitoring import unbroken_spells
+from chainkpi.operators.totals import RunningTotals
 from chainkpi.plans.shared import checkpoint_in, open_warehouse
 from chainkpi.sources.inputs import stream_input
-from chainkpi.sources.tables import Table
 from chainkpi.sources.warehouse import Warehouse
 from chainkpi.streaming import live
 from chainkpi.streaming.jobs import StreamJob
@@ -18,13 +19,15 @@ from chainkpi.streaming.jobs import StreamJob
 
 def stream_price_buckets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each coin's lowest, highest and mean exchange price per ten minutes."""
-    return _catch_up(spark, data_dir, warehouse_dir, "kpi_exchange_prices", live.price_buckets, live.PRICE_BUCKETS)
+    buckets = _catch_up(spark, data_dir, warehouse_dir, "kpi_exchange_prices", live.price_buckets, live.PRICE_BUCKETS)
+    return buckets.selectExpr("* EXCEPT (total)", "try_divide(total, quotes) AS average")
 
 
 def stream_hourly_sentiment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each coin's posts, bullish and bearish votes and mean score per hour."""
     hours = _catch_up(spark, data_dir, warehouse_dir, "topic_messages", live.hourly_sentiment, live.HOURLY_SENTIMENT)
-    return hours.selectExpr("* EXCEPT (scored, score_total)", "try_divide(score_total, scored) AS mean_score")
+    mean_score = "try_divide(score_total, scored) AS mean_score"
+    return hours.where("posts > 0").selectExpr("* EXCEPT (scored, score_total)", mean_score)
 
 
 def stream_btc_balances(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -35,13 +38,14 @@ def stream_btc_balances(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def stream_fetcher_uptime(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each fetcher's spells of heartbeats that are at most a minute apart."""
-    return _catch_up(spark, data_dir, warehouse_dir, "topic_messages", live.fetcher_uptime, live.UPTIME_SPELLS)
+    daily = _catch_up(spark, data_dir, warehouse_dir, "topic_messages", live.fetcher_uptime, live.DAILY_UPTIME)
+    return unbroken_spells(daily, live.MAX_PING_GAP_SECONDS)
 
 
 def topic_routing_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each subscribed topic's layer and traffic. It shows producers that write to a misspelt topic."""
     traffic = _catch_up(spark, data_dir, warehouse_dir, "topic_messages", live.topic_traffic, live.TOPIC_TRAFFIC)
-    return traffic.select("topic", layer_of("topic").alias("layer"), *live.TOPIC_TRAFFIC.values)
+    return traffic.select("topic", layer_of("topic").alias("layer"), *traffic.columns[1:])
 
 
 def _catch_up(
@@ -50,8 +54,8 @@ def _catch_up(
     warehouse_dir: str | None,
     source: str,
     job: Callable[[DataFrame, Warehouse, str], StreamJob],
-    table: Table,
+    totals: RunningTotals,
 ) -> DataFrame:
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    job(stream_input(spark, data_dir, source), warehouse, checkpoint_in(warehouse, table.name)).drain()
-    return warehouse.read(table)
+    job(stream_input(spark, data_dir, source), warehouse, checkpoint_in(warehouse, totals.name)).drain()
+    return totals.read(warehouse)

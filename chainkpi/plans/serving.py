@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from chainkpi.functions.times import utc_day, utc_hour, utc_week
 from chainkpi.operators import alerts, cubes, monitoring, views
-from chainkpi.operators.keyed import latest_rows, union_all
+from chainkpi.operators.keyed import latest_rows, latest_rows_on_read, union_all
 from chainkpi.plans import DEFAULT_AS_OF
-from chainkpi.plans.admin import bootstrap
-from chainkpi.plans.shared import checkpoint_in, open_warehouse, read_loaded, read_lookup
+from chainkpi.plans.admin import catch_up, set_up
+from chainkpi.plans.shared import read_loaded, read_lookup
+from chainkpi.session import run_concurrently
 from chainkpi.sources import tables
-from chainkpi.sources.inputs import SCHEMAS, read_input, stream_input
+from chainkpi.sources.inputs import SCHEMAS, read_input
 from chainkpi.sources.tables import Table
-from chainkpi.sources.warehouse import Snapshot
-from chainkpi.streaming.processor import processor
+from chainkpi.sources.warehouse import Warehouse
 
 # Two views share the name of a table but hold a join, so the tables themselves get this prefix.
 STORED_PREFIX = "dw_"
+_STORED_VIEWS = {table: STORED_PREFIX + table.name for table in (*tables.LOADED_TABLES, *tables.LOOKUP_TABLES)}
 
 # The tables that dashboards read unchanged, by the names that they use.
 SERVED_TABLES = {
@@ -42,54 +43,61 @@ SERVED_TABLES = {
 }
 
 
-def dashboard_views(read: Callable[[Table], DataFrame], as_of: datetime) -> dict[str, DataFrame]:
-    """Every view that dashboards use, by name."""
+def dashboard_views(read: Callable[[Table], DataFrame], as_of: datetime | None) -> dict[str, DataFrame]:
+    """Every view that dashboards use, by name. None holds anything that was looked up when it was defined."""
     return {
         **{name: read(table) for name, table in SERVED_TABLES.items()},
         "KPI_G_PRICE_DIFF": views.price_spread(read(tables.EXCHANGE_PRICES)),
         "KPI_B_PRICES": views.daily_price(read(tables.PRICES), ["BTC"]).select("day", "price"),
         "KPI_E_PRICES": views.daily_price(read(tables.PRICES), ["ETH"]).select("day", "price"),
-        "KPI_E_BLOCK": views.blocks_with_gas(read(tables.ETH_BLOCKS), read(tables.GAS)),
-        "KPI_G_NODE_DISTRIBUTION": views.node_map(read(tables.NODES), read(tables.COUNTRIES)),
-        "KPI_G_PRICES_LATEST": latest_rows(read(tables.PRICES)),
-        "KPI_G_PRICE_DIFF_LATEST": views.price_spread(latest_rows(read(tables.EXCHANGE_PRICES))),
-        "KPI_G_RICH_ACC_LATEST": latest_rows(read(tables.RICH_ACCOUNTS)),
-        "KPI_G_N_PER_TIME_LATEST": latest_rows(read(tables.NODE_TOTALS)),
+        "KPI_E_BLOCK": views.blocks_with_gas(read(tables.ETH_BLOCKS), read(tables.GAS), _join_on_read),
+        "KPI_G_NODE_DISTRIBUTION": views.node_map(read(tables.NODES), read(tables.COUNTRIES), _join_on_read),
+        "KPI_G_PRICES_LATEST": latest_rows_on_read(read(tables.PRICES)),
+        "KPI_G_PRICE_DIFF_LATEST": views.price_spread(latest_rows_on_read(read(tables.EXCHANGE_PRICES))),
+        "KPI_G_RICH_ACC_LATEST": latest_rows_on_read(read(tables.RICH_ACCOUNTS)),
+        "KPI_G_N_PER_TIME_LATEST": latest_rows_on_read(read(tables.NODE_TOTALS)),
         "HEALTH_STATUS": monitoring.health_status(read(tables.HEALTH_LOG), read(tables.SETTINGS), as_of),
         "LAST_DATA_ARRIVAL": monitoring.freshness(read, read(tables.TOPIC_CONFIG), as_of),
     }
 
 
-def register_views(snapshot: Snapshot, as_of: datetime) -> list[str]:
-    """Make `snapshot` queryable in SQL, and return the names of the dashboard views.
+def register_views(warehouse: Warehouse, as_of: datetime | None = None) -> list[str]:
+    """Make `warehouse` queryable in SQL, and return the names of the dashboard views.
 
-    Besides those there are the cubes, the error log, and every table as ``dw_<table>``. The
-    times of the four "latest" views are looked up now, so that each later read of them is short.
+    Besides those there are the administration views, the cubes, and every table as ``dw_<table>``. All are
+    evaluated on read, and follow this process's writes; see `refresh_views` for those of others. Without `as_of`,
+    freshness and health are judged at the time of each read.
     """
-    stored = {table: snapshot.read(table) for table in (*tables.LOADED_TABLES, *tables.LOOKUP_TABLES)}
+    served = run_concurrently(warehouse.spark, lambda named: warehouse.serve(*named), _STORED_VIEWS.items())
+    stored = dict(zip(_STORED_VIEWS, served))
     dashboards = dashboard_views(stored.get, as_of)
     others = {
+        "KPI_ENUM_COIN": stored[tables.COINS],
+        "KPI_ENUM_STOCK_MARKET": stored[tables.EXCHANGES],
+        "KPI_ENUM_EVENT": stored[tables.EVENTS],
         "LOG_FETCH_ERROR": stored[tables.ERROR_LOG],
         "KPI_AGGREGATE_REQUIRED": monitoring.aggregation_required(stored[tables.TOPIC_CONFIG]),
         "CV_Price": cubes.PRICES.slice(stored[tables.PRICES]),
         "CV_Ethereum_Blocks": cubes.ETH_BLOCKS.slice(stored[tables.ETH_BLOCKS]),
         "CV_Bitcoin_Blocks": cubes.BTC_BLOCKS.slice(stored[tables.BTC_BLOCKS]),
-        **{STORED_PREFIX + table.name: rows for table, rows in stored.items()},
     }
     for name, rows in {**dashboards, **others}.items():
         rows.createOrReplaceTempView(name)
     return list(dashboards)
 
 
+def refresh_views(spark: SparkSession) -> None:
+    """Let all registered views see what other processes have written since."""
+    run_concurrently(spark, spark.catalog.refreshTable, _STORED_VIEWS.values())
+
+
 def serving_views_catalog(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Set up and load the warehouse, register its views, and count the rows of each dashboard view."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir, tables.HISTORY_TABLES)
-    if not all(map(warehouse.snapshot().has, tables.LOOKUP_TABLES)):
-        bootstrap(warehouse, read_input(spark, data_dir, "lookup_lines"))
-    processor(stream_input(spark, data_dir, "topic_messages"), warehouse, checkpoint_in(warehouse, "all")).drain()
-    names = register_views(warehouse.snapshot(), as_of)
+    warehouse = set_up(spark, warehouse_dir, data_dir)
+    catch_up(warehouse, data_dir)
+    names = register_views(warehouse, as_of)
     return union_all([spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in names])
 
 
@@ -206,6 +214,10 @@ def node_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.node_changes(read_input(spark, data_dir, "kpi_nodes"), config)
 
 
+def _join_on_read(rows: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    return rows.join(lookup, on)
+
+
 def _measures(cube: cubes.Cube, **aggregates: Callable[[str], Column]) -> dict[str, Column]:
     """Every measure of `cube` under its own name: its mean, unless `aggregates` says otherwise."""
     return {measure: aggregates.get(measure, F.avg)(measure) for measure in cube.measures}

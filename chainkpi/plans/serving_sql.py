@@ -6,7 +6,7 @@ from chainkpi.plans.ingest_sql import INGEST_GAS_QUOTES, LOADED_TABLES
 from chainkpi.plans.shared_sql import COINS, COUNTRIES, EXCHANGES, TOPIC_CONFIG
 
 
-def _spread(prices: str) -> str:
+def spread(prices: str) -> str:
     return f"""
         SELECT ts, coin, min(price) AS minimum, max(price) AS maximum, avg(price) AS average
         FROM ({prices}) GROUP BY ALL"""
@@ -24,7 +24,7 @@ def _located(nodes: str) -> str:
     return f"SELECT ts, coin, latitude, longitude, nodes FROM ({nodes}) JOIN ({COUNTRIES}) ON country = iso_code"
 
 
-def _latest(rows: str) -> str:
+def latest(rows: str) -> str:
     return f"WITH series AS ({rows}) SELECT * FROM series WHERE ts IN (SELECT max(ts) FROM series GROUP BY coin)"
 
 
@@ -35,14 +35,14 @@ def _alerts(rows: str, measure: str, topic: str) -> str:
         WHERE {measure} < (SELECT alert_lower FROM limits) OR {measure} > (SELECT alert_upper FROM limits)"""
 
 
-PRICE_SPREAD = _spread("FROM kpi_exchange_prices")
+PRICE_SPREAD = spread("FROM kpi_exchange_prices")
 DAILY_COIN_PRICE = _daily_price("FROM kpi_prices", "'BTC', 'ETH'")
 ETH_BLOCKS_WITH_GAS = _with_gas("FROM kpi_eth_blocks")
 NODE_GEO_MAP = _located("FROM kpi_nodes")
-LATEST_PRICES = _latest("FROM kpi_prices")
-LATEST_PRICE_SPREAD = _latest(PRICE_SPREAD)
-LATEST_RICHEST_ACCOUNTS = _latest(LOADED_TABLES["kpi_rich_accounts"])
-LATEST_NODE_TOTALS = _latest(LOADED_TABLES["kpi_node_totals"])
+LATEST_PRICES = latest("FROM kpi_prices")
+LATEST_PRICE_SPREAD = latest(PRICE_SPREAD)
+LATEST_RICHEST_ACCOUNTS = latest(LOADED_TABLES["kpi_rich_accounts"])
+LATEST_NODE_TOTALS = latest(LOADED_TABLES["kpi_node_totals"])
 
 DAILY_EXCHANGE_PREMIUMS = """
     SELECT ts::DATE AS day, coin, stock_market, count(*) AS polls, avg(premium) AS mean_premium,
@@ -123,13 +123,13 @@ _VIEWS = {
     "KPI_G_NEWS": LOADED_TABLES["kpi_news"],
     "KPI_G_RECOMM": LOADED_TABLES["kpi_recommendations"],
     "KPI_B_SPECIAL_EVT": LOADED_TABLES["kpi_special_events"],
-    "KPI_G_PRICE_DIFF": _spread(LOADED_TABLES["kpi_exchange_prices"]),
+    "KPI_G_PRICE_DIFF": spread(LOADED_TABLES["kpi_exchange_prices"]),
     "KPI_B_PRICES": _daily_price(LOADED_TABLES["kpi_prices"], "'BTC'"),
     "KPI_E_PRICES": _daily_price(LOADED_TABLES["kpi_prices"], "'ETH'"),
     "KPI_E_BLOCK": _with_gas(LOADED_TABLES["kpi_eth_blocks"]),
     "KPI_G_NODE_DISTRIBUTION": _located(LOADED_TABLES["kpi_nodes"]),
-    "KPI_G_PRICES_LATEST": _latest(LOADED_TABLES["kpi_prices"]),
-    "KPI_G_PRICE_DIFF_LATEST": _latest(_spread(LOADED_TABLES["kpi_exchange_prices"])),
+    "KPI_G_PRICES_LATEST": latest(LOADED_TABLES["kpi_prices"]),
+    "KPI_G_PRICE_DIFF_LATEST": latest(spread(LOADED_TABLES["kpi_exchange_prices"])),
     "KPI_G_RICH_ACC_LATEST": LATEST_RICHEST_ACCOUNTS,
     "KPI_G_N_PER_TIME_LATEST": LATEST_NODE_TOTALS,
     "HEALTH_STATUS": FETCHER_HEALTH_STATUS,

@@ -8,18 +8,18 @@ from chainkpi.operators.inserts import loaded_table
 from chainkpi.operators.lookups import load_lookup
 from chainkpi.session import run_concurrently, scratch_dir
 from chainkpi.sources.files import Folder
-from chainkpi.sources.inputs import SCHEMAS, read_input
+from chainkpi.sources.inputs import read_input
 from chainkpi.sources.tables import HISTORY_TABLES, Table
-from chainkpi.sources.warehouse import Layout, Snapshot, Warehouse
+from chainkpi.sources.warehouse import Warehouse
 
 
 def read_lookup(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return load_lookup(read_input(spark, data_dir, "lookup_lines"), table)
 
 
-def current_lookup(snapshot: Snapshot, data_dir: str, table: Table) -> DataFrame:
+def current_lookup(warehouse: Warehouse, data_dir: str, table: Table) -> DataFrame:
     """The lookup `table` from the warehouse, or from its CSV lines if it was never written there."""
-    return snapshot.read(table) if snapshot.has(table) else read_lookup(snapshot.spark, data_dir, table)
+    return warehouse.read(table) if warehouse.has(table) else read_lookup(warehouse.spark, data_dir, table)
 
 
 def read_loaded(spark: SparkSession, data_dir: str, table: Table, log: DataFrame | None = None) -> DataFrame:
@@ -31,18 +31,16 @@ def read_loaded(spark: SparkSession, data_dir: str, table: Table, log: DataFrame
 def open_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, history: Sequence[Table] = ()
 ) -> Warehouse:
-    """The warehouse in `warehouse_dir`, laid out for the size of the input if it is new.
-
-    Those tables of `history` that it does not have yet start as copies of the input tables.
-    """
+    """The warehouse in `warehouse_dir`. Its empty tables among `history` start as copies of the input tables."""
     warehouse = Warehouse(spark, warehouse_dir or scratch_dir(spark, "warehouse"))
-    if not warehouse.exists():
-        inputs = Folder(spark, data_dir)
-        files = {f"{name}.parquet" for name in SCHEMAS}.intersection(inputs.names())
-        warehouse = Warehouse(spark, warehouse.root, Layout.for_size(max(map(inputs.size, files), default=0)))
-    with warehouse.update() as update:
-        missing = [table for table in HISTORY_TABLES if table in history and not update.folders(table)]
-        run_concurrently(spark, lambda table: update.append(table, read_input(spark, data_dir, table.name)), missing)
+
+    def import_history(table: Table) -> None:
+        if warehouse.read(table).isEmpty():
+            warehouse.replace(table, read_input(spark, data_dir, table.name))
+
+    if imported := [table for table in HISTORY_TABLES if table in history]:
+        with warehouse.writing(*imported):
+            run_concurrently(spark, import_history, imported)
     return warehouse
 
 

@@ -99,5 +99,5 @@ SETTINGS = _lookup("settings.csv", "setting text, setting_value text")
 LEXICON = _lookup("lexicon.csv", "token text, kind text, weight double")
 
 
-def setting(name: str) -> str:
-    return f"(SELECT {whole_number('setting_value')} FROM ({SETTINGS}) WHERE setting = '{name}')"
+def setting(name: str, settings: str = SETTINGS) -> str:
+    return f"(SELECT {whole_number('setting_value')} FROM ({settings}) WHERE setting = '{name}')"

@@ -13,9 +13,9 @@ from chainkpi.functions.times import MICROS_PER_SECOND, epoch_micros, instant, m
 from chainkpi.operators import balances, feeds, inequality, ledger
 from chainkpi.operators.balances import Period
 from chainkpi.operators.keyed import union_all
-from chainkpi.operators.merges import accumulate
 from chainkpi.operators.messages import decode, encode
 from chainkpi.operators.ordered import sliced_by_range, with_position
+from chainkpi.operators.totals import RunningTotals, by_key
 from chainkpi.plans import DEFAULT_AS_OF
 from chainkpi.plans.shared import open_outbox, open_warehouse
 from chainkpi.session import materialize
@@ -26,15 +26,18 @@ from chainkpi.sources.tables import Table
 
 BTC_SAMPLE_TARGET = 10_000
 
-ETH_BALANCES = Table(
-    "eth_balances", "address string, balance_wei decimal(38,0), last_day date", ("address",), tracks_arrival=False
+ETH_BALANCES = RunningTotals(
+    "eth_balances",
+    "address string, balance_wei decimal(38,0), last_day date",
+    by_key("address", balance_wei="sum", last_day="max"),
+    slots=32,
 )
 GINI_HISTORY = Table(
     "eth_gini_history",
     "day date, coin string, holders bigint, gini double",
-    key=("day", "coin"),
+    key=("coin", "day"),
     tracks_arrival=False,
-    partitioned=False,
+    buckets=1,
 )
 
 # Shard 0 of the richest-account topic carries the rich-list pages.
@@ -160,8 +163,8 @@ def eth_gini_backfill(
 ) -> DataFrame:
     """Write the series of `eth_gini_daily` for every day of the chain's history."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir)
-    with warehouse.update() as update:
-        update.replace(GINI_HISTORY, _eth_gini(read_eth_ledger(spark, data_dir), Period.history_before(as_of)))
+    with warehouse.writing(GINI_HISTORY):
+        warehouse.replace(GINI_HISTORY, _eth_gini(read_eth_ledger(spark, data_dir), Period.history_before(as_of)))
     return warehouse.read(GINI_HISTORY).drop("coin")
 
 
@@ -184,29 +187,26 @@ def eth_balances_daily_merge(
 ) -> DataFrame:
     """Bring the table of all Ethereum balances up to the last complete day, one day at a time.
 
-    A new table opens with everything before the last week. Each day is stored together with the note
-    that it is merged, so a rerun continues where the last one stopped and reads only newer entries.
+    A new table opens with everything before the last week. Each day's net flows are added under the day's name,
+    without reading the stored balances, so a rerun continues where the last one stopped and reads only newer entries.
     """
     warehouse, week = open_warehouse(spark, data_dir, warehouse_dir), Period.week_before(as_of)
     entries = read_eth_ledger(spark, data_dir)
-    totals = [F.sum("balance_wei").alias("balance_wei"), F.max("last_day").alias("last_day")]
 
-    def merge(flows: DataFrame, through: date) -> None:
-        with warehouse.update() as update:
-            accumulate(update, ETH_BALANCES, flows.toDF("address", "last_day", "balance_wei"), totals)
-            update.record_progress(ETH_BALANCES.name, through.isoformat())
+    def merge(flows: DataFrame, day: date) -> None:
+        ETH_BALANCES.add(warehouse, flows.toDF("address", "last_day", "balance_wei"), day.toordinal(), day.isoformat())
 
-    if warehouse.snapshot().progress(ETH_BALANCES.name) is None:
+    if not ETH_BALANCES.recent_batches(warehouse):
         opening = entries.where(F.col("block_timestamp") < instant(week.first))
         merge(opening.select("account", ledger.entry_day(), "value"), week.first - timedelta(days=1))
-    last_merged = date.fromisoformat(warehouse.snapshot().progress(ETH_BALANCES.name))
+    last_merged = date.fromisoformat(max(ETH_BALANCES.recent_batches(warehouse)))
     pending = Period(last_merged + timedelta(days=1), week.end)
     if pending.days:
         recent = entries.where(F.col("block_timestamp") >= instant(pending.first))
         flows = materialize(balances.daily_flows(recent, pending).sortWithinPartitions("day"))
         for day in pending.days:
             merge(flows.where(F.col("day") == day), day)
-    return warehouse.read(ETH_BALANCES)
+    return ETH_BALANCES.read(warehouse)
 
 
 def eth_supply_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

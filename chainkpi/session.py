@@ -16,10 +16,8 @@ from chainkpi.sources.files import Folder
 TUNING = {
     # Split a skewed join even when that costs an extra shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming windows never expire, because no row is too late, so their state must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # A few years of day partitions are listed faster directly than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # The default INT96 encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression dominates a small micro-batch.
@@ -31,7 +29,7 @@ TUNING = {
 MAX_CONCURRENT_WRITES = 16
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Writes rows down and reads them back: `materialize`, or the `stage` method of a warehouse update.
+# Writes rows down and reads them back: `materialize`, or what `staging` yields.
 Stage = Callable[[DataFrame], DataFrame]
 
 
@@ -73,14 +71,15 @@ def materialize(rows: DataFrame, split_by: str | None = None, until: ExitStack |
 
 
 @contextmanager
-def staging(spark: SparkSession) -> Iterator[Stage]:
-    """A `materialize` for the steps of a long job, whose files last only until the block ends.
+def staging(spark: SparkSession | None = None) -> Iterator[Stage]:
+    """A `materialize` for the steps of a job, whose files last only until the block ends.
 
-    Within the block, Spark drops a step's shuffle files once its rows are written, not at a later collection.
+    If given, the session drops a step's shuffle files once its rows are written, not at a later collection.
     """
     with ExitStack() as until:
-        until.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        if spark:
+            until.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
         yield partial(materialize, until=until)
 
 

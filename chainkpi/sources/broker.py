@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from chainkpi.sources.files import Folder, draft_name
-from chainkpi.sources.inputs import SCHEMAS, stream_files
+from chainkpi.sources.inputs import FILES_PER_BATCH, SCHEMAS, stream_files
 from chainkpi.sources.topics import SUBSCRIPTION
 
 MESSAGE_SCHEMA = SCHEMAS["topic_messages"]
@@ -36,7 +36,7 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
-def stream_messages(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_messages(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow an outbox or a stored message log."""
     return stream_files(spark, path, MESSAGE_SCHEMA, files_per_batch)
 

@@ -1,9 +1,11 @@
 """The few file operations that the DataFrame API lacks, on whatever file system Spark reads."""
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +33,21 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
-    def size(self, name: str = "") -> int:
-        """Bytes in the file `name`, or in all files below the folder `name`."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match the glob `pattern`."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or ()]
+
+    def changed_since(self, epoch_seconds: float) -> list[str]:
+        statuses = self._fs.listStatus(self._at(""))
+        return [status.getPath().getName() for status in statuses if status.getModificationTime() > 1000 * epoch_seconds]
+
+    def usage(self, name: str = "") -> tuple[int, int]:
+        """The number of files below `name`, or 1 if it is a file, and their bytes."""
+        summary = self._fs.getContentSummary(self._at(name))
+        return summary.getFileCount(), summary.getLength()
+
+    def touch(self, name: str) -> None:
+        self._fs.setTimes(self._at(name), time.time_ns() // 1_000_000, -1)
 
     def create(self) -> str:
         """Make this folder unless it exists. Returns its path."""
@@ -57,18 +71,44 @@ class Folder:
             self._fs.delete(self._hadoop_path(path), True)
             self._fs.cancelDeleteOnExit(self._hadoop_path(path))
 
+    @contextmanager
+    def kept_on_failure(self, name: str) -> Iterator[None]:
+        """Make the new folder `name` for the block, and drop it if the block succeeds."""
+        if self.exists(name) or not self._fs.mkdirs(self._at(name)):
+            raise FileExistsError(f"{self.path}/{name}")
+        yield
+        self._fs.delete(self._at(name), True)
+
+    @contextmanager
+    def temporary_file(self, name: str, text: str) -> Iterator[None]:
+        """Make the new file `name`, and drop it as soon as the block ends."""
+        self.create_text(name, text)
+        try:
+            yield
+        finally:
+            self._fs.delete(self._at(name), False)
+
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished draft its final name, which must still be free."""
         if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._at(name))
+    def read_text(self, name: str) -> str | None:
+        """The content of the file `name`; None if there is none, even if it has only just gone."""
+        try:
+            stream = self._fs.open(self._at(name))
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
+    def create_empty(self, name: str) -> None:
+        self._fs.createNewFile(self._at(name))
+
     def create_text(self, name: str, text: str) -> None:
         """Create the new file `name`. Readers see all of it or nothing."""
         draft = draft_name()

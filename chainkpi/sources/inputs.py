@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainkpi.sources.tables import HISTORY_TABLES
 
+# A backlog is worked off in batches of this many files, so that a stop costs one of those at most.
+FILES_PER_BATCH = 1_000
+# By default, a stream skips files that are a week older than its newest, such as a backfill that is moved in.
+_ANY_AGE = "3650000d"
+
 _BTC_ENTRIES = "array<struct<addresses:array<string>,value_sat:decimal(38,0)>>"
 
 SCHEMAS = {
@@ -52,16 +57,15 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where("csv_line <> ''").selectExpr("file_name", "place + 1L AS line_no", "csv_line")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The input table `name` as a stream, which also picks up files that are added later."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+    return stream_files(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name], files_per_batch)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet file at `path`, or all Parquet files below it."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the Parquet file at `path`, or all Parquet files below it, however old they are."""
+    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    reader = spark.readStream.schema(schema).options(**options)
     # A stream must be given a folder or a pattern. A pattern with one choice also admits a file.
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", str(path)))
 

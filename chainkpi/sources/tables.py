@@ -6,18 +6,25 @@ from dataclasses import dataclass, field
 # sorts first, for a row that was imported or made by compaction.
 ARRIVAL = "arrival"
 ARRIVAL_TYPE = "struct<ingest_ts:timestamp,shard:int,log_offset:bigint,topic:string>"
+# The column that names a table's partition folders.
+PART = "part"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A keyed table. It is partitioned by its first key column: by time, or else by hash."""
+    """A keyed table. It is partitioned by its first key column: by day, or else into hash `buckets`.
+
+    A table that `tracks_arrival` can tell that a message came before the row that holds its key. That row
+    then goes to the error log, for which the table `keeps_payload`. Compaction drops both.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     max_lengths: dict[str, int] = field(default_factory=dict)
     tracks_arrival: bool = True
-    partitioned: bool = True
+    keeps_payload: bool = True
+    buckets: int = 256
 
     @property
     def types(self) -> dict[str, str]:
@@ -34,13 +41,45 @@ class Table:
 
     @property
     def stored_types(self) -> dict[str, str]:
-        return {**self.types, ARRIVAL: ARRIVAL_TYPE} if self.tracks_arrival else self.types
+        origin = {ARRIVAL: ARRIVAL_TYPE} | ({"payload": "string"} if self.keeps_payload else {})
+        return self.types | origin if self.tracks_arrival else self.types
+
+    @property
+    def stored_schema(self) -> str:
+        return ", ".join(f"{name} {spark_type}" for name, spark_type in self.stored_types.items())
+
+    @property
+    def is_daily(self) -> bool:
+        return self.types[self.key[0]] in ("timestamp", "date")
+
+    @property
+    def partition(self) -> str:
+        """A row's partition, as an SQL expression of type string."""
+        lead = self.key[0]
+        value = {
+            "timestamp": f"date_from_unix_date(floor(unix_seconds({lead}) / 86400))",
+            "string": f"pmod(xxhash64({lead}), {self.buckets})",
+            # Ids mostly count up. Neighbours share a bucket, so that a batch touches only a few.
+            "bigint": f"pmod(shiftright({lead}, 16), {self.buckets})",
+        }.get(self.types[lead], lead)
+        return f"CAST({value} AS string)"
+
+    @property
+    def first_partition(self) -> str:
+        """Where an empty table keeps the file that states its schema."""
+        return "1970-01-01" if self.is_daily else "0"
+
+
+def message_names(name: str) -> Table:
+    """A table that remembers messages by their names, in the partition of the day on which they arrived."""
+    schema = "ingest_ts timestamp, topic string, shard int, log_offset bigint"
+    return Table(name, schema, key=("ingest_ts", "topic", "shard", "log_offset"), tracks_arrival=False)
 
 
 def _lookup(name: str, schema: str, max_key_length: int | None = None) -> Table:
     key = schema.split()[0]
     limits = {key: max_key_length} if max_key_length else {}
-    return Table(name, schema, (key,), limits, tracks_arrival=False, partitioned=False)
+    return Table(name, schema, (key,), limits, tracks_arrival=False, buckets=1)
 
 
 PRICES = Table(
@@ -60,6 +99,7 @@ ETH_BLOCKS = Table(
     "ts timestamp, identifier bigint, block_size bigint, difficulty double, gas_limit double, "
     "gas_used double, tx_count bigint",
     key=("ts",),
+    keeps_payload=False,
 )
 BTC_BLOCKS = Table(
     "kpi_btc_blocks",
@@ -103,11 +143,18 @@ NEWS = Table(
     key=("msg_id", "coin"),
     max_lengths={"coin": 3},
 )
-GAS = Table("kpi_gas", "block_number bigint, safe_gas_price double, block_time double", key=("block_number",))
+GAS = Table(
+    "kpi_gas",
+    "block_number bigint, safe_gas_price double, block_time double",
+    key=("block_number",),
+    keeps_payload=False,
+)
 
-TOKEN_SYMBOLS = Table("dim_tokens", "symbol string, address string, token_name string", key=("symbol",))
+TOKEN_SYMBOLS = Table(
+    "dim_tokens", "symbol string, address string, token_name string", key=("symbol",), keeps_payload=False, buckets=16
+)
 
-HEALTH_LOG = Table("log_health", "api string, last_ping timestamp", key=("api",), tracks_arrival=False)
+HEALTH_LOG = Table("log_health", "api string, last_ping timestamp", key=("api",), tracks_arrival=False, buckets=4)
 # `reason` and `payload` are set for rejected rows. `subject` tells apart the rejections of one message.
 ERROR_LOG = Table(
     "log_errors",

@@ -1,258 +1,186 @@
-"""The warehouse: partitioned Parquet folders, and a version file that says which ones are current.
+"""The warehouse: one partitioned Parquet folder per table, which any Parquet reader can open.
 
-Overwriting Parquet in place can lose rows when a job stops midway. So a job only ever writes new
-folders, and finishes by adding one small version file. Until then readers see the old tables, and
-afterwards they see all of the job's changes at once. Nothing is deleted here; `superseded` lists
-what may be expired.
+Rows are added by Spark's append and replaced by its partition overwrite. Neither is atomic, so a reader can
+see a write in progress. No row is lost when a job stops midway, though: replacements are staged first, and
+the table's next writer completes one that was cut short.
 """
 
-import json
+import random
 import uuid
-from collections import ChainMap
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
-from dataclasses import asdict, dataclass
-from typing import Any
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from chainkpi.functions.times import utc_day
-from chainkpi.session import materialize, materialize_union
-from chainkpi.sources.files import Folder
+from chainkpi.session import run_concurrently
+from chainkpi.sources.files import Folder, draft_name
 from chainkpi.sources.inputs import empty_frame
-from chainkpi.sources.tables import ARRIVAL, Table
+from chainkpi.sources.locks import exclusive
+from chainkpi.sources.tables import PART, Table
 
-MAX_FOLDERS_PER_PARTITION = 24
+# A partition is rewritten once it has more than this many files and they are this small on average.
+MAX_SMALL_FILES = 48
+SMALL_FILE_BYTES = 1 << 20
 
+_NOTE = "_note-"
+# The views that this process serves, by their table's folder.
+_served: dict[str, tuple[SparkSession, str]] = {}
 
-class ConcurrentUpdateError(RuntimeError):
-    """Another job changed the same partitions first. Nothing was changed; run the job again."""
 
+class Warehouse:
+    """The tables under the folder `root`, which needs a file system with atomic renames."""
 
-@dataclass(frozen=True)
-class Layout:
-    """How finely tables are partitioned. A warehouse keeps the layout that it was created with."""
-
-    days_per_partition: int = 1
-    hash_buckets: int = 256
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._root = Folder(spark, root)
 
-    @classmethod
-    def for_size(cls, input_bytes: int) -> "Layout":
-        """A layout that does not scatter a small input over thousands of tiny files."""
-        megabytes = max(1, input_bytes >> 20)
-        return cls(max(1, min(64, 512 // megabytes)), max(1, min(4096, megabytes // 32)))
+    @property
+    def root(self) -> str:
+        return self._root.path
 
+    def path(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
-class Snapshot:
-    """The warehouse at one version. What it reads does not change when others write."""
+    def has(self, table: Table) -> bool:
+        return self._root.exists(table.name)
 
-    def __init__(self, spark: SparkSession, root: Folder, entries: dict[str, Any]):
-        self.spark = spark
-        self.layout = Layout(**entries["layout"])
-        self._root = root
-        self._entries = entries
+    def partitions(self, table: Table, among: Iterable[str] | None = None) -> list[str]:
+        """The partitions that `table` has, sorted. To ask `among` a few does not list the others."""
+        if among is not None:
+            return sorted(partition for partition in among if self._root.exists(_folder(table, partition)))
+        return [name.removeprefix(f"{PART}=") for name in self._root.names(table.name) if name.startswith(f"{PART}=")]
 
-    def has(self, table: Table) -> bool:
-        return f"schema/{table.name}" in self._entries
+    def size(self, table: Table, partition: str) -> int:
+        return self._root.usage(_folder(table, partition))[1]
 
     def read(self, table: Table) -> DataFrame:
         return self.stored_rows(table).select(*table.columns)
 
     def stored_rows(self, table: Table, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows of `table`, or those in `partitions`, with their arrival if it is tracked."""
-        folders = self.folders(table)
-        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
-        return self._scan(table, {partition: folders[partition] for partition in sorted(wanted)})
-
-    def folders(self, table: Table) -> dict[str, list[str]]:
-        """For each partition of `table` that has rows, the folders that hold them."""
-        prefix = f"folders/{table.name}/"
-        entries = dict(self._entries).items()
-        return {key.removeprefix(prefix): names for key, names in entries if key.startswith(prefix) and names}
-
-    def partition_of(self, table: Table) -> Column:
-        """The partition of a row of `table`: the epoch day that starts its period, or its hash bucket."""
-        if not table.partitioned:
-            return F.lit("0")
-        lead, lead_type = table.key[0], table.types[table.key[0]]
-        if lead_type in ("string", "bigint"):
-            # Ids mostly count up. Neighbours share a bucket, so that a batch touches only a few.
-            hashed = F.xxhash64(F.shiftright(lead, 20) if lead_type == "bigint" else lead)
-            return F.pmod(hashed, F.lit(self.layout.hash_buckets)).cast("string")
-        day = F.unix_date(utc_day(lead) if lead_type == "timestamp" else lead)
-        return (day - F.pmod(day, F.lit(self.layout.days_per_partition))).cast("string")
-
-    def progress(self, job: str) -> Any:
-        """What `job` last recorded about how far it has come, or None."""
-        return self._entries.get(f"progress/{job}")
-
-    def _scan(self, table: Table, folders: dict[str, list[str]]) -> DataFrame:
-        paths = [f"{self._root.path}/{path}" for path in _paths(table.name, folders)]
-        if not paths:
+        """All rows of `table`, or those in `partitions`, with their arrival and payload where those are kept."""
+        if not self.has(table):
             return empty_frame(self.spark, table.stored_types)
-        schema = ", ".join(f"{name} {spark_type}" for name, spark_type in table.stored_types.items())
-        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+        if partitions is None:
+            return self._reader(table).parquet(self.path(table))
+        paths = [f"{self.root}/{_folder(table, partition)}" for partition in self.partitions(table, partitions)]
+        return self._reader(table).parquet(*paths) if paths else empty_frame(self.spark, table.stored_types)
 
+    def serve(self, table: Table, view: str) -> DataFrame:
+        """Register `table` as the SQL view `view`, and return it for building other views on.
 
-class Update(Snapshot):
-    """A snapshot plus changes that only it sees yet. Threads may write different tables at once."""
+        All of those follow this process's writes. After another process has written, ``REFRESH TABLE`` does it.
+        """
+        if not self.has(table):
+            with self.writing(table):
+                self.create(table)
+        rows = self.read(table)
+        rows.createOrReplaceTempView(view)
+        _served[self.path(table)] = self.spark, view
+        return rows
 
-    def __init__(self, spark: SparkSession, root: Folder, entries: dict[str, Any], cleanup: ExitStack):
-        self.changes: dict[str, Any] = {}
-        self._cleanup = cleanup
-        super().__init__(spark, root, ChainMap(self.changes, entries))
+    @contextmanager
+    def writing(self, *tables: Table) -> Iterator[None]:
+        """Be the only writer of `tables` within the block. Every method below expects that."""
+        with exclusive(Folder(self.spark, f"{self.root}/_writers"), [table.name for table in tables]):
+            by_name = {table.name: table for table in tables}
+            for stage in self._root.names("_staged"):
+                table = by_name.get(stage.rpartition("-")[0])
+                if table and not self._root.exists(f"_staged/{stage}/applied"):
+                    self._apply(table, f"_staged/{stage}")
+                    self._root.create_text(f"_staged/{stage}/applied", "")
+            yield
 
     def create(self, table: Table) -> None:
-        """Declare `table` with its schema. Its rows, if it has any, stay."""
-        self.changes[f"schema/{table.name}"] = table.schema
+        """Make `table`, empty but with its schema, unless it exists."""
+        if not self.has(table):
+            self.fill(table, table.first_partition, empty_frame(self.spark, table.stored_types))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.replace(table, rows, partitions=())
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Empty `partitions`, by default all of them, and add `rows` to `table`."""
-        current = self.folders(table)
-        emptied = current if partitions is None else partitions
-        self._write(table, rows, {**current, **{partition: [] for partition in emptied}})
-        self._merge_small_folders(table)
-
-    def record_progress(self, job: str, value: Any) -> None:
-        """Store a JSON value together with the rows, so that a restart knows what they include."""
-        self.changes[f"progress/{job}"] = value
-
-    def stage(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
-        """Materialize `rows` until this update ends, for steps that read them more than once."""
-        return materialize(rows, split_by, until=self._cleanup)
-
-    def stage_union(self, parts: Mapping[str, DataFrame], label: str) -> DataFrame:
-        return materialize_union(parts, label, until=self._cleanup)
-
-    def _merge_small_folders(self, table: Table) -> None:
-        """Where many appends have fragmented a partition, rewrite its smaller folders as one."""
-        current, small = self.folders(table), {}
-        for partition, names in current.items():
-            if len(names) > MAX_FOLDERS_PER_PARTITION:
-                sizes = map(self._root.size, _paths(table.name, {partition: names}))
-                small[partition] = [name for _, name in sorted(zip(sizes, names))[: len(names) // 2]]
-        if small:
-            kept = {part: [n for n in names if n not in small.get(part, ())] for part, names in current.items()}
-            self._write(table, self._scan(table, small), kept)
-
-    def _write(self, table: Table, rows: DataFrame, kept: dict[str, list[str]]) -> None:
-        """Make `table` the `kept` folders plus a new one with `rows`."""
-        if ARRIVAL not in rows.columns:
-            rows = rows.withColumn(ARRIVAL, F.lit(None))
-        folder = uuid.uuid4().hex[:16]
-        (
-            rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.stored_types.items()))
-            .withColumn("part", self.partition_of(table))
-            # Unlike a repartition, a rebalance spreads one large partition over several tasks.
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", table.key[0])
-            .write.partitionBy("part")
-            .parquet(f"{self._root.path}/{table.name}/{folder}")
-        )
-        parts = [name for name in self._root.names(f"{table.name}/{folder}") if name.startswith("part=")]
-        written = {name.removeprefix("part="): [folder] for name in parts}
-        for partition in {**kept, **written}:
-            self.changes[f"folders/{table.name}/{partition}"] = kept.get(partition, []) + written.get(partition, [])
-        self.create(table)
-
-
-class Warehouse:
-    """The tables under the folder `root`, which needs a file system with atomic renames."""
-
-    def __init__(self, spark: SparkSession, root: str, layout: Layout = Layout()):
-        self.spark = spark
-        self._root = Folder(spark, root)
-        self._versions = Folder(spark, f"{self._root.path}/_versions")
-        self._layout = layout
-        self._version = 0
-
-    @property
-    def root(self) -> str:
-        return self._root.path
-
-    def exists(self) -> bool:
-        return self._latest_version() > 0
-
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self._root, self._entries(self._latest_version()))
-
-    def read(self, table: Table) -> DataFrame:
-        return self.snapshot().read(table)
-
-    @contextmanager
-    def update(self) -> Iterator[Update]:
-        """Change any number of tables: all of them when the block ends, none if it raises.
-
-        Jobs may run at the same time as long as they change different partitions.
-        """
-        base = self._entries(self._latest_version())
-        with ExitStack() as cleanup:
-            update = Update(self.spark, self._root, base, cleanup)
-            yield update
-        changes = {key: value for key, value in update.changes.items() if value != base.get(key, [])}
-        if changes:
-            self._commit(base, changes)
-
-    def superseded(self) -> list[str]:
-        """The folders and version files that are no longer in use. Expire them while no job is running."""
-        current = {
-            path
-            for key, names in self._entries(self._latest_version()).items()
-            if key.startswith("folders/")
-            for path in _paths(key.split("/")[1], {key.split("/")[2]: names})
-        }
-        written = (
-            f"{table}/{folder}/{name}"
-            for table in self._root.names()
-            if not table.startswith("_")
-            for folder in self._root.names(table)
-            for name in self._root.names(f"{table}/{folder}")
-            if name.startswith("part=")
-        )
-        old_versions = [f"{self._versions.path}/{name}" for name in self._version_files()[:-1]]
-        return [f"{self.root}/{path}" for path in written if path not in current] + old_versions
-
-    def _commit(self, base: dict[str, Any], changes: dict[str, Any]) -> None:
-        """Add the next version, unless another job has changed any of the same entries since `base`."""
-        version = self._latest_version()
-        latest = self._entries(version)
-        for key, value in {**changes, "layout": base["layout"]}.items():
-            if latest.get(key) not in (base.get(key), value):
-                raise ConcurrentUpdateError(f"{key} was changed by another job")
-        entries = {key: value for key, value in {**latest, **changes}.items() if value != []}
-        try:
-            self._versions.create_text(_version_name(version + 1), json.dumps(entries, sort_keys=True))
-        except FileExistsError:
-            if self._latest_version() == version:
-                raise
-            self._commit(base, changes)
-
-    def _latest_version(self) -> int:
-        """Versions count up without gaps, so they are listed only while no existing one is known."""
-        version = self._version
-        if not self._versions.exists(_version_name(version)):
-            version = max((int(name.removesuffix(".json")) for name in self._version_files()), default=0)
-        while self._versions.exists(_version_name(version + 1)):
-            version += 1
-        self._version = version
-        return version
-
-    def _version_files(self) -> list[str]:
-        return [name for name in self._versions.names() if name.endswith(".json")]
-
-    def _entries(self, version: int) -> dict[str, Any]:
-        if version == 0:
-            return {"layout": asdict(self._layout)}
-        return json.loads(self._versions.read_text(_version_name(version)))
-
-
-def _version_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _paths(table_name: str, folders: dict[str, list[str]]) -> list[str]:
-    return [f"{table_name}/{name}/part={partition}" for partition, names in folders.items() for name in names]
+        # Under a new attempt number, the commit cannot pick up what the tasks of a stopped job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": random.getrandbits(31)}
+        _partitioned(table, _located(table, rows)).options(**attempt).parquet(self.path(table), "append")
+        self._refresh(table)
+
+    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Make `rows`, which may be derived from `table`, the content of its `partitions`; by default of all."""
+        located = _located(table, rows)
+        if not self.has(table):
+            return self._write_new(table, located)
+        if partitions is None:
+            partitions = self.partitions(table)
+        else:
+            outside = F.raise_error(f"a row lies outside the replaced partitions of {table.name}")
+            located = located.withColumn(PART, F.when(F.col(PART).isin(*partitions), F.col(PART)).otherwise(outside))
+        stage = f"_staged/{table.name}-{uuid.uuid4().hex}"
+        with self._root.kept_on_failure(stage):
+            located.write.parquet(f"{self.root}/{stage}/rows")
+            self._root.create_text(f"{stage}/partitions", "\n".join(self.partitions(table, partitions)))
+            self._apply(table, stage)
+
+    def fill(self, table: Table, partition: str, rows: DataFrame) -> None:
+        """Overwrite one `partition` without staging, for when its present rows need not survive a failure."""
+        _stored(table, rows).write.parquet(f"{self.root}/{_folder(table, partition)}", "overwrite")
+        self._refresh(table)
+
+    def merge_small_files(self, table: Table, partitions: Iterable[str]) -> None:
+        """Rewrite those of the existing `partitions` that many appends have fragmented."""
+        usage = {partition: self._root.usage(_folder(table, partition)) for partition in partitions}
+        crowded = [name for name, (files, size) in usage.items() if files > max(MAX_SMALL_FILES, size / SMALL_FILE_BYTES)]
+        if crowded:
+            self.replace(table, self.stored_rows(table, crowded), crowded)
+
+    def note(self, table: Table, partition: str, text: str) -> None:
+        """Pin a short `text` to a partition. It lasts until that partition is overwritten."""
+        self._root.create_empty(f"{_folder(table, partition)}/{_NOTE}{text}")
+
+    def notes(self, table: Table) -> set[tuple[str, str]]:
+        """Each partition of `table` that has a note, with its text."""
+        found = (path.split("/")[-2:] for path in self._root.matching(f"{_folder(table, '*')}/{_NOTE}*"))
+        return {(folder.removeprefix(f"{PART}="), name.removeprefix(_NOTE)) for folder, name in found}
+
+    def _write_new(self, table: Table, located: DataFrame) -> None:
+        draft = draft_name()
+        _partitioned(table, located).parquet(f"{self.root}/{draft}")
+        self._root.reveal(draft, table.name)
+        if not self.partitions(table):
+            self.fill(table, table.first_partition, empty_frame(self.spark, table.stored_types))
+
+    def _apply(self, table: Table, stage: str) -> None:
+        """Overwrite the partitions that `stage` lists. Without a list, it was never complete and changes nothing."""
+        listed = self._root.read_text(f"{stage}/partitions")
+        if listed is None:
+            return
+        rows = self.spark.read.schema(f"{table.stored_schema}, {PART} string").parquet(f"{self.root}/{stage}/rows")
+        emptied = set(listed.split()).difference(rows.agg(F.collect_set(PART)).first()[0])
+        _partitioned(table, rows).option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
+        nothing = empty_frame(self.spark, table.stored_types)
+        run_concurrently(self.spark, lambda partition: self.fill(table, partition, nothing), emptied)
+        self._refresh(table)
+
+    def _reader(self, table: Table) -> DataFrameReader:
+        return self.spark.read.schema(table.stored_schema).option("recursiveFileLookup", "true")
+
+    def _refresh(self, table: Table) -> None:
+        session, view = _served.get(self.path(table), (None, None))
+        if session and session.catalog.tableExists(view):
+            session.catalog.refreshTable(view)
+
+
+def _folder(table: Table, partition: str) -> str:
+    return f"{table.name}/{PART}={partition}"
+
+
+def _stored(table: Table, rows: DataFrame) -> DataFrame:
+    missing = table.stored_types.keys() - table.types.keys() - set(rows.columns)
+    casts = (f"CAST({'NULL' if name in missing else name} AS {to}) AS {name}" for name, to in table.stored_types.items())
+    return rows.selectExpr(*casts)
+
+
+def _located(table: Table, rows: DataFrame) -> DataFrame:
+    return _stored(table, rows).selectExpr("*", f"{table.partition} AS {PART}")
+
+
+def _partitioned(table: Table, located: DataFrame) -> DataFrameWriter:
+    # Unlike a repartition, a rebalance spreads one large partition over several tasks.
+    return located.hint("rebalance", PART).sortWithinPartitions(PART, table.key[0]).write.partitionBy(PART)

@@ -1,23 +1,36 @@
-"""Following landed responses as a stream, and publishing only what is new in each batch."""
+"""Following landed responses as a stream, and publishing each message once, in whatever order they land.
 
-import uuid
-from collections.abc import Sequence
+The state lives in tables, partitioned by day. A stateful operator would send a whole feed through one key,
+and could only keep its state bounded by dropping late responses.
+"""
+
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.operators import feeds
-from chainkpi.operators.feeds import Fetcher
-from chainkpi.operators.merges import mark_as_seen
+from chainkpi.operators.feeds import POLL_ORDER, Fetcher
+from chainkpi.operators.keyed import union_all
+from chainkpi.operators.merges import append_unseen, as_candidates, extent_in, plan_insertion, unseen_rows
 from chainkpi.operators.ordered import sliced_by_range
 from chainkpi.operators.sentiment import POST_KEY, scored_outcomes
-from chainkpi.session import run_concurrently
+from chainkpi.session import Stage, run_concurrently, staging
+from chainkpi.sources import tables
 from chainkpi.sources.broker import publish
-from chainkpi.sources.tables import Table
-from chainkpi.sources.warehouse import Update, Warehouse
-from chainkpi.streaming.jobs import StreamJob
+from chainkpi.sources.tables import ARRIVAL, Table
+from chainkpi.sources.warehouse import Warehouse
+from chainkpi.streaming.jobs import Batch, StreamJob
 
-_PUBLISHED_POSTS = Table("published_posts", "msg_id bigint, coin string", ("msg_id", "coin"), tracks_arrival=False)
+_PUBLISHED = tables.message_names("published_messages")
+_FIRST_POSTS = Table("first_posts", "msg_id bigint, coin string", POST_KEY, keeps_payload=False)
+# All sound polls of the feeds that publish only changes.
+_POLLS = {
+    fetcher: Table(name, f"fetched_at timestamp, seq bigint, {table.schema}", POLL_ORDER, tracks_arrival=False)
+    for fetcher, name, table in ((feeds.ETH_HEAD, "head_polls", tables.ETH_BLOCKS), (feeds.GAS, "gas_polls", tables.GAS))
+}
 
 
 def feed_follower(
@@ -25,53 +38,73 @@ def feed_follower(
     fetchers: Sequence[Fetcher],
     outbox: str,
     state: Warehouse,
-    checkpoint: str,
     lexicon: DataFrame | None = None,
 ) -> StreamJob:
     """The job that publishes what `fetchers` make of the stream `responses`. Posts need a `lexicon`.
 
-    `state` remembers the published posts and the last block numbers. Deliveries are numbered in step
-    with it, so a batch that is run again after a crash publishes nothing twice.
+    Followers of different feeds can share their `state` if they share the `outbox`; each has its own checkpoint.
+    A poll that lands late takes its place among the stored ones, which can make the next poll a change. When a
+    post's first copy lands after an edited one, it is published too, and takes the other's place in the warehouse.
     """
-    follower = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+    remembered = [_PUBLISHED, _FIRST_POSTS, *_POLLS.values()]
 
-    def load(update: Update, batch: DataFrame) -> None:
-        number = update.progress(follower) or 0
-        landed = update.stage(batch, split_by="feed") if len(fetchers) > 1 else batch
+    def load(landed: DataFrame, batch: Batch) -> None:
+        afterwards: list[Callable[[], None]] = []
 
-        def run(fetcher: Fetcher) -> None:
+        def messages_of(fetcher: Fetcher) -> DataFrame:
             outcomes = fetcher.outcomes(landed)
             if fetcher.changes_in:
-                outcomes = _changes_since_last_batch(update, fetcher, outcomes)
+                outcomes = _changes(state, fetcher, stage(outcomes), stage)
             if fetcher is feeds.POSTS:
-                outcomes = _without_published_posts(update, scored_outcomes(outcomes, lexicon))
-            publish(feeds.outcome_messages(outcomes, fetcher.topic), outbox, f"{fetcher.name}-{follower}-{number}")
-
-        run_concurrently(update.spark, run, fetchers)
-        update.record_progress(follower, number + 1)
-
-    return StreamJob(feeds.of_fetchers(responses, fetchers), load, state, checkpoint)
-
-
-def _changes_since_last_batch(update: Update, fetcher: Fetcher, outcomes: DataFrame) -> DataFrame:
-    """`feeds.changes_only` across batches, which must follow the order of polling.
-
-    A poll that is not after the last one of an earlier batch is taken for a repeat. A stateful operator
-    would send the whole feed through one key; here each batch is compared in parallel.
-    """
-    last_poll, last_value = update.progress(fetcher.name) or (None, None)
-    polls = outcomes.withColumn("poll", F.array(F.unix_micros("fetched_at"), "seq"))
-    if last_poll:
-        polls = polls.where(F.col("poll") > F.lit(last_poll).cast("array<bigint>"))
-    polls = sliced_by_range(polls, feeds.POLL_ORDER, update.stage)
-    newest_value = f"max_by({fetcher.changes_in}, poll) FILTER (WHERE failure IS NULL)"
-    poll, value = polls.selectExpr("max(poll)", newest_value).first()
-    update.record_progress(fetcher.name, [poll or last_poll, last_value if value is None else value])
-    return feeds.changes_only(polls.drop("poll"), fetcher.changes_in, last_value)
-
-
-def _without_published_posts(update: Update, outcomes: DataFrame) -> DataFrame:
-    outcomes = update.stage(outcomes)
-    posts = outcomes.where("failure IS NULL")
-    new = posts.join(mark_as_seen(update, _PUBLISHED_POSTS, posts), list(POST_KEY), "left_semi")
-    return new.unionByName(outcomes.where("failure IS NOT NULL"))
+                outcomes, remember = _first_posts(state, scored_outcomes(outcomes, lexicon), stage)
+                afterwards.append(remember)
+            return stage(feeds.outcome_messages(outcomes, fetcher.topic))
+
+        with staging() as stage, state.writing(*remembered):
+            landed = stage(landed, split_by="feed") if len(fetchers) > 1 else landed
+            (present,) = landed.agg(F.collect_set("feed")).first()
+            if active := [fetcher for fetcher in fetchers if set(fetcher.feeds) & set(present)]:
+                messages = union_all(run_concurrently(state.spark, messages_of, active))
+                new = stage(unseen_rows(state, _PUBLISHED, messages, stage))
+                publish(new, outbox, batch.name)
+                run_concurrently(state.spark, call, [lambda: state.append(_PUBLISHED, new), *afterwards])
+
+    checkpoint = f"{state.root}/_checkpoints/{'-'.join(sorted(fetcher.name for fetcher in fetchers))}"
+    return StreamJob(feeds.of_fetchers(responses, fetchers), load, checkpoint)
+
+
+def current_changes(state: Warehouse, fetcher: Fetcher) -> DataFrame:
+    """The polls that are changes now. One that a late poll has made a repeat is not among them, but stays published."""
+    polls = sliced_by_range(_as_outcomes(state.read(_POLLS[fetcher])), POLL_ORDER)
+    return feeds.results(feeds.changes_only(polls, fetcher.changes_in))
+
+
+def _changes(state: Warehouse, fetcher: Fetcher, outcomes: DataFrame, stage: Stage) -> DataFrame:
+    """Store the sound polls among `outcomes`. Return the failures, and the changes on and next to those polls."""
+    table, polls, failures = _POLLS[fetcher], outcomes.where("failure IS NULL"), outcomes.where("failure IS NOT NULL")
+    touched, first, last, _ = extent_in(table, polls)
+    if not touched:
+        return failures
+    append_unseen(state, table, polls, stage)
+    neighbours = list(pairwise(state.partitions(table)))
+    judged = {*touched, *(later for earlier, later in neighbours if earlier in touched)}
+    stored = state.stored_rows(table, judged | {earlier for earlier, later in neighbours if later in touched})
+    micros = F.unix_micros("fetched_at")
+    start, end = stored.agg(F.max(F.when(micros < first, micros)), F.min(F.when(micros > last, micros))).first()
+    bounds = (F.timestamp_micros(F.coalesce(F.lit(found), F.lit(own))) for found, own in ((start, first), (end, last)))
+    nearby = sliced_by_range(_as_outcomes(stored.where(F.col("fetched_at").between(*bounds))), POLL_ORDER, stage)
+    changes = feeds.changes_only(nearby, fetcher.changes_in)
+    return changes.where((micros >= first) & F.expr(table.partition).isin(*judged)).unionByName(failures)
+
+
+def _as_outcomes(polls: DataFrame) -> DataFrame:
+    return polls.selectExpr("*", "0 AS entry_no", "CAST(NULL AS struct<type:int,text:string>) AS failure")
+
+
+def _first_posts(state: Warehouse, outcomes: DataFrame, stage: Stage) -> tuple[DataFrame, Callable[[], None]]:
+    """The failures and the earliest copies so far among `outcomes`, and the step that remembers those."""
+    arrival = F.struct(F.col("fetched_at").alias("ingest_ts"), *feeds.message_name(), F.lit("").alias("topic"))
+    candidates = stage(as_candidates(_FIRST_POSTS, outcomes.withColumn(ARRIVAL, arrival)))
+    insertion = plan_insertion(state, [_FIRST_POSTS], candidates.where("failure IS NULL"), stage)
+    new = insertion.added.select(*outcomes.columns)
+    return new.unionByName(candidates.where("failure IS NOT NULL").select(*outcomes.columns)), insertion.write

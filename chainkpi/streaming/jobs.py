@@ -1,68 +1,73 @@
-"""Running a stream into the warehouse so that every micro-batch takes effect exactly once."""
+"""Running streams batch by batch: until their input is used up, or side by side until they are stopped."""
 
-from collections.abc import Callable
+import json
+import time
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chainkpi.sources.warehouse import Update, Warehouse
+from chainkpi.sources.files import Folder
 
 DEFAULT_INTERVAL_SECONDS = 5
 _POLL_SECONDS = 0.1
 
 
+class Batch(NamedTuple):
+    """A micro-batch. Spark delivers it again under the same `name` if it stopped before noting it as done.
+
+    The name holds the id of the streaming query, so a checkpoint that is made anew reuses none.
+    """
+
+    number: int
+    name: str
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """Feeds each micro-batch of `source` to `load`, within one update of `warehouse`.
+    """Feeds each micro-batch of `source` to `load`, which must tolerate getting the last one again.
 
-    Spark delivers a batch again if it stopped before noting the batch as done. The batch's number
-    is therefore stored in the same update as its rows, and a batch that is stored already is skipped.
+    While it runs, batches start at intervals of `interval_seconds`; with 0, as soon as anything arrives.
     """
 
     source: DataFrame
-    load: Callable[[Update, DataFrame], None]
-    warehouse: Warehouse
+    load: Callable[[DataFrame, Batch], None]
     checkpoint: str
-    output_mode: str = "append"
-
-    def follow(self, until: Callable[[], bool], interval_seconds: float = DEFAULT_INTERVAL_SECONDS) -> None:
-        """Load at once and then at the interval, `until` that is true; then write what is still pending.
-
-        With an interval of 0, load as soon as anything arrives.
-        """
-        query = self._writer().trigger(processingTime=f"{interval_seconds} seconds").start()
-        try:
-            while not query.awaitTermination(_POLL_SECONDS):
-                if query.lastProgress and until():
-                    break
-        finally:
-            query.stop()
-        self.drain()
+    interval_seconds: float = 0
+
+    def start(self) -> StreamingQuery:
+        return self._writer().trigger(processingTime=f"{self.interval_seconds} seconds").start()
 
     def drain(self) -> None:
         """Load everything that has arrived since the checkpoint, and return."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
 
-    @property
-    def last_batch_id(self) -> int | None:
-        return self.warehouse.snapshot().progress(self._name)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with self.warehouse.update() as update:
-            stored = update.progress(self._name)
-            if stored is not None and batch_id <= stored:
-                # A stateful source saves its state only when its rows are consumed.
-                batch.write.format("noop").mode("append").save()
-                return
-            self.load(update, batch)
-            if update.changes:
-                update.record_progress(self._name, batch_id)
-
-    @property
-    def _name(self) -> str:
-        return f"stream {self.checkpoint}"
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        query_id = json.loads(Folder(self.source.sparkSession, self.checkpoint).read_text("metadata"))["id"]
+        self.load(rows, Batch(batch_id, f"{query_id}-{batch_id}"))
 
     def _writer(self) -> DataStreamWriter:
-        writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
-        return writer.option("checkpointLocation", self.checkpoint)
+        return self.source.writeStream.foreachBatch(self.apply).option("checkpointLocation", self.checkpoint)
+
+
+def follow(jobs: Sequence[StreamJob], until: Callable[[], bool]) -> None:
+    """Run `jobs` side by side, for one batch at least, `until` that is true or one of them fails.
+
+    Then each resumes from its checkpoint, in the given order, to write what is still pending.
+    """
+    with ExitStack() as running:
+        queries = []
+        for job in jobs:
+            queries.append(job.start())
+            running.callback(queries[-1].stop)
+        while all(query.isActive for query in queries):
+            if all(query.lastProgress for query in queries) and until():
+                break
+            time.sleep(_POLL_SECONDS)
+        if error := next(filter(None, (query.exception() for query in queries)), None):
+            raise error
+    for job in jobs:
+        job.drain()

@@ -1,75 +1,65 @@
-"""Live aggregates: result tables that a stream keeps current, however late its rows come."""
+"""Live aggregates: result tables that a stream keeps current, however late its rows come.
 
+None of them has streaming state, which could never expire. A batch writes only its own subtotals.
+"""
+
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainkpi.functions.times import utc_hour
+from chainkpi.functions.times import span_start, utc_hour
 from chainkpi.operators.inserts import valid_rows
-from chainkpi.operators.keyed import union_all, upsert
+from chainkpi.operators.keyed import union_all
 from chainkpi.operators.ledger import btc_ledger
-from chainkpi.operators.merges import accumulate, as_candidates, insert_first, mark_as_seen, merge_into
+from chainkpi.operators.merges import as_candidates, plan_insertion, unseen_rows
 from chainkpi.operators.messages import subscribed
-from chainkpi.operators.monitoring import unite_spells
-from chainkpi.operators.views import price_range
-from chainkpi.sources.tables import ARRIVAL, HEALTH_LOG, NEWS, Table
-from chainkpi.sources.warehouse import Update, Warehouse
-from chainkpi.streaming.jobs import StreamJob
+from chainkpi.operators.monitoring import daily_spells
+from chainkpi.operators.totals import RunningTotals, by_key
+from chainkpi.session import staging
+from chainkpi.sources.tables import ARRIVAL, HEALTH_LOG, NEWS, Table, message_names
+from chainkpi.sources.warehouse import Warehouse
+from chainkpi.streaming.jobs import Batch, StreamJob
+
+MAX_PING_GAP_SECONDS = 60
 
-PRICE_BUCKETS = Table(
+PRICE_BUCKETS = RunningTotals(
     "price_buckets",
-    "coin string, bucket_start timestamp, quotes bigint, minimum double, maximum double, average double",
-    key=("bucket_start", "coin"),
-    tracks_arrival=False,
+    "coin string, bucket_start timestamp, quotes bigint, minimum double, maximum double, total double",
+    by_key("coin", "bucket_start", quotes="sum", minimum="min", maximum="max", total="sum"),
 )
-HOURLY_SENTIMENT = Table(
+HOURLY_SENTIMENT = RunningTotals(
     "hourly_sentiment",
     "coin string, hour_start timestamp, posts bigint, bullish bigint, bearish bigint, "
     "scored bigint, score_total double",
-    key=("hour_start", "coin"),
-    tracks_arrival=False,
+    by_key("coin", "hour_start", posts="sum", bullish="sum", bearish="sum", scored="sum", score_total="sum"),
 )
-BTC_BALANCES = Table(
+BTC_BALANCES = RunningTotals(
     "btc_balances",
     "account string, received_sat decimal(38,0), sent_sat decimal(38,0), last_ts timestamp",
-    key=("account",),
-    tracks_arrival=False,
+    by_key("account", received_sat="sum", sent_sat="sum", last_ts="max"),
 )
-UPTIME_SPELLS = Table(
-    "uptime_spells",
+DAILY_UPTIME = RunningTotals(
+    "daily_uptime",
     "api string, first_ping timestamp, last_ping timestamp, pings bigint",
-    key=("api", "first_ping"),
-    tracks_arrival=False,
+    partial(daily_spells, max_gap=MAX_PING_GAP_SECONDS),
 )
-TOPIC_TRAFFIC = Table(
+TOPIC_TRAFFIC = RunningTotals(
     "topic_traffic",
     "topic string, messages bigint, first_ingest_ts timestamp, last_ingest_ts timestamp",
-    key=("topic",),
-    tracks_arrival=False,
+    by_key("topic", messages="sum", first_ingest_ts="min", last_ingest_ts="max"),
 )
 
-# A count must not include a redelivered message twice. What has been counted is kept in tables that
-# are partitioned by time, since streaming state would have to hold every message's name for good.
-_MESSAGE = "ingest_ts timestamp, topic string, shard int, log_offset bigint"
-_MESSAGE_KEY = ("ingest_ts", "topic", "shard", "log_offset")
-_COUNTED_MESSAGES = Table("counted_messages", _MESSAGE, _MESSAGE_KEY, tracks_arrival=False)
-_COUNTED_POSTS = Table("counted_posts", NEWS.schema, NEWS.key)
-_COUNTED_PINGS = Table(
-    "counted_pings", f"{_MESSAGE}, api string, last_ping timestamp", _MESSAGE_KEY, tracks_arrival=False
-)
+_COUNTED_POSTS = Table("counted_posts", NEWS.schema, NEWS.key, keeps_payload=False)
 
 
 def price_buckets(exchange_prices: DataFrame, warehouse: Warehouse, checkpoint: str, seconds: int = 600) -> StreamJob:
     """Keep `PRICE_BUCKETS`: each coin's price range over all exchanges per tumbling window."""
-    windows = exchange_prices.groupBy("coin", F.window("ts", f"{seconds} seconds"))
-    ranges = windows.agg(F.count("price").alias("quotes"), *price_range())
-    buckets = ranges.withColumn("bucket_start", F.col("window.start")).select(*PRICE_BUCKETS.columns)
-
-    def load(update: Update, changed: DataFrame) -> None:
-        merge_into(update, PRICE_BUCKETS, changed, partial(upsert, key=PRICE_BUCKETS.key))
-
-    return StreamJob(buckets, load, warehouse, checkpoint, output_mode="update")
+    quotes = exchange_prices.withColumn("bucket_start", span_start("ts", seconds)).selectExpr(
+        "*", "nvl2(price, 1, 0) AS quotes", "price AS minimum", "price AS maximum", "price AS total"
+    )
+    return StreamJob(quotes, lambda rows, batch: PRICE_BUCKETS.add(warehouse, rows, *batch), checkpoint)
 
 
 def hourly_sentiment(messages: DataFrame, warehouse: Warehouse, checkpoint: str) -> StreamJob:
@@ -78,67 +68,62 @@ def hourly_sentiment(messages: DataFrame, warehouse: Warehouse, checkpoint: str)
     When a post's first copy is delivered after a later one, the later one is taken out again.
     """
 
-    def load(update: Update, batch: DataFrame) -> None:
-        posts = update.stage(as_candidates(update, _COUNTED_POSTS, valid_rows(batch, NEWS)))
-        added, _, displaced = insert_first(update, [_COUNTED_POSTS], posts)
-        taken_out = [rows.withColumn("posts", F.lit(-1)) for rows in displaced.values()]
-        signed = union_all([added.withColumn("posts", F.lit(1)), *taken_out], allow_missing=True)
-        changes = signed.withColumn("hour_start", utc_hour("ts")).selectExpr(
-            "*",
-            "IF(sentiment = 1, posts, 0) AS bullish",
-            "IF(sentiment = -1, posts, 0) AS bearish",
-            "nvl2(weighted_score, posts, 0) AS scored",
-            "weighted_score * posts AS score_total",
-        )
-        totals = [F.sum(column).alias(column) for column in HOURLY_SENTIMENT.values]
-        accumulate(update, HOURLY_SENTIMENT, changes, totals, keep="posts > 0")
-
-    return StreamJob(messages, load, warehouse, checkpoint)
+    def load(rows: DataFrame, batch: Batch) -> None:
+        with staging() as stage, warehouse.writing(_COUNTED_POSTS):
+            posts = stage(as_candidates(_COUNTED_POSTS, valid_rows(rows, NEWS)))
+            added, _, displaced, remember = plan_insertion(warehouse, [_COUNTED_POSTS], posts, stage)
+            taken_out = [later.withColumn("posts", F.lit(-1)) for later in displaced]
+            signed = union_all([added.withColumn("posts", F.lit(1)), *taken_out], allow_missing=True)
+            changes = signed.withColumn("hour_start", utc_hour("ts")).selectExpr(
+                "*",
+                "IF(sentiment = 1, posts, 0) AS bullish",
+                "IF(sentiment = -1, posts, 0) AS bearish",
+                "nvl2(weighted_score, posts, 0) AS scored",
+                "weighted_score * posts AS score_total",
+            )
+            HOURLY_SENTIMENT.add(warehouse, changes, *batch)
+            remember()
+
+    return StreamJob(messages, load, checkpoint)
 
 
 def btc_balances(transactions: DataFrame, warehouse: Warehouse, checkpoint: str) -> StreamJob:
-    """Keep `BTC_BALANCES`: what each account has received and sent. The table is the only state."""
+    """Keep `BTC_BALANCES`: what each account has received and sent."""
     entries = btc_ledger(transactions).selectExpr(
         "account",
         "IF(side = 'output', value, 0) AS received_sat",
         "IF(side = 'input', 0 - value, 0) AS sent_sat",
         "block_timestamp AS last_ts",
     )
-    totals = [
-        F.sum("received_sat").alias("received_sat"),
-        F.sum("sent_sat").alias("sent_sat"),
-        F.max("last_ts").alias("last_ts"),
-    ]
+    return StreamJob(entries, lambda rows, batch: BTC_BALANCES.add(warehouse, rows, *batch), checkpoint)
 
-    def load(update: Update, batch: DataFrame) -> None:
-        accumulate(update, BTC_BALANCES, batch, totals)
 
-    return StreamJob(entries, load, warehouse, checkpoint)
+def fetcher_uptime(messages: DataFrame, warehouse: Warehouse, checkpoint: str) -> StreamJob:
+    """Keep `DAILY_UPTIME`: each day's runs of pings that follow each other closely. A late ping can unite two."""
 
+    def spells(pings: DataFrame) -> DataFrame:
+        return pings.selectExpr("api", "last_ping AS first_ping", "last_ping", "1L AS pings")
 
-def fetcher_uptime(messages: DataFrame, warehouse: Warehouse, checkpoint: str, max_gap: int = 60) -> StreamJob:
-    """Keep `UPTIME_SPELLS`: runs of pings at most `max_gap` seconds apart. A late ping can unite two."""
-
-    def load(update: Update, batch: DataFrame) -> None:
-        pings = mark_as_seen(update, _COUNTED_PINGS, valid_rows(batch, HEALTH_LOG).select("*", f"{ARRIVAL}.*"))
-        spells = pings.selectExpr("api", "last_ping AS first_ping", "last_ping", "1L AS pings")
-        merge_into(update, UPTIME_SPELLS, spells, lambda stored, new: unite_spells(stored.unionByName(new), max_gap))
-
-    return StreamJob(messages, load, warehouse, checkpoint)
+    pings = valid_rows(messages, HEALTH_LOG).select(*HEALTH_LOG.columns, f"{ARRIVAL}.*")
+    return StreamJob(pings, partial(_count_once, warehouse, DAILY_UPTIME, spells), checkpoint)
 
 
 def topic_traffic(messages: DataFrame, warehouse: Warehouse, checkpoint: str) -> StreamJob:
     """Keep `TOPIC_TRAFFIC`: how many messages each subscribed topic has carried, and when."""
-    totals = [
-        F.sum("messages").alias("messages"),
-        F.min("first_ingest_ts").alias("first_ingest_ts"),
-        F.max("last_ingest_ts").alias("last_ingest_ts"),
-    ]
-
-    def load(update: Update, batch: DataFrame) -> None:
-        rows = mark_as_seen(update, _COUNTED_MESSAGES, batch).selectExpr(
-            "topic", "1L AS messages", "ingest_ts AS first_ingest_ts", "ingest_ts AS last_ingest_ts"
-        )
-        accumulate(update, TOPIC_TRAFFIC, rows, totals)
-
-    return StreamJob(subscribed(messages).drop("payload"), load, warehouse, checkpoint)
+
+    def traffic(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("topic", "1L AS messages", "ingest_ts AS first_ingest_ts", "ingest_ts AS last_ingest_ts")
+
+    load = partial(_count_once, warehouse, TOPIC_TRAFFIC, traffic)
+    return StreamJob(subscribed(messages).drop("payload"), load, checkpoint)
+
+
+def _count_once(
+    warehouse: Warehouse, totals: RunningTotals, measure: Callable[[DataFrame], DataFrame], rows: DataFrame, batch: Batch
+) -> None:
+    """Add the `measure` of those messages that `totals` has not counted yet, and remember their names."""
+    counted = message_names(f"{totals.name}_messages")
+    with staging() as stage, warehouse.writing(counted):
+        new = stage(unseen_rows(warehouse, counted, rows, stage))
+        totals.add(warehouse, measure(new), *batch)
+        warehouse.append(counted, new)

@@ -4,46 +4,39 @@ There is no watermark, because no message is too late. The tables themselves are
 write rules go by arrival order, so the result does not depend on how messages fall into batches.
 """
 
-from collections.abc import Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from chainkpi.operators.inserts import ROUTES, Route
+from chainkpi.operators.inserts import ROUTES, Route, routes_of_layers
 from chainkpi.operators.loading import load_messages
-from chainkpi.operators.messages import of_topics
-from chainkpi.sources.broker import publish, read_messages, stream_messages
 from chainkpi.sources.warehouse import Warehouse
-from chainkpi.streaming.jobs import StreamJob
+from chainkpi.streaming.jobs import DEFAULT_INTERVAL_SECONDS, StreamJob
+
+LAYERS = ("speed", "batch", "health", "error")
 
 
 def processor(
-    messages: DataFrame, warehouse: Warehouse, checkpoint: str, routes: Sequence[Route] = ROUTES
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    routes: Sequence[Route] = ROUTES,
+    interval_seconds: float = 0,
 ) -> StreamJob:
     """The job that loads the stream `messages` along `routes`. Other topics are ignored."""
-    return StreamJob(messages, partial(load_messages, routes=routes), warehouse, checkpoint)
-
-
-def replay_log(
-    log: DataFrame, warehouse: Warehouse, checkpoint: str, routes: Sequence[Route] = ROUTES, stages: int = 2
-) -> None:
-    """Load a stored message `log` in `stages` spans of time, each a unit that survives a failure.
-
-    Each span is delivered to an inbox in `checkpoint`, and the processor stops after it and resumes
-    for the next. The last batch is then applied again, as after a crash just before Spark's commit.
-    """
-    spark, inbox, arrived = log.sparkSession, f"{checkpoint}/inbox", F.unix_micros("ingest_ts")
-    log = of_topics(log, (route.topic for route in routes))
-    first, last, size = log.agg(F.min(arrived), F.max(arrived), F.count("*")).first()
-    if not size:
-        return
-    bounds = sorted({first + (last + 1 - first) * stage // stages for stage in range(stages + 1)})
-    for start, end in pairwise(bounds):
-        delivery = f"{start}-{end}-of-{size}"
-        span = log.where(f"ingest_ts >= timestamp_micros({start}) AND ingest_ts < timestamp_micros({end})")
-        publish(span, inbox, delivery)
-        job = processor(stream_messages(spark, inbox), warehouse, f"{checkpoint}/offsets", routes)
-        job.drain()
-    job.apply(read_messages(spark, f"{inbox}/{delivery}"), job.last_batch_id)
+    return StreamJob(messages, lambda rows, _: load_messages(warehouse, rows, routes), checkpoint, interval_seconds)
+
+
+def layer_processors(
+    messages: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    batch_interval_seconds: float = DEFAULT_INTERVAL_SECONDS,
+    layers: Collection[str] = LAYERS,
+) -> list[StreamJob]:
+    """One job per layer, to run side by side. The batch layer is loaded at an interval, the others on arrival."""
+    intervals = {layer: batch_interval_seconds if layer == "batch" else 0 for layer in layers}
+    return [
+        processor(messages, warehouse, f"{checkpoint}/{layer}", routes_of_layers([layer]), interval)
+        for layer, interval in intervals.items()
+    ]

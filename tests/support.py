@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,11 +57,34 @@ def message_rows(topic: str, payloads: Iterable, first_offset: int = 0) -> list[
     return [(topic, 0, offset, at(offset), as_json(text)) for offset, text in enumerate(payloads, first_offset)]
 
 
-def land(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one more file of `rows` to an input table."""
+def land(data_dir: Path, table: str, rows: Iterable[Sequence]) -> Path:
+    """Add one more file of `rows` to an input table, and return its path."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(SCHEMAS[table], rows), folder / "_landing")
+    return (folder / "_landing").rename(path)
+
+
+def data_files(warehouse, table) -> dict[str, set[str]]:
+    """The names of the Parquet files in each partition of `table`."""
+    folders = Path(warehouse.path(table)).glob("part=*")
+    return {folder.name.removeprefix("part="): {file.name for file in folder.glob("*.parquet")} for folder in folders}
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, table=None):
+    """Expect the block to break off where it calls `method`, or calls it for `table`, as if its process had died."""
+    original = getattr(owner, method)
+
+    def stop(self, first, *rest):
+        if table is None or first.name == table.name:
+            raise ConnectionAbortedError("stopped by the test")
+        return original(self, first, *rest)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, stop)
+        yield
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:

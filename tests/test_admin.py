@@ -7,7 +7,7 @@ from chainkpi.operators.lookups import load_lookup, rejected_lines
 from chainkpi.plans import admin
 from chainkpi.sources import tables
 from chainkpi.sources.warehouse import Warehouse
-from tests.support import AS_OF, assert_rows, frame, land, message_rows, rows_of
+from tests.support import AS_OF, assert_rows, at, frame, land, message_rows, rows_of
 
 
 def csv_lines(name, *lines):
@@ -32,10 +32,9 @@ def test_each_csv_line_is_loaded_or_reported(spark):
 def test_setting_up_again_keeps_loaded_rows_and_the_same_lookups(spark, warehouse):
     lines = frame(spark, "lookup_lines", csv_lines("events", "Fork,split", "bad"))
     admin.bootstrap(warehouse, lines)
-    with warehouse.update() as update:
-        update.append(tables.GAS, frame(spark, tables.GAS.schema, [(1, 2.0, 3.0)]))
+    warehouse.append(tables.GAS, frame(spark, tables.GAS.schema, [(1, 2.0, 3.0)]))
     admin.bootstrap(warehouse, lines)
-    assert all(map(warehouse.snapshot().has, tables.LOADED_TABLES + tables.LOOKUP_TABLES))
+    assert all(map(warehouse.has, tables.LOADED_TABLES + tables.LOOKUP_TABLES))
     assert rows_of(warehouse.read(tables.EVENTS)) == [("Fork", "split")]
     assert rows_of(warehouse.read(admin.REJECTED_LINES)) == [("events.csv", 3, "bad", "malformed")]
     assert warehouse.read(tables.GAS).count() == 1
@@ -79,3 +78,22 @@ def test_a_fetcher_is_down_only_beyond_a_set_limit(spark, limits, older):
     pings = frame(spark, tables.HEALTH_LOG.schema, [(str(age), AS_OF - timedelta(seconds=age)) for age in (60, 61)])
     settings = frame(spark, tables.SETTINGS.schema, [("health_ping_interval", limit) for limit in limits])
     assert rows_of(monitoring.health_status(pings, settings, AS_OF), "api", "status") == [("60", "up"), ("61", older)]
+
+
+def test_poll_gaps_worked_by_hand(spark):
+    times = {"gas": [0, 5, 22, 22, 14 * 3600 + 2], "quotes": [0, 1_000], "unknown": [0]}
+    rows = [(second, feed, at(second), None) for feed, seconds in times.items() for second in seconds]
+    config = frame(spark, "topic string, fetch_interval bigint", [("RAW_E_GASSTATION", 5)])
+    today, tomorrow = at().date(), at(days=1).date()
+    expected = [("gas", today, 3, 17.0, 2), ("gas", tomorrow, 1, 50_380.0, 10_075), ("quotes", today, 2, 1_000.0, None)]
+    assert_rows(monitoring.poll_gaps(frame(spark, "api_responses", rows), config), expected)
+
+
+def test_freshness_of_a_warehouse_reads_its_newest_days_only(spark, warehouse, tmp_path):
+    land(tmp_path, "lookup_lines", csv_lines("topics", "RAW_G_N_PER_TIME,1,3600,,,"))
+    times = [AS_OF - timedelta(hours=age) for age in (-1, 1, 50)]
+    warehouse.append(tables.NODE_TOTALS, frame(spark, tables.NODE_TOTALS.schema, [(ts, "BTC", 1) for ts in times]))
+    warehouse.replace(tables.NODE_TOTALS, frame(spark, tables.NODE_TOTALS.schema, []), ["2024-01-31"])
+    result = admin.data_freshness(spark, str(tmp_path), AS_OF, warehouse.root)
+    assert rows_of(result) == [("RAW_G_N_PER_TIME", times[1], "on-time")]
+    assert [file.split("/")[-2] for file in result.inputFiles() if "part=" in file] == ["part=2024-01-30"]

@@ -1,7 +1,7 @@
 import pytest
 
 from chainkpi import cli
-from tests.support import at, land, response_rows, rows_of
+from tests.support import at, land, message_rows, response_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -16,15 +16,29 @@ def test_from_csv_files_and_responses_to_a_view(spark, tmp_path):
     (tmp_path / "csv" / "topics.csv").write_text("header\n\nRAW_G_PRICE_VOLA,600,,,,")
     polls = [{"result": {"market:kraken:btcusdt": price, "market:huobi:btcusdt": 9}} for price in (1, 3)]
     land(tmp_path, "api_responses", response_rows("markets", polls))
+    land(tmp_path, "lookup_lines", [])
 
     cli.main(["bootstrap", warehouse, f"{folder}/csv"])
     cli.main(["run", "fetch_exchange_prices", folder, "--outbox", f"{folder}/outbox"])
+    cli.main(["fetch", folder, f"{folder}/outbox", f"{folder}/state", "--once"])
     cli.main(["process", warehouse, f"{folder}/checkpoint", "--source", f"{folder}/outbox", "--once"])
     cli.main(["compact", warehouse, "--as-of", "2024-01-31"])
+    compacted = set(tmp_path.glob("warehouse/kpi_*/*/*.parquet"))
+    cli.main(["compact", warehouse])
+    assert set(tmp_path.glob("warehouse/kpi_*/*/*.parquet")) == compacted
     cli.main(["sql", warehouse, "SELECT * FROM KPI_G_PRICE_DIFF_LATEST", "--output", f"{folder}/result"])
     assert rows_of(spark.read.parquet(f"{folder}/result")) == [(at(0), "BTC", 2.0, 9.0, 5.5)]
 
 
+def test_sending_resumes_after_the_messages_that_were_sent(tmp_path, monkeypatch):
+    sent = []
+    monkeypatch.setattr(cli, "publish_kafka", lambda messages, servers: sent.extend(rows_of(messages, "payload")))
+    for offset, payload in enumerate(["first", "second"]):
+        land(tmp_path, "topic_messages", message_rows("T", [payload], offset))
+        cli.main(["send", f"{tmp_path}/topic_messages.parquet", f"{tmp_path}/checkpoint", "nowhere", "--once"])
+    assert sent == [("first",), ("second",)]
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(cli.jobs())

@@ -4,9 +4,10 @@ import pytest
 
 from chainkpi.operators import retention
 from chainkpi.operators.retention import Policy, Rule
-from chainkpi.plans.compaction import FIVE_MINUTES, ONE_DAY, compact, configured_policies
+from chainkpi.plans.compaction import FIVE_MINUTES, ONE_DAY, TEN_MINUTES, compact, configured_policies
 from chainkpi.sources import tables
-from tests.support import AS_OF, frame, rows_of
+from chainkpi.sources.warehouse import Warehouse
+from tests.support import AS_OF, assert_rows, data_files, frame, rows_of, stopping_at
 
 DAY = 86_400
 
@@ -17,8 +18,7 @@ def ago(seconds):
 
 def store_nodes(warehouse, counts):
     rows = [(ago(age), "DE", "BTC", nodes) for age, nodes in counts.items()]
-    with warehouse.update() as update:
-        update.append(tables.NODES, frame(warehouse.spark, tables.NODES.schema, rows))
+    warehouse.append(tables.NODES, frame(warehouse.spark, tables.NODES.schema, rows))
 
 
 def node_counts(warehouse):
@@ -33,6 +33,33 @@ def test_buckets_count_back_from_the_time_of_the_run(spark):
     assert rows_of(result) == [rows[4], (ago(DAY + 300), 102, 15, None, None, None, 4), rows[1], rows[0]]
 
 
+@pytest.mark.parametrize(
+    ("rule", "values", "expected"),
+    [
+        (
+            retention.EXCHANGE_PRICES,
+            [("BTC", "BIN", 10.0), ("BTC", "BIN", None), ("BTC", "BIN", 30.0), ("BTC", "KRA", 7.0)],
+            {0: ("BTC", "BIN", 20.0), 3: ("BTC", "KRA", 7.0)},
+        ),
+        (
+            retention.PRICES,
+            [("BTC", 1.0, 100.0, 4.0, -0.5), ("BTC", 3.0, 900.0, 8.0, 0.25), ("ETH", 5.0, None, None, None)],
+            {0: ("BTC", 2.0, 900.0, 6.0, -0.125), 2: ("ETH", 5.0, None, None, None)},
+        ),
+        (
+            retention.BTC_BLOCKS,
+            [(8.0, 1.0, 2.0, 3.0, None, 500), (12.0, 3.0, 6.0, 9.0, 4.0, 700)],
+            {0: (10.0, 2.0, 4.0, 6.0, 4.0, None)},
+        ),
+    ],
+    ids=["exchange prices", "quotes keep the highest market cap", "network statistics lose the block size"],
+)
+def test_one_bucket_worked_by_hand(spark, rule, values, expected):
+    rows = [(ago(2 * DAY - second), *row) for second, row in enumerate(values)]
+    result = retention.compacted(frame(spark, rule.table.schema, rows), rule, TEN_MINUTES)
+    assert_rows(result, [(ago(2 * DAY - second), *row) for second, row in expected.items()])
+
+
 def test_integer_means_are_exact(warehouse):
     buckets = [(2**63 - 1, 2**63 - 4), (-3, -4), (None, None), (None, 5)]
     by_age = {day * DAY - n: count for day, counts in enumerate(buckets, 2) for n, count in enumerate(counts)}
@@ -48,13 +75,22 @@ def test_a_bucket_across_midnight_leaves_no_row_behind_and_a_rerun_changes_nothi
         assert node_counts(warehouse) == {3 * DAY + 30: 3}
 
 
+def test_a_run_stopped_between_two_days_of_a_bucket_counts_no_row_twice(warehouse):
+    store_nodes(warehouse, {3 * DAY + 30: 1, 3 * DAY - 30: 9})
+    policies = {retention.NODES: Policy(ago(-120), delay=DAY, interval=300)}
+    with stopping_at(Warehouse, "fill"):
+        compact(warehouse, policies)
+    compact(warehouse, policies)
+    assert node_counts(warehouse) == {3 * DAY + 30: 5}
+
+
 def test_a_daily_run_rewrites_only_days_that_aged_or_got_late_rows(warehouse):
     store_nodes(warehouse, {5 * DAY: 1, 4 * DAY: 1, 4 * DAY - 1: 3, 10: 1, 20: 3})
     compact(warehouse, {retention.NODES: ONE_DAY})
-    before = warehouse.snapshot().folders(tables.NODES)
+    before = data_files(warehouse, tables.NODES)
     store_nodes(warehouse, {4 * DAY - 2: 10})
     compact(warehouse, {retention.NODES: Policy(ago(-DAY), delay=DAY, interval=DAY)})
-    after = warehouse.snapshot().folders(tables.NODES)
+    after = data_files(warehouse, tables.NODES)
     assert node_counts(warehouse) == {5 * DAY: 1, 4 * DAY: 6, 20: 2}
     assert [after[day] == before[day] for day in sorted(before)] == [True, False, False]
 
@@ -62,12 +98,12 @@ def test_a_daily_run_rewrites_only_days_that_aged_or_got_late_rows(warehouse):
 def test_a_run_that_fails_midway_loses_nothing_and_can_be_repeated(spark, warehouse):
     counts = {3 * DAY: 1, 3 * DAY - 1: 3}
     store_nodes(warehouse, counts)
-    with warehouse.update() as update:
-        update.append(tables.EXCHANGE_PRICES, frame(spark, "kpi_exchange_prices", [(ago(3 * DAY), "BTC", "BIN", 1.0)]))
+    warehouse.append(tables.EXCHANGE_PRICES, frame(spark, "kpi_exchange_prices", [(ago(3 * DAY), "BTC", "BIN", 1.0)]))
     broken = Rule(tables.EXCHANGE_PRICES, retention.EXCHANGE_PRICES.topic, {"price": "no_such_function({0})"})
     with pytest.raises(Exception, match="no_such_function"):
         compact(warehouse, {retention.NODES: ONE_DAY, broken: ONE_DAY})
-    assert node_counts(warehouse) == counts
+    assert rows_of(warehouse.read(tables.EXCHANGE_PRICES), "price") == [(1.0,)]
+    assert node_counts(warehouse) == {3 * DAY: 2}
     compact(warehouse, {retention.NODES: ONE_DAY})
     assert node_counts(warehouse) == {3 * DAY: 2}
 

@@ -7,9 +7,10 @@ from operator import itemgetter
 import pytest
 
 from chainkpi.operators import feeds
+from chainkpi.operators.inserts import loaded_table
 from chainkpi.operators.messages import decode
 from chainkpi.plans import fetch
-from chainkpi.sources import topics
+from chainkpi.sources import tables, topics
 from chainkpi.sources.broker import from_kafka_records, read_messages, to_kafka_records
 from chainkpi.sources.inputs import read_input
 from tests.support import FINE_SLICES, assert_rows, at, epoch, frame, land, response_rows, rows_of, spark_settings
@@ -89,13 +90,46 @@ def test_gas_quotes_do_not_depend_on_batches_or_restarts(spark, tmp_path):
     assert read_messages(spark, f"{tmp_path}/outbox").count() == len(expected) + numbers.count(None)
 
 
+def test_late_polls_take_their_place_and_publish_everything_once(spark, tmp_path):
+    numbers = [1, 2, None, 1, 3, 3]
+    polls = [(seq, "gas", at(days=2 * seq), json.dumps({"blockNum": number})) for seq, number in enumerate(numbers)]
+    for landed in ([0, 3, 5], [1, 2], [4, 2, 1]):
+        land(tmp_path, "api_responses", [polls[seq] for seq in landed])
+        result = fetch.fetch_gas_quotes_stream(spark, str(tmp_path), f"{tmp_path}/outbox", f"{tmp_path}/state")
+    assert rows_of(result, "seq", "block_number") == [(0, 1), (1, 2), (3, 1), (4, 3)]
+    assert rows_of(read_messages(spark, f"{tmp_path}/outbox"), "ingest_ts") == [(poll[2],) for poll in polls]
+
+
+def test_all_feeds_follow_after_one_and_a_late_first_copy_corrects_its_post(spark, tmp_path):
+    def listing(text):
+        return {"messages": [{"id": 1, "body": text, "created_at": "2024-01-20T09:00:00Z"}, "broken"]}
+
+    first, edited = response_rows("social:BTC.X", [listing("good"), listing("bad")], first_seq=1)
+    folders = str(tmp_path), f"{tmp_path}/outbox", f"{tmp_path}/state"
+    lexicon = ["header", "good,valence,2", "bad,valence,-2"]
+    land(tmp_path, "lookup_lines", [("lexicon.csv", number, line) for number, line in enumerate(lexicon, 1)])
+    land(tmp_path, "api_responses", [*response_rows("gas", [{"blockNum": 1}]), edited])
+    fetch.fetch_gas_quotes_stream(spark, *folders)
+    fetch.fetch_all_feeds(spark, *folders)
+    land(tmp_path, "api_responses", [edited, first])
+    counts = dict(rows_of(fetch.fetch_all_feeds(spark, *folders)))
+    assert counts == {"RAW_E_GASSTATION": 1, "RAW_FETCH_ERRORS": 2, "RAW_G_STOCKTWITS_FETCHER": 2}
+    assert rows_of(loaded_table(read_messages(spark, folders[1]), tables.NEWS), "sentiment_score") == [(0.4588,)]
+
+
+def test_a_repeated_name_in_an_unwanted_entry_costs_no_quote(run):
+    wanted = json.dumps(dict.fromkeys(feeds.COIN_IDS.values(), quote()))[1:-1]
+    result, published = run(fetch.fetch_coin_quotes, "quotes", [f'{{"data": {{"9": {{"a": 1, "a": 2}}, {wanted}}}}}'])
+    assert result.count() == 3 and "RAW_FETCH_ERRORS" not in published
+
+
 def test_following_all_feeds_in_two_runs_publishes_what_one_run_does(spark, small_data_dir, tmp_path):
     land(tmp_path, "lookup_lines", rows_of(read_input(spark, small_data_dir, "lookup_lines")))
     responses = sorted(set(rows_of(read_input(spark, small_data_dir, "api_responses"))), key=itemgetter(2, 0))
     # Each social response is polled once more at the end, so that its posts recur in a later batch.
     social = [row for row in responses if row[1] in feeds.SOCIAL_FEEDS]
     again = [(-1 - seq, feed, at(days=99), body) for seq, feed, _, body in social]
-    for batch in (responses[:70], responses[70:] + again):
+    for batch in (responses[:70], responses[50:] + again):
         land(tmp_path, "api_responses", batch)
         fetch.fetch_all_feeds(spark, str(tmp_path), f"{tmp_path}/stepwise", f"{tmp_path}/state")
     fetch.fetch_all_feeds(spark, str(tmp_path), f"{tmp_path}/at_once")

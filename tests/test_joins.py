@@ -16,7 +16,7 @@ def no_help_from_spark(spark):
 
 @pytest.fixture
 def everything_is_large(monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_FILE_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
     monkeypatch.setattr(joins, "SAMPLED_PER_SALT", 1)
 
@@ -36,6 +36,11 @@ def test_a_small_lookup_is_broadcast(rows, lookup):
     assert "Exchange hashpartitioning" not in executed_plan(lookup_join(rows, lookup, ["key"]))
 
 
+def test_a_small_file_of_large_values_is_not_broadcast(spark, rows):
+    inflating = materialize(spark.range(600).selectExpr("id AS key", "repeat('x', 100000) AS found"))
+    assert "BroadcastHashJoin" not in executed_plan(lookup_join(rows, inflating, ["key"]).agg(F.max("found")))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_the_result(everything_is_large, rows, lookup, how):
     assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))

@@ -1,12 +1,16 @@
 """All messages here, sound and broken, are made up for the tests."""
 
 import json
+import os
 import random
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chainkpi.operators import merges, retention
+from chainkpi.operators import retention
+from chainkpi.operators.block_merges import BLOCK_HISTORY
 from chainkpi.operators.inserts import loaded_table, routes_to
 from chainkpi.operators.loading import load_messages, load_rows
 from chainkpi.operators.retention import Policy
@@ -15,19 +19,30 @@ from chainkpi.plans.compaction import compact
 from chainkpi.plans.shared import open_warehouse
 from chainkpi.sources import tables
 from chainkpi.sources.inputs import read_input, stream_input
-from chainkpi.streaming.jobs import StreamJob
-from chainkpi.streaming.processor import processor
-from tests.support import AS_OF, assert_matches_sql, assert_rows, at, epoch, frame, land, message_rows, rows_of
+from chainkpi.sources.warehouse import Warehouse
+from chainkpi.streaming import live
+from chainkpi.streaming.jobs import StreamJob, follow
+from chainkpi.streaming.processor import layer_processors, processor
+from tests.support import (
+    AS_OF,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    epoch,
+    frame,
+    land,
+    message_rows,
+    rows_of,
+    stopping_at,
+)
 
 
 def load(warehouse, messages, *targets):
-    with warehouse.update() as update:
-        load_messages(update, frame(warehouse.spark, "topic_messages", messages), routes_to(*targets))
+    load_messages(warehouse, frame(warehouse.spark, "topic_messages", messages), routes_to(*targets))
 
 
 def store(warehouse, table, rows):
-    with warehouse.update() as update:
-        update.append(table, frame(warehouse.spark, table.schema, rows))
+    warehouse.append(table, frame(warehouse.spark, table.schema, rows))
 
 
 def refusals(warehouse):
@@ -66,11 +81,14 @@ def test_each_refused_message_is_logged_once_with_its_first_reason(warehouse):
 def test_a_message_delivered_late_takes_its_key_from_a_later_arrival(warehouse):
     posts = [{"timestamp": epoch(days=day), "msgId": 7, "coin": "BTC"} for day in (0, 3)]
     first, second = message_rows("RAW_G_STOCKTWITS_FETCHER", posts)
-    for message in (second, first, second):
+    load(warehouse, [second], tables.NEWS)
+    with stopping_at(Warehouse, "append", tables.ERROR_LOG):
+        load(warehouse, [first], tables.NEWS)
+    for message in (first, second):
         load(warehouse, [message], tables.NEWS)
     assert rows_of(warehouse.read(tables.NEWS), "ts") == [(at(0),)]
-    logged = rows_of(warehouse.read(tables.ERROR_LOG), "log_offset", "message")
-    assert logged == [(1, "Batch insert error: duplicate_key")]
+    logged = rows_of(warehouse.read(tables.ERROR_LOG), "log_offset", "message", "payload")
+    assert logged == [(1, "Batch insert error: duplicate_key", second[-1])]
 
 
 def test_a_snapshot_fills_two_tables_and_a_bad_country_costs_only_itself(warehouse):
@@ -85,6 +103,15 @@ def test_a_snapshot_fills_two_tables_and_a_bad_country_costs_only_itself(warehou
     assert refusals(warehouse) == [(0, "too_long"), *sorted([(2, "malformed"), (3, "malformed"), (4, "too_long")] * 2)]
 
 
+def test_counts_read_as_plain_decimals_and_the_last_member_of_a_name_counts(warehouse):
+    countries = '{"A": 2e3, "B": 2e7, "C": "2e3", "D": 5e-8, "E": 0.00000005, "F": 1e30, "G": 1, "G": -2.5}'
+    payload = f'{{"coin": "BTC", "nodeCount": 1, "nodeCount": 2e7, "countries": {countries}}}'
+    load(warehouse, message_rows("RAW_G_NODE_DISTRIBUTION", [payload]), tables.NODES, tables.NODE_TOTALS)
+    counts = dict(rows_of(warehouse.read(tables.NODES), "country", "nodes"))
+    assert counts == {"A": 2_000, "B": 20_000_000, "C": 2, "D": 0, "E": 0, "F": None, "G": -2}
+    assert rows_of(warehouse.read(tables.NODE_TOTALS), "num_of_nodes") == [(20_000_000,)]
+
+
 def test_repeated_symbols_and_gas_quotes_are_dropped_silently(warehouse):
     tokens = message_rows("RAW_E_TOKEN", [{"token": "", "address": None}, {"token": "", "address": "later"}])
     quotes = message_rows("RAW_E_GASSTATION", [{"blockNumber": 1}, {"blockNumber": 1, "blockTime": 2}, {}])
@@ -99,8 +126,7 @@ def test_rows_loaded_in_bulk_follow_the_same_rules(spark, warehouse):
     store(warehouse, tables.NODE_TOTALS, [(at(0), "BTC", 1)])
     sent = [(at(0.5), "BTC", 2), (None, "ETH", 3), (None, "ETH", 3), (at(0), "LONG", 4), (at(0), None, 5)]
     for rows in (sent, sent, []):
-        with warehouse.update() as update:
-            load_rows(update, tables.NODE_TOTALS, frame(spark, tables.NODE_TOTALS.schema, rows), sent_at=at(9))
+        load_rows(warehouse, tables.NODE_TOTALS, frame(spark, tables.NODE_TOTALS.schema, rows), sent_at=at(9))
     assert rows_of(warehouse.read(tables.NODE_TOTALS)) == [(at(0), "BTC", 1), (at(9), "ETH", 3)]
     assert rows_of(warehouse.read(tables.ERROR_LOG), "reason") == [("duplicate_key",), ("null_key",), ("too_long",)]
 
@@ -126,9 +152,8 @@ def replace_blocks_one_by_one(stored, payloads):
     return table.values(), refused
 
 
-@pytest.mark.parametrize(("seed", "small_history"), [(1, False), (2, False), (2, True)])
-def test_blocks_settle_as_if_loaded_one_by_one_in_any_order(spark, warehouse, monkeypatch, seed, small_history):
-    monkeypatch.setattr(merges, "is_small", lambda rows: small_history)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_blocks_settle_as_if_loaded_one_by_one_in_any_order(spark, warehouse, seed):
     chance = random.Random(seed)
     seconds, identifiers = range(0, 200_000, 2_500), [None, None, *range(40)]
     stored = [block_row(second, chance.choice(identifiers), -1) for second in chance.sample(seconds, 25)]
@@ -142,7 +167,7 @@ def test_blocks_settle_as_if_loaded_one_by_one_in_any_order(spark, warehouse, mo
         load(warehouse, delivered[start:end], tables.ETH_BLOCKS)
     expected, refused = replace_blocks_one_by_one(stored, payloads)
     assert_rows(warehouse.read(tables.ETH_BLOCKS), expected)
-    assert set(refused) <= set(refusals(warehouse))
+    assert refusals(warehouse) == refused
     log, history = frame(spark, "topic_messages", delivered), frame(spark, tables.ETH_BLOCKS.schema, stored)
     assert_rows(loaded_table(log, tables.ETH_BLOCKS, history), expected)
 
@@ -155,6 +180,30 @@ def test_a_second_stays_with_its_block_after_the_block_has_moved(warehouse):
     assert refusals(warehouse) == [(0, "duplicate_key"), (2, "duplicate_key")]
 
 
+def test_a_refusal_is_withdrawn_when_an_earlier_arrival_makes_it_wrong(warehouse):
+    first, *later = message_rows("RAW_E_BLOCK", [block(5, 2, 0), block(5, 1, 1), block(5, 2, 2)])
+    load(warehouse, later, tables.ETH_BLOCKS)
+    assert refusals(warehouse) == [(2, "duplicate_key")]
+    with stopping_at(Warehouse, "append", BLOCK_HISTORY):
+        load(warehouse, [first], tables.ETH_BLOCKS)
+    load(warehouse, [first], tables.ETH_BLOCKS)
+    assert refusals(warehouse) == [(1, "duplicate_key")]
+    assert rows_of(warehouse.read(tables.ETH_BLOCKS)) == [block_row(5, 2, 2)]
+
+
+def test_one_block_reads_no_day_that_it_does_not_concern(warehouse):
+    store(warehouse, tables.ETH_BLOCKS, [block_row(day * 86_400, day) for day in range(3)])
+    first, second = message_rows("RAW_E_BLOCK", [block(86_401, 7), block(2 * 86_400 + 1, 0)])
+    load(warehouse, [first], tables.ETH_BLOCKS)
+    unrelated = {file: file.read_bytes() for file in Path(warehouse.root).glob("*/part=2024-01-21/*.parquet")}
+    for file in unrelated:
+        file.write_bytes(b"spoilt by the test, so that reading it fails")
+    load(warehouse, [second], tables.ETH_BLOCKS)
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    assert [row[1] for row in rows_of(warehouse.read(tables.ETH_BLOCKS))] == [1, 7, 2, 0] and len(unrelated) == 2
+
+
 def test_compacted_blocks_do_not_come_back(warehouse):
     messages = message_rows("RAW_E_BLOCK", [block(1, 1, 10), block(2, 2, 20), block(2, 3), block(900, 4)])
     load(warehouse, messages[:2], tables.ETH_BLOCKS)
@@ -175,45 +224,90 @@ def test_the_whole_log_loads_the_same_in_shuffled_batches(spark, small_data_dir,
     errors = warehouse.read(tables.ERROR_LOG).where("reason IS NULL")
     reported = errors.select("shard", "log_offset", "api", "ts", "message")
     assert_matches_sql(reported, small_data_dir, ingest_sql.INGEST_ERROR_LOG)
+    at_once = open_warehouse(spark, small_data_dir, None, tables.HISTORY_TABLES)
+    load_messages(at_once, read_input(spark, small_data_dir, "topic_messages"))
+    assert rows_of(warehouse.read(tables.ERROR_LOG)) == rows_of(at_once.read(tables.ERROR_LOG))
 
 
-def test_a_job_that_is_run_again_loads_only_new_files(spark, tmp_path):
-    for offset in range(2):
-        land(tmp_path, "topic_messages", message_rows("RAW_FETCH_ERRORS", [{"error": "same\ntext"}], offset))
+def test_a_job_that_is_run_again_loads_only_new_files_however_old(spark, tmp_path):
+    for offset, modified in enumerate([epoch(), epoch(days=-30)]):
+        file = land(tmp_path, "topic_messages", message_rows("RAW_FETCH_ERRORS", [{"error": "same\ntext"}], offset))
+        os.utime(file, (modified, modified))
         result = ingest.ingest_error_log(spark, str(tmp_path), str(tmp_path / "warehouse"))
     assert rows_of(result) == [(0, offset, None, at(offset), "same\ntext") for offset in range(2)]
 
 
+@pytest.mark.parametrize("job", [ingest.ingest_exchange_prices_restart, ingest.stream_processor_run])
+def test_a_resumed_run_does_not_bring_compacted_rows_back(spark, warehouse, tmp_path, job):
+    prices = {1: 10, 2: 20, 3: 60, 5_000: 7}
+    payloads = [{"timestamp": epoch(s), "coin": "BTC", "stockMarket": "BIN", "price": p} for s, p in prices.items()]
+    *earlier, last = message_rows("RAW_G_PRICE_VOLA", payloads)
+    for table in tables.HISTORY_TABLES:
+        land(tmp_path, table.name, [])
+    land(tmp_path, "topic_messages", earlier)
+    job(spark, str(tmp_path), warehouse.root)
+    compact(warehouse, {retention.EXCHANGE_PRICES: Policy(AS_OF, delay=0, interval=600)})
+    land(tmp_path, "topic_messages", [last])
+    job(spark, str(tmp_path), warehouse.root)
+    assert rows_of(warehouse.read(tables.EXCHANGE_PRICES), "price") == [(7,), (30,)] and not refusals(warehouse)
+
+
 class CrashingAfterStoring(StreamJob):
     def apply(self, batch, batch_id):
         super().apply(batch, batch_id)
         raise ConnectionError("stopped before Spark noted the batch as done")
 
 
-def test_a_batch_that_spark_delivers_again_takes_effect_once(spark, warehouse, tmp_path):
-    def append(update, batch):
-        update.append(tables.NODES, batch)
+def price_counter(warehouse, folder):
+    prices = stream_input(warehouse.spark, str(folder), "kpi_exchange_prices")
+    return live.price_buckets(prices, warehouse, f"{warehouse.root}/_checkpoint")
 
-    land(tmp_path, "kpi_nodes", [(at(0), "DE", "BTC", 1)])
-    parts = stream_input(spark, str(tmp_path), "kpi_nodes"), append, warehouse, f"{tmp_path}/checkpoint"
+
+def test_a_batch_that_spark_delivers_again_takes_effect_once(warehouse, tmp_path):
+    land(tmp_path, "kpi_exchange_prices", [(at(0), "BTC", "BIN", 1.0)])
+    job = price_counter(warehouse, tmp_path)
     with pytest.raises(StreamingQueryException):
-        CrashingAfterStoring(*parts).drain()
-    land(tmp_path, "kpi_nodes", [(at(1), "DE", "BTC", 2)])
-    StreamJob(*parts).drain()
-    assert rows_of(warehouse.read(tables.NODES), "nodes") == [(1,), (2,)]
+        CrashingAfterStoring(**vars(job)).drain()
+    land(tmp_path, "kpi_exchange_prices", [(at(1), "BTC", "BIN", 2.0)])
+    job.drain()
+    assert rows_of(live.PRICE_BUCKETS.read(warehouse), "quotes", "total") == [(2, 3.0)]
+
+
+def test_a_checkpoint_that_is_made_anew_loses_no_batch(warehouse, tmp_path):
+    for price in (1.0, 2.0):
+        land(tmp_path / str(price), "kpi_exchange_prices", [(at(price), "BTC", "BIN", price)])
+        job = price_counter(warehouse, tmp_path / str(price))
+        job.drain()
+        shutil.rmtree(job.checkpoint)
+    assert rows_of(live.PRICE_BUCKETS.read(warehouse), "quotes", "total") == [(2, 3.0)]
+
+
+def test_the_speed_layer_does_not_wait_for_the_batch_layer(spark, warehouse, tmp_path):
+    land(tmp_path, "topic_messages", [])
+    messages = stream_input(spark, str(tmp_path), "topic_messages")
+    later = [message_rows("RAW_G_PRICES", [{"coin": "BTC"}]) + message_rows("RAW_E_GASSTATION", [{"blockNumber": 1}])]
+
+    def price_has_come_alone():
+        while later:
+            land(tmp_path, "topic_messages", later.pop())
+        assert not warehouse.has(tables.GAS)
+        return bool(warehouse.partitions(tables.PRICES))
+
+    follow(layer_processors(messages, warehouse, f"{tmp_path}/checkpoint", 10**9), price_has_come_alone)
+    assert warehouse.read(tables.PRICES).count() == warehouse.read(tables.GAS).count() == 1
 
 
 def test_stopping_writes_what_is_pending(spark, warehouse, tmp_path):
     first, second = message_rows("RAW_E_GASSTATION", [{"blockNumber": 1}, {"blockNumber": 2}])
     land(tmp_path, "topic_messages", [first])
     messages = stream_input(spark, str(tmp_path), "topic_messages")
-    job = processor(messages, warehouse, f"{tmp_path}/checkpoint", routes_to(tables.GAS))
+    job = processor(messages, warehouse, f"{tmp_path}/checkpoint", routes_to(tables.GAS), interval_seconds=86_400)
 
     def land_more_and_stop():
         land(tmp_path, "topic_messages", [second])
         return True
 
-    job.follow(interval_seconds=86_400, until=land_more_and_stop)
+    follow([job], until=land_more_and_stop)
     assert rows_of(warehouse.read(tables.GAS), "block_number") == [(1,), (2,)]
 
 

@@ -99,12 +99,30 @@ def test_a_cube_without_a_choice_serves_its_plain_columns(spark):
     assert rows_of(cubes.PRICES.slice(prices, aggregates={"total": F.sum("price")})) == [(3.0,)]
 
 
-def test_views_and_stored_tables_have_distinct_names_in_sql(spark, warehouse):
-    with warehouse.update() as update:
-        blocks = [(at(number), number, None, None, None, None, None) for number in (1, 2)]
-        update.append(tables.ETH_BLOCKS, frame(spark, tables.ETH_BLOCKS.schema, blocks))
-        update.append(tables.GAS, frame(spark, tables.GAS.schema, [(2, 30.0, None)]))
-    assert len(serving.register_views(warehouse.snapshot(), AS_OF)) == 27
+def test_views_have_names_of_their_own_and_follow_the_tables(spark, warehouse):
+    blocks = [(at(number), number, None, None, None, None, None) for number in (1, 2)]
+    warehouse.append(tables.ETH_BLOCKS, frame(spark, tables.ETH_BLOCKS.schema, blocks))
+    warehouse.append(tables.GAS, frame(spark, tables.GAS.schema, [(2, 30.0, None)]))
+    assert len(serving.register_views(warehouse, AS_OF)) == 27
     assert rows_of(spark.sql("SELECT identifier, safe_gas_price FROM KPI_E_BLOCK")) == [(2, 30.0)]
     assert spark.table("dw_kpi_eth_blocks").count() == spark.table("CV_Ethereum_Blocks").count() == 2
     assert spark.table("LOG_FETCH_ERROR").isEmpty()
+
+    warehouse.append(tables.PRICES, frame(spark, "kpi_prices", [(at(0), "BTC", 1.0, None, None, None)]))
+    warehouse.replace(tables.COINS, frame(spark, tables.COINS.schema, [("BTC", "Bitcoin", None)]))
+    assert rows_of(spark.table("KPI_G_PRICES_LATEST"), "price") == [(1.0,)]
+    assert rows_of(spark.table("KPI_ENUM_COIN"), "long_name") == [("Bitcoin",)]
+
+    from_elsewhere = frame(spark, "kpi_prices", [(at(days=1), "BTC", 2.0, None, None, None)])
+    from_elsewhere.write.parquet(f"{warehouse.path(tables.PRICES)}/part=2024-01-21")
+    serving.refresh_views(spark)
+    assert rows_of(spark.table("KPI_G_PRICES_LATEST"), "price") == [(2.0,)]
+
+
+def test_exchange_premiums_worked_by_hand(spark):
+    polls = {0: {"BIN": 110.0, "KRA": 100.0, "OKE": 100.0, "HUO": 0.0}, 60: {"BIN": 90.0, "KRA": 100.0}, 99: {"BIN": 5.0}}
+    rows = [(at(second), "BTC", market, price) for second, prices in polls.items() for market, price in prices.items()]
+    premiums = views.exchange_premiums(frame(spark, "kpi_exchange_prices", rows)).drop("day", "coin")
+    below, above = 100 / 105 - 1, 100 / 90 - 1
+    expected = [("BIN", 2, 0.0, -0.1, 0.1), ("KRA", 2, (below + above) / 2, below, above), ("OKE", 1, *[below] * 3)]
+    assert_rows(premiums, expected)

@@ -1,3 +1,6 @@
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 from shutil import copytree
@@ -5,106 +8,111 @@ from types import SimpleNamespace
 
 import pytest
 
+from chainkpi.operators.totals import RunningTotals, by_key
 from chainkpi.session import materialize, scratch_dir
 from chainkpi.sources import warehouse as warehouse_module
 from chainkpi.sources.broker import publish, read_messages
-from chainkpi.sources.files import Folder
 from chainkpi.sources.tables import GAS, SPECIAL_EVENTS
-from chainkpi.sources.warehouse import ConcurrentUpdateError, Layout, Warehouse
-from tests.support import at, frame, message_rows, rows_of
+from chainkpi.sources.warehouse import Warehouse
+from tests.support import at, data_files, frame, message_rows, rows_of, stopping_at
+
+DAYS = ["2024-01-20", "2024-01-21", "2024-01-22"]
 
 
 def events(spark, *days):
     return frame(spark, SPECIAL_EVENTS.schema, [(at(days=day), f"day {day}") for day in days])
 
 
-def append(warehouse, *days):
-    with warehouse.update() as update:
-        update.append(SPECIAL_EVENTS, events(warehouse.spark, *days))
-
-
-def test_a_table_that_was_never_written_is_empty_with_its_schema(warehouse):
-    table = warehouse.read(GAS)
-    assert table.dtypes == list(GAS.types.items()) and table.isEmpty()
-
-
-def test_an_update_that_fails_changes_no_table(spark, warehouse):
-    append(warehouse, 0)
-    with pytest.raises(ZeroDivisionError), warehouse.update() as update:
-        update.replace(SPECIAL_EVENTS, events(spark, 1))
-        update.record_progress("job", 1)
-        raise ZeroDivisionError
-    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0))
-    assert warehouse.snapshot().progress("job") is None
-
-
-def test_a_snapshot_outlives_a_replacement(spark, warehouse):
-    append(warehouse, 0, 1)
-    before = warehouse.read(SPECIAL_EVENTS)
-    with warehouse.update() as update:
-        update.replace(SPECIAL_EVENTS, events(spark), [min(update.folders(SPECIAL_EVENTS))])
-    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 1))
-    assert rows_of(before) == rows_of(events(spark, 0, 1))
-    folder, version = warehouse.superseded()
-    assert rows_of(spark.read.parquet(folder), "event_name") == [("day 0",)]
-    assert version.endswith("/000000000001.json")
-
-
-def test_a_warehouse_needs_nothing_that_is_superseded(spark, warehouse, tmp_path):
-    append(warehouse, 0)
-    with warehouse.update() as update:
-        update.replace(SPECIAL_EVENTS, events(spark, 1))
-    expired = set(warehouse.superseded())
-
-    def skip(folder, names):
-        return [name for name in names if f"{folder}/{name}" in expired]
-
-    copy = Warehouse(spark, str(copytree(warehouse.root, tmp_path / "copy", ignore=skip)))
-    append(copy, 2)
-    assert rows_of(copy.read(SPECIAL_EVENTS)) == rows_of(events(spark, 1, 2))
-
-
-def test_jobs_may_change_different_partitions_at_once(spark, warehouse):
-    with warehouse.update() as update:
-        update.append(SPECIAL_EVENTS, events(spark, 0))
-        append(warehouse, 1)
-    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 1))
-
-
-def test_a_job_that_loses_the_race_for_a_version_takes_the_next(spark, warehouse, monkeypatch):
-    def let_another_job_go_first(folder, name, text):
-        monkeypatch.undo()
-        append(warehouse, 1)
-        folder.create_text(name, text)
-
-    monkeypatch.setattr(Folder, "create_text", let_another_job_go_first)
-    append(warehouse, 0)
-    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 1))
-
-
-def test_the_later_of_two_jobs_on_one_partition_fails(spark, warehouse):
-    with pytest.raises(ConcurrentUpdateError), warehouse.update() as update:
-        update.append(SPECIAL_EVENTS, events(spark, 0, 1))
-        append(warehouse, 0)
-    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0))
-
-
-def test_many_appends_do_not_pile_up_folders(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS_PER_PARTITION", 3)
-    for _ in range(7):
-        append(warehouse, 0)
-    (folders,) = warehouse.snapshot().folders(SPECIAL_EVENTS).values()
-    assert len(folders) <= 3 and warehouse.read(SPECIAL_EVENTS).count() == 7
-
-
-def test_a_warehouse_keeps_its_layout(spark, warehouse):
-    append(warehouse, 0)
-    assert Warehouse(spark, warehouse.root, Layout(30, 1)).snapshot().layout == Layout(1, 4)
-
-
-def test_the_layout_grows_finer_with_the_input():
-    assert Layout.for_size(0) == Layout(days_per_partition=64, hash_buckets=1)
-    assert Layout.for_size(100 << 40) == Layout(days_per_partition=1, hash_buckets=4096)
+def plainly_read(warehouse, table):
+    return warehouse.spark.read.parquet(warehouse.path(table)).select(*table.columns)
+
+
+def test_a_table_without_rows_has_its_schema(warehouse):
+    never_written = warehouse.read(GAS)
+    warehouse.create(GAS)
+    for table in (never_written, warehouse.read(GAS), plainly_read(warehouse, GAS)):
+        assert table.dtypes == list(GAS.types.items()) and table.isEmpty()
+
+
+def test_a_replacement_empties_its_days_and_leaves_the_others_alone(spark, warehouse):
+    warehouse.append(SPECIAL_EVENTS, events(spark, 0, 1, 1, 2))
+    untouched = data_files(warehouse, SPECIAL_EVENTS)[DAYS[2]]
+    warehouse.replace(SPECIAL_EVENTS, events(spark, 1), DAYS[:2])
+    assert rows_of(plainly_read(warehouse, SPECIAL_EVENTS)) == rows_of(events(spark, 1, 2))
+    assert data_files(warehouse, SPECIAL_EVENTS)[DAYS[2]] == untouched
+    assert not os.listdir(f"{warehouse.root}/_staged")
+
+
+def test_rows_outside_the_replaced_days_are_refused(spark, warehouse):
+    warehouse.append(SPECIAL_EVENTS, events(spark, 0, 1))
+    with pytest.raises(Exception, match="outside the replaced partitions"):
+        warehouse.replace(SPECIAL_EVENTS, events(spark, 1), DAYS[:1])
+    with warehouse.writing(SPECIAL_EVENTS):
+        assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 1))
+
+
+def test_the_next_writer_completes_a_stopped_replacement_once(spark, warehouse):
+    warehouse.append(SPECIAL_EVENTS, events(spark, 0, 1, 1))
+    with stopping_at(Warehouse, "fill"):
+        warehouse.replace(SPECIAL_EVENTS, events(spark, 1), DAYS[:2])
+    for _ in range(2):
+        with warehouse.writing(SPECIAL_EVENTS):
+            warehouse.append(SPECIAL_EVENTS, events(spark, 0))
+    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 0, 1))
+
+
+def test_an_append_ignores_what_the_tasks_of_a_stopped_one_wrote(spark, warehouse):
+    warehouse.append(SPECIAL_EVENTS, events(spark, 0))
+    table = Path(warehouse.path(SPECIAL_EVENTS))
+    copytree(table / f"part={DAYS[0]}", table / "_temporary/0/task_1_0001_m_000000" / f"part={DAYS[1]}")
+    warehouse.append(SPECIAL_EVENTS, events(spark, 2))
+    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 2))
+
+
+def test_writers_of_one_table_take_turns_and_others_do_not_wait(spark, warehouse):
+    steps = []
+
+    def write(number):
+        with Warehouse(spark, warehouse.root).writing(SPECIAL_EVENTS):
+            steps.append(number)
+            time.sleep(0.05)
+            steps.append(number)
+
+    with warehouse.writing(GAS), ThreadPoolExecutor() as pool:
+        abandoned = Path(warehouse.root, "_writers", "of-a-job-that-died")
+        abandoned.write_text(SPECIAL_EVENTS.name)
+        os.utime(abandoned, (0, 0))
+        list(pool.map(write, range(4)))
+    assert steps[::2] == steps[1::2] and len(steps) == 8
+
+
+def test_fragmented_days_are_rewritten_as_one_file(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_SMALL_FILES", 2)
+    for days in ([0, 1], [0, 1], [0]):
+        warehouse.append(SPECIAL_EVENTS, events(spark, *days))
+    warehouse.merge_small_files(SPECIAL_EVENTS, DAYS[:2])
+    assert [len(data_files(warehouse, SPECIAL_EVENTS)[day]) for day in DAYS[:2]] == [1, 2]
+    assert warehouse.read(SPECIAL_EVENTS).count() == 5
+
+
+def test_running_totals_count_each_batch_once_through_folds_and_stops(spark, warehouse):
+    totals = RunningTotals("sums", "name string, amount bigint", by_key("name", amount="sum"), slots=3)
+
+    def add(number):
+        totals.add(warehouse, frame(spark, totals.schema, [("a", 10**number)]), number, f"batch-{number}")
+
+    add(0)
+    first = data_files(warehouse, totals.table)["0"]
+    for number in (1, 1, 2):
+        add(number)
+    assert data_files(warehouse, totals.table)["0"] == first
+    for method in ("fill", "note"):
+        with stopping_at(Warehouse, method):
+            add(3)
+    for number in (2, 3, 3, 4):
+        add(number)
+    assert rows_of(totals.read(warehouse)) == [("a", 11_111)]
+    assert sorted(totals.recent_batches(warehouse)) == ["batch-2", "batch-3", "batch-4"]
 
 
 def test_a_named_delivery_is_published_once(spark, tmp_path):
