@@ -73,9 +73,9 @@ def fit(labelled: DataFrame, documents_per_language: int = 1_000) -> LanguageMod
 def identify(documents: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
     """Add ``lang_pred`` for each whole text, its ``score`` from 0 to 1, and whether it is ``ambiguous``.
 
-    A text is ambiguous if a second codeword comes within `min_lead` of the least loss; a tie goes to the
-    language that sorts first. One that is null or has no letter is ``und``, scores 0 and is ambiguous.
-    Only the text is read, row by row, so null and repeated ids do not matter. Nothing is shuffled.
+    A text is ambiguous if a second codeword comes within `min_lead` of the least loss, or if it scores under a
+    half; a tie goes to the language that sorts first. One that is null or has no letter is ``und``, scores 0 and
+    is ambiguous. Only the text is read, row by row, so null and repeated ids do not matter. Nothing is shuffled.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
@@ -84,8 +84,9 @@ def identify(documents: DataFrame, model: LanguageModel, min_lead: float = 0.05)
         nearest, score, lead = own.decode(own.margins(texts))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False).to_numpy(zero_copy_only=False)
         language = pc.if_else(has_letter, pa.array(own.languages).take(nearest), UNDETERMINED)
+        ambiguous = ~has_letter | (lead < min_lead) | (score < 0.5)
         score = pc.if_else(pc.equal(language, UNDETERMINED), 0.0, np.round(score, 9))
-        return struct_of(lang_pred=language, score=score, ambiguous=~has_letter | (lead < min_lead))
+        return struct_of(lang_pred=language, score=score, ambiguous=ambiguous)
 
     udf = sliced_udf(predict, "lang_pred string, score double, ambiguous boolean", _FEATURE_ROWS)
     return with_fields(documents, udf(F.make_valid_utf8("text")))
