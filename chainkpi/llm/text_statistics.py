@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from chainkpi.llm.batches import offsets_of, owners_of, ranges, run_offsets, sliced_udf, struct_of, unpack_bytes
-from chainkpi.llm.words import Passages, Words, split_runs, split_words
+from chainkpi.llm.words import Passages, Words, scramble, split_runs, split_words
 
 _BYTE_KINDS = {
     "capital_share": string.ascii_uppercase,
@@ -23,6 +23,7 @@ STATISTICS = (
     "short_word_share",
     "nonword_share",
     "top_word_share",
+    "doubled_word_share",
     "repeated_word_share",
     "repeated_trigram_share",
     "words_per_line",
@@ -30,6 +31,8 @@ STATISTICS = (
     "finished_line_share",
 )
 _SHORT_WORD_BYTES = 3
+# Words count as repeated within stretches of this many. Over a whole text, the share would grow with its length.
+_STRETCH_WORDS = 100
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalpha() for byte in range(256)])
 
 
@@ -45,7 +48,8 @@ def measure(texts: pa.Array) -> pa.StructArray:
     trigram_counts = np.maximum(word_counts - 2, 0)
     trigrams = Passages(words.hashes).hash(ranges(words.offsets[:-1], trigram_counts), 3)
     histograms = np.array([np.bincount(data[start:end], minlength=256) for start, end in zip(offsets, offsets[1:])])
-    repeated_words, top_word = _repeats(words.hashes, word_counts)
+    places = ranges(np.zeros_like(word_counts), word_counts)
+    within_stretches = scramble(words.hashes + (places // _STRETCH_WORDS).astype(np.uint64))
     byte_shares = {
         name: _share(histograms[:, list(characters.encode())].sum(axis=1), np.diff(offsets))
         for name, characters in _BYTE_KINDS.items()
@@ -56,8 +60,9 @@ def measure(texts: pa.Array) -> pa.StructArray:
         mean_word_bytes=_mean(words.ends - words.starts, words),
         short_word_share=_mean(words.ends - words.starts <= _SHORT_WORD_BYTES, words),
         nonword_share=_mean(~_IS_LETTER[data[words.starts]] & ~_IS_LETTER[data[words.ends - 1]], words),
-        top_word_share=_share(top_word, word_counts),
-        repeated_word_share=_share(repeated_words, word_counts),
+        top_word_share=_share(_repeats(words.hashes, word_counts)[1], word_counts),
+        doubled_word_share=_mean((words.hashes == np.roll(words.hashes, 1)) & (places > 0), words),
+        repeated_word_share=_share(_repeats(within_stretches, word_counts)[0], word_counts),
         repeated_trigram_share=_share(_repeats(trigrams, trigram_counts)[0], trigram_counts),
         words_per_line=_share(word_counts, line_counts),
         repeated_line_share=_share(_repeats(lines.hashes, line_counts)[0], line_counts),

@@ -29,6 +29,7 @@ def test_statistics_worked_by_hand():
         "short_word_share": 1,
         "nonword_share": 4 / 8,
         "top_word_share": 3 / 8,
+        "doubled_word_share": 2 / 8,
         "repeated_word_share": 4 / 8,
         "repeated_trigram_share": 0,
         "words_per_line": 8 / 3,
@@ -53,13 +54,14 @@ def test_few_rules_recover_a_conjunction_and_compile_to_the_same_scores(spark):
 def test_odd_rows_and_labels(spark):
     rows = [(i, prose(i, 80) if i % 2 else "BUY NOW $$$ " * i) for i in range(100, 200)]
     labels = [(i, i % 2) for i, _ in rows] + [(100, 0), (101, 0), (102, None), (103, 7), (None, 1), (999, 1)]
-    rows += [*enumerate(ODD_TEXTS), (None, prose(1, 80)), (20, "BUY NOW $$$ " * 200_000), rows[0]]
+    rows += [*enumerate(ODD_TEXTS), (None, prose(1, 80)), rows[0]]
+    rows += [(20, "BUY NOW $$$ " * 200_000), (21, prose(2, 200_000))]
     documents = with_clashing_columns(corpus(spark, rows), "score", "quality")
     model = queries.fit_quality(documents, labels_of(spark, labels))
     found = quality.score(documents, model).collect()
     assert [(row.doc_id, row.statistics) for row in found] == [(doc_id, "mine") for doc_id, _ in rows]
     scores = {row.doc_id: row.score for row in found}
-    assert 0 < scores[0] == scores[1] < 1 and scores[20] < 0.3 < scores[None]
+    assert 0 < scores[0] == scores[1] < 1 and scores[20] < 0.3 < min(scores[None], scores[21])
     flipped = [(i, 1 - label if zlib.crc32(str(i).encode()) % 5 == 0 else label) for i, label in labels[:100]]
     assert queries.fit_quality(documents, labels_of(spark, flipped + labels[100:])) == model
 
