@@ -23,7 +23,7 @@ _SHORTHANDS = {
     "LICENSE": "licen[cs]e",
     "VERSION": "(?:version |ver |v ?)?",
     "LATER": "or (?:at your option )?(?:any )?(?:later|newer|higher)(?: version)?",
-    "GRANTED": "(?:licen[cs]ed|released|distributed|published|available|provided) under(?: the terms of)?(?: the| an?)?",
+    "GRANTED": "(?:licen[cs]ed|released|distributed|published|available) under(?: the terms of)?(?: the| an?)?",
     "PUBLIC": "general public licen[cs]e",
     "FSF": "as published by the free software foundation(?: either)?",
     "SPDX": "spdx license identifier",
@@ -116,16 +116,16 @@ public-domain  creativecommons  creativecommons org publicdomain mark
 
 # Sentences from the licenses themselves and from their standard notices.
 _WORDING = """
-mit            hereby           permission is hereby granted free of charge to any person obtaining a copy of this software
+mit            hereby           permission is hereby granted free of charge to any person obtaining a copy of this
 mit            substantial      this permission notice shall be included in all copies or substantial portions
 boost          hereby           hereby granted free of charge to any person or organi[sz]ation obtaining a copy
 ofl            hereby           hereby granted free of charge to any person obtaining a copy of the font software
-unicode        hereby           hereby granted free of charge to any person obtaining a copy of (?:the unicode )?data files
+unicode        hereby           hereby granted free of charge to any person obtaining a copy of the unicode data files
 ncsa           restriction      to deal with the software without restriction
 isc            hereby           with or without fee is hereby granted provided that the above copyright notice
 0bsd           hereby           for any purpose with or without fee is hereby granted the software is provided
 postgresql     hereby           without fee and without a written agreement is hereby granted
-hpnd           hereby           its documentation for any purpose (?:and without fee is hereby|is hereby granted without fee)
+hpnd           hereby           documentation for any purpose (?:and without fee is hereby|is hereby granted without)
 bsd            redistribution   redistribution and use in source and binary forms with or without modification
 bsd-3-clause   endorse          (?:may|shall) (?:not )?be used to endorse or promote products derived from this software
 bsd-4-clause   mentioning       all advertising materials mentioning features or use of this software must display
@@ -341,7 +341,7 @@ eula                 agreement     end user LICENSE agreement
 non-commercial       only          for (?:personal (?:and |or )?)?NONCOMMERCIAL (?:use|purposes) only
 research-only        research      for (?:academic |scientific )?research (?:use|purposes) only
 no-redistribution    redistributed may not be (?:published broadcast rewritten or |copied or )?redistributed
-no-ai-training       train         (?:may|must|shall) not be used to train (?:any )?(?:ai|machine learning|language models)
+no-ai-training       train         (?:may|must|shall) not be used to train (?:ai|machine learning|language models)
 no-ai-training       mining        rights (?:for|including those for|to) text and data mining
 """
 

@@ -30,7 +30,8 @@ NOTICES = {
 
 
 def words_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    lowered = (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
 def by_brute_force(text, rules):
@@ -81,14 +82,16 @@ def test_containment_comes_before_priority(spark):
 def test_odd_rows(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "CC0"), (9, "wtfpl"), (9, "wtfpl")]
     scanned = licenses.scan(with_clashing_columns(corpus(spark, rows), "labels", "detections")).collect()
-    assert [(row.doc_id, row.n_words, row.fields) for row in scanned] == [(i, len(words_of(t)), "mine") for i, t in rows]
+    expected = [(doc_id, len(words_of(text)), "mine") for doc_id, text in rows]
+    assert [(row.doc_id, row.n_words, row.fields) for row in scanned] == expected
     assert [row.score for row in scanned] == [0] * len(ODD_TEXTS) + [0.8] * 3
     assert licenses.scan(corpus(spark, [])).collect() == []
 
 
 def test_the_report_counts_every_place_of_the_base_phrases(spark, small_data_dir, tmp_path):
     texts = pq.read_table(f"{small_data_dir}/documents.parquet")["text"].to_pylist()
-    texts += [*ODD_TEXTS, *NOTICES, "cc_by\nNC " * 20_000, "under the mİt license, écc by nc, apache license version 20"]
+    texts += [*ODD_TEXTS, *NOTICES, "cc_by\nNC " * 20_000]
+    texts += ["under the mİt license, écc by nc, apache license version 20"]
     pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
     report = queries.license_report(spark, str(tmp_path)).collect()
     assert len(report) == len(texts)
