@@ -172,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--source", help="an outbox or a stored message log")
     source.add_argument("--kafka", help="bootstrap servers")
     process.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    process.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds, for the batch layer")
+    process.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, help="the batch layer's seconds")
     send = add(_send, streaming)
     for name in ("outbox", "checkpoint_dir", "servers"):
         send.add_argument(name)

@@ -16,7 +16,9 @@ from chainkpi.sources.warehouse import Warehouse
 # Every block message, and every imported row that one replaced. It remembers who owns each second.
 BLOCK_HISTORY = Table("eth_block_history", ETH_BLOCKS.schema, key=("ts", ARRIVAL))
 # The seconds that each block number has named, in the history or in the table.
-BLOCK_SECONDS = Table("eth_block_seconds", "identifier bigint, ts timestamp", ("identifier", "ts"), tracks_arrival=False)
+BLOCK_SECONDS = Table(
+    "eth_block_seconds", "identifier bigint, ts timestamp", key=("identifier", "ts"), tracks_arrival=False
+)
 BLOCK_TABLES = (ETH_BLOCKS, BLOCK_HISTORY, BLOCK_SECONDS)
 
 

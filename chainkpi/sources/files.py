@@ -39,7 +39,7 @@ class Folder:
 
     def changed_since(self, epoch_seconds: float) -> list[str]:
         statuses = self._fs.listStatus(self._at(""))
-        return [status.getPath().getName() for status in statuses if status.getModificationTime() > 1000 * epoch_seconds]
+        return [file.getPath().getName() for file in statuses if file.getModificationTime() > 1000 * epoch_seconds]
 
     def usage(self, name: str = "") -> tuple[int, int]:
         """The number of files below `name`, or 1 if it is a file, and their bytes."""

@@ -125,9 +125,12 @@ class Warehouse:
 
     def merge_small_files(self, table: Table, partitions: Iterable[str]) -> None:
         """Rewrite those of the existing `partitions` that many appends have fragmented."""
-        usage = {partition: self._root.usage(_folder(table, partition)) for partition in partitions}
-        crowded = [name for name, (files, size) in usage.items() if files > max(MAX_SMALL_FILES, size / SMALL_FILE_BYTES)]
-        if crowded:
+
+        def is_crowded(partition: str) -> bool:
+            files, size = self._root.usage(_folder(table, partition))
+            return files > max(MAX_SMALL_FILES, size / SMALL_FILE_BYTES)
+
+        if crowded := list(filter(is_crowded, partitions)):
             self.replace(table, self.stored_rows(table, crowded), crowded)
 
     def note(self, table: Table, partition: str, text: str) -> None:
@@ -173,8 +176,8 @@ def _folder(table: Table, partition: str) -> str:
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     missing = table.stored_types.keys() - table.types.keys() - set(rows.columns)
-    casts = (f"CAST({'NULL' if name in missing else name} AS {to}) AS {name}" for name, to in table.stored_types.items())
-    return rows.selectExpr(*casts)
+    sources = {name: "NULL" if name in missing else name for name in table.stored_types}
+    return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in table.stored_types.items()))
 
 
 def _located(table: Table, rows: DataFrame) -> DataFrame:

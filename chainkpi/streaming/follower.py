@@ -27,9 +27,10 @@ from chainkpi.streaming.jobs import Batch, StreamJob
 _PUBLISHED = tables.message_names("published_messages")
 _FIRST_POSTS = Table("first_posts", "msg_id bigint, coin string", POST_KEY, keeps_payload=False)
 # All sound polls of the feeds that publish only changes.
+_POLL = "fetched_at timestamp, seq bigint"
 _POLLS = {
-    fetcher: Table(name, f"fetched_at timestamp, seq bigint, {table.schema}", POLL_ORDER, tracks_arrival=False)
-    for fetcher, name, table in ((feeds.ETH_HEAD, "head_polls", tables.ETH_BLOCKS), (feeds.GAS, "gas_polls", tables.GAS))
+    feeds.ETH_HEAD: Table("head_polls", f"{_POLL}, {tables.ETH_BLOCKS.schema}", POLL_ORDER, tracks_arrival=False),
+    feeds.GAS: Table("gas_polls", f"{_POLL}, {tables.GAS.schema}", POLL_ORDER, tracks_arrival=False),
 }
 
 

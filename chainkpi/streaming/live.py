@@ -119,7 +119,11 @@ def topic_traffic(messages: DataFrame, warehouse: Warehouse, checkpoint: str) ->
 
 
 def _count_once(
-    warehouse: Warehouse, totals: RunningTotals, measure: Callable[[DataFrame], DataFrame], rows: DataFrame, batch: Batch
+    warehouse: Warehouse,
+    totals: RunningTotals,
+    measure: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
+    batch: Batch,
 ) -> None:
     """Add the `measure` of those messages that `totals` has not counted yet, and remember their names."""
     counted = message_names(f"{totals.name}_messages")

@@ -31,7 +31,7 @@ def test_activity_worked_by_hand(spark, tmp_path):
     land(tmp_path, "eth_transactions", [(1, 0, "a", 1, 1, at(0)), (1, 1, "a", 1, 1, at(0))])
     traces = [(0, "a", 5, 1, "call", 0), (0, "a", 7, 0, None, 120), (1, "a", 8, 1, "staticcall", 0)]
     traces += [(None, None, 9, 1, None, 0)] * 2
-    land(tmp_path, "eth_traces", [(1, index, sender, "b", *rest, at(second)) for index, sender, *rest, second in traces])
+    land(tmp_path, "eth_traces", [(1, tx, sender, "b", *rest, at(second)) for tx, sender, *rest, second in traces])
     spans = activity.chain_activity_kpis(spark, str(tmp_path), f"{tmp_path}/outbox")
     assert_rows(spans, [("BTC", at(0), 2, 7, None), ("ETH", at(0), 2, 5, 1), ("ETH", at(120), 0, 0, 0)])
     published = dict(rows_of(read_messages(spark, f"{tmp_path}/outbox").groupBy("topic").count()))

@@ -120,7 +120,8 @@ def test_views_have_names_of_their_own_and_follow_the_tables(spark, warehouse):
 
 
 def test_exchange_premiums_worked_by_hand(spark):
-    polls = {0: {"BIN": 110.0, "KRA": 100.0, "OKE": 100.0, "HUO": 0.0}, 60: {"BIN": 90.0, "KRA": 100.0}, 99: {"BIN": 5.0}}
+    polls = {0: {"BIN": 110.0, "KRA": 100.0, "OKE": 100.0, "HUO": 0.0}, 60: {"BIN": 90.0, "KRA": 100.0}}
+    polls[99] = {"BIN": 5.0}
     rows = [(at(second), "BTC", market, price) for second, prices in polls.items() for market, price in prices.items()]
     premiums = views.exchange_premiums(frame(spark, "kpi_exchange_prices", rows)).drop("day", "coin")
     below, above = 100 / 105 - 1, 100 / 90 - 1
