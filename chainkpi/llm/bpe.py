@@ -7,7 +7,8 @@ reads them as UTF-8, because one character may be split over several tokens.
 
 import base64
 import os
-from itertools import batched, chain, count
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,10 +20,14 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from chainkpi.llm.batches import offsets_of, pack_bytes, pack_lists, sliced_udf, struct_of, unpack_bytes, unpack_lists
 from chainkpi.llm.columns import with_fields
+from chainkpi.llm.words import hash_runs
 
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_WORD_BYTES = 40
+_REMEMBERED_WORDS = 1 << 21
+# A word with its ids fills one cache line. Longer ones are rare, and are encoded each time.
+_REMEMBERED = np.dtype([("word", "u1", 22), ("bytes", "u1"), ("tokens", "u1"), ("ids", "<i4", 10)])
 _WORDS_PER_CALL = 256
+# Each of these words is one match of the split pattern, so it can go to the merges without that slow search.
+_SINGLE_MATCH = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+\z"
 # The UTF-8 form of every white-space character starts with one of these bytes.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -83,11 +88,9 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, tokenizer: Tokenizer):
-        without_special_tokens = Tokenizer(tokenizer.model)
-        without_special_tokens.pre_tokenizer = tokenizer.pre_tokenizer
         widths = pc.binary_length(token_bytes(tokenizer)).fill_null(0).to_numpy()
         share = spark.sparkContext.broadcast
-        self._tokenizer, self._widths, self._remembered = share(without_special_tokens), share(widths), share({})
+        self._model, self._widths, self._remembered = share(tokenizer.model), share(widths), share([])
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the offsets between the texts."""
@@ -107,26 +110,55 @@ class Encoder:
         return struct_of(start=starts.astype(np.int32), end=ends.astype(np.int32))
 
     def _recall(self, words: pa.BinaryArray) -> pa.BinaryArray:
-        remembered, keys = self._remembered.value, words.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(remembered.get, keys)), pa.binary())
-        is_new = known.is_null()
-        new = self._encode(words.filter(is_new))
-        # Frequent words turn up early, so the latest ones make room.
-        for _ in range(min(len(remembered), len(remembered) + len(new) - _REMEMBERED_WORDS)):
-            remembered.popitem()
-        entries = zip(keys[is_new.to_numpy(zero_copy_only=False)], new.to_numpy(zero_copy_only=False))
-        remembered.update(entry for entry in entries if len(entry[0]) <= _REMEMBERED_WORD_BYTES)
-        return pc.replace_with_mask(known, is_new, new)
+        """The packed ids of `words`. A word's hash gives its one place in memory, which the latest word keeps."""
+        if not self._remembered.value:
+            self._remembered.value.append(np.zeros(_REMEMBERED_WORDS, _REMEMBERED))
+        (remembered,), (data, offsets) = self._remembered.value, unpack_bytes(words)
+        places = (hash_runs(data, offsets[:-1], offsets[1:]) % len(remembered)).astype(np.int64)
+        found, own = remembered.take(places), np.zeros(len(words), _REMEMBERED)
+        fits = _fill(own["word"], own["bytes"], data, offsets)
+        is_new = ~fits | (found["bytes"] != own["bytes"]) | (found["word"] != own["word"]).any(axis=1)
+
+        new, own = self._encode(words.filter(is_new)), own[is_new]
+        storable = fits[is_new] & _fill(own["ids"], own["tokens"], *_unpack_ids(new))
+        remembered.put(places[is_new][storable], own[storable])
+        known = found["ids"][np.arange(found["ids"].shape[1]) < found["tokens"][:, None]]
+        return pc.replace_with_mask(pack_bytes(known, offsets_of(found["tokens"])), is_new, new)
 
     def _encode(self, words: pa.BinaryArray) -> pa.BinaryArray:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = (
-            self._tokenizer.value.encode_batch_fast([list(part)], is_pretokenized=True, add_special_tokens=False)[0]
-            for part in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<i4")
-        return pack_bytes(ids, np.searchsorted(offsets_of(self._widths.value[ids]), unpack_bytes(words)[1]))
+        is_single = pc.match_substring_regex(words.cast(pa.string()), _SINGLE_MATCH).to_numpy(zero_copy_only=False)
+        order = np.argsort(~is_single, kind="stable")
+        words, singles = words.take(order), np.count_nonzero(is_single)
+        ids = np.fromiter(chain(self._merge(words[:singles]), self._split_and_merge(words[singles:])), "<i4")
+        encoded = pack_bytes(ids, np.searchsorted(offsets_of(self._widths.value[ids]), unpack_bytes(words)[1]))
+        return encoded.take(np.argsort(order))
+
+    def _merge(self, words: pa.BinaryArray) -> Iterator[int]:
+        data, offsets = unpack_bytes(words)
+        characters = np.insert(np.array(byte_characters())[data], offsets[1:], " ").tobytes().decode("utf-32")
+        bounds = [*(offsets + np.arange(len(offsets)))[:-1:_WORDS_PER_CALL], None]
+        lines = [characters[start:end] for start, end in pairwise(bounds)]
+        return self._run(pre_tokenizers.CharDelimiterSplit(" "), lines, is_pretokenized=False)
+
+    def _split_and_merge(self, words: pa.BinaryArray) -> Iterator[int]:
+        lists = map(list, batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        return self._run(pre_tokenizers.ByteLevel(add_prefix_space=False), lists, is_pretokenized=True)
+
+    def _run(self, split: pre_tokenizers.PreTokenizer, inputs: Iterable, is_pretokenized: bool) -> Iterator[int]:
+        tokenizer = Tokenizer(self._model.value)
+        tokenizer.pre_tokenizer = split
+        encodings = (tokenizer.encode_batch_fast([part], is_pretokenized, add_special_tokens=False) for part in inputs)
+        return chain.from_iterable(encoding.ids for (encoding,) in encodings)
+
+
+def _fill(table: np.ndarray, lengths: np.ndarray, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Put each run of `values` that fits into its row of `table`, with its length. Returns which ones fit."""
+    fits = np.diff(offsets) <= table.shape[1]
+    lengths[:] = np.diff(offsets) * fits
+    table[np.arange(table.shape[1]) < lengths[:, None]] = values[np.repeat(fits, np.diff(offsets))]
+    return fits
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

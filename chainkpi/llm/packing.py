@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainkpi.llm.batches import offsets_of, owners_of, pack_bytes, pack_lists, ranges, sliced_udf, struct_of
+from chainkpi.llm.batches import (
+    offsets_of,
+    owners_of,
+    pack_bytes,
+    pack_lists,
+    ranges,
+    sliced_udf,
+    struct_of,
+    unpack_bytes,
+)
 from chainkpi.llm.bpe import Encoder
 
 _PIECE = "piece int, start bigint, length bigint, ids binary"
@@ -34,12 +43,17 @@ def pack_documents(
     A null or empty text is `end_id` alone. Every row is packed, also one whose id is null or repeated.
     """
     encoder = Encoder(documents.sparkSession, tokenizer)
+    # Ids cross the shuffle in as few bytes as the vocabulary allows.
+    narrow = np.min_scalar_type(max(end_id, *tokenizer.get_vocab().values()))
 
     def cut(texts: pa.Array) -> pa.ListArray:
         ids, offsets = encoder.ids(texts)
-        return _cut_pieces(np.insert(ids, offsets[1:], end_id).astype("<u4"), np.diff(offsets) + 1, capacity)
+        return _cut_pieces(np.insert(ids.astype(narrow), offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
+        data, offsets = unpack_bytes(pieces["ids"].combine_chunks())
+        ids = pack_bytes(data.view(narrow).astype("<u4"), offsets // narrow.itemsize)
+        pieces = pieces.set_column(pieces.column_names.index("ids"), "ids", ids)
         return _pack_shard(pieces, key[0].as_py() * _SEQUENCES_PER_SHARD, capacity)
 
     # No token is shorter than a byte, which bounds the number of pieces without encoding anything.
@@ -48,8 +62,8 @@ def pack_documents(
     cut_text = sliced_udf(cut, f"array<struct<{_PIECE}>>")(F.make_valid_utf8("text"))
     pieces = documents.select(F.col("doc_id").cast("bigint"), cut_text.alias("pieces"))
     pieces = pieces.select("doc_id", F.inline("pieces")).withColumn("lot", F.xxhash64("doc_id", "piece", "ids"))
-    sharded = pieces.withColumn("shard", F.pmod("lot", F.lit(shards))).groupBy("shard")
-    return sharded.applyInArrow(pack, f"doc_id bigint, {_PIECE}, sequence_id bigint, offset bigint")
+    sharded = pieces.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
+    return sharded.groupBy("shard").applyInArrow(pack, f"doc_id bigint, {_PIECE}, sequence_id bigint, offset bigint")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -34,10 +34,10 @@ def split_runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Wor
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[offsets] = False
     starts, ends = np.flatnonzero(inside > joined[:-1]), np.flatnonzero(inside > joined[1:]) + 1
-    return Words(_hash_runs(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
+    return Words(hash_runs(data, starts, ends), starts, ends, np.searchsorted(starts, offsets))
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes eight bytes at a time, so that most words take a single step."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_bytes_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
