@@ -20,6 +20,8 @@ def sliced_udf(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, rows))
+        # The worker outlives the task, and Arrow would keep the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from repeating the call for every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()

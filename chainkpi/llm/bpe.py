@@ -22,7 +22,7 @@ from chainkpi.llm.batches import offsets_of, pack_bytes, pack_lists, sliced_udf,
 from chainkpi.llm.columns import with_fields
 from chainkpi.llm.words import hash_runs
 
-_REMEMBERED_WORDS = 1 << 21
+_REMEMBERED_WORDS = 1 << 20
 # A word with its ids fills one cache line. Longer ones are rare, and are encoded each time.
 _REMEMBERED = np.dtype([("word", "u1", 22), ("bytes", "u1"), ("tokens", "u1"), ("ids", "<i4", 10)])
 _WORDS_PER_CALL = 256
@@ -174,23 +174,48 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer, with_offsets: bool = True, packed: bool = False) -> DataFrame:
+class Decoder:
+    """Decodes Arrow arrays of listed or packed ids inside tasks."""
+
+    def __init__(self, spark: SparkSession, tokenizer: Tokenizer):
+        self._tokens = spark.sparkContext.broadcast(token_bytes(tokenizer))
+
+    def joined_bytes(self, sequences: pa.Array) -> pa.BinaryArray:
+        ids, offsets = _unpack_ids(sequences)
+        tokens = self._tokens.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens.value))))
+        broken = sequences.is_null().to_numpy(zero_copy_only=False)
+        broken[np.searchsorted(offsets, np.flatnonzero(tokens.is_null()), "right") - 1] = True
+        data, edges = unpack_bytes(tokens)
+        return pc.if_else(broken, None, pack_bytes(data, edges[offsets]))
+
+
+def encode(
+    documents: DataFrame, tokenizer: Tokenizer, with_offsets: bool = True, packed: bool = False, and_back: bool = False
+) -> DataFrame:
     """Add the ``ids`` of each whole text, and the ``offsets`` (``start``, ``end``) of each token in code points.
 
     The ids are a list, or if `packed` little-endian 32-bit integers in one binary value, which is cheaper.
-    Tokens that share a split character both cover it. A null or empty text has no tokens, and bytes that
-    are not UTF-8 count as U+FFFD. Rows are encoded one by one, so repeated ones stay. Nothing is shuffled.
+    Tokens that share a split character both cover it. `and_back` also adds the ``decoded_bytes`` of the ids, for
+    an audit; a `decode` after this would need a second Python worker in every task.
+
+    A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Rows are encoded one by
+    one, so repeated ones stay. Nothing is shuffled.
     """
     encoder = Encoder(documents.sparkSession, tokenizer)
+    decoder = Decoder(documents.sparkSession, tokenizer) if and_back else None
     pack, ids_type = (pack_bytes, "binary") if packed else (pack_lists, "array<int>")
 
     def tokens(texts: pa.Array) -> pa.StructArray:
         ids, offsets = encoder.ids(texts)
-        spans = {"offsets": pack_lists(encoder.character_spans(texts, ids, offsets), offsets)} if with_offsets else {}
-        return struct_of(ids=pack(ids, offsets), **spans)
+        fields = {"ids": pack(ids, offsets)}
+        if with_offsets:
+            fields["offsets"] = pack_lists(encoder.character_spans(texts, ids, offsets), offsets)
+        if and_back:
+            fields["decoded_bytes"] = decoder.joined_bytes(fields["ids"])
+        return struct_of(**fields)
 
-    fields = f"ids {ids_type}" + (", offsets array<struct<start:int,end:int>>" if with_offsets else "")
-    return with_fields(documents, sliced_udf(tokens, fields)(F.make_valid_utf8("text")))
+    extras = ", offsets array<struct<start:int,end:int>>" * with_offsets + ", decoded_bytes binary" * and_back
+    return with_fields(documents, sliced_udf(tokens, f"ids {ids_type}{extras}")(F.make_valid_utf8("text")))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -199,17 +224,8 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Where the ids start or end inside a character, the text has U+FFFD and the bytes keep the fragment.
     Null ids, and those with a null or unknown one among them, give null. No ids give the empty text.
     """
-    vocabulary = rows.sparkSession.sparkContext.broadcast(token_bytes(tokenizer))
-
-    def join_bytes(sequences: pa.Array) -> pa.BinaryArray:
-        ids, offsets = _unpack_ids(sequences)
-        tokens = vocabulary.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.value))))
-        broken = sequences.is_null().to_numpy(zero_copy_only=False)
-        broken[np.searchsorted(offsets, np.flatnonzero(tokens.is_null()), "right") - 1] = True
-        data, edges = unpack_bytes(tokens)
-        return pc.if_else(broken, None, pack_bytes(data, edges[offsets]))
-
-    decoded = rows.withColumn("decoded_bytes", sliced_udf(join_bytes, "binary")("ids"))
+    joined_bytes = sliced_udf(Decoder(rows.sparkSession, tokenizer).joined_bytes, "binary")
+    decoded = rows.withColumn("decoded_bytes", joined_bytes("ids"))
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 

@@ -28,8 +28,8 @@ def load_vocabulary(name: str, tokenizer_dir: str | None = None) -> Tokenizer:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its token count with digests of the ids and the bytes."""
     tokenizer = load_vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer, with_offsets=False, packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.encode(documents, tokenizer, with_offsets=False, packed=True, and_back=True).select(
         "doc_id",
         F.expr("length(ids) DIV 4 AS n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
