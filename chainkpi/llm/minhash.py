@@ -68,7 +68,7 @@ class Similarity:
         return max(sum(total <= self.miss_rate for total in accumulate(chances)), 1)
 
 
-def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 250) -> DataFrame:
+def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 64) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept``.
 
     A text that is null or has no word links with nothing. Neither does a row without an id: its component is
@@ -132,9 +132,10 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
 
 
 def _collapse_copies(sketches: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """One sketch for each distinct set, and the edges from the other documents with that set to the first."""
+    """One numbered sketch for each distinct set, and the edges from the other documents with that set to the first."""
     columns = F.min("node").alias("node"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
-    distinct = stage(sketches.groupBy("content", "size").agg(*columns))
+    distinct = sketches.groupBy("content", "size").agg(*columns)
+    distinct = stage(distinct.withColumn("serial", F.monotonically_increasing_id()))
     firsts = distinct.where("copies > 1").selectExpr("content", "node AS b")
     return distinct, sketches.selectExpr("content", "node AS a").join(firsts, "content").where("a <> b").drop("content")
 
@@ -145,11 +146,13 @@ def _inverted_lists(distinct: DataFrame, similarity: Similarity, stage: Stage) -
     Two candidates share at least a known part of each one's sketch. So when all values are ordered by rarity,
     their first shared value comes before that part. The most typical documents get the least rank.
     """
-    postings = distinct.selectExpr("node", "size", "hash(content) AS version", "explode(sketch) AS value")
-    membership = F.bit_xor(F.xxhash64("node", "version")).alias("group")
+    postings = distinct.selectExpr("serial", "explode(sketch) AS value")
+    membership = F.xxhash64(F.count("*"), F.min("serial"), F.max("serial"), F.bit_xor("serial")).alias("group")
     lists = stage(postings.groupBy("value").agg(F.count("*").alias("length"), membership).where("length > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "group")))["group"].alias("groups")
-    listed = postings.join(lists, "value").groupBy("node", "size", "version").agg(rarest_first)
+    # A document's values lie in different tasks, so collecting them before the shuffle would only add bytes.
+    listed = postings.join(lists, "value").repartition("serial").groupBy("serial").agg(rarest_first)
+    listed = listed.join(distinct.select("serial", "node", "size"), "serial")
     retained = F.least("size", F.lit(similarity.sketch_size))
     surely_shared = F.ceil(retained * similarity.least_agreement / similarity.sketch_size)
     needed = F.greatest(F.size("groups") - surely_shared + 1, F.lit(0)).cast("int")

@@ -20,7 +20,7 @@ WITHIN, LEFT, RIGHT = range(3)
 Linker = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 # Members are copied once per block of their group in the second pass, so its blocks are this much larger.
-_SECOND_PASS_FACTOR = 4
+_SECOND_PASS_FACTOR = 16
 
 
 def seat(group: Column, block: Column, partner: Column) -> list[Column]:

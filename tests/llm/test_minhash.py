@@ -24,7 +24,7 @@ def by_brute_force(rows, width):
     return Counter((doc_id, len(shingles), least[doc_id], least[doc_id] == doc_id) for doc_id, shingles in sets)
 
 
-@pytest.mark.parametrize(("width", "most_changes", "block_size"), [(2, 12, 6), (5, 5, 250)])
+@pytest.mark.parametrize(("width", "most_changes", "block_size"), [(2, 12, 1), (2, 12, 6), (5, 5, 250)])
 def test_families_around_the_threshold_equal_brute_force(spark, width, most_changes, block_size):
     generator, texts = random.Random(width), []
     for family in range(3):
