@@ -32,9 +32,14 @@ def constant(value: object, spark_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), spark_type)
 
 
-def range_number(value: Column, bounds: Sequence[int]) -> Column:
+def nulls_last(ids: Column) -> Column:
+    """`ids` as a bigint that is never null: the greatest one stands in."""
+    return F.coalesce(ids.cast("bigint"), F.lit((1 << 63) - 1))
+
+
+def range_number(value: Column, bounds: Sequence, spark_type: str = "bigint") -> Column:
     """How many of the ascending `bounds` are at most `value`, by binary search. A null is above them all."""
-    table = constant(list(bounds), "array<bigint>")
+    table = constant(list(bounds), f"array<{spark_type}>")
     strides = F.lit([1 << power for power in range(len(bounds).bit_length(), -1, -1)])
 
     def advance(passed: Column, stride: Column) -> Column:

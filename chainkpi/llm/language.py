@@ -52,7 +52,7 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, documents_per_language: int = 1_000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most `documents_per_language` rows, drawn by a hash of ``doc_id``.
+    """Learn from ``text`` and ``lang`` of at most `documents_per_language` distinct texts, drawn by hash.
 
     Rows without a language or a letter teach nothing. Shards of the sample are fitted in parallel and their
     weights averaged. With no usable row, the model calls every text undetermined.
@@ -130,9 +130,10 @@ def ngram_features(texts: pa.Array) -> np.ndarray:
 def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
     """A filter by hash comes first, so that ranking a language never means sorting all of its rows."""
     chance = constant({lang: (1.2 * size + 20) / count for lang, count in counts.items()}, "map<string,double>")
-    lot = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), "text")) / 2.0**64 + 0.5
+    lot = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     drawn = labelled.select("lang", F.make_valid_utf8("text").alias("text"), lot.alias("lot"))
     drawn = drawn.where((F.col("lot") < chance[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+    drawn = drawn.groupBy("lang", "text").agg(F.min("lot").alias("lot"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     return drawn.select("lang", "text", place.alias("place")).where(F.col("place") <= size)
 

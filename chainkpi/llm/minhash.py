@@ -20,7 +20,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainkpi.llm.batches import (
@@ -34,13 +34,14 @@ from chainkpi.llm.batches import (
     struct_of,
     unpack_lists,
 )
-from chainkpi.llm.columns import free_name
+from chainkpi.llm.columns import free_name, nulls_last
 from chainkpi.llm.components import least_connected, unite
 from chainkpi.llm.tiles import LEFT, pairs, spanning_links
 from chainkpi.llm.words import Passages, split_words
 from chainkpi.operators.joins import lookup_join
 from chainkpi.session import Stage, materialize, staging
 
+BLOCK_SIZE = 64
 # A longer document takes the room of several in a block.
 _SHINGLES_PER_WEIGHT = 1_000
 _MATRIX_CELLS = 1 << 21
@@ -68,39 +69,31 @@ class Similarity:
         return max(sum(total <= self.miss_rate for total in accumulate(chances)), 1)
 
 
-def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = 64) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``kept``.
 
-    A text that is null or has no word links with nothing. Neither does a row without an id: its component is
-    null and it is kept. Rows that share an id are one document, with the links of all its texts. Other columns
-    are dropped. `block_size` bounds the documents that a task compares at once, and does not change the result.
+    A text that is null or has no word links with nothing. Every row is a document, also one whose id is null or
+    repeated; a null id comes after all others. Other columns are dropped. `block_size` bounds the documents that
+    a task compares at once, and does not change the result.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    sketch = sliced_udf(partial(_sketch, similarity), "size bigint, content binary, sketch array<bigint>")
-    with staging(documents.sparkSession) as stage:
-        sketches = stage(documents.select("node", sketch("text").alias("set")).select("node", "set.*"))
-        distinct, copies = _collapse_copies(sketches.where("size > 0 AND node IS NOT NULL"), stage)
-        members = stage(_inverted_lists(distinct, similarity, stage))
-        families = least_connected(_candidates(members, distinct, similarity, block_size, stage), stage)
-        links = _verified(families, members, documents, similarity, block_size, stage)
-        components = least_connected(links.union(copies), stage)
-        result = sketches.join(components, "node", "left").selectExpr(
-            "node AS doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id"
-        )
-        return materialize(result.withColumn("kept", F.expr("doc_id <=> component_id")))
+    rows = _with_first_relative(documents, similarity, block_size)
+    rows = rows.selectExpr("origin.doc_id", "size AS n_shingles", "first.doc_id AS component_id")
+    return rows.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each group of `near_duplicates`, with all its columns: that with the least id, then text.
+    """Keep exactly one row, with all its columns, of each group of `near_duplicates`: one with the least id.
 
-    Of rows without an id, one is kept for each text.
+    Rows without a word are in no group. They all stay, but for repeats of the same id and text.
     """
-    dropped = near_duplicates(documents, similarity).where("NOT kept").select(F.col("doc_id").alias("id"))
-    key, place = free_name(documents, "key"), free_name(documents, "place")
-    keyed = documents.withColumn(key, F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
-    kept = keyed.join(dropped, (keyed[key] == dropped["id"]) & keyed["doc_id"].isNotNull(), "left_anti")
-    numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key, "doc_id").orderBy("text")))
-    return numbered.where(F.col(place) == 1).drop(key, place)
+    owner, version, place = (free_name(documents, name) for name in ("owner", "version", "place"))
+    later = _with_first_relative(documents, similarity, BLOCK_SIZE).where("origin <> first")
+    keyed = documents.withColumns({owner: _origin()["owner"], version: _origin()["version"]})
+    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(owner, version).orderBy(version)))
+    dropped = later.select("origin.owner", "origin.version").toDF(owner, version)
+    return numbered.where(F.col(place) == 1).join(dropped, [owner, version], "left_anti").drop(owner, version, place)
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
@@ -131,13 +124,36 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     )
 
 
-def _collapse_copies(sketches: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """One numbered sketch for each distinct set, and the edges from the other documents with that set to the first."""
-    columns = F.min("node").alias("node"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
-    distinct = sketches.groupBy("content", "size").agg(*columns)
-    distinct = stage(distinct.withColumn("serial", F.monotonically_increasing_id()))
-    firsts = distinct.where("copies > 1").selectExpr("content", "node AS b")
-    return distinct, sketches.selectExpr("content", "node AS a").join(firsts, "content").where("a <> b").drop("content")
+def _origin() -> Column:
+    """Names a row, and sorts by its id."""
+    doc_id = F.col("doc_id").cast("bigint")
+    return F.struct(nulls_last(doc_id).alias("owner"), F.xxhash64("text").alias("version"), doc_id.alias("doc_id"))
+
+
+def _with_first_relative(documents: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """Each row's ``origin``, the ``size`` of its set, and the ``first`` origin in its group."""
+    documents = documents.select(_origin().alias("origin"), "text")
+    sketch = sliced_udf(partial(_sketch, similarity), "size bigint, content binary, sketch array<bigint>")
+    with staging(documents.sparkSession) as stage:
+        sketches = stage(documents.select("origin", sketch("text").alias("set")).select("origin", "set.*"))
+        distinct = stage(_distinct_sets(sketches))
+        members = stage(_inverted_lists(distinct, similarity, stage))
+        families = least_connected(_candidates(members, distinct, similarity, block_size, stage), stage)
+        relatives = stage(_relatives(families, members, distinct))
+        components = least_connected(_verified(relatives, documents, similarity, block_size, stage), stage)
+
+        grouped = distinct.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+        grouped = stage(grouped.selectExpr("content", "origin", "coalesce(component, node) AS component"))
+        firsts = stage(grouped.groupBy("component").agg(F.min("origin").alias("first")))
+        rows = sketches.join(grouped.drop("origin").join(firsts, "component"), "content", "left")
+        return materialize(rows.selectExpr("origin", "size", "coalesce(first, origin) AS first"))
+
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """One row for each set that is not empty. Its number ``node`` is stable once the rows are staged."""
+    columns = F.min("origin").alias("origin"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")
+    distinct = sketches.where("size > 0").groupBy("content", "size").agg(*columns)
+    return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
 def _inverted_lists(distinct: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
@@ -146,18 +162,18 @@ def _inverted_lists(distinct: DataFrame, similarity: Similarity, stage: Stage) -
     Two candidates share at least a known part of each one's sketch. So when all values are ordered by rarity,
     their first shared value comes before that part. The most typical documents get the least rank.
     """
-    postings = distinct.selectExpr("serial", "explode(sketch) AS value")
-    membership = F.xxhash64(F.count("*"), F.min("serial"), F.max("serial"), F.bit_xor("serial")).alias("group")
+    postings = distinct.selectExpr("node", "explode(sketch) AS value")
+    membership = F.xxhash64(F.count("*"), F.min("node"), F.max("node"), F.bit_xor("node")).alias("group")
     lists = stage(postings.groupBy("value").agg(F.count("*").alias("length"), membership).where("length > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "group")))["group"].alias("groups")
     # A document's values lie in different tasks, so collecting them before the shuffle would only add bytes.
-    listed = postings.join(lists, "value").repartition("serial").groupBy("serial").agg(rarest_first)
-    listed = listed.join(distinct.select("serial", "node", "size"), "serial")
+    listed = postings.join(lists, "value").repartition("node").groupBy("node").agg(rarest_first)
     retained = F.least("size", F.lit(similarity.sketch_size))
     surely_shared = F.ceil(retained * similarity.least_agreement / similarity.sketch_size)
     needed = F.greatest(F.size("groups") - surely_shared + 1, F.lit(0)).cast("int")
     groups = F.explode(F.array_distinct(F.slice("groups", 1, needed))).alias("group")
-    return listed.select(groups, "node", "size", (retained - F.size("groups")).alias("rank"))
+    sized = listed.join(distinct.select("node", "size"), "node")
+    return sized.select(groups, "node", (retained - F.size("groups")).alias("rank"))
 
 
 def _candidates(
@@ -189,16 +205,20 @@ def _link_by_estimate(size: int, least_agreement: int, rows: pa.RecordBatch, off
     return leaders
 
 
+def _relatives(families: DataFrame, members: DataFrame, distinct: DataFrame) -> DataFrame:
+    weight = F.greatest(F.col("size") / _SHINGLES_PER_WEIGHT, F.lit(1.0)).alias("weight")
+    ranked = families.join(members.groupBy("node").agg(F.min("rank").alias("rank")), "node")
+    return ranked.join(distinct, "node").select(F.col("component").alias("group"), "node", weight, "rank", "origin")
+
+
 def _verified(
-    families: DataFrame, members: DataFrame, documents: DataFrame, similarity: Similarity, block_size: int, stage: Stage
+    relatives: DataFrame, documents: DataFrame, similarity: Similarity, block_size: int, stage: Stage
 ) -> DataFrame:
-    weight = F.greatest(F.max("size") / _SHINGLES_PER_WEIGHT, F.lit(1.0))
-    nodes = members.groupBy("node").agg(weight.alias("weight"), F.min("rank").alias("rank"))
-    relatives = stage(families.withColumnRenamed("component", "group").join(nodes, "node"))
-
     def with_texts(seats: DataFrame) -> DataFrame:
-        by_node = stage(seats.groupBy("node").agg(F.collect_list(F.struct(*seats.drop("node").columns)).alias("seats")))
-        return lookup_join(documents, by_node, ["node"], stage=stage).select("node", "text", F.inline("seats"))
+        by_node = seats.groupBy("node").agg(F.collect_list(F.struct(*seats.columns)).alias("seats"))
+        wanted = stage(by_node.join(relatives, "node").select("origin", "seats"))
+        texts = lookup_join(documents, wanted, ["origin"], stage=stage).dropDuplicates(["origin"])
+        return texts.select("text", F.inline("seats"))
 
     return spanning_links(relatives, with_texts, partial(_link_exactly, similarity), block_size, stage)
 

@@ -3,7 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,11 +50,18 @@ def pack_documents(
         ids, offsets = encoder.ids(texts)
         return _cut_pieces(np.insert(ids.astype(narrow), offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
-    def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
-        data, offsets = unpack_bytes(pieces["ids"].combine_chunks())
-        ids = pack_bytes(data.view(narrow).astype("<u4"), offsets // narrow.itemsize)
-        pieces = pieces.set_column(pieces.column_names.index("ids"), "ids", ids)
-        return _pack_shard(pieces, key[0].as_py() * _SEQUENCES_PER_SHARD, capacity)
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for pieces in _runs(batches, 2 * shard_pieces):
+            data, offsets = unpack_bytes(pieces["ids"])
+            numbers, places = _place(pieces["length"].to_numpy(), capacity)
+            placed = {
+                "ids": pack_bytes(data.view(narrow).astype("<u4"), offsets // narrow.itemsize),
+                "sequence_id": pieces["shard"][0].as_py() * _SEQUENCES_PER_SHARD + used + numbers,
+                "offset": places,
+            }
+            used += int(numbers.max()) + 1
+            yield pa.record_batch({name: pieces[name] for name in ("doc_id", "piece", "start", "length")} | placed)
 
     # No token is shorter than a byte, which bounds the number of pieces without encoding anything.
     most_pieces = documents.agg(F.sum(F.coalesce(F.floor(F.octet_length("text") / capacity), F.lit(0)) + 1)).first()[0]
@@ -63,7 +70,8 @@ def pack_documents(
     pieces = documents.select(F.col("doc_id").cast("bigint"), cut_text.alias("pieces"))
     pieces = pieces.select("doc_id", F.inline("pieces")).withColumn("lot", F.xxhash64("doc_id", "piece", "ids"))
     sharded = pieces.withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int")).repartitionById(shards, "shard")
-    return sharded.groupBy("shard").applyInArrow(pack, f"doc_id bigint, {_PIECE}, sequence_id bigint, offset bigint")
+    schema = f"doc_id bigint, {_PIECE}, sequence_id bigint, offset bigint"
+    return sharded.sortWithinPartitions("lot").mapInArrow(pack, schema)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -87,18 +95,25 @@ def _cut_pieces(ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.ListAr
     return pack_lists(pieces, offsets_of(counts))
 
 
-def _pack_shard(pieces: pa.Table, first_sequence: int, capacity: int) -> pa.Table:
-    order = np.argsort(pieces["lot"].to_numpy())
-    lengths = pieces["length"].to_numpy()
-    bins = best_two_fit(lengths[order].tolist(), capacity)
-    placed, bin_offsets = order[np.concatenate(bins)], offsets_of([len(members) for members in bins])
-    numbers, before = owners_of(bin_offsets), offsets_of(lengths[placed])
-    back = np.argsort(placed)
-    return (
-        pieces.drop_columns(["lot", "shard"])
-        .append_column("sequence_id", pa.array(first_sequence + numbers[back]))
-        .append_column("offset", pa.array((before[:-1] - before[bin_offsets[numbers]])[back]))
-    )
+def _runs(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """A shard is one run, unless a row that is repeated very often has overfilled it."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) > rows:
+            joined = pa.concat_batches(waiting)
+            yield joined[:rows]
+            waiting = [joined[rows:]]
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each piece's sequence, and its offset there."""
+    bins = best_two_fit(lengths.tolist(), capacity)
+    placed, bin_offsets = np.concatenate(bins), offsets_of([len(members) for members in bins])
+    numbers, before, back = owners_of(bin_offsets), offsets_of(lengths[placed]), np.argsort(placed)
+    return numbers[back], (before[:-1] - before[bin_offsets[numbers]])[back]
 
 
 def best_two_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:

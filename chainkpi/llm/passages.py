@@ -31,18 +31,18 @@ from chainkpi.llm.batches import (
     unpack_lists,
     whole_groups,
 )
-from chainkpi.llm.columns import free_name, with_fields
+from chainkpi.llm.columns import free_name, nulls_last, with_fields
 from chainkpi.llm.words import Passages, Words, scramble, split_words
 from chainkpi.session import materialize, staging
 
 _ANCHORS = "array<struct<seed:bigint,start:int,lead:int,windows:int>>"
+_SUFFIXES = "array<struct<seed:bigint,blocks:int,start:int,lead:int,words:binary>>"
 _MATCHES = "owner bigint, version int, key bigint, start int, windows int, status tinyint"
 _CUT = (
     "text string, n_words bigint, repeated_words bigint, removed_words bigint, "
     "passages array<struct<first_word:bigint,words:bigint,removed:boolean>>"
 )
 _UNIQUE, _FIRST, _LATER = range(3)
-_NO_ID = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -74,19 +74,19 @@ def remove_repeats(documents: DataFrame, search: PassageSearch = PassageSearch()
     """
     version, found = free_name(documents, "version"), free_name(documents, "found")
     rows = documents.withColumn(version, F.hash("text"))
-    owner = F.coalesce(rows["doc_id"].cast("bigint"), F.lit(_NO_ID))
+    owner = nulls_last(rows["doc_id"])
 
     def with_own(items: DataFrame, item: Column, how: str) -> DataFrame:
         """Give each row the list of its `items`."""
-        lists = items.groupBy("owner", "version").agg(F.collect_list(item).alias("items"))
+        lists = items.groupBy("owner", "version").agg(F.collect_set(item).alias("items"))
         joined = rows.join(lists, [owner == lists["owner"], rows[version] == lists["version"]], how)
         return joined.select(rows["*"], lists["items"].alias(found))
 
-    texts = rows.select(owner.alias("owner"), rows[version].alias("version"), "text")
+    identity = owner.alias("owner"), rows[version].alias("version")
+    texts = rows.select(*identity, "text")
     anchored = with_own(_repeated_anchors(texts, search), F.struct("start", "lead", "windows", "blocks"), "inner")
-    suffix_type = "array<struct<seed:bigint,blocks:int,start:int,lead:int,words:binary>>"
-    suffixes = sliced_udf(partial(_suffixes, search), suffix_type)(F.struct("text", found))
-    suffixes = anchored.select(owner.alias("owner"), F.col(version).alias("version"), suffixes.alias("suffixes"))
+    once = anchored.select(*identity, F.struct("text", found).alias("anchored")).dropDuplicates(["owner", "version"])
+    suffixes = once.withColumn("suffixes", sliced_udf(partial(_suffixes, search), _SUFFIXES)("anchored"))
     matches = _matches(suffixes.select("owner", "version", F.inline("suffixes")), search)
     matched = with_own(matches, F.struct("start", "windows", "status"), "left")
     return with_fields(matched, sliced_udf(partial(_cut, search), _CUT)(F.struct("text", found))).drop(version, found)

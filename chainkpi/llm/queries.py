@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainkpi.llm import bpe, embeddings, language, licenses, minhash, packing, passages, quality, warc
+from chainkpi.llm import bpe, embeddings, fingerprints, language, licenses, minhash, packing, passages, quality, warc
 from chainkpi.llm.license_rules import RULES, phrase_rule
 from chainkpi.llm.tables import read_table
 from chainkpi.session import scratch_dir
@@ -96,6 +96,11 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document, from which its similarity to any other can be estimated."""
+    return fingerprints.fingerprint(read_table(spark, data_dir, "documents"))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document states, and where the `BASE_PHRASES` stand in it."""
     rules = (*RULES, *BASE_PHRASES)

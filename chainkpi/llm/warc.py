@@ -22,11 +22,11 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.functions.times import as_utc
-from chainkpi.llm.columns import range_number
+from chainkpi.llm.columns import nulls_last, range_number
 from chainkpi.operators.joins import lookup_join
 from chainkpi.session import materialize
 from chainkpi.sources.files import Folder
@@ -89,8 +89,8 @@ def write_archive(
     response and the others are revisits of it. Headers and digests are made anew, dated `captured_at`.
 
     A null html is empty. A null url is ``urn:unknown``, and characters that no URL may hold are escaped.
-    Null ids come last, and equal ids go by url and payload. A repeated row revisits its first copy. No
-    pages give an empty manifest. Other columns are ignored. A folder that has a manifest is refused.
+    Null ids come last, and of equal ids the least url is the response. A repeated row revisits its first
+    copy. No pages give an empty manifest. Other columns are ignored. A finished archive is never written over.
     """
     spark = pages.sparkSession
     target = Folder(spark, folder)
@@ -107,10 +107,10 @@ def write_archive(
 
     records = lookup_join(pages, _shared_payloads(index, min_revisit_bytes), ["content"], "left", ["page_id", "url"])
     is_first = F.expr("shared_sha1 IS NULL OR page_id <=> first_id AND url <=> first_url")
-    shard = range_number(F.col("page_id"), bounds)
+    shard = range_number(_position(), bounds, "struct<id:bigint,tie:bigint>")
     records = records.withColumns({"payload": F.when(is_first, F.col("payload")), "shard": shard})
     records = records.repartitionById(len(bounds) + 1, "shard")
-    records = records.sortWithinPartitions("shard", F.asc_nulls_last("page_id"), "url", "content")
+    records = records.sortWithinPartitions("shard", F.asc_nulls_last("page_id"), _position()["tie"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (_Page(*row) for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -122,15 +122,21 @@ def write_archive(
     return read_manifest(spark, folder)
 
 
-def _shard_bounds(index: DataFrame, layout: ArchiveLayout) -> list[int]:
-    """Ids that cut the pages into shards of similar size, from a sample that is drawn by hash and size."""
+def _position() -> Column:
+    """The order of the records. Its second part lets shards divide the pages that share an id, or have none."""
+    return F.struct(nulls_last(F.col("page_id")).alias("id"), F.xxhash64("url", "content").alias("tie"))
+
+
+def _shard_bounds(index: DataFrame, layout: ArchiveLayout) -> list[dict[str, int]]:
+    """Positions that cut the pages into shards of similar size, from a sample that is drawn by hash and size."""
     size = F.col("payload_bytes") + _HEADER_BYTES
     total = index.agg(F.sum(size)).first()[0] or 0
     shards = max(math.ceil(total / layout.shard_bytes), layout.min_shards)
     bytes_per_sample = max(total // (shards * _SAMPLES_PER_SHARD), 1)
-    sampled = index.where(F.pmod(F.xxhash64("page_id"), F.lit(bytes_per_sample)) < size)
-    ids = sampled.agg(F.sort_array(F.collect_set("page_id"))).first()[0]
-    return sorted({ids[len(ids) * shard // shards] for shard in range(1, shards) if ids})
+    sampled = index.where(F.pmod(F.xxhash64(_position()), F.lit(bytes_per_sample)) < size)
+    sample = sampled.agg(F.sort_array(F.collect_set(_position()))).first()[0]
+    places = sorted({len(sample) * shard // shards for shard in range(1, shards) if sample})
+    return [sample[place].asDict() for place in places]
 
 
 def _shared_payloads(index: DataFrame, min_bytes: int) -> DataFrame:

@@ -13,15 +13,15 @@ from tests.llm.support import ODD_TEXTS, corpus, edited, frame, least_reachable,
 
 
 def by_brute_force(rows, width):
-    sets = []
-    for doc_id, text in rows:
+    ids, sets = [], []
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append((doc_id, {b" ".join(words[start : start + width]) for start in starts}))
-    linkable = [(doc_id, shingles) for doc_id, shingles in sets if shingles and doc_id is not None]
-    links = [(i, j) for (i, a), (j, b) in combinations(linkable, 2) if 9 * len(a & b) >= 4 * (len(a) + len(b))]
-    least = least_reachable((doc_id for doc_id, _ in sets), links)
-    return Counter((doc_id, len(shingles), least[doc_id], least[doc_id] == doc_id) for doc_id, shingles in sets)
+        ids.append(doc_id)
+        sets.append({b" ".join(words[start : start + width]) for start in starts})
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 5 * len(a & b) >= 4 * len(a | b) > 0]
+    least = least_reachable(range(len(ids)), links)
+    return Counter((ids[i], len(sets[i]), ids[first], ids[first] == ids[i]) for i, first in least.items())
 
 
 @pytest.mark.parametrize(("width", "most_changes", "block_size"), [(2, 12, 1), (2, 12, 6), (5, 5, 250)])
@@ -40,11 +40,12 @@ def test_families_around_the_threshold_equal_brute_force(spark, width, most_chan
 
 
 def test_odd_rows_and_a_tie_with_the_threshold(spark):
-    long = prose(1, 200_000)
+    long = prose(1, 180_000)
     rows = [
         *enumerate(ODD_TEXTS * 2),
         *[(20, "a b c d e"), (21, "A\tb  c\x0bd e f"), (22, "a b c d x"), (23, "É"), (24, "é")],
         *[(30, long), (31, edited(long, 500, 1)), (40, "twice"), (40, "twice"), (40, "x"), (None, "x"), (None, None)],
+        *[(21, "A\tb  c\x0bd e f")] * 3,
     ]
     documents = with_clashing_columns(corpus(spark, rows), "kept", "size", "id")
     found = minhash.near_duplicates(documents, minhash.Similarity(2)).collect()

@@ -59,7 +59,7 @@ def test_the_first_bin_is_as_full_as_any_swap_could_make_it(lengths):
 
 def test_odd_rows_are_packed_whole_whatever_their_order(spark, tokenizer):
     exactly_two_sequences = "a" + " a" * 30
-    rows = [*enumerate([*ODD_TEXTS, exactly_two_sequences, prose(1, 5_000)]), (None, "no id"), (50, "x"), (50, "x")]
+    rows = [*enumerate([*ODD_TEXTS, exactly_two_sequences, prose(1, 5_000)]), (None, "no id"), *[(50, "x")] * 1_500]
     packed = packing.pack_documents(
         with_clashing_columns(corpus(spark, rows), "piece", "shard", "ids"), tokenizer, 16, shard_pieces=500
     )
