@@ -4,13 +4,15 @@ Each stage takes a session, the documents that the stage before it kept, and the
 All but the last return the columns that they were given. No documents give no rows at every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.llm import language, minhash, packing, passages, quality
 from chainkpi.llm.queries import fit_languages, fit_quality, load_vocabulary
 from chainkpi.llm.tables import read_table
-from chainkpi.session import materialize, staging
+from chainkpi.session import build_session, materialize, staging
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, or an id, keep the one with the least id."""
+    """Of documents that share four fifths of their five-word shingles, keep the one with the least id."""
     return minhash.drop_near_duplicates(docs)
 
 
@@ -43,8 +45,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, and return its pieces with their places in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, load_vocabulary("byte_bpe_50k.json"))
+    """Tokenise every row, and return its pieces with their checksums and places in sequences of 2,048 tokens."""
+    return packing.pack_documents(docs, load_vocabulary("byte_bpe_50k.json")).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -75,3 +77,11 @@ def _set_aside(docs: DataFrame) -> DataFrame:
 def _restore(rows: DataFrame) -> DataFrame:
     """The columns that were set aside, with the text as it is now."""
     return rows.select(F.col("given").withField("text", F.col("text")).alias("given")).select("given.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn the table of documents into packed training sequences.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    arguments = parser.parse_args()
+    packing.sequences(run(build_session(), arguments.data_dir)).write.parquet(arguments.output)
