@@ -5,6 +5,7 @@ which keeps plans short and lets a lost executor cost one step at most.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import reduce
 from itertools import count
 
@@ -15,6 +16,8 @@ from chainkpi.operators.joins import lookup_join
 from chainkpi.operators.ledger import btc_ledger
 from chainkpi.session import Stage, materialize, scratch_dir, staging
 
+_SALTS_PER_SOURCE = 16
+
 
 def co_spending_links(transactions: DataFrame) -> DataFrame:
     """Edges ``a, b`` that connect the input addresses of each Bitcoin transaction.
@@ -88,24 +91,25 @@ def hops_from(origins: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first search along ``source, target`` edges, from the one-column frame `origins`.
 
     Returns each reachable ``address`` with its least number of ``hops``, and as ``via_address`` the
-    least address of the level before that leads to it. The edges are shuffled only for a large level.
+    least address of the level before that leads to it. The edges are partitioned by source once, each
+    source's over several tasks, so that a hop shuffles only its frontier and what that finds.
     """
     spark = edges.sparkSession
-    folder = scratch_dir(spark, "hops")
+    visited = f"{scratch_dir(spark, 'hops')}/visited"
     reader = spark.read.schema("address string, hops int, via_address string")
-    edges = materialize(edges.where("source <> target").distinct())
     level = origins.toDF("address").selectExpr("address", "0 AS hops", "CAST(NULL AS string) AS via_address")
-    paths = []
-    for hops in count(1):
-        paths.append(f"{folder}/level-{hops - 1}")
-        level.write.parquet(paths[-1])
-        frontier, reached = reader.parquet(paths[-1]), reader.parquet(*paths)
-        if frontier.isEmpty():
-            return reached
-        known = reached.selectExpr("address AS target")
-        if hops >= 8 and hops.bit_count() == 1:
-            # On a deep search, now and then drop the edges that can no longer lead anywhere new.
-            edges = materialize(lookup_join(edges, known, ["target"], "left_anti"))
-        steps = lookup_join(edges, frontier.selectExpr("address AS source"), ["source"], "left_semi")
-        found = steps.groupBy("target").agg(F.min("source").alias("via_address")).join(known, "target", "left_anti")
-        level = found.selectExpr("target AS address", f"{hops} AS hops", "via_address")
+    with ExitStack() as until:
+        edges = materialize(edges.where("source <> target").distinct(), until=until)
+        salted = edges.withColumn("salt", F.pmod(F.hash("target"), F.lit(_SALTS_PER_SOURCE)))
+        edges = salted.repartition("source", "salt").sortWithinPartitions("source", "salt").persist()
+        until.callback(edges.unpersist)
+        for hops in count(1):
+            level.write.parquet(visited, "append")
+            reached = reader.parquet(visited)
+            frontier = reached.where(f"hops = {hops - 1}")
+            if frontier.isEmpty():
+                return reached
+            sources = frontier.selectExpr("address AS source", f"explode(sequence(0, {_SALTS_PER_SOURCE - 1})) AS salt")
+            steps = edges.join(sources, ["source", "salt"], "left_semi").groupBy(F.col("target").alias("address"))
+            found = steps.agg(F.lit(hops).alias("hops"), F.min("source").alias("via_address"))
+            level = found.join(reached, "address", "left_anti")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainkpi.functions.times import midnight
-from chainkpi.operators import activity
+from chainkpi.operators import activity, headers
 from chainkpi.operators.keyed import union_all
 from chainkpi.operators.messages import encode
 from chainkpi.plans.shared import open_outbox
@@ -39,6 +39,17 @@ def chain_activity_kpis(
     return spans
 
 
+def btc_chain_events(
+    spark: SparkSession, data_dir: str, outbox: str | None = None, confirmations: int = 16
+) -> DataFrame:
+    """Publish the halvings and the lasting forks that Bitcoin's block headers show, as special events."""
+    events = headers.chain_events(read_input(spark, data_dir, "btc_block_headers"), confirmations)
+    # Shard 0 carries the events that are inferred from daily statistics.
+    name = {"shard": F.expr("nvl2(branches, 1, 2)"), "log_offset": F.col("block_id")}
+    publish(encode(events, topics.SPECIAL_EVENTS, **name, sent_at=F.col("ts")), open_outbox(spark, outbox))
+    return events
+
+
 def _messages(rows: DataFrame, topic: Topic, time: Column) -> DataFrame:
     """Messages that are named after their coin and `time`, so that a second run publishes only copies."""
     return encode(rows, topic, shard=F.expr("IF(coin = 'ETH', 1, 2)"), log_offset=F.unix_seconds(time), sent_at=time)

@@ -28,3 +28,21 @@ CHAIN_ACTIVITY_KPIS = f"""
             AND coalesce(call_type, '') NOT IN ('delegatecall', 'callcode', 'staticcall'), value_wei, 0), 0
         FROM eth_traces)
     GROUP BY ALL"""
+
+BTC_CHAIN_EVENTS = """
+    WITH RECURSIVE blocks AS (SELECT *, mined_at AS ts, reward_sat - fees_sat AS subsidy FROM btc_block_headers),
+    walks AS (
+        SELECT block_id AS ending, block_id AS opening, parent_id, subsidy AS own, subsidy AS peak, 1 AS n FROM blocks
+        UNION ALL
+        SELECT ending, block_id, blocks.parent_id, own, greatest(peak, subsidy), n + 1
+        FROM walks JOIN blocks ON walks.parent_id = block_id WHERE n < 16),
+    runs AS (FROM walks WHERE n = 16),
+    confirmed AS (SELECT opening, parent_id, max(peak) AS subsidy_sat FROM runs GROUP BY ALL)
+    SELECT event_name, block_id, height, ts, branches, subsidy_sat FROM (
+        SELECT 'Chain split' AS event_name, parent_id AS block_id, count(*) AS branches
+        FROM confirmed GROUP BY parent_id HAVING branches > 1
+        UNION ALL BY NAME
+        SELECT 'Reward cut' AS event_name, confirmed.opening AS block_id, subsidy_sat
+        FROM confirmed JOIN runs ON confirmed.parent_id = ending
+        WHERE own > 0.6 * peak::DOUBLE AND subsidy_sat / peak BETWEEN 0.4 AND 0.6)
+    JOIN blocks USING (block_id)"""

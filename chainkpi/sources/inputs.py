@@ -27,6 +27,10 @@ SCHEMAS = {
     "btc_transactions": (
         f"tx_hash string, block_timestamp timestamp, inputs {_BTC_ENTRIES}, outputs {_BTC_ENTRIES}"
     ),
+    "btc_block_headers": (
+        "block_id bigint, parent_id bigint, height bigint, mined_at timestamp, "
+        "reward_sat decimal(38,0), fees_sat decimal(38,0)"
+    ),
     "api_responses": "seq bigint, feed string, fetched_at timestamp, body string",
     "topic_messages": "topic string, shard int, log_offset bigint, ingest_ts timestamp, payload string",
     "lookup_lines": "file_name string, line_no bigint, csv_line string",

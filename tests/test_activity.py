@@ -2,8 +2,10 @@
 
 import json
 
+from chainkpi.operators.inserts import loaded_table
 from chainkpi.plans import activity
 from chainkpi.sources.broker import read_messages
+from chainkpi.sources.tables import SPECIAL_EVENTS
 from tests.support import FINE_SLICES, assert_rows, at, land, rows_of, spark_settings
 
 
@@ -36,3 +38,18 @@ def test_activity_worked_by_hand(spark, tmp_path):
     assert_rows(spans, [("BTC", at(0), 2, 7, None), ("ETH", at(0), 2, 5, 1), ("ETH", at(120), 0, 0, 0)])
     published = dict(rows_of(read_messages(spark, f"{tmp_path}/outbox").groupBy("topic").count()))
     assert published == {"RAW_G_T_PER_TIME": 3, "RAW_G_VOLUME": 3, "RAW_E_SMART_EXEC": 2}
+
+
+def test_only_a_lasting_branch_is_a_fork_and_only_a_lasting_drop_a_halving(spark, tmp_path):
+    subsidies = [50, 50, 25, 50, None, 50, 25, 0, 25, 25, 25, 12]
+    main = [(number, number - 1 if number else None, subsidy) for number, subsidy in enumerate(subsidies)]
+    short, lasting, orphans = [(20, 2, 50), (21, 20, 50)], [(30, 7, 25), (31, 30, 25), (32, 31, 25)], [(40, 99, 1)]
+    rows = [
+        (number, parent, number, at(-number), None if subsidy is None else subsidy + 3, 3)
+        for number, parent, subsidy in main + short + lasting + orphans
+    ]
+    land(tmp_path, "btc_block_headers", rows)
+    events = activity.btc_chain_events(spark, str(tmp_path), f"{tmp_path}/outbox", confirmations=3)
+    assert_rows(events, [("Chain split", 7, 7, at(-7), 2, None), ("Reward cut", 6, 6, at(-6), None, 25)])
+    stored = loaded_table(read_messages(spark, f"{tmp_path}/outbox"), SPECIAL_EVENTS)
+    assert rows_of(stored) == [(at(-7), "Chain split"), (at(-6), "Reward cut")]
