@@ -97,8 +97,9 @@ def _write_rule(table: Table) -> _WriteRule:
 
 def _keep_first(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
     _, refused, displaced, write = plan_insertion(warehouse, tables, valid, stage)
-    duplicates = [rows.where(_is_for(tables, _REPEATS_IGNORED)) for rows in (refused, *displaced)]
-    return _Plan(duplicates, after_log=[write]) if displaced else _Plan(duplicates, beside_log=[write])
+    evidence = [rows for table, rows in displaced.items() if table not in _REPEATS_IGNORED]
+    duplicates = [refused.where(_is_for(tables, _REPEATS_IGNORED)), *evidence]
+    return _Plan(duplicates, after_log=[write]) if evidence else _Plan(duplicates, beside_log=[write])
 
 
 def _replace_by_number(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:

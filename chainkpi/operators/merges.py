@@ -27,7 +27,7 @@ class Insertion(NamedTuple):
 
     added: DataFrame
     refused: DataFrame  # Candidates whose key is held by another row.
-    displaced: list[DataFrame]  # Stored rows that give way to an earlier arrival; readable until `write`.
+    displaced: dict[Table, DataFrame]  # Stored rows that give way to an earlier arrival; readable until `write`.
     write: Callable[[], None]
 
 
@@ -73,7 +73,7 @@ def plan_insertion(warehouse: Warehouse, tables: Sequence[Table], candidates: Da
     return Insertion(
         added=decided.where("wins"),
         refused=decided.where("loses"),
-        displaced=[stored(table, "left_semi") for table in rewritten],
+        displaced={table: stored(table, "left_semi") for table in rewritten},
         write=lambda: run_concurrently(warehouse.spark, write, tables),
     )
 

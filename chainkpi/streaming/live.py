@@ -72,7 +72,7 @@ def hourly_sentiment(messages: DataFrame, warehouse: Warehouse, checkpoint: str)
         with staging() as stage, warehouse.writing(_COUNTED_POSTS):
             posts = stage(as_candidates(_COUNTED_POSTS, valid_rows(rows, NEWS)))
             added, _, displaced, remember = plan_insertion(warehouse, [_COUNTED_POSTS], posts, stage)
-            taken_out = [later.withColumn("posts", F.lit(-1)) for later in displaced]
+            taken_out = [later.withColumn("posts", F.lit(-1)) for later in displaced.values()]
             signed = union_all([added.withColumn("posts", F.lit(1)), *taken_out], allow_missing=True)
             changes = signed.withColumn("hour_start", utc_hour("ts")).selectExpr(
                 "*",
