@@ -41,26 +41,33 @@ def plan_block_merge(warehouse: Warehouse, candidates: DataFrame, stage: Stage)
     known = stage(candidates.limit(0).unionByName(known, allowMissingColumns=True))
     owners = stage(blocks.owners_before_and_after(known, candidates))
     messages = known.where(f"{ARRIVAL} IS NOT NULL").unionByName(candidates).distinct()
-    steps = [lambda: stage(blocks.changed_blocks(owners)), lambda: stage(blocks.refusals(messages, owners, stage))]
-    changed, refusals = run_concurrently(warehouse.spark, call, steps)
-    removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")
 
-    def write() -> None:
-        if is_first:
-            warehouse.replace(BLOCK_SECONDS, _seconds(known))
+    def settle() -> tuple[DataFrame, list[str], bool]:
+        rows = stage(blocks.changed_blocks(owners))
         summary = f"collect_set({ETH_BLOCKS.partition})", f"any(sign < 0 AND {ARRIVAL} IS NULL)"
-        touched, replaces_imports = changed.selectExpr(*summary).first()
+        return rows, *rows.selectExpr(*summary).first()
+
+    def judge() -> tuple[DataFrame, DataFrame | None]:
+        rows = stage(blocks.refusals(messages, owners, stage))
+        lifted = rows.where("NOT stands")
+        return rows.where("stands"), None if is_first or lifted.isEmpty() else lifted
+
+    (changed, touched, replaces_imports), (refused, pardoned) = run_concurrently(warehouse.spark, call, [settle, judge])
+    removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")
+
+    def write_table() -> None:
         if replaces_imports:
             warehouse.append(BLOCK_HISTORY, removed.where(f"{ARRIVAL} IS NULL"))
         if touched:
             kept = warehouse.stored_rows(ETH_BLOCKS, touched).subtract(removed)
             warehouse.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
 
-    def remember() -> None:
-        index_blocks(warehouse, candidates)
-        warehouse.append(BLOCK_HISTORY, candidates.distinct())
+    def write() -> None:
+        if is_first:
+            warehouse.replace(BLOCK_SECONDS, _seconds(known))
+        run_concurrently(warehouse.spark, call, [write_table, lambda: index_blocks(warehouse, candidates)])
 
-    return BlockMerge(refusals.where("stands"), None if is_first else refusals.where("NOT stands"), write, remember)
+    return BlockMerge(refused, pardoned, write, remember=lambda: warehouse.append(BLOCK_HISTORY, candidates.distinct()))
 
 
 def index_blocks(warehouse: Warehouse, rows: DataFrame) -> None:

@@ -30,10 +30,10 @@ _INVALID_IGNORED = (TOKEN_SYMBOLS, HEALTH_LOG, ERROR_LOG)
 
 
 class _Plan(NamedTuple):
-    """What a write rule wants logged, and its writes. Those that destroy the evidence must follow the log."""
+    """The log rows to add and to withdraw, and the writes. Those that destroy the evidence must follow the log."""
 
-    duplicates: Sequence[DataFrame] = ()
-    pardoned: Sequence[DataFrame] = ()
+    logged: Sequence[DataFrame] = ()
+    withdrawn: Sequence[DataFrame] = ()
     beside_log: Sequence[Callable[[], None]] = ()
     after_log: Sequence[Callable[[], None]] = ()
 
@@ -70,44 +70,45 @@ def _by_topic(messages: DataFrame, routes: Sequence[Route]) -> Iterator[tuple[Da
 
 
 def _load(warehouse: Warehouse, targets: Sequence[Table], offer: Callable[[Table], DataFrame]) -> None:
-    """Stage the rows on `offer` for each of `targets`, and plan and write the tables side by side."""
+    """Let each write rule stage and judge the rows on `offer` for its `targets`, and then write side by side."""
     in_parallel = partial(run_concurrently, warehouse.spark)
-    rules = {table: _write_rule(table) for table in targets if table not in (ERROR_LOG, REMOVED_CREDITS)}
-
-    def candidates(table: Table) -> tuple[str, DataFrame]:
-        return table.name, as_candidates(table, offer(table)) if rules.get(table) is _keep_first else offer(table)
 
     def plan(rule: _WriteRule) -> _Plan:
-        own = [table for table in rules if rules[table] is rule]
-        return rule(warehouse, own, offered.where(_is_for(own)).where("reason IS NULL"), stage)
-
-    with ExitStack() as until:
+        own = [table for table in targets if _write_rule(table) is rule]
+        parts = in_parallel((lambda table: as_candidates(table, offer(table))) if rule is _keep_first else offer, own)
+        offered = materialize_union({table.name: rows for table, rows in zip(own, parts)}, TARGET, until)
+        invalid = inserts.rejection_log_rows(offered.where(_is_for(own, _INVALID_IGNORED)).where("reason IS NOT NULL"))
+        planned = rule(warehouse, own, offered.where("reason IS NULL"), stage)
+        return planned._replace(logged=[invalid, *planned.logged])
+
+    written = [table for table in targets if table is not ERROR_LOG]
+    with ExitStack() as until, warehouse.writing(*written, *BLOCK_TABLES * (ETH_BLOCKS in targets)):
         stage = partial(materialize, until=until)
-        offered = materialize_union(dict(in_parallel(candidates, targets)), TARGET, until)
-        until.enter_context(warehouse.writing(*rules, *BLOCK_TABLES * (ETH_BLOCKS in rules)))
-        plans = in_parallel(plan, dict.fromkeys(rules.values()))
+        plans = in_parallel(plan, dict.fromkeys(map(_write_rule, targets)))
         whole = _Plan(*([item for items in field for item in items] for field in zip(*plans)))
-        in_parallel(call, [partial(_write_log, warehouse, targets, offered, whole, stage), *whole.beside_log])
+        in_parallel(call, [partial(_write_log, warehouse, whole, stage), *whole.beside_log])
         in_parallel(call, whole.after_log)
 
 
 def _write_rule(table: Table) -> _WriteRule:
+    if table in (ERROR_LOG, REMOVED_CREDITS):
+        return _only_log
     return {ETH_BLOCKS: _replace_by_number, HEALTH_LOG: _keep_last_ping}.get(table, _keep_first)
 
 
 def _keep_first(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
     _, refused, displaced, write = plan_insertion(warehouse, tables, valid, stage)
     evidence = [rows for table, rows in displaced.items() if table not in _REPEATS_IGNORED]
-    duplicates = [refused.where(_is_for(tables, _REPEATS_IGNORED)), *evidence]
-    return _Plan(duplicates, after_log=[write]) if evidence else _Plan(duplicates, beside_log=[write])
+    logged = [_as_duplicates(rows) for rows in (refused.where(_is_for(tables, _REPEATS_IGNORED)), *evidence)]
+    return _Plan(logged, after_log=[write]) if evidence else _Plan(logged, beside_log=[write])
 
 
 def _replace_by_number(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
-    def labelled(rows: DataFrame | None) -> list[DataFrame]:
-        return [] if rows is None else [rows.withColumn(TARGET, F.lit(ETH_BLOCKS.name))]
+    def log_rows(rows: DataFrame | None) -> list[DataFrame]:
+        return [] if rows is None else [_as_duplicates(rows.withColumn(TARGET, F.lit(ETH_BLOCKS.name)))]
 
     merge = plan_block_merge(warehouse, valid, stage)
-    return _Plan(labelled(merge.refused), labelled(merge.pardoned), [merge.write], [merge.remember])
+    return _Plan(log_rows(merge.refused), log_rows(merge.pardoned), [merge.write], [merge.remember])
 
 
 def _keep_last_ping(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
@@ -117,23 +118,24 @@ def _keep_last_ping(warehouse: Warehouse, tables: Sequence[Table], valid: DataFr
     return _Plan(beside_log=[partial(merge_into, warehouse, HEALTH_LOG, valid.select(*HEALTH_LOG.columns), latest)])
 
 
-def _write_log(warehouse: Warehouse, targets: Sequence[Table], offered: DataFrame, plan: _Plan, stage: Stage) -> None:
-    """Log the invalid rows, the duplicates and the fetchers' own errors, each once however often they come."""
+def _only_log(warehouse: Warehouse, tables: Sequence[Table], valid: DataFrame, stage: Stage) -> _Plan:
+    return _Plan([valid.select(*ERROR_LOG.columns)] if ERROR_LOG in tables else [])
+
 
-    def as_duplicates(rows: DataFrame) -> DataFrame:
-        return inserts.rejection_log_rows(rows.withColumn("reason", F.lit("duplicate_key")))
+def _write_log(warehouse: Warehouse, plan: _Plan, stage: Stage) -> None:
+    """Each row is logged once, however often it comes."""
 
     def without(stored: DataFrame, withdrawn: DataFrame) -> DataFrame:
         return stored.join(withdrawn, list(ERROR_LOG.key), "left_anti")
 
-    invalid = offered.where(_is_for(targets, _INVALID_IGNORED)).where("reason IS NOT NULL")
-    log_rows = [inserts.rejection_log_rows(invalid), *map(as_duplicates, plan.duplicates)]
-    if ERROR_LOG in targets:
-        log_rows.append(offered.where(_is_for([ERROR_LOG])).where("reason IS NULL").select(*ERROR_LOG.columns))
     with warehouse.writing(ERROR_LOG):
-        for rows in plan.pardoned:
-            merge_into(warehouse, ERROR_LOG, as_duplicates(rows), without)
-        append_unseen(warehouse, ERROR_LOG, union_all(log_rows), stage)
+        for rows in plan.withdrawn:
+            merge_into(warehouse, ERROR_LOG, rows, without)
+        append_unseen(warehouse, ERROR_LOG, union_all(plan.logged), stage)
+
+
+def _as_duplicates(refused: DataFrame) -> DataFrame:
+    return inserts.rejection_log_rows(refused.withColumn("reason", F.lit("duplicate_key")))
 
 
 def _is_for(tables: Sequence[Table], but_not: Sequence[Table] = ()) -> Column:
