@@ -163,6 +163,5 @@ def _compact_table(warehouse: Warehouse, rule: Rule, policy: Policy) -> None:
         if table is tables.ETH_BLOCKS:
             index_blocks(warehouse, compacted)
         warehouse.replace(table, compacted, pending)
-        for day in pending:
-            if aligned and starts[day] + day_micros <= policy.cutoff_micros:
-                warehouse.note(table, day, state(day))
+        wholly_old = [day for day in pending if aligned and starts[day] + day_micros <= policy.cutoff_micros]
+        run_concurrently(warehouse.spark, lambda day: warehouse.note(table, day, state(day)), wholly_old)

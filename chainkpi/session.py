@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few years of day partitions are listed faster directly than by a job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    # Opening a file costs more than filling it when few rows span many days, so those still get several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # The default INT96 encoding has no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression dominates a small micro-batch.

@@ -49,9 +49,9 @@ class Folder:
     def touch(self, name: str) -> None:
         self._fs.setTimes(self._at(name), time.time_ns() // 1_000_000, -1)
 
-    def create(self) -> str:
-        """Make this folder unless it exists. Returns its path."""
-        self._fs.mkdirs(self._at(""))
+    def create(self, name: str = "") -> str:
+        """Make this folder, or the folder `name` in it, unless it exists. Returns this folder's path."""
+        self._fs.mkdirs(self._at(name))
         return self.path
 
     def new_subfolder(self, label: str) -> str:
@@ -106,9 +106,6 @@ class Folder:
         finally:
             stream.close()
 
-    def create_empty(self, name: str) -> None:
-        self._fs.createNewFile(self._at(name))
-
     def create_text(self, name: str, text: str) -> None:
         """Create the new file `name`. Readers see all of it or nothing."""
         draft = draft_name()

@@ -135,7 +135,7 @@ class Warehouse:
 
     def note(self, table: Table, partition: str, text: str) -> None:
         """Pin a short `text` to a partition. It lasts until that partition is overwritten."""
-        self._root.create_empty(f"{_folder(table, partition)}/{_NOTE}{text}")
+        self._root.create(f"{_folder(table, partition)}/{_NOTE}{text}")
 
     def notes(self, table: Table) -> set[tuple[str, str]]:
         """Each partition of `table` that has a note, with its text."""

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,14 @@ import pytest
 from chainkpi.session import build_session
 from chainkpi.sources.warehouse import Warehouse
 
+# On so few rows, the optimising compiler costs more time than it saves, and so does the helper process through
+# which Hadoop sets the permissions of each local file.
+SHORT_JOB_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Djdk.lang.Process.launchMechanism=" + ("VFORK" if sys.platform == "linux" else "POSIX_SPAWN"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,8 +23,7 @@ def spark():
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # On so few rows, the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
