@@ -37,9 +37,10 @@ class Folder:
         """The paths that match the glob `pattern`."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._at(pattern)) or ()]
 
-    def changed_since(self, epoch_seconds: float) -> list[str]:
-        statuses = self._fs.listStatus(self._at(""))
-        return [file.getPath().getName() for file in statuses if file.getModificationTime() > 1000 * epoch_seconds]
+    def modification_times(self) -> dict[str, float]:
+        """For what lies directly in this folder, but for drafts, the epoch seconds by the file system's clock."""
+        times = {file.getPath().getName(): file.getModificationTime() for file in self._fs.listStatus(self._at(""))}
+        return {name: millis / 1000 for name, millis in times.items() if not name.startswith("_")}
 
     def usage(self, name: str = "") -> tuple[int, int]:
         """The number of files below `name`, or 1 if it is a file, and their bytes."""

@@ -23,7 +23,8 @@ def exclusive(claims: Folder, names: Collection[str]) -> Iterator[None]:
     while True:
         own = uuid.uuid4().hex
         with claims.temporary_file(own, " ".join(names)):
-            rivals = set(claims.changed_since(time.time() - LEASE_SECONDS)) - {own}
+            times = claims.modification_times()
+            rivals = [name for name, renewed in times.items() if name != own and renewed > times[own] - LEASE_SECONDS]
             if not any(set(names).intersection((claims.read_text(rival) or "").split()) for rival in rivals):
                 with _renewed(claims, own):
                     yield
