@@ -5,23 +5,31 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_LENGTH = 1 << 20
 SLICE_ROWS = 4_096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def sliced_udf(
     function: Callable[[pa.Array], pa.Array], returns: str, rows: int = SLICE_ROWS
 ) -> Callable[[Column], Column]:
-    """`function` as a column function that gets its argument in `slices`."""
+    """`function` as a column function that gets its argument in `slices`.
+
+    Unless the session sets a size for Arrow batches, this also lowers that. They lie outside the executor's heap
+    and again in the Python worker, and nothing here gains from large ones.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, None) or 8 * SLICE_LENGTH)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, rows))
-        # The worker outlives the task, and Arrow would keep the memory of its largest batch.
+        # The worker outlives the task, and its allocators would keep the memory of their largest batch.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     # The mark keeps the optimizer from repeating the call for every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
