@@ -54,7 +54,7 @@ class PassageSearch:
 
     min_words: int = 50
     seed_words: int = 10
-    block_size: int = 1_000
+    block_size: int = 400
 
     def __post_init__(self):
         if not 0 < self.seed_words <= self.min_words:
