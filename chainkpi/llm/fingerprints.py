@@ -53,15 +53,14 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def _weighted_terms(hashes: Column) -> Column:
-    """Each distinct one of the sorted `hashes`, with the log of its count and the bound for its draws."""
-    total = F.size(hashes)
+    """Each distinct one of the sorted `hashes`, with its count as ``weight`` and the text's ``bound`` for draws."""
     run_ends = F.transform(hashes, lambda term, place: F.when(~term.eqNullSafe(F.get(hashes, place + 1)), place + 1))
 
     def weighted(ends: Column) -> Column:
         def term(end: Column, place: Column) -> Column:
             weight = end - F.coalesce(F.get(ends, place - 1), F.lit(0))
-            bound = weight / total * _HOPELESS
-            return F.struct(hashes[end - 1].alias("term"), F.ln(weight).alias("log_weight"), bound.alias("bound"))
+            bound = _HOPELESS / F.size(hashes)
+            return F.struct(hashes[end - 1].alias("term"), weight.cast("double").alias("weight"), bound.alias("bound"))
 
         return F.transform(ends, term)
 
@@ -71,17 +70,19 @@ def _weighted_terms(hashes: Column) -> Column:
 def _draw(sample: int) -> str:
     """A term's draw for one sample. The least draw wins, and its value names the term and its step.
 
-    The term and the sample fix r and c, which are Gamma(2, 1) as the negative log of a product of two
-    uniforms, and a uniform beta. The step is floor(ln(weight) / r + beta), and the draw is
-    c / exp(r * (step - beta + 1)). Logs are dear, so two floors are tried first: the draw is at least
-    (1 - exp(-c)) * exp(-r) / weight, and with half of r if the weight is 1 and beta is a half or more.
+    The term and the sample fix four uniforms: u, v and two whose product is p. Then r = -ln(uv) and c = -ln(p)
+    are Gamma(2, 1), and beta = ln(v) / ln(uv) is uniform. The step is floor(ln(weight) / r + beta), and the draw
+    is c / exp(r * (step - beta + 1)), which is c * u * (uv)^step.
+
+    Logs are dear, so they are avoided where possible: the step is 0 whenever u * weight < 1, c is at least
+    1 - p, and no draw is below c * uv / weight.
     """
-    u1, u2, u3, u4 = (f"((shiftright(xxhash64(term ^ {sample}), {shift}) & 65535) + 0.5D)" for shift in (0, 16, 32, 48))
-    exp_minus_r, exp_minus_c = f"({u1} * {u2} * {2**-32}D)", f"({u3} * {u4} * {2**-32}D)"
-    beta = f"(hash(term ^ {sample}) * {2**-32}D + 0.5D)"
-    step = f"IF(log_weight = 0, 0, floor({beta} - log_weight / ln({exp_minus_r})))"
-    return f"""CASE
-        WHEN (1 - {exp_minus_c}) * {exp_minus_r} < bound
-         AND (log_weight > 0 OR {beta} < 0.5D OR (1 - {exp_minus_c}) * sqrt({exp_minus_r}) < bound)
-        THEN -ln({exp_minus_c}) * pow({exp_minus_r}, {step} - {beta} + 1)
-    END"""
+
+    def uniform(shift: int, bits: int) -> str:
+        return f"(((shiftright(xxhash64(term ^ {sample}), {shift}) & {2**bits - 1}) + 0.5D) * {2**-bits}D)"
+
+    u, v, p = uniform(0, 24), uniform(24, 20), f"({uniform(44, 10)} * {uniform(54, 10)})"
+    step = f"floor(ln({v} / weight) / ln({u} * {v}))"
+    return f"""IF({u} * weight < 1,
+        IF((1 - {p}) * {u} < bound, -ln({p}) * {u}, NULL),
+        IF((1 - {p}) * {u} * {v} < bound * weight, -ln({p}) * {u} * pow({u} * {v}, {step}), NULL))"""
