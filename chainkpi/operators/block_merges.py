@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from chainkpi.operators import blocks
 from chainkpi.operators.keyed import upsert
 from chainkpi.operators.merges import extent_in, rows_within
-from chainkpi.session import Stage, run_concurrently
+from chainkpi.session import Stage, run_concurrently, side_by_side
 from chainkpi.sources.tables import ARRIVAL, ETH_BLOCKS, Table
 from chainkpi.sources.warehouse import Warehouse
 
@@ -55,17 +55,23 @@ def plan_block_merge(warehouse: Warehouse, candidates: DataFrame, stage: Stage)
     (changed, touched, replaces_imports), (refused, pardoned) = run_concurrently(warehouse.spark, call, [settle, judge])
     removed, added = changed.where("sign < 0").drop("sign"), changed.where("sign > 0").drop("sign")
 
-    def write_table() -> None:
-        if replaces_imports:
-            warehouse.append(BLOCK_HISTORY, removed.where(f"{ARRIVAL} IS NULL"))
-        if touched:
-            kept = warehouse.stored_rows(ETH_BLOCKS, touched).subtract(removed)
-            warehouse.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
-
     def write() -> None:
+        with side_by_side(warehouse.spark) as start:
+            indexing = start(index)
+            if replaces_imports:
+                warehouse.append(BLOCK_HISTORY, removed.where(f"{ARRIVAL} IS NULL"), touched)
+            if is_first:
+                # Until the index exists, a repeated run takes the table for untouched.
+                indexing.result()
+            if touched:
+                kept = warehouse.stored_rows(ETH_BLOCKS, touched).subtract(removed)
+                warehouse.replace(ETH_BLOCKS, upsert(kept, added, ETH_BLOCKS.key), touched)
+
+    def index() -> None:
         if is_first:
-            warehouse.replace(BLOCK_SECONDS, _seconds(known))
-        run_concurrently(warehouse.spark, call, [write_table, lambda: index_blocks(warehouse, candidates)])
+            warehouse.replace(BLOCK_SECONDS, _seconds(known.unionByName(candidates)))
+        else:
+            index_blocks(warehouse, candidates)
 
     return BlockMerge(refused, pardoned, write, remember=lambda: warehouse.append(BLOCK_HISTORY, candidates.distinct()))
 

@@ -19,7 +19,7 @@ from chainkpi.operators.inserts import REMOVED_CREDITS, ROUTES, Route
 from chainkpi.operators.keyed import TARGET, union_all
 from chainkpi.operators.merges import append_unseen, as_candidates, merge_into, plan_insertion
 from chainkpi.operators.messages import of_topics
-from chainkpi.session import Stage, materialize, materialize_union, run_concurrently
+from chainkpi.session import Stage, materialize, materialize_union, run_concurrently, side_by_side
 from chainkpi.sources.tables import ERROR_LOG, ETH_BLOCKS, GAS, HEALTH_LOG, TOKEN_SYMBOLS, Table
 from chainkpi.sources.warehouse import Warehouse
 
@@ -70,23 +70,26 @@ def _by_topic(messages: DataFrame, routes: Sequence[Route]) -> Iterator[tuple[Da
 
 
 def _load(warehouse: Warehouse, targets: Sequence[Table], offer: Callable[[Table], DataFrame]) -> None:
-    """Let each write rule stage and judge the rows on `offer` for its `targets`, and then write side by side."""
+    """Let each write rule stage and judge the rows on `offer` for its `targets`, and write as soon as it may."""
     in_parallel = partial(run_concurrently, warehouse.spark)
 
     def plan(rule: _WriteRule) -> _Plan:
         own = [table for table in targets if _write_rule(table) is rule]
         parts = in_parallel((lambda table: as_candidates(table, offer(table))) if rule is _keep_first else offer, own)
-        offered = materialize_union({table.name: rows for table, rows in zip(own, parts)}, TARGET, until)
+        offered = materialize_union({table.name: rows for table, rows in zip(own, parts)}, TARGET, until, gather=True)
         invalid = inserts.rejection_log_rows(offered.where(_is_for(own, _INVALID_IGNORED)).where("reason IS NOT NULL"))
         planned = rule(warehouse, own, offered.where("reason IS NULL"), stage)
+        for write in planned.beside_log:
+            start(write)
         return planned._replace(logged=[invalid, *planned.logged])
 
     written = [table for table in targets if table is not ERROR_LOG]
     with ExitStack() as until, warehouse.writing(*written, *BLOCK_TABLES * (ETH_BLOCKS in targets)):
-        stage = partial(materialize, until=until)
-        plans = in_parallel(plan, dict.fromkeys(map(_write_rule, targets)))
-        whole = _Plan(*([item for items in field for item in items] for field in zip(*plans)))
-        in_parallel(call, [partial(_write_log, warehouse, whole, stage), *whole.beside_log])
+        stage = partial(materialize, until=until, gather=True)
+        with side_by_side(warehouse.spark) as start:
+            plans = in_parallel(plan, dict.fromkeys(map(_write_rule, targets)))
+            whole = _Plan(*([item for items in field for item in items] for field in zip(*plans)))
+            _write_log(warehouse, whole, stage)
         in_parallel(call, whole.after_log)
 
 

@@ -52,7 +52,9 @@ def plan_insertion(warehouse: Warehouse, tables: Sequence[Table], candidates: Da
     so the number of shuffles does not grow with the number of tables. Each table then gets a plain
     append, but for the partitions in which a candidate arrived before a row that an earlier batch stored.
     """
-    stored_keys = _stored_keys(warehouse, tables, candidates)
+    extents = _extents(tables, candidates) if any(map(warehouse.has, tables)) else {}
+    touched = {table: extent.partitions for table, extent in extents.items()}
+    stored_keys = _stored_keys(warehouse, extents, candidates)
     contests = stage(keyed.contested_keys(candidates, stored_keys))
     displacing = contests.where("displaces")
     steps = [lambda: keyed.decide_candidates(candidates, contests, stage), lambda: stored_keys and displacing.count()]
@@ -68,7 +70,7 @@ def plan_insertion(warehouse: Warehouse, tables: Sequence[Table], candidates: Da
         if table in rewritten:
             content = stored(table, "left_anti").unionByName(added.where("displaces"), allowMissingColumns=True)
             warehouse.replace(table, content, rewritten[table].partitions)
-        warehouse.append(table, added.where("displaces IS NOT TRUE"))
+        warehouse.append(table, added.where("displaces IS NOT TRUE"), touched.get(table))
 
     return Insertion(
         added=decided.where("wins"),
@@ -83,7 +85,7 @@ def unseen_rows(warehouse: Warehouse, table: Table, rows: DataFrame, stage: Stag
     if not warehouse.has(table):
         return rows.distinct()
     distinct = _located(table, stage(rows.distinct()))
-    for stored in _stored_keys(warehouse, [table], distinct):
+    for stored in _stored_keys(warehouse, _extents([table], distinct), distinct):
         distinct = distinct.join(stored, list(COMMON_KEY), "left_anti")
     return distinct.select(*rows.columns)
 
@@ -133,14 +135,11 @@ def _extents(tables: Sequence[Table], rows: DataFrame) -> dict[Table, Extent]:
     return {by_name[name]: Extent(*extent) for name, *extent in extents.collect()}
 
 
-def _stored_keys(warehouse: Warehouse, tables: Sequence[Table], rows: DataFrame) -> list[DataFrame]:
-    """The common keys and arrivals of the stored rows that may share a key with `rows`.
+def _stored_keys(warehouse: Warehouse, extents: dict[Table, Extent], rows: DataFrame) -> list[DataFrame]:
+    """The common keys and arrivals of the stored rows that may share a key with `rows`, which have these `extents`.
 
     The keys of a small batch are broadcast, so that only their matches are shuffled.
     """
-    if not any(map(warehouse.has, tables)):
-        return []
-    extents = _extents(tables, rows)
 
     def keys_of(table: Table) -> DataFrame:
         stored = keyed.with_common_key(rows_within(warehouse, table, extents[table]), table)

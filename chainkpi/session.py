@@ -1,8 +1,9 @@
 """The Spark session, its shared scratch space, and running independent writes side by side."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from functools import partial
 
@@ -28,7 +29,14 @@ TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Without its native library, Hadoop starts a process to set the permissions of each local file. This is the cheap way.
+LOCAL_LINUX_TUNING = {"spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK"}
+# The options of a write whose readers do not wait for a ``_SUCCESS`` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 MAX_CONCURRENT_WRITES = 16
+# By default, adaptive execution merges a shuffle of this size into one partition too, but only after paying for it.
+MAX_GATHERED_BYTES = 1 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Writes rows down and reads them back: `materialize`, or what `staging` yields.
@@ -41,9 +49,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         builder = builder.master(master)
     defaults = {**TUNING, "spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    if master and _is_local(master) and sys.platform == "linux":
+        defaults |= LOCAL_LINUX_TUNING
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def scratch_dir(spark: SparkSession, label: str, until: ExitStack | None = None) -> str:
     """A new folder under ``spark.checkpoint.dir``. It lasts `until` that stack closes, or the application ends."""
     root = Folder(spark, _checkpoint_root(spark))
@@ -55,21 +69,30 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not _is_local(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="chainkpi-"))
     return context.getCheckpointDir()
 
 
-def materialize(rows: DataFrame, split_by: str | None = None, until: ExitStack | None = None) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: StructType | str, gather: bool = False) -> DataFrame:
+    """The Parquet folder `path`. With `gather`, a tiny one is one partition, on which no step needs a shuffle."""
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.coalesce(1) if gather and Folder(spark, path).usage()[1] <= MAX_GATHERED_BYTES else rows
+
+
+def materialize(
+    rows: DataFrame, split_by: str | None = None, until: ExitStack | None = None, gather: bool = False
+) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also makes the real size of
     the rows known to a join. With `split_by`, a filter on that column reads only its own files.
+    For `gather`, see `read_written`.
     """
     path = f"{scratch_dir(rows.sparkSession, 'rows', until)}/data"
-    rows.write.parquet(path, partitionBy=split_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.options(**UNMARKED).parquet(path, partitionBy=split_by)
+    return read_written(rows.sparkSession, path, rows.schema, gather)
 
 
 @contextmanager
@@ -85,7 +108,9 @@ def staging(spark: SparkSession | None = None) -> Iterator[Stage]:
         yield partial(materialize, until=until)
 
 
-def materialize_union(parts: Mapping[str, DataFrame], label: str, until: ExitStack | None = None) -> DataFrame:
+def materialize_union(
+    parts: Mapping[str, DataFrame], label: str, until: ExitStack | None = None, gather: bool = False
+) -> DataFrame:
     """`materialize` frames with different columns as one, whose column `label` names each row's part.
 
     The parts are written side by side, each with only its own columns. That is several times cheaper
@@ -94,13 +119,28 @@ def materialize_union(parts: Mapping[str, DataFrame], label: str, until: ExitSta
     parts = {name: rows.drop(label) for name, rows in parts.items()}
     spark = next(iter(parts.values())).sparkSession
     path = scratch_dir(spark, "parts", until)
-    run_concurrently(spark, lambda name: parts[name].write.parquet(f"{path}/{label}={name}"), parts)
+    run_concurrently(spark, lambda name: parts[name].write.save(f"{path}/{label}={name}", "parquet", **UNMARKED), parts)
     fields = {field.name: field for rows in parts.values() for field in rows.schema}
-    return spark.read.schema(StructType(list(fields.values())).add(label, "string")).parquet(path)
+    return read_written(spark, path, StructType(list(fields.values())).add(label, "string"), gather)
 
 
 def run_concurrently[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Submit the Spark jobs of all `items` at once, so that small ones do not idle the cluster."""
+    with side_by_side(spark) as start:
+        futures = [start(partial(work, item)) for item in items]
+    return [future.result() for future in futures]
+
+
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
+    """Yields a function that starts a step beside the block. The block's end waits for all, and fails if one has."""
+    futures = []
+
+    def start(step: Callable) -> Future:
+        futures.append(future := pool.submit(inheritable_thread_target(spark)(step)))
+        return future
+
     with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]
+        yield start
+    for future in futures:
+        future.result()

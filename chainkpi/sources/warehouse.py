@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from chainkpi.session import run_concurrently
+from chainkpi.session import UNMARKED, read_written, run_concurrently
 from chainkpi.sources.files import Folder, draft_name
 from chainkpi.sources.inputs import empty_frame
 from chainkpi.sources.locks import exclusive
@@ -22,6 +22,8 @@ from chainkpi.sources.tables import PART, Table
 # A partition is rewritten once it has more than this many files and they are this small on average.
 MAX_SMALL_FILES = 48
 SMALL_FILE_BYTES = 1 << 20
+# Up to this many partitions, each task can write its own file to each of them, which spares a shuffle.
+MAX_UNSHUFFLED_PARTITIONS = 8
 
 _NOTE = "_note-"
 # The views that this process serves, by their table's folder.
@@ -96,10 +98,12 @@ class Warehouse:
         if not self.has(table):
             self.fill(table, table.first_partition, empty_frame(self.spark, table.stored_types))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Add `rows`. A caller that knows the `partitions` which they fall into can spare them a shuffle."""
+        shuffle = partitions is None or len(partitions) > MAX_UNSHUFFLED_PARTITIONS
         # Under a new attempt number, the commit cannot pick up what the tasks of a stopped job left behind.
         attempt = {"mapreduce.job.application.attempt.id": random.getrandbits(31)}
-        _partitioned(table, _located(table, rows)).options(**attempt).parquet(self.path(table), "append")
+        _partitioned(table, _located(table, rows), shuffle).options(**attempt).parquet(self.path(table), "append")
         self._refresh(table)
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
@@ -114,7 +118,7 @@ class Warehouse:
             located = located.withColumn(PART, F.when(F.col(PART).isin(*partitions), F.col(PART)).otherwise(outside))
         stage = f"_staged/{table.name}-{uuid.uuid4().hex}"
         with self._root.kept_on_failure(stage):
-            located.write.parquet(f"{self.root}/{stage}/rows")
+            located.write.options(**UNMARKED).parquet(f"{self.root}/{stage}/rows")
             self._root.create_text(f"{stage}/partitions", "\n".join(self.partitions(table, partitions)))
             self._apply(table, stage)
 
@@ -154,7 +158,8 @@ class Warehouse:
         listed = self._root.read_text(f"{stage}/partitions")
         if listed is None:
             return
-        rows = self.spark.read.schema(f"{table.stored_schema}, {PART} string").parquet(f"{self.root}/{stage}/rows")
+        schema = f"{table.stored_schema}, {PART} string"
+        rows = read_written(self.spark, f"{self.root}/{stage}/rows", schema, gather=True)
         emptied = set(listed.split()).difference(rows.agg(F.collect_set(PART)).first()[0])
         _partitioned(table, rows).option("partitionOverwriteMode", "dynamic").parquet(self.path(table), "overwrite")
         nothing = empty_frame(self.spark, table.stored_types)
@@ -184,6 +189,7 @@ def _located(table: Table, rows: DataFrame) -> DataFrame:
     return _stored(table, rows).selectExpr("*", f"{table.partition} AS {PART}")
 
 
-def _partitioned(table: Table, located: DataFrame) -> DataFrameWriter:
+def _partitioned(table: Table, located: DataFrame, shuffle: bool = True) -> DataFrameWriter:
     # Unlike a repartition, a rebalance spreads one large partition over several tasks.
-    return located.hint("rebalance", PART).sortWithinPartitions(PART, table.key[0]).write.partitionBy(PART)
+    spread = located.hint("rebalance", PART) if shuffle else located
+    return spread.sortWithinPartitions(PART, table.key[0]).write.partitionBy(PART).options(**UNMARKED)

@@ -8,8 +8,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from chainkpi import session
 from chainkpi.operators.totals import RunningTotals, by_key
-from chainkpi.session import materialize, scratch_dir
+from chainkpi.session import materialize, scratch_dir, side_by_side
 from chainkpi.sources import warehouse as warehouse_module
 from chainkpi.sources.broker import publish, read_messages
 from chainkpi.sources.tables import GAS, SPECIAL_EVENTS
@@ -129,6 +130,31 @@ def test_materialized_rows_last_as_long_as_asked(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_steps_on_a_tiny_stage_need_no_shuffle_and_a_larger_one_stays_spread(spark, monkeypatch):
+    def counted():
+        return materialize(spark.range(100, numPartitions=4).selectExpr("id % 2 AS odd"), gather=True).groupBy("odd")
+
+    tiny = counted().count()
+    monkeypatch.setattr(session, "MAX_GATHERED_BYTES", 100)
+    larger = counted().count()
+    assert ["Exchange" in rows._jdf.queryExecution().simpleString() for rows in (tiny, larger)] == [False, True]
+    assert rows_of(tiny) == rows_of(larger) == [(0, 50), (1, 50)]
+
+
+def test_a_failed_step_is_reported_once_the_others_have_ended(spark):
+    with pytest.raises(ZeroDivisionError), side_by_side(spark) as start:
+        start(lambda: 1 / 0)
+        slow = start(lambda: time.sleep(0.2))
+    assert slow.done()
+
+
+def test_rows_are_shuffled_unless_they_are_known_to_fall_into_few_days(spark, warehouse):
+    for day, known in ((0, DAYS[:1]), (1, None)):
+        warehouse.append(SPECIAL_EVENTS, events(spark, day).union(events(spark, day)), known)
+    assert [len(data_files(warehouse, SPECIAL_EVENTS)[day]) for day in DAYS[:2]] == [2, 1]
+    assert rows_of(warehouse.read(SPECIAL_EVENTS)) == rows_of(events(spark, 0, 0, 1, 1))
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
