@@ -28,12 +28,27 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join with a `lookup` that has one row per key.
 
-    The lookup is broadcast if it is measured to be small. Otherwise a sample finds the hot keys of
-    `rows`. Their rows are salted by the columns `salt_by`, by default all, and the lookup's are repeated
-    for every salt. Spark's own skew handling goes by compressed size, so it overlooks rows that are much alike.
+    The lookup is broadcast if it is measured to be small. Otherwise this is a `salted_join`.
     """
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, salt_by, stage)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    salt_by: Sequence[str] = (),
+    stage: Stage = materialize,
+) -> DataFrame:
+    """`lookup_join` for a lookup that grows with `rows`, and so is not worth measuring.
+
+    A sample finds the hot keys of `rows`. Their rows are salted by the columns `salt_by`, by default all, and the
+    lookup's are repeated for every salt. Spark's own skew handling goes by compressed size, so it overlooks rows
+    that are much alike. The sample decides only where rows meet, never which do.
+    """
     key = F.xxhash64(*on).alias("_key")
     sampled = rows.select(key).sample(SAMPLED_PER_SALT / ROWS_PER_SALT, seed=0).groupBy("_key").count()
     counted = sampled.selectExpr("_key", f"least(count DIV {SAMPLED_PER_SALT}, {_MAX_SALTS}) AS _salts")
