@@ -20,7 +20,7 @@ from chainkpi.llm.batches import pack_lists, sliced_udf
 from chainkpi.llm.binary_codes import MAX_SUBSTRING_BITS, Quantiser, fit_quantiser, unit_vectors
 from chainkpi.llm.components import least_connected, unite
 from chainkpi.llm.tiles import map_tiles, pairs, seat
-from chainkpi.operators.joins import lookup_join
+from chainkpi.operators.joins import lookup_join, salted_join
 from chainkpi.session import Stage, materialize, staging
 
 _COMPARABLE = """
@@ -66,7 +66,8 @@ def near_duplicates(vectors: DataFrame, search: VectorSearch = VectorSearch()) -
         own = distinct.selectExpr("content", "node", "copies - 1 AS n_links")
         totals = own.union(links.select(*own.columns)).groupBy("content", "node").sum("n_links")
         totals = stage(totals.toDF(*own.columns).where("n_links > 0"))
-        members = stage(rows.select("vec_id", "content").join(totals, "content", "left").drop("content"))
+        members = salted_join(rows.select("vec_id", "content"), totals, ["content"], "left", ["vec_id"], stage)
+        members = stage(members.drop("content"))
         edges = links.select("node", "leader").union(members.select("vec_id", "node")).toDF("a", "b").where("a <> b")
         components = least_connected(edges.distinct(), stage).withColumnRenamed("node", "vec_id")
         result = members.join(components, "vec_id", "left").selectExpr(

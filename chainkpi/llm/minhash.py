@@ -9,6 +9,7 @@
 5. Within a family, the Jaccard similarity of the full sets decides.
 
 Lists and families are compared in tiles of bounded size, which report a spanning forest, never pairs.
+Joins on a value, a set or a group are salted wherever one of those holds many documents.
 """
 
 import math
@@ -38,7 +39,7 @@ from chainkpi.llm.columns import free_name, nulls_last
 from chainkpi.llm.components import least_connected, unite
 from chainkpi.llm.tiles import LEFT, pairs, spanning_links
 from chainkpi.llm.words import Passages, split_words
-from chainkpi.operators.joins import lookup_join
+from chainkpi.operators.joins import lookup_join, salted_join
 from chainkpi.session import Stage, materialize, staging
 
 BLOCK_SIZE = 64
@@ -145,7 +146,8 @@ def _with_first_relative(documents: DataFrame, similarity: Similarity, block_siz
         grouped = distinct.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
         grouped = stage(grouped.selectExpr("content", "origin", "coalesce(component, node) AS component"))
         firsts = stage(grouped.groupBy("component").agg(F.min("origin").alias("first")))
-        rows = sketches.join(grouped.drop("origin").join(firsts, "component"), "content", "left")
+        led = salted_join(grouped.drop("origin"), firsts, ["component"], "inner", ["content"], stage)
+        rows = salted_join(sketches.drop("sketch"), led, ["content"], "left", ["origin"], stage)
         return materialize(rows.selectExpr("origin", "size", "coalesce(first, origin) AS first"))
 
 
@@ -166,8 +168,9 @@ def _inverted_lists(distinct: DataFrame, similarity: Similarity, stage: Stage) -
     membership = F.xxhash64(F.count("*"), F.min("node"), F.max("node"), F.bit_xor("node")).alias("group")
     lists = stage(postings.groupBy("value").agg(F.count("*").alias("length"), membership).where("length > 1"))
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "group")))["group"].alias("groups")
+    shared = salted_join(postings, lists, ["value"], "inner", ["node"], stage)
     # A document's values lie in different tasks, so collecting them before the shuffle would only add bytes.
-    listed = postings.join(lists, "value").repartition("node").groupBy("node").agg(rarest_first)
+    listed = shared.repartition("node").groupBy("node").agg(rarest_first)
     retained = F.least("size", F.lit(similarity.sketch_size))
     surely_shared = F.ceil(retained * similarity.least_agreement / similarity.sketch_size)
     needed = F.greatest(F.size("groups") - surely_shared + 1, F.lit(0)).cast("int")

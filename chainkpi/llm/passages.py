@@ -33,6 +33,7 @@ from chainkpi.llm.batches import (
 )
 from chainkpi.llm.columns import free_name, nulls_last, with_fields
 from chainkpi.llm.words import Passages, Words, scramble, split_words
+from chainkpi.operators.joins import salted_join
 from chainkpi.session import materialize, staging
 
 _ANCHORS = "array<struct<seed:bigint,start:int,lead:int,windows:int>>"
@@ -99,7 +100,7 @@ def _repeated_anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
         anchors = stage(anchors.select("owner", "version", F.inline("all")))
         seeds = anchors.groupBy("seed").count().where("count > 1")
         seeds = stage(seeds.select("seed", F.ceil(F.col("count") / search.block_size).cast("int").alias("blocks")))
-        return materialize(anchors.join(seeds, "seed").drop("seed"))
+        return materialize(salted_join(anchors, seeds, ["seed"], "inner", ["owner", "start"], stage).drop("seed"))
 
 
 def _window_starts(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainkpi.llm.batches import owners_of, whole_groups
+from chainkpi.operators.joins import salted_join
 from chainkpi.session import Stage
 
 WITHIN, LEFT, RIGHT = range(3)
@@ -68,7 +69,7 @@ def spanning_links(
     hub = F.min(F.struct("rank", "node"))["node"].alias("hub")
     sizes = _block_count(F.lit(True), block_weight).alias("blocks"), F.count("*").alias("size")
     groups = members.groupBy("group").agg(hub, *sizes)
-    members = members.join(stage(groups.where("size > 1").drop("size")), "group")
+    members = _with_group_facts(members, groups.where("size > 1").drop("size"), stage)
     blocks = F.expr("IF(node = hub, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))")
     seats = members.withColumn("block", F.explode(blocks))
     seats = seats.select("group", "node", "hub", "weight", (F.col("blocks") > 1).alias("is_cut"), *_seat("block"))
@@ -97,7 +98,7 @@ def _seat_strays(linked: DataFrame, block_weight: int, stage: Stage) -> DataFram
     """Strays fill a group's first blocks and meet all blocks. The other blocks meet only those."""
     members, is_stray = linked.select("group", "node", "weight", "is_stray").distinct(), F.col("is_stray")
     counts = _block_count(is_stray, block_weight).alias("strays"), _block_count(~is_stray, block_weight).alias("others")
-    members = members.join(stage(members.groupBy("group").agg(*counts).where("strays > 0")), "group")
+    members = _with_group_facts(members, members.groupBy("group").agg(*counts).where("strays > 0"), stage)
     members = members.selectExpr(
         "group",
         "node",
@@ -107,6 +108,11 @@ def _seat_strays(linked: DataFrame, block_weight: int, stage: Stage) -> DataFram
     return members.select("node", *_seat("partner"))
 
 
+def _with_group_facts(members: DataFrame, groups: DataFrame, stage: Stage) -> DataFrame:
+    """The `members` of `groups`, each with its group's row. A large group is spread over several tasks."""
+    return salted_join(members, stage(groups), ["group"], "inner", ["node"], stage)
+
+
 def _seat(partner: str) -> list[Column]:
     return seat(F.col("group"), F.col("block"), F.col(partner))
 

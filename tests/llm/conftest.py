@@ -3,7 +3,16 @@ from pathlib import Path
 
 import pytest
 
+from chainkpi.operators import joins
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     return Path(os.environ["TOKENIZER_DIR"])
+
+
+@pytest.fixture
+def few_rows_are_hot(monkeypatch) -> None:
+    """Make joins salt a key from about eight rows on."""
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "SAMPLED_PER_SALT", 2)

@@ -68,5 +68,11 @@ def test_odd_rows(spark):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_salted_copies_and_null_vectors_keep_one_row_each(spark, few_rows_are_hot):
+    rows = [(i, [1.0, 2.0] if i % 2 else None, 1) for i in range(80)]
+    found = near_duplicates(vectors_of(spark, rows)).orderBy("vec_id").collect()
+    assert found == [(i, 39, 1, i == 1) if i % 2 else (i, 0, i, True) for i in range(80)]
+
+
 def test_no_vectors(spark):
     assert near_duplicates(vectors_of(spark, [])).collect() == []

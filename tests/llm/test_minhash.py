@@ -53,6 +53,13 @@ def test_odd_rows_and_a_tie_with_the_threshold(spark):
     assert (21, 5, 20, False) in found
 
 
+def test_salted_copies_near_copies_and_empty_texts_equal_brute_force(spark, few_rows_are_hot):
+    texts = [prose(1, 100)] * 50 + [edited(prose(2, 100), seed % 12, seed) for seed in range(60)] + [None] * 30
+    rows = list(enumerate(texts + [prose(seed, 100) for seed in range(3, 13)]))
+    found = minhash.near_duplicates(corpus(spark, rows), minhash.Similarity(2), block_size=8)
+    assert Counter(map(tuple, found.collect())) == by_brute_force(rows, 2)
+
+
 def test_no_documents(spark):
     assert minhash.near_duplicates(corpus(spark, [])).collect() == []
 

@@ -70,6 +70,12 @@ def test_different_texts_under_one_id_keep_one_copy(spark):
     assert sorted(row.removed_words for row in found) == [0, 60]
 
 
+def test_a_salted_passage_in_a_third_of_the_texts_equals_brute_force(spark, few_rows_are_hot):
+    rows = [(i, f"{prose(i, 20)} {prose(1_000 + i * (i % 3), 60)}") for i in range(120)]
+    found = remove_repeats(corpus(spark, rows), PassageSearch(block_size=7)).collect()
+    assert summary(found) == Counter(by_brute_force(rows, 50))
+
+
 def test_no_documents(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
 
